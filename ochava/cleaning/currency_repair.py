@@ -12,6 +12,7 @@ from ochava.cleaning.exchange_rates import with_daily_rate
 from ochava.functions.arithmetic import safe_ratio
 from ochava.functions.money import is_pesos
 from ochava.functions.parsing import AMOUNT, parse_number
+from ochava.operators.barriers import compile_apart
 from ochava.operators.quantiles import exact_median
 from ochava.operators.reshape import stack_measures, value_where
 from ochava.plans.silver import prepare_listings
@@ -55,11 +56,12 @@ def _with_repair(
     """Add ``repaired_<raw>_usd`` and, in the column ``verdict``, the reading that it comes from."""
     text, in_pesos, rate = F.col("_text"), F.col("_in_pesos"), F.col("ars_per_usd")
     ungrouped = F.when(text.rlike(_GROUPED_THOUSANDS), F.translate(text, ".,", ""))
+    # Nobody writes money with three decimals, so a separator is the likelier reading of 280.000.
     readings = {
-        "as_stated": (F.col("_literal"), in_pesos),
         "separator": (F.col("_ungrouped"), in_pesos),
-        "currency": (F.col("_literal"), ~in_pesos),
         "separator_and_currency": (F.col("_ungrouped"), ~in_pesos),
+        "as_stated": (F.col("_literal"), in_pesos),
+        "currency": (F.col("_literal"), ~in_pesos),
     }
 
     def is_plausible(amount: Column, pesos: Column) -> Column:
@@ -80,6 +82,7 @@ def _with_repair(
     )
     return (
         listings.withColumn("_text", F.btrim(raw, F.lit("$ \t")))
+        .transform(compile_apart, "_text")
         .withColumns(
             {
                 "_in_pesos": is_pesos(F.col("moneda")),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ochava.functions.money import price_to_usd_coarse
 from ochava.functions.parsing import parse_unsigned_number
+from ochava.operators.barriers import keep_where
 from ochava.operators.profiling import row_counts
 from ochava.operators.trimming import trim_by_group_percentile
 from ochava.rules import OPERATIONS
@@ -36,11 +37,8 @@ def parse_listings(bronze: DataFrame) -> DataFrame:
 
 def filter_priced_listings(parsed: DataFrame) -> DataFrame:
     """Sales and rentals with a positive price in exactly ``ARS`` or ``USD``."""
-    return parsed.where(
-        F.col("tipo_de_operacion").isin(*OPERATIONS)
-        & F.col("moneda").isin("ARS", "USD")
-        & (F.col("precio") > 0)
-    )
+    is_deal = F.col("tipo_de_operacion").isin(*OPERATIONS) & F.col("moneda").isin("ARS", "USD")
+    return keep_where(parsed.where(is_deal), F.col("precio") > 0)
 
 
 @dataclass(frozen=True)

@@ -21,10 +21,9 @@ def unsigned_number(text: str) -> str:
 def calendar_date(text: str) -> str:
     """The text as a date, or null."""
     pattern = rf"(?s)^{_SPACE}(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?{_SPACE}$"
-    year, month, day = (
-        f"TRY_CAST(regexp_extract({text}, '{pattern}', {group}) AS INT)" for group in (1, 2, 3)
-    )
-    return f"try(make_date(nullif({year}, 0), coalesce({month}, 1), coalesce({day}, 1)))"
+    year, month, day = (f"nullif(regexp_extract({text}, '{pattern}', {n}), '')" for n in (1, 2, 3))
+    parts = (f"nullif({year}, '0000')", f"coalesce({month}, '1')", f"coalesce({day}, '1')")
+    return f"""TRY_CAST({" || '-' || ".join(parts)} AS DATE)"""
 
 
 def rounded_quotient(numerator: str, denominator: str, places: int = 2) -> str:
@@ -43,4 +42,4 @@ def percentile(value: str, probability: float) -> str:
     ordered = f"list_sort(list({value}) FILTER ({value} IS NOT NULL))"
     position = f"({probability} * (count({value}) - 1))"
     low, high = (f"{ordered}[{edge}({position})::BIGINT + 1]" for edge in ("floor", "ceil"))
-    return f"({low} + ({high} - {low}) * ({position} % 1)::DECIMAL(7, 6))"
+    return f"({low} + ({high} - {low}) * ({position} % 1)::DECIMAL(19, 6))"

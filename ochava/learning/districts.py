@@ -1,7 +1,7 @@
 """Guessing the district from the address text, with a decision list (Yarowsky, 1994).
 
-Every word, pair of words and phrase of an address is a clue. An address goes to the district of its
-single most reliable clue, usually the locality, so street names and sales talk cannot outvote it.
+Every word and every phrase of an address is a clue. An address goes to the district of its single
+most reliable clue, usually the locality, so street names and sales talk cannot outvote it.
 """
 
 from collections.abc import Sequence
@@ -17,21 +17,21 @@ from ochava.sources.scratch import materialize
 
 # Added to a clue's count, so that a rare clue is trusted less than an equally pure common one.
 _DOUBT = 0.5
+# A verdict is one number: reliability in its high digits, the district in those below this.
+_SLOTS = 10**9
 
 
 def _clues(addresses: DataFrame) -> DataFrame:
     """One row per address and distinct ``clue``. All share the empty clue, which is the fallback."""
-    return (
-        addresses.withColumn("text", F.lower(F.upper("ubicacion")))
-        .withColumn("phrases", F.regexp_extract_all("text", F.lit(r"\p{L}[\p{L}\p{M} ]*"), 0))
-        .withColumn("words", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0))
-        .withColumn("whole", F.expr("transform(phrases, phrase -> '=' || trim(phrase))"))
-        .withColumn("pairs", F.expr("transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1), ''))"))
-        .select(
-            *addresses.columns,
-            F.explode(F.array_distinct(F.concat("whole", "words", "pairs", F.lit([""])))).alias("clue"),
-        )
+    text = F.lower(F.upper("ubicacion"))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    # A phrase runs between digits or punctuation. Marking it keeps it apart from a lone word.
+    phrases = F.transform(
+        F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M} ]*"), 0),
+        lambda phrase: F.concat(F.lit("="), F.rtrim(phrase)),
     )
+    clues = F.array_distinct(F.concat(words, phrases, F.lit([""])))
+    return addresses.withColumn("clue", F.explode(clues))
 
 
 def predict_districts(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFrame:
@@ -43,19 +43,22 @@ def predict_districts(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> Data
         .agg(F.when(F.min(ruled) == F.max(ruled), F.min(ruled)).alias("known_partido"))
         .select("ubicacion", is_held_out("ubicacion").alias("held_out"), "known_partido")
     )
+    # Districts go by number, so that choosing an address's best clue needs no sort.
+    districts = F.lit(sorted({rule.zone_label for rule in zone_rules})).cast("array<string>")
+    reliability = F.max("count") / (F.sum("count") + _DOUBT)
+    commonest = F.max(F.struct("count", "district"))["district"]
     decisions = (
         _clues(addresses.where("known_partido IS NOT NULL AND NOT held_out"))
         .groupBy("clue", "known_partido")
         .count()
+        .withColumn("district", F.array_position(districts, F.col("known_partido")))
         .groupBy("clue")
-        .agg(
-            (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
-            F.max(F.struct("count", "known_partido"))["known_partido"].alias("district"),
-        )
+        .agg((F.floor(reliability * _SLOTS) * _SLOTS + commonest).alias("verdict"))
     )
+    best_district = (F.max("verdict") % _SLOTS).cast("int")
     return (
         _clues(addresses)
         .join(as_lookup(decisions), "clue", "left")
         .groupBy(*addresses.columns)
-        .agg(F.max(F.struct("reliability", "district"))["district"].alias("predicted_partido"))
+        .agg(F.element_at(districts, best_district).alias("predicted_partido"))
     )

@@ -28,14 +28,17 @@ def _measurements() -> dict[str, Column]:
     }
 
 
-def _centred(listings: DataFrame, means: dict[str, float]) -> DataFrame:
-    """Add the measurements as distances from their training mean; a missing one is average."""
-    return listings.withColumns(
-        {
-            name: F.coalesce(measurement - F.lit(means[name]), F.lit(0.0))
-            for name, measurement in _measurements().items()
-        }
-    )
+def _predictors(listings: DataFrame, means: dict[str, float]) -> DataFrame:
+    """Add the measurements as distances from their training mean, and the categories as levels.
+
+    A missing measurement counts as average, and a missing category is a level of its own.
+    """
+    centred = {
+        name: F.coalesce(measurement - F.lit(means[name]), F.lit(0.0))
+        for name, measurement in _measurements().items()
+    }
+    levels = {f"{name}_level": F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES}
+    return listings.withColumns(centred | levels)
 
 
 @dataclass(frozen=True)
@@ -52,21 +55,23 @@ class PriceModel:
         """Learn from silver rows with a positive price, by normal equations instead of iterating."""
         price = F.col("precio_usd").cast("double")
         averages = (F.avg(column).alias(name) for name, column in _measurements().items())
-        cheapest, dearest, means = listings.agg(F.min(price), F.max(price), F.struct(*averages)).first()
+        ranges = listings.agg(F.min(price), F.max(price), F.struct(*averages))
+        cheapest, dearest, means = ranges.first()
         means = means.asDict()
         if cheapest == dearest:
             return cls(None, means, cheapest, dearest)
 
-        indices = [f"{name}_index" for name in _CATEGORIES]
-        dummies = [f"{name}_dummies" for name in _CATEGORIES]
+        levels, indices, dummies = (
+            [f"{name}_{form}" for name in _CATEGORIES] for form in ("level", "index", "dummies")
+        )
         stages = [
-            # Null and unseen values get the last index, which has no dummy and so no effect.
-            StringIndexer(inputCols=_CATEGORIES, outputCols=indices, handleInvalid="keep"),
+            # Unseen levels get the last index, which has no dummy and so no effect.
+            StringIndexer(inputCols=levels, outputCols=indices, handleInvalid="keep"),
             OneHotEncoder(inputCols=indices, outputCols=dummies),
             VectorAssembler(inputCols=[*dummies, *means], outputCol="features"),
             LinearRegression(solver="normal", regParam=ridge),
         ]
-        training = _centred(listings, means).withColumn("label", F.ln(price))
+        training = _predictors(listings, means).withColumn("label", F.ln(price))
         return cls(Pipeline(stages=stages).fit(training), means, cheapest, dearest)
 
     def predict(self, listings: DataFrame, column: str) -> DataFrame:
@@ -74,7 +79,7 @@ class PriceModel:
         if self.regression is None:
             return listings.withColumn(column, F.lit(self.cheapest).cast("double"))
         price = F.least(F.greatest(F.exp("prediction"), F.lit(self.cheapest)), F.lit(self.dearest))
-        scored = self.regression.transform(_centred(listings, self.means))
+        scored = self.regression.transform(_predictors(listings, self.means))
         return scored.select(*listings.columns, price.alias(column))
 
 

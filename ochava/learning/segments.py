@@ -9,7 +9,8 @@ from ochava.rules import SALE
 from ochava.sources.scratch import materialize
 
 _AXES = {"size": "m2_totales", "dearness": "precio_por_m2"}
-_CELLS_PER_DEVIATION = 50
+_CELLS_PER_DEVIATION = 20
+_MIN_CELLS_PER_SEGMENT = 10
 
 
 def _standardized(sales: DataFrame) -> DataFrame:
@@ -24,14 +25,11 @@ def _standardized(sales: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_points(sales: DataFrame, segments: int) -> DataFrame:
-    """The centres and weights of a fine grid's cells, or of the distinct points if cells are few."""
+def _grid(sales: DataFrame) -> DataFrame:
+    """The mean point and the ``count`` of the listings in each cell of a fine grid."""
     cell = (F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES)
     centres = (F.avg(axis).alias(axis) for axis in _AXES)
-    grid = materialize(sales.groupBy(*cell).agg(*centres, F.count("*").alias("count")).select(*_AXES, "count"))
-    if grid.count() >= 20 * segments:
-        return grid
-    return materialize(sales.groupBy(*_AXES).count())
+    return sales.groupBy(*cell).agg(*centres, F.count("*").alias("count")).select(*_AXES, "count")
 
 
 def market_segments(silver: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
@@ -43,12 +41,18 @@ def market_segments(silver: DataFrame, segments: int = 6, seed: int = 1) -> Data
     is_measurable = (F.col("m2_totales") > 0) & (F.col("precio_por_m2") > 0)
     sales = _standardized(silver.where((F.col("tipo_operacion") == SALE) & is_measurable))
     reported = ["propiedad_id", *_AXES.values()]
-    points = _weighted_points(sales, segments)
-    if points.isEmpty():
-        return sales.select(*reported, F.lit(0).alias("segment"))
+    k_means = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=0.01, seed=seed
+    )
+
+    points = materialize(_grid(sales))
+    if points.count() < _MIN_CELLS_PER_SEGMENT * segments:
+        # The grid would blur so tight a market. A random start is sure to have distinct centres.
+        points = materialize(sales.groupBy(*_AXES).count())
+        k_means.setParams(initMode="random", tol=0.0)
+        if points.count() < 2:
+            return sales.select(*reported, F.lit(0).alias("segment"))
 
     assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    model = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=0.003, seed=seed
-    ).fit(assembler.transform(points))
+    model = k_means.fit(assembler.transform(points))
     return model.transform(assembler.transform(sales)).select(*reported, "segment")

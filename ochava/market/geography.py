@@ -1,45 +1,58 @@
 """Supply and prices from place to place."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ochava.functions.zones import city_of
 from ochava.market.listings import market_listings, unit_priced_listings
-from ochava.operators.quantiles import exact_median
+from ochava.operators.quantiles import exact_median, overlapping_medians
 from ochava.operators.reshape import stack_measures, value_where
 from ochava.rules import RENT, UNKNOWN_ZONE
 
 _HIERARCHY = ("ciudad", "region", "partido")
 
 
+def _levels(zone: Column, *also: str) -> Column:
+    """The four areas that a district counts in, from itself up to the whole market."""
+
+    def level(depth: int) -> Column:
+        kept = _HIERARCHY[:depth]
+        parts = (F.when(F.lit(name in kept), zone[name]).alias(name) for name in _HIERARCHY)
+        return F.struct(*also, F.lit(kept[-1] if kept else "total").alias("geo_level"), *parts)
+
+    return F.array(*map(level, range(len(_HIERARCHY) + 1)))
+
+
 def geo_rollup(silver: DataFrame) -> DataFrame:
     """Listings, ads and median prices per operation at each level from district to whole market.
 
     A median is taken over the level's own listings, never over the medians below it.
     """
     listings = market_listings(silver).withColumn("ciudad", city_of(F.col("region")))
-    place = ["tipo_operacion", *_HIERARCHY]
-    levels = [place[:depth] for depth in range(len(place), 0, -1)]
+    zone = F.struct(*_HIERARCHY)
+    area = ["tipo_operacion", "geo_level", *_HIERARCHY]
 
     prices = {"median_price": F.col("precio_usd"), "median_price_m2": F.col("precio_por_m2")}
-    price_counts = (
-        stack_measures(listings, place, prices)
-        .groupBy(*place, "measure", "value")
-        .count()
-        .withColumn("depth", F.explode(F.lit([len(level) for level in levels])))
-        .withColumns({c: F.when(F.col("depth") > place.index(c), F.col(c)) for c in _HIERARCHY})
+    medians = overlapping_medians(
+        stack_measures(listings, ["tipo_operacion", *_HIERARCHY], prices),
+        "value",
+        ["tipo_operacion", "measure", *_HIERARCHY],
+        _levels(zone, "tipo_operacion", "measure"),
     )
-    medians = exact_median(price_counts, "value", [*place, "measure"], weight="count")
-    supply = listings.groupingSets(levels, *place).agg(
-        F.count("*").alias("listings"), F.count_distinct("url").alias("url_count")
+    # Urls are shuffled once for all levels. An ad's set of zones cannot outgrow the zone rules.
+    ads = (
+        listings.groupBy("tipo_operacion", "url")
+        .agg(F.sort_array(F.collect_set(zone)).alias("zones"))
+        .groupBy("tipo_operacion", "zones")
+        .count()
+        .select("*", F.inline(F.array_distinct(F.flatten(F.transform("zones", lambda z: _levels(z))))))
     )
-    finest = (F.when(F.isnotnull(name), name) for name in reversed(_HIERARCHY))
     return (
-        medians.unionByName(supply, allowMissingColumns=True)
-        .groupBy("tipo_operacion", F.coalesce(*finest, F.lit("total")).alias("geo_level"), *_HIERARCHY)
+        medians.unionByName(ads, allowMissingColumns=True)
+        .groupBy(*area)
         .agg(
-            F.max("listings").alias("listings"),
-            F.max("url_count").alias("url_count"),
+            value_where("value_count", measure="median_price").alias("listings"),
+            F.sum("count").alias("url_count"),
             *(value_where("median", measure=name).cast("double").alias(name) for name in prices),
         )
     )
@@ -81,7 +94,7 @@ def district_ranking(silver: DataFrame) -> DataFrame:
         .rangeBetween(-1, -1)
     )
     return (
-        exact_median(listings, "precio_por_m2", [*quarter, "partido"])
+        exact_median(listings, "precio_por_m2", [*quarter, "partido"], rescan=True)
         .select(
             *quarter,
             "partido",

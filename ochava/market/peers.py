@@ -9,11 +9,12 @@ from ochava.operators.lookup import as_lookup
 from ochava.operators.quantiles import exact_median
 from ochava.operators.ranking import top_per_group
 from ochava.rules import SALE
+from ochava.sources.scratch import materialize
 
 
 def _against_peers(listings: DataFrame, peers: list[str]) -> DataFrame:
     """Add ``peer_count``, ``peer_median_m2`` and the listing's ``price_ratio`` to that median."""
-    medians = exact_median(listings, "precio_por_m2", peers).select(
+    medians = exact_median(listings, "precio_por_m2", peers, rescan=True).select(
         *peers, F.col("value_count").alias("peer_count"), F.col("median").alias("peer_median_m2")
     )
     ratio = stable_quotient(F.col("precio_por_m2"), F.col("peer_median_m2"))
@@ -25,7 +26,7 @@ def feature_premium(silver: DataFrame) -> DataFrame:
     features = ["tipo_operacion", "estado", "cochera"]
     peers = ["partido", "tipo_operacion", "ambientes"]
     relative = _against_peers(unit_priced_listings(silver), peers)
-    return exact_median(relative, "price_ratio", features).select(
+    return exact_median(relative, "price_ratio", features, rescan=True).select(
         *features,
         F.col("value_count").alias("listings"),
         quotient(F.col("value_sum"), F.col("value_count")).alias("mean_relative_price"),
@@ -36,7 +37,11 @@ def feature_premium(silver: DataFrame) -> DataFrame:
 def underpriced(silver: DataFrame, per_district: int = 10, min_peers: int = 5) -> DataFrame:
     """The current sale offers of each district that lie furthest below their peers."""
     sales = unit_priced_listings(silver).where(F.col("tipo_operacion") == SALE)
-    offers = _against_peers(current_listings(sales, "propiedad_id"), ["partido", "ambientes"])
+    peers = ["partido", "ambientes"]
+    current = current_listings(sales, "propiedad_id").select(
+        *peers, "propiedad_id", "url", "precio_usd", "precio_por_m2"
+    )
+    offers = _against_peers(materialize(current), peers)
     bargains = offers.where((F.col("peer_count") >= min_peers) & (F.col("price_ratio") < 1))
     cheapest_first = [F.asc("price_ratio"), F.asc("url")]
     return top_per_group(bargains, ["partido"], cheapest_first, per_district, "bargain_rank").select(

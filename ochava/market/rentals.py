@@ -16,7 +16,7 @@ def yield_by_rooms(silver: DataFrame) -> DataFrame:
     listings = market_listings(silver).withColumn("anio", F.year("fecha_publicacion"))
     sale, yearly_rent = F.col("median_sale"), 12 * F.col("median_rent")
     return (
-        exact_median(listings, "precio_usd", [*kind, "tipo_operacion"])
+        exact_median(listings, "precio_usd", [*kind, "tipo_operacion"], rescan=True)
         .groupBy(*kind)
         .agg(
             value_where("value_count", tipo_operacion=SALE).alias("sale_listings"),
@@ -53,7 +53,7 @@ def fee_burden(silver: DataFrame) -> DataFrame:
     )
     costs = stack_measures(rentals.where(plausible), district, {"fee": fee, "total": rent + fee})
     medians = (
-        exact_median(costs, "value", [*district, "measure"])
+        exact_median(costs, "value", [*district, "measure"], rescan=True)
         .groupBy(*district)
         .agg(
             value_where("median", measure="fee").cast("double").alias("median_fee"),

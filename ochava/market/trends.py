@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ochava.functions.arithmetic import quotient
 from ochava.functions.keys import month_label, month_number
 from ochava.market.listings import unit_priced_listings
-from ochava.operators.quantiles import exact_median, rolling_median
+from ochava.operators.quantiles import exact_median, overlapping_medians
 
 
 def monthly_medians(silver: DataFrame, by: list[str]) -> DataFrame:
     """Per group and ``month`` (its first day), the ``listings`` and their ``median_price_m2``."""
     listings = unit_priced_listings(silver).withColumn("month", F.trunc("fecha_publicacion", "MM"))
-    return exact_median(listings, "precio_por_m2", [*by, "month"]).select(
+    return exact_median(listings, "precio_por_m2", [*by, "month"], rescan=True).select(
         *by,
         "month",
         F.col("value_count").alias("listings"),
@@ -43,10 +43,17 @@ def rolling_price(silver: DataFrame, days: int = 30) -> DataFrame:
     """Each district's mean and median over the listings of the ``days`` days up to each date."""
     market = ["partido", "tipo_operacion"]
     listings = unit_priced_listings(silver).withColumnRenamed("fecha_publicacion", "fecha")
-    return rolling_median(listings, "precio_por_m2", market, "fecha", days).select(
-        *market,
-        "fecha",
-        F.col("day_count").alias("listings"),
+    day = [*market, "fecha"]
+    windows = F.transform(
+        F.sequence("fecha", F.date_add("fecha", days - 1)),
+        lambda last_day: F.struct(*market, last_day.alias("fecha")),
+    )
+    # Each day's bins are repeated for every window that holds the day, so fewer bins are used.
+    medians = overlapping_medians(listings, "precio_por_m2", day, windows, resolution=48)
+    observed = listings.groupBy(*day).agg(F.count("*").alias("listings"))
+    return observed.join(medians, day).select(
+        *day,
+        "listings",
         F.col("value_count").alias(f"listings_{days}d"),
         quotient(F.col("value_sum"), F.col("value_count")).alias(f"mean_price_m2_{days}d"),
         F.col("median").cast("double").alias(f"median_price_m2_{days}d"),

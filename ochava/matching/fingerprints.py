@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ochava.functions.parsing import normalize_text, parse_number
+from ochava.operators.barriers import keep_where
 from ochava.operators.components import connected_components
 from ochava.operators.lookup import as_lookup
 from ochava.rules import NO_STREET
@@ -15,18 +16,17 @@ FINGERPRINT = ["tipo_operacion", "calle", "numero", "piso", "m2_totales"]
 def fingerprinted(listings: DataFrame) -> DataFrame:
     """The prepared listings that state a whole address and an area, with the address normalized."""
     number = F.col("numero")
-    return (
-        listings.withColumns(
-            {
-                "calle": normalize_text(F.col("calle")),
-                "numero": parse_number(number),
-                "piso": F.coalesce(normalize_text(F.col("piso")), F.lit("")),
-            }
-        )
-        .where(~F.col("calle").isin("", NO_STREET))
-        .where(number.between(1, 99_999) & (number % 1 == 0) & (F.col("m2_totales") > 0))
-        .withColumn("numero", number.try_cast("int"))
+    addressed = listings.withColumns(
+        {
+            "calle": normalize_text(F.col("calle")),
+            "numero": parse_number(number, "double"),
+            "piso": F.coalesce(normalize_text(F.col("piso")), F.lit("")),
+        }
     )
+    has_street = ~F.col("calle").isin("", NO_STREET)
+    has_number = number.between(1, 99_999) & (number == F.rint(number))
+    complete = keep_where(addressed, has_street & has_number & (F.col("m2_totales") > 0))
+    return complete.withColumn("numero", number.try_cast("int"))
 
 
 def cross_listings(listings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spellings that differ in case, accents, punctuation or abbreviation share a key. A key is a typo of
 a better-known one if a dropped, doubled or swapped letter explains it and the ads agree: the other
-key is several times as common, or both are used for the same home. A replaced letter is not taken
+key has several times as many homes, or both name the same home. A replaced letter is not taken
 for a typo, because that is how many real streets differ from each other.
 """
 
@@ -47,15 +47,15 @@ def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
     """Each ``key`` that is a typo, with the ``intended`` key."""
     slips = keys.select(
         F.col("key").alias("intended"),
-        F.col("ads").alias("intended_ads"),
+        F.col("homes").alias("intended_homes"),
         F.explode(typing_slips(F.col("key"))).alias("slip"),
     )
     suspects = materialize(
-        keys.select("key", "ads", F.xxhash64("key").alias("slip"))
+        keys.select("key", "homes", F.xxhash64("key").alias("slip"))
         .join(slips, "slip")
-        .where("intended_ads > ads OR (intended_ads = ads AND intended < key)")
+        .where("intended_homes > homes OR (intended_homes = homes AND intended < key)")
     )
-    is_rare = F.col("intended_ads") >= min_ratio * F.col("ads")
+    is_rare = F.col("intended_homes") >= min_ratio * F.col("homes")
     at_same_home = (
         homes.join(broadcast_if_small(suspects.where(~is_rare)), "key")
         .join(homes.withColumnRenamed("key", "intended"), ["intended", "home"], "left_semi")
@@ -63,38 +63,38 @@ def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
     )
     confirmed = materialize(suspects.where(is_rare).unionByName(at_same_home))
     # A typo is never the standard for another one.
-    direct = confirmed.join(confirmed.select(F.col("key").alias("intended")), "intended", "left_anti")
-    best = best_per_group(direct, ["key"], [F.desc("intended_ads"), F.asc("intended")])
+    direct = confirmed.join(confirmed.selectExpr("key AS intended"), "intended", "left_anti")
+    best = best_per_group(direct, ["key"], [F.desc("intended_homes"), F.asc("intended")])
     return best.select("key", "intended")
 
 
 def street_directory(listings: DataFrame, min_ratio: float = 4) -> DataFrame:
     """Each raw ``calle`` of the prepared listings with its ``standard_name``.
 
-    ``variant`` says how the two differ: ``standard``, ``spelling`` or ``typo``. ``ads`` is the
-    number of urls that use the raw spelling. Rows that name no street are left out.
+    ``variant`` says how the two differ: ``standard``, ``spelling`` or ``typo``. ``homes`` counts the
+    distinct pairs of door and area under the raw spelling, so reposts lend a spelling no weight.
+    Rows that name no street are left out.
 
     Args:
-        min_ratio: How many times more ads the intended name needs where no shared home proves it.
+        min_ratio: How many times more homes the intended name needs where no shared one proves it.
     """
     home = F.struct(parse_number(F.col("numero"), "double").alias("door"), "m2_totales")
     sightings = materialize(
-        listings.where("calle IS NOT NULL").select("calle", "url", home.alias("home")).distinct()
+        listings.where("calle IS NOT NULL").select("calle", home.alias("home")).distinct()
     )
     spellings = materialize(
         sightings.groupBy("calle")
-        .agg(F.count_distinct("url").alias("ads"))
+        .agg(F.count("*").alias("homes"))
         .withColumn("key", street_key(F.col("calle")))
     ).where(~F.col("key").isin("", NO_STREET))
-    commonest = F.min_by(F.trim("calle"), F.struct(-F.col("ads"), F.length("calle"), "calle"))
+    commonest = F.min_by(F.trim("calle"), F.struct(-F.col("homes"), F.length("calle"), "calle"))
     keys = materialize(
-        spellings.groupBy("key").agg(F.sum("ads").alias("ads"), commonest.alias("standard_name"))
+        spellings.groupBy("key").agg(F.sum("homes").alias("homes"), commonest.alias("standard_name"))
     )
     homes = (
         sightings.where("home.door > 0 AND home.m2_totales > 0")
         .join(broadcast_if_small(spellings), "calle")
         .select("key", "home")
-        .distinct()
     )
 
     variant = (
@@ -105,8 +105,8 @@ def street_directory(listings: DataFrame, min_ratio: float = 4) -> DataFrame:
     return (
         spellings.join(_typos(keys, homes, min_ratio), "key", "left")
         .withColumn("intended", F.coalesce("intended", "key"))
-        .join(keys.select(F.col("key").alias("intended"), "standard_name"), "intended")
-        .select("calle", "standard_name", variant.alias("variant"), "ads")
+        .join(keys.selectExpr("key AS intended", "standard_name"), "intended")
+        .select("calle", "standard_name", variant.alias("variant"), "homes")
     )
 
 

@@ -5,18 +5,22 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ochava.sources.files import fit_within
+from ochava.sources.files import total_bytes
 from ochava.sources.scratch import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.ochava.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+MAX_BYTES_SETTING = "spark.ochava.broadcast.maxBytes"
+DEFAULT_MAX_BYTES = 16 * 1024 * 1024
+MAX_ROWS = 1_000_000
+# A sorted table can compress to a byte per row, so larger files than this are counted as well.
+_UNCOUNTED_BYTES = MAX_ROWS // 2
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast if their files are small; otherwise leave a shuffle join."""
+    """Mark stored rows for broadcast if they are few and small; otherwise leave a shuffle join."""
     spark = stored.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    small = fit_within(spark, map(unquote, stored.inputFiles()), limit)
+    max_bytes = int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    size = total_bytes(spark, map(unquote, stored.inputFiles()), max_bytes)
+    small = size <= max_bytes and (size <= _UNCOUNTED_BYTES or stored.count() <= MAX_ROWS)
     return F.broadcast(stored) if small else stored
 
 

@@ -1,61 +1,58 @@
 """Exact percentiles that never bring a whole group to one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one in-memory map. Here the values
-are counted instead, and the counts are summed into narrow logarithmic bins. A group has few bins,
-so a running total over them finds the bins that hold the wanted ranks, and only the values inside
-those bins are ever put in order.
+are counted into narrow logarithmic bins instead. A group has few bins, so a running total over them
+finds the bins that hold the wanted ranks, and only the values inside those are ever put in order.
 
 Percentile ``p`` of ``n`` values lies at position ``p * (n - 1)``, interpolated linearly. Positions
-are decimals, so decimal input gives exact decimal percentiles and a value that lies on a bound is
-never lost to floating-point noise.
+are counted in whole millionths, so decimal input gives exact decimal percentiles and a value that
+lies on a bound is never lost to floating-point noise.
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bins per factor of e. At 1024 a bin is a thousandth of its values wide.
-FINE_BINS = 1024
-# A rolling window repeats each day's bins many times, so it uses fewer of them.
-COARSE_BINS = 64
+from ochava.operators.lookup import as_lookup
+from ochava.sources.scratch import materialize
 
+# Bins per factor of e. A bin is then 0.4 percent of its values wide.
+RESOLUTION = 256
 
-def value_bin_sql(column: str, resolution: int = FINE_BINS) -> str:
+_MILLION = 1_000_000
+_MEDIAN = {"median": 0.5}
+
+
+def value_bin_sql(column: str, resolution: int = RESOLUTION) -> str:
     """SQL for the bin of a number. Bins are in the order of their values."""
     number = f"CAST({column} AS double)"
     return f"coalesce(floor(signum({number}) * log1p(abs({number})) * {resolution}), 0)"
 
 
 def _position(probability: float) -> str:
-    return f"({Decimal(str(probability)):f}BD * (value_count - 1))"
+    if not 0 <= probability <= 1:
+        raise ValueError(f"a percentile lies between 0 and 1, got {probability}")
+    return f"({round(probability * _MILLION)} * (value_count - 1))"
 
 
 def _holds(probability: float) -> str:
     """SQL for whether ``_n`` values that follow ``_before`` others touch a percentile."""
     position = _position(probability)
-    return f"(_before - 1 < {position} AND {position} < _before + _n)"
+    return f"((_before - 1) * {_MILLION} < {position} AND {position} < (_before + _n) * {_MILLION})"
 
 
-def _count_values(
-    rows: DataFrame, value: str, by: Sequence[str], weight: str | None, resolution: int
-) -> DataFrame:
-    weighted = rows.select(
-        *by, F.col(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_n")
-    )
-    # Nulls are dropped after counting: a filter before it would compute every value twice.
-    return (
-        weighted.groupBy(*by, "_value")
-        .agg(F.expr("sum(if(_value IS NULL, 0, _n))").alias("_n"))
-        .where("_n > 0")
-        .withColumn("_bin", F.expr(value_bin_sql("_value", resolution)))
-    )
+def _binned(values: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
+    return values.withColumn("_bin", F.expr(value_bin_sql("_value", resolution)))
+
+
+def _single_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    return rows.select(*by, F.col(value).alias("_value"), F.lit(1).alias("_n"))
 
 
-def _sum_bins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by, "_bin").agg(
-        F.sum("_n").alias("_n"), F.expr("sum(_value * _n)").alias("_sum")
+def _sum_bins(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    return values.groupBy(*by, "_bin").agg(
+        F.expr("sum(_n) AS _n"), F.expr("sum(double(_value) * _n) AS _sum")
     )
 
 
@@ -72,33 +69,40 @@ def _bins_holding(
         F.sum("_n").over(whole).alias("value_count"),
         F.sum("_sum").over(whole).alias("value_sum"),
     )
-    return placed.where(" OR ".join(map(_holds, probabilities.values()))).drop("_n")
+    return placed.where(" OR ".join(map(_holds, set(probabilities.values())))).drop("_n")
+
+
+def _keyed(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the ``_key`` of a group's bin. Inside a struct, nulls match each other in a join."""
+    return bins.withColumn("_key", F.struct("_bin", *by))
 
 
-def _values_in(counts: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Inside a struct, nulls in the group key match each other.
-    key = F.struct(*by, "_bin")
-    values = counts.select(key.alias("_key"), "_value", "_n")
-    return values.join(bins.withColumn("_key", key), "_key")
+def _values_in(values: DataFrame, keyed_bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _keyed(values, by).select("_key", "_value", "_n").join(keyed_bins, "_key")
+
+
+def _rescan(values: DataFrame, keyed_bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the values in the given bins, dropping all others before anything is shuffled."""
+    found = _values_in(values, as_lookup(keyed_bins), by).drop("_key")
+    return found.groupBy(*found.drop("_n").columns).agg(F.expr("sum(_n) AS _n"))
 
 
 def _interpolate(probability: float) -> Column:
     touching = f"if({_holds(probability)}, _value, NULL)"
     low, high = f"min({touching})", f"max({touching})"
-    fraction = f"({_position(probability)} % 1)"
+    fraction = f"CAST({_position(probability)} % {_MILLION} * 0.000001 AS decimal(6, 6))"
     return F.expr(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * {fraction})")
 
 
 def _read_off(
-    values: DataFrame, by: Sequence[str], bin_key: Sequence[str], probabilities: Mapping[str, float]
+    counts: DataFrame, by: Sequence[str], bin_key: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
     within_bin = Window.partitionBy(*bin_key).orderBy("_value")
-    through = F.sum("_n").over(within_bin.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        values.withColumn("_before", F.col("_before") + through - F.col("_n"))
+        counts.withColumn("_before", F.expr("_before - _n") + F.sum("_n").over(within_bin))
         .groupBy(*by, "value_count")
         .agg(
-            F.max("value_sum").alias("value_sum"),
+            F.expr("max(value_sum) AS value_sum"),
             *(_interpolate(p).alias(name) for name, p in probabilities.items()),
         )
     )
@@ -109,66 +113,66 @@ def exact_quantiles(
     value: str,
     by: Sequence[str],
     probabilities: Mapping[str, float],
-    weight: str | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
-    """Exact percentiles of ``value`` per group, from one scan of ``rows``.
+    """Exact percentiles of ``value`` per group.
 
     Args:
         probabilities: Output column names with their percentile, from 0 (least) to 1 (greatest).
-        weight: A column that says how many times each row counts.
+        rescan: Scan ``rows`` twice and shuffle next to nothing, which suits stored numbers that
+            rarely repeat. Otherwise they are scanned once and the counts of all distinct values are
+            shuffled, which suits rows that are costly to compute.
 
     Returns:
         One row per group that has a non-null value: the ``by`` columns, ``value_count``,
-        ``value_sum`` and the percentiles.
+        ``value_sum`` as a double, and the percentiles.
     """
-    counts = _count_values(rows, value, by, weight, FINE_BINS)
-    bins = _bins_holding(_sum_bins(counts, by), by, probabilities)
-    return _read_off(_values_in(counts, bins, by), by, ["_key"], probabilities)
+    values = _single_values(rows, value, by)
+    if rescan:
+        values = _binned(values.where("_value IS NOT NULL"))
+    else:
+        # Nulls are dropped after counting: a filter before it would compute every value twice.
+        counts = values.groupBy(*by, "_value").agg(F.expr("count(_value) AS _n"))
+        values = _binned(counts.where("_n > 0"))
 
+    bins = _keyed(_bins_holding(_sum_bins(values, by), by, probabilities), by)
+    if rescan:
+        return _read_off(_rescan(values, bins, by), by, ["_bin", *by], probabilities)
+    return _read_off(_values_in(values, bins.hint("shuffle_hash"), by), by, ["_key"], probabilities)
 
-def exact_median(
-    rows: DataFrame, value: str, by: Sequence[str], weight: str | None = None
-) -> DataFrame:
+
+def exact_median(rows: DataFrame, value: str, by: Sequence[str], rescan: bool = False) -> DataFrame:
     """:func:`exact_quantiles` with the single percentile ``median``."""
-    return exact_quantiles(rows, value, by, {"median": 0.5}, weight)
+    return exact_quantiles(rows, value, by, _MEDIAN, rescan)
 
 
-def rolling_median(
-    rows: DataFrame, value: str, by: Sequence[str], day: str, days: int
+def overlapping_medians(
+    rows: DataFrame, value: str, cell: Sequence[str], groups: Column, resolution: int = RESOLUTION
 ) -> DataFrame:
-    """The exact median over a trailing window, for each group and day that has a value.
+    """Exact medians of groups that share rows, such as rolling windows or the levels of a rollup.
+
+    What is repeated for each group is the bins of a cell, not its rows. A second scan then fetches
+    the values in the bins that hold a median.
 
-    What is repeated across windows is each day's bins, not its rows; single values are fetched
-    only from the bin that holds a window's median.
+    Args:
+        cell: The columns that decide which groups a row belongs to.
+        groups: Those groups, as an array of structs computed from the ``cell`` columns.
 
     Returns:
-        The ``by`` columns, ``day``, ``day_count``, and the window's ``value_count``, ``value_sum``
-        and ``median``.
+        The fields of each group, with its ``value_count``, ``value_sum`` and ``median``.
     """
-    middle = {"median": 0.5}
-    window, source = [*by, day], [*by, "_source_day"]
-    counts = _count_values(
-        rows.withColumnRenamed(day, "_source_day"), value, source, None, COARSE_BINS
-    )
-    daily_bins = _sum_bins(counts, source)
-    lags = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_lag")
-
-    window_bins = (
-        daily_bins.select("*", lags)
-        .groupBy(*by, F.date_add("_source_day", "_lag").alias(day), "_bin")
-        .agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
-    )
-    wanted = (
-        _bins_holding(window_bins, window, middle)
-        .select("*", lags)
-        .withColumn("_source_day", F.date_sub(day, "_lag"))
-    )
-    medians = _read_off(_values_in(counts, wanted, source), window, [*window, "_bin"], middle)
-    observed = counts.groupBy(*by, F.col("_source_day").alias(day)).agg(
-        F.sum("_n").alias("day_count")
+    values = _binned(_single_values(rows, value, cell).where("_value IS NOT NULL"), resolution)
+    cell_bins = materialize(_sum_bins(values, cell))
+    group_bins = (
+        cell_bins.withColumn("_group", F.explode(groups))
+        .groupBy("_group", "_bin")
+        .agg(F.expr("sum(_n) AS _n"), F.expr("sum(_sum) AS _sum"))
     )
-    key = F.struct(*window).alias("_key")
-    return medians.select("*", key).join(observed.select(key, "day_count"), "_key").drop("_key")
+    members = cell_bins.select(*cell).distinct().withColumn("_group", F.explode(groups))
+    wanted = _bins_holding(group_bins, ["_group"], _MEDIAN).join(members, "_group")
+    counts = _rescan(values, _keyed(wanted, cell).drop(*cell), cell)
+    medians = _read_off(counts, ["_group"], ["_bin", "_group"], _MEDIAN)
+    return medians.select("_group.*", "value_count", "value_sum", "median")
 
 
 def running_totals(
@@ -195,7 +199,7 @@ def running_totals(
     within_bin = Window.partitionBy("_key").orderBy(order)
     return (
         binned.select("*", key)
-        .join(offsets, "_key")
+        .join(offsets.hint("shuffle_hash"), "_key")
         .withColumns({n: F.col(f"_before_{n}") + F.sum(n).over(within_bin) for n in amounts})
         .select(*rows.columns, *(f"{name}_total" for name in amounts))
     )

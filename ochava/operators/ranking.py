@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _place(by: Sequence[str], order: Sequence[Column]) -> Column:
-    return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-
-
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:
@@ -18,23 +14,11 @@ def top_per_group(
     Spark plans this as a group limit that also runs before the shuffle, so every task sends at most
     ``k`` rows per group, however hot the group is.
     """
-    return rows.withColumn(rank, _place(by, order)).where(F.col(rank) <= k)
+    # Sorting starts with the first bytes of the first key, and those are equal in every url.
+    group = Window.partitionBy(F.xxhash64(*by), *by).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(group)).where(F.col(rank) <= k)
 
 
 def best_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, by, order, 1, "_place").drop("_place")
-
-
-def all_but_best(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The rows that :func:`best_per_group` leaves out.
-
-    Rows first compete within the partition they were read in, which spreads a hot group over many
-    tasks even if its rows are identical. Only the local winners then meet.
-    """
-    # Winners and losers are read separately, so ties must fall the same way both times.
-    order = [*order, F.xxhash64(*rows.columns)]
-    heats = rows.withColumn("_heat", F.spark_partition_id())
-    placed = heats.withColumn("_place", _place([*by, "_heat"], order))
-    final = placed.where("_place = 1").withColumn("_place", _place(by, order))
-    return placed.unionByName(final).where("_place > 1").drop("_heat", "_place")

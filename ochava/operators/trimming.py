@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ochava.operators.barriers import keep_where
 from ochava.operators.lookup import as_lookup
 from ochava.operators.quantiles import exact_quantiles
 
@@ -33,4 +34,5 @@ def trim_by_group_percentile(
             where the number of groups is known to be small.
     """
     bounds = lookup(group_percentile_bounds(rows, value, by, tails))
-    return rows.join(bounds, list(by)).where(F.col(value).between(F.col("low"), F.col("high")))
+    is_within = F.col(value).between(F.col("low"), F.col("high"))
+    return keep_where(rows.join(bounds, list(by)), is_within)

@@ -10,7 +10,15 @@ from ochava.functions.keys import date_key, month_label, row_hash
 from ochava.functions.zones import city_of
 from ochava.operators.lookup import broadcast_if_small
 from ochava.rules import UNSPECIFIED
-from ochava.sources.tables import DIM_CALENDAR, DIM_FEATURES, DIM_OPERATION, DIM_ZONE, FACT, Table
+from ochava.sources.tables import (
+    DIM_CALENDAR,
+    DIM_FEATURES,
+    DIM_OPERATION,
+    DIM_ZONE,
+    FACT,
+    STAR_TABLES,
+    Table,
+)
 from ochava.sources.warehouse import Warehouse
 
 
@@ -102,3 +110,10 @@ def load_star(warehouse: Warehouse, silver: DataFrame) -> None:
     """Rebuild the dimensions side by side, then the fact from their stored keys."""
     warehouse.overwrite_all({d.table: new_members(d, silver) for d in DIMENSIONS})
     warehouse.overwrite(FACT, build_fact(warehouse, silver))
+
+
+def temporary_star(silver: DataFrame) -> Warehouse:
+    """A warehouse in scratch space that holds the star of ``silver``."""
+    warehouse = Warehouse.temporary(silver.sparkSession, STAR_TABLES)
+    load_star(warehouse, silver)
+    return warehouse

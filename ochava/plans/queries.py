@@ -20,7 +20,7 @@ from ochava.sources.extracts import (
     read_zone_rules,
 )
 from ochava.sources.scratch import materialize
-from ochava.sources.tables import BRONZE, FACT, SILVER, STAR_TABLES
+from ochava.sources.tables import BRONZE, FACT, SILVER
 from ochava.sources.warehouse import Warehouse
 
 NORTHERN_SALES_WITH_PARKING = dashboard.Selection(
@@ -42,15 +42,8 @@ def _stored_dimension(spark: SparkSession, sf_dir: str, dimension: gold.Dimensio
     return warehouse.read_data(dimension.table)
 
 
-def stored_star(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """A temporary warehouse whose star is loaded from the silver extract."""
-    warehouse = Warehouse.temporary(spark, STAR_TABLES)
-    gold.load_star(warehouse, read_silver(spark, sf_dir))
-    return warehouse
-
-
 def _published_view(spark: SparkSession, sf_dir: str, view: str) -> DataFrame:
-    warehouse = stored_star(spark, sf_dir)
+    warehouse = gold.temporary_star(read_silver(spark, sf_dir))
     views.publish_views(warehouse)
     return warehouse.read_view(view)
 
@@ -127,12 +120,12 @@ def gold_dim_caracteristicas(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_load_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored fact table after a rebuild of the star."""
-    return stored_star(spark, sf_dir).read_data(FACT)
+    return gold.temporary_star(read_silver(spark, sf_dir)).read_data(FACT)
 
 
 def gold_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored fact table after merging the cleaned bronze into the star of the silver extract."""
-    warehouse = stored_star(spark, sf_dir)
+    warehouse = gold.temporary_star(read_silver(spark, sf_dir))
     incremental.merge_into_star(warehouse, materialize(_cleaned_crawl(spark, sf_dir)))
     return warehouse.read_data(FACT)
 
@@ -166,7 +159,8 @@ def dashboard_filtered_kpis(
     spark: SparkSession, sf_dir: str, selection: dashboard.Selection = NORTHERN_SALES_WITH_PARKING
 ) -> DataFrame:
     """The dashboard's four figures per district for one selection, from the stored star."""
-    listings = dashboard.selected_listings(stored_star(spark, sf_dir), selection)
+    warehouse = gold.temporary_star(read_silver(spark, sf_dir))
+    listings = dashboard.selected_listings(warehouse, selection)
     return dashboard.market_kpis(listings, ["region", "partido"])
 
 

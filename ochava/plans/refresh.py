@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from ochava.operators.profiling import row_counts
 from ochava.plans.bronze import load_bronze
 from ochava.plans.gold import load_star
-from ochava.plans.silver import load_silver
+from ochava.plans.incremental import merge_into_silver, merge_into_star
+from ochava.plans.silver import build_silver, load_silver
 from ochava.plans.views import publish_views
 from ochava.rules import CleaningRules
 from ochava.settings import LoadSettings
+from ochava.sources.scratch import materialize
 from ochava.sources.tables import BRONZE, CORE_TABLES, REJECTED_FILES, SILVER, STAR_TABLES
 from ochava.sources.warehouse import Warehouse
 
@@ -22,6 +24,12 @@ def set_up(warehouse: Warehouse) -> None:
     warehouse.recreate([SILVER, *STAR_TABLES])
 
 
+def attach(warehouse: Warehouse) -> None:
+    """Make the tables and views known to this session's catalog, without loading anything."""
+    warehouse.create(REFRESHED_TABLES)
+    publish_views(warehouse)
+
+
 def rebuild_tables(warehouse: Warehouse, rules: CleaningRules, settings: LoadSettings) -> None:
     """Rebuild silver from the stored bronze, and the star from that silver.
 
@@ -46,6 +54,18 @@ def refresh_warehouse(
     publish_views(warehouse)
 
 
+def merge_delivery(
+    warehouse: Warehouse, landing_folder: str, rules: CleaningRules, settings: LoadSettings
+) -> None:
+    """Like :func:`refresh_warehouse`, but add the landed listings to those already loaded."""
+    warehouse.create(REFRESHED_TABLES)
+    load_bronze(warehouse, landing_folder)
+    cleaned = materialize(build_silver(warehouse.read(BRONZE), rules, settings))
+    merge_into_silver(warehouse, cleaned)
+    merge_into_star(warehouse, cleaned)
+    publish_views(warehouse)
+
+
 def layer_inventory(warehouse: Warehouse) -> DataFrame:
     """Every table that the catalog lists in the three layers, with its kind and row count."""
     catalog = warehouse.spark.catalog

@@ -22,6 +22,7 @@ from ochava.functions.parsing import (
     parse_number,
 )
 from ochava.functions.zones import classify_zone
+from ochava.operators.barriers import compile_apart, keep_where
 from ochava.operators.quantiles import exact_quantiles
 from ochava.operators.ranking import best_per_group
 from ochava.operators.reshape import stack_measures, value_where
@@ -32,7 +33,6 @@ from ochava.sources.warehouse import Warehouse
 
 LISTING_KEY = ("url", "precio_usd")
 CLEANED_COLUMNS = [name for name in SILVER.data_columns if name != SILVER.identity]
-TIE_BREAKERS = ["id", *(c for c in CLEANED_COLUMNS if c not in (*LISTING_KEY, "precio_por_m2"))]
 # The lower and upper bound of each trimmed column, named after the default tails.
 BOUND_COLUMNS = {
     "precio_usd": ("p05_precio", "p95_precio"),
@@ -82,7 +82,7 @@ def prepare_listings(bronze: DataFrame, settings: LoadSettings) -> DataFrame:
 
 def priced_listings(bronze: DataFrame, settings: LoadSettings) -> DataFrame:
     """The prepared listings that have a price."""
-    return prepare_listings(bronze, settings).where(F.isnotnull("precio_usd"))
+    return keep_where(prepare_listings(bronze, settings), F.isnotnull("precio_usd"))
 
 
 def dated_listings(bronze: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -166,8 +166,16 @@ def bounds_report(bounds: DataFrame) -> DataFrame:
 
 
 def with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Add the bounds of each row's operation. There are two operations, so at most two rows."""
-    return rows.join(F.broadcast(bounds), "tipo_operacion", "left")
+    """Add the bounds of each row's operation. There are two operations, so at most two rows.
+
+    Rounded inwards to whole cents, the bounds admit the same amounts and are cheaper to compare.
+    """
+    in_cents = {
+        name: inwards(name, 2).cast(AMOUNT)
+        for pair in BOUND_COLUMNS.values()
+        for name, inwards in zip(pair, (F.ceil, F.floor))
+    }
+    return rows.join(F.broadcast(bounds.withColumns(in_cents)), "tipo_operacion", "left")
 
 
 def outlier_tests() -> dict[str, Column]:
@@ -185,27 +193,36 @@ def outlier_tests() -> dict[str, Column]:
     }
 
 
-def trimmed_listings(bronze: DataFrame, settings: LoadSettings) -> DataFrame:
-    """The prepared listings without outliers. All bounds are taken before any row is dropped."""
+def trimmed_listings(
+    bronze: DataFrame, settings: LoadSettings, bounds: DataFrame | None = None
+) -> DataFrame:
+    """The prepared listings within ``bounds``, by default their own :func:`outlier_bounds`."""
     prepared = prepare_listings(bronze, settings)
-    bounded = with_bounds(prepared, outlier_bounds(prepared, settings))
-    return bounded.where(passes(outlier_tests())).select(*prepared.columns)
-
+    if bounds is None:
+        bounds = outlier_bounds(prepared, settings)
+    return with_bounds(prepared, bounds).where(passes(outlier_tests())).select(*prepared.columns)
 
-def preference_order() -> list[Column]:
-    """Which row of a ``LISTING_KEY`` is kept: the latest, and among equals always the same one."""
-    return [F.desc("fecha_publicacion"), *map(F.asc_nulls_last, TIE_BREAKERS)]
 
+def deduplicate(trimmed: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The latest row of each ``LISTING_KEY``, standardized and placed.
 
-def build_silver(bronze: DataFrame, rules: CleaningRules, settings: LoadSettings) -> DataFrame:
-    """The ``CLEANED_COLUMNS`` of one row per url and dollar price."""
+    Ties are broken by the values themselves, so the order of the input does not matter.
+    """
     listings = (
-        trimmed_listings(bronze, settings)
-        .transform(standardize_attributes, rules.conditions)
+        standardize_attributes(trimmed, rules.conditions)
+        .transform(compile_apart, "zona")
         .transform(classify_zones, rules.zones)
     )
+    derived = (*LISTING_KEY, "fecha_publicacion", "precio_por_m2")
+    tie_breakers = ["id", *(name for name in CLEANED_COLUMNS if name not in derived)]
+    latest_first = [F.desc("fecha_publicacion"), *map(F.asc_nulls_last, tie_breakers)]
+    return best_per_group(listings, LISTING_KEY, latest_first)
+
+
+def build_silver(bronze: DataFrame, rules: CleaningRules, settings: LoadSettings) -> DataFrame:
+    """The ``CLEANED_COLUMNS`` of one row per url and dollar price."""
     return (
-        best_per_group(listings, LISTING_KEY, preference_order())
+        deduplicate(trimmed_listings(bronze, settings), rules)
         .withColumn("precio_por_m2", safe_ratio(F.col("precio_usd"), F.col("m2_totales")))
         .select(*CLEANED_COLUMNS)
     )

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ochava.operators.ranking import all_but_best
 from ochava.plans import silver
 from ochava.rules import CleaningRules
 from ochava.settings import LoadSettings
@@ -21,23 +20,19 @@ def _first_failure(tests: Mapping[str, Column]) -> Column:
 def rejected_rows(bronze: DataFrame, rules: CleaningRules, settings: LoadSettings) -> DataFrame:
     """The bronze rows that are not in silver, unchanged, with the first test that each fails.
 
-    The tests and the order of preference are the silver load's own, so the two always add up.
+    They are whatever the silver load's own steps do not pick, so the two always add up. Identical
+    rows are told apart by their place in their file, so ``bronze`` must be read from Parquet.
     """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+    rows = bronze.withColumn("_origin", place)
     bounds = materialize(silver.outlier_bounds(silver.prepare_listings(bronze, settings), settings))
-    typed = silver.type_listings(bronze.withColumn("raw", F.struct("*")), settings)
-    tests = silver.validity_tests() | silver.outlier_tests()
-    bounded = silver.with_bounds(typed, bounds)
-
-    failed = bounded.where(~silver.passes(tests)).select("raw", _first_failure(tests).alias("reason"))
-    contenders = (
-        bounded.where(silver.passes(tests))
-        .transform(silver.standardize_attributes, rules.conditions)
-        .transform(silver.classify_zones, rules.zones)
-        .select("raw", *silver.LISTING_KEY, *silver.TIE_BREAKERS)
+    picked = silver.deduplicate(silver.trimmed_listings(rows, settings, bounds), rules)
+
+    left_out = rows.join(picked.select("_origin"), "_origin", "left_anti")
+    reason = _first_failure(silver.validity_tests() | silver.outlier_tests())
+    return silver.with_bounds(silver.type_listings(left_out, settings), bounds).select(
+        *bronze.columns, F.coalesce(reason, F.lit("duplicate")).alias("reason")
     )
-    duplicates = all_but_best(contenders, silver.LISTING_KEY, silver.preference_order())
-    rejected = failed.unionByName(duplicates.select("raw", F.lit("duplicate").alias("reason")))
-    return rejected.select("raw.*", "reason")
 
 
 def load_quarantine(

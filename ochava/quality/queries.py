@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ochava.plans.queries import stored_star
+from ochava.plans.gold import temporary_star
 from ochava.quality import deliveries, landing_audit, quarantine, reconciliation, rule_gaps
 from ochava.rules import CleaningRules
 from ochava.settings import QUERY_SETTINGS
@@ -56,7 +56,8 @@ def layer_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def star_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts, repeated hashes and unresolved keys of the star after a load."""
-    return reconciliation.star_integrity(stored_star(spark, sf_dir), read_silver(spark, sf_dir))
+    silver = read_silver(spark, sf_dir)
+    return reconciliation.star_integrity(temporary_star(silver), silver)
 
 
 def silver_refresh_diff(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def rule_coverage(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFram
         bronze.groupBy(normalize_text(F.col("zona")).alias("zone"))
         .count()
         .withColumn("matches", matching_rules("zone", zone_rules))
-        .withColumn("rule", F.explode("matches"))
+        .withColumn("rule", F.explode_outer("matches"))
         .groupBy("rule.match_order")
         .agg(
             F.sum("count").alias("matched_rows"),
@@ -65,7 +66,7 @@ def rule_coverage(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFram
             rows_where(winner.zone_label != rule.zone_label).alias("conflict_rows"),
         )
     )
-    listed = bronze.sparkSession.createDataFrame(
-        [(each.match_order, each.target_column, each.zone_label) for each in zone_rules], RULE_FIELDS
-    )
+    fields = {name: [getattr(each, name) for each in zone_rules] for name in ZoneRule._fields}
+    del fields["zone_pattern"]
+    listed = bronze.sparkSession.createDataFrame(pa.table(fields), RULE_FIELDS)
     return listed.join(usage, "match_order", "left").fillna(0)

@@ -10,6 +10,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # One url or district can hold a third of all rows: splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One refresh generates more than the default hundred classes, and every batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Compiled code is cached per class loader; isolation gives every stream a loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

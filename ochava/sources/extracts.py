@@ -1,14 +1,22 @@
-"""Readers for a folder of extracts: one ``<table>.parquet`` file or folder per table."""
+"""A folder of extracts: one ``<table>.parquet`` file or folder per table."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ochava.functions.parsing import AMOUNT
 from ochava.rules import CleaningRules, ZoneRule
 from ochava.sources.tables import BRONZE, SILVER, Table
+from ochava.sources.warehouse import Warehouse
 
 # Rules are compiled into expressions, so a rule table has to stay a short, hand-kept list.
 MAX_RULES = 5_000
 
+_ZONE_RULES = (
+    "zone_rules",
+    "match_order bigint, target_column string, zone_pattern string, zone_label string",
+)
+_SYNONYMS = ("estado_synonyms", "spelling string, estado string")
+
 
 def _extract_schema(table: Table) -> str:
     """The table's schema, with timestamps as the local times that extracts hold."""
@@ -61,15 +69,25 @@ def _rule_rows(spark: SparkSession, folder: str, name: str, schema: str) -> list
 
 def read_zone_rules(spark: SparkSession, folder: str) -> tuple[ZoneRule, ...]:
     """The zone rules, in match order."""
-    schema = "match_order bigint, target_column string, zone_pattern string, zone_label string"
-    return tuple(sorted(ZoneRule(*row) for row in _rule_rows(spark, folder, "zone_rules", schema)))
+    return tuple(sorted(ZoneRule(*row) for row in _rule_rows(spark, folder, *_ZONE_RULES)))
 
 
 def read_condition_labels(spark: SparkSession, folder: str) -> dict[str, str]:
     """The condition label of each known spelling."""
-    return dict(_rule_rows(spark, folder, "estado_synonyms", "spelling string, estado string"))
+    return dict(_rule_rows(spark, folder, *_SYNONYMS))
 
 
 def read_rules(spark: SparkSession, folder: str) -> CleaningRules:
     """Both rule tables."""
     return CleaningRules(read_zone_rules(spark, folder), read_condition_labels(spark, folder))
+
+
+def write_extracts(warehouse: Warehouse, rules: CleaningRules, folder: str) -> None:
+    """Write bronze, silver and the rules as extracts. Fails rather than replace existing ones."""
+    for table in (BRONZE, SILVER):
+        rows = warehouse.read(table)
+        local = {c: F.col(c).cast("timestamp_ntz") for c, kind in rows.dtypes if kind == "timestamp"}
+        rows.withColumns(local).write.parquet(f"{folder}/{table.name}.parquet")
+    for (name, schema), entries in ((_ZONE_RULES, rules.zones), (_SYNONYMS, rules.conditions.items())):
+        listed = warehouse.spark.createDataFrame(list(entries), schema)
+        listed.coalesce(1).write.parquet(f"{folder}/{name}.parquet")

@@ -1,13 +1,21 @@
 """Folder operations on any file system that Spark can read, through its Hadoop client."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    as_path, configuration = _hadoop(spark.sparkContext)
+    location = as_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -30,14 +38,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def fit_within(spark: SparkSession, paths: Iterable[str], max_bytes: int) -> bool:
-    """Whether the files together hold at most ``max_bytes``."""
+def total_bytes(spark: SparkSession, paths: Iterable[str], enough: int) -> int:
+    """The size of the files together; adding up stops once it exceeds ``enough``."""
+    total = 0
     for path in paths:
         system, location = _locate(spark, path)
-        max_bytes -= system.getFileStatus(location).getLen()
-        if max_bytes < 0:
-            return False
-    return True
+        total += system.getFileStatus(location).getLen()
+        if total > enough:
+            break
+    return total
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

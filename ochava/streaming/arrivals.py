@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ochava.plans.bronze import BRONZE_TABLES
-from ochava.plans.refresh import REFRESHED_TABLES, rebuild_tables
-from ochava.plans.views import publish_views
+from ochava.plans.refresh import attach, rebuild_tables
 from ochava.rules import CleaningRules
 from ochava.settings import LoadSettings
 from ochava.sources.landing import check_files, read_lines, stream_lines
@@ -67,7 +66,6 @@ def refresh_on_arrival(
         warehouse.overwrite(BRONZE, delivery.records())
         rebuild_tables(warehouse, rules, settings)
 
-    warehouse.create(REFRESHED_TABLES)
-    publish_views(warehouse)
+    attach(warehouse)
     lines = stream_lines(spark, landing_folder, **source_options)
     return start_stream(lines.writeStream.foreachBatch(refresh), f"{folder}/checkpoint", every)
