@@ -23,7 +23,7 @@ def rate_calendar(quotes: DataFrame) -> DataFrame:
         .groupBy("rate_date")
         .agg(last_published.alias("ars_per_usd"))
         .withColumn("last_day", F.coalesce(F.date_sub(next_quote, 1), "rate_date"))
-        .select(F.explode(F.sequence("rate_date", "last_day")).alias("day"), "rate_date", "ars_per_usd")
+        .selectExpr("explode(sequence(rate_date, last_day)) AS day", "rate_date", "ars_per_usd")
     )
 
 

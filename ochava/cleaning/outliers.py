@@ -1,4 +1,4 @@
-"""Outliers judged within their own part of the market, instead of per operation."""
+"""Outliers found within their own part of the market, instead of per operation."""
 
 from collections.abc import Sequence
 from functools import reduce

@@ -1,7 +1,7 @@
 """Fragments of DuckDB SQL that read and round values as the Spark expressions do.
 
-Each package states its queries a second time in ``duckdb_sql``, plainly and without regard to scale.
-The tests compare the two.
+Each package states its queries a second time in ``duckdb_sql``, plainly and without regard to
+scale. The tests compare the two.
 """
 
 _SPACE = r"[ \t\n\v\f\r]*"

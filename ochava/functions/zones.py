@@ -43,9 +43,10 @@ def classify_zone(column: str, rules: Sequence[ZoneRule]) -> Column:
 
 
 def matching_rules(column: str, rules: Sequence[ZoneRule]) -> Column:
-    """All rules that match the normalized zone text in ``column``, as an array of ``RULE_FIELDS``."""
+    """The ``RULE_FIELDS`` of all rules that match the normalized zone text in ``column``."""
     entries = ", ".join(
-        f"if({_covers(column, pattern)}, ({order}, {sql_string(target)}, {sql_string(label)}), NULL)"
+        f"CASE WHEN {_covers(column, pattern)}"
+        f" THEN ({order}, {sql_string(target)}, {sql_string(label)}) END"
         for order, target, pattern, label in rules
     )
     return F.array_compact(F.expr(f"array({entries})").cast(f"array<struct<{RULE_FIELDS}>>"))

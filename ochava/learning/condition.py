@@ -57,6 +57,8 @@ def predict_conditions(silver: DataFrame, max_depth: int = 6) -> DataFrame:
     tree = DecisionTreeClassifier(
         weightCol="count", maxDepth=max_depth, maxBins=96, minWeightFractionPerNode=0.005, seed=1
     ).fit(assembler.transform(indexer.transform(counts)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_estado", labels=indexer.labels)
+    namer = IndexToString(
+        inputCol="prediction", outputCol="predicted_estado", labels=indexer.labels
+    )
     predicted = namer.transform(tree.transform(assembler.transform(listings)))
     return predicted.select(*reported, "predicted_estado")

@@ -22,7 +22,7 @@ _SLOTS = 10**9
 
 
 def _clues(addresses: DataFrame) -> DataFrame:
-    """One row per address and distinct ``clue``. All share the empty clue, which is the fallback."""
+    """One row per address and distinct ``clue``. All share the empty clue as a fallback."""
     text = F.lower(F.upper("ubicacion"))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
     # A phrase runs between digits or punctuation. Marking it keeps it apart from a lone word.

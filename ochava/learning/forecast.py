@@ -22,15 +22,19 @@ def _trends(history: DataFrame, half_life_months: float) -> DataFrame:
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
+    def covariation(other: Column) -> Column:
+        return F.sum(weight) * (mean(offset * other) - mean(offset) * mean(other))
+
     operation = Window.partitionBy("tipo_operacion")
-    growth = F.sum("covariation").over(operation) / (F.sum("spread").over(operation) + _GROWTH_DAMPING)
+    pooled_spread = F.sum("spread").over(operation) + _GROWTH_DAMPING
+    growth = F.sum("covariation").over(operation) / pooled_spread
     return (
         history.groupBy(*_MARKET)
         .agg(
             mean(offset).alias("mean_offset"),
             mean(log_price).alias("mean_log_price"),
-            (F.sum(weight) * (mean(offset * log_price) - mean(offset) * mean(log_price))).alias("covariation"),
-            (F.sum(weight) * (mean(offset * offset) - mean(offset) ** 2)).alias("spread"),
+            covariation(log_price).alias("covariation"),
+            covariation(offset).alias("spread"),
         )
         .withColumn("growth", growth)
         .selectExpr(*_MARKET, "growth", "mean_log_price - growth * mean_offset AS level")

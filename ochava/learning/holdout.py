@@ -7,6 +7,6 @@ from pyspark.sql import functions as F
 def is_held_out(key: str) -> Column:
     """Whether a row is among the three sixteenths that no model sees.
 
-    The split follows from the hash of ``key``, so it never changes and rows of one ad stay together.
+    The split follows from the hash of ``key``, so it never changes and equal keys stay together.
     """
     return F.md5(key) < "3"

@@ -52,7 +52,7 @@ class PriceModel:
 
     @classmethod
     def fit(cls, listings: DataFrame, ridge: float = 0.002) -> "PriceModel":
-        """Learn from silver rows with a positive price, by normal equations instead of iterating."""
+        """Learn from silver rows with a positive price, in a fixed number of passes."""
         price = F.col("precio_usd").cast("double")
         averages = (F.avg(column).alias(name) for name, column in _measurements().items())
         ranges = listings.agg(F.min(price), F.max(price), F.struct(*averages))

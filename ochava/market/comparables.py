@@ -61,6 +61,7 @@ def _candidates(lined_up: DataFrame, k: int) -> DataFrame:
         return Window.partitionBy(*same_area, *also_by).orderBy(F.desc("day_start"), *cheapest)
 
     kth_better = F.lag("day_end", k)
+    kth_better_leader = kth_better.over(best_first("leads_url"))
     better_ones = best_first().rowsBetween(Window.unboundedPreceding, -1)
     return (
         shortlist.repartition(*same_area)
@@ -70,7 +71,7 @@ def _candidates(lined_up: DataFrame, k: int) -> DataFrame:
                 "outdone_by_own_url": kth_better.over(best_first("url")),
             }
         )
-        .withColumn("urls_suffice", F.when(F.col("leads_url"), kth_better.over(best_first("leads_url"))))
+        .withColumn("urls_suffice", F.when(F.col("leads_url"), kth_better_leader))
         .withColumn("outdone_by_any_url", F.min("urls_suffice").over(better_ones))
         .withColumn("expires", F.least("outdone_by_own_url", "outdone_by_any_url", "kind_end"))
         .where("day_end < expires")

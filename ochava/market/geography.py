@@ -40,12 +40,13 @@ def geo_rollup(silver: DataFrame) -> DataFrame:
         _levels(zone, "tipo_operacion", "measure"),
     )
     # Urls are shuffled once for all levels. An ad's set of zones cannot outgrow the zone rules.
+    areas_of_zones = F.transform("zones", lambda each: _levels(each))
     ads = (
         listings.groupBy("tipo_operacion", "url")
         .agg(F.sort_array(F.collect_set(zone)).alias("zones"))
         .groupBy("tipo_operacion", "zones")
         .count()
-        .select("*", F.inline(F.array_distinct(F.flatten(F.transform("zones", lambda z: _levels(z))))))
+        .select("*", F.inline(F.array_distinct(F.flatten(areas_of_zones))))
     )
     return (
         medians.unionByName(ads, allowMissingColumns=True)

@@ -78,9 +78,9 @@ def _fit_month_effects(market: tuple, moves: pd.DataFrame) -> pd.DataFrame:
 def repeat_listing_index(silver: DataFrame) -> DataFrame:
     """An index fitted to the price changes of single ads (Bailey, Muth and Nourse, 1963).
 
-    It is 100 in a market's first month, and covers the months that a chain of ads links to that one.
-    Spark reduces the ads to one row per pair of months, so the size of each market's regression
-    depends on the calendar alone.
+    It is 100 in a market's first month, and covers the months that a chain of ads links to that
+    one. Spark reduces the ads to one row per pair of months, so the size of each market's
+    regression depends on the calendar alone.
     """
     schema = "region string, tipo_operacion string, month date, pair_count bigint, effect double"
     return (

@@ -44,7 +44,8 @@ def underpriced(silver: DataFrame, per_district: int = 10, min_peers: int = 5) -
     offers = _against_peers(materialize(current), peers)
     bargains = offers.where((F.col("peer_count") >= min_peers) & (F.col("price_ratio") < 1))
     cheapest_first = [F.asc("price_ratio"), F.asc("url")]
-    return top_per_group(bargains, ["partido"], cheapest_first, per_district, "bargain_rank").select(
+    ranked = top_per_group(bargains, ["partido"], cheapest_first, per_district, "bargain_rank")
+    return ranked.select(
         "partido",
         "bargain_rank",
         "propiedad_id",

@@ -30,7 +30,7 @@ def fingerprinted(listings: DataFrame) -> DataFrame:
 
 
 def cross_listings(listings: DataFrame) -> DataFrame:
-    """The homes that are advertised under several urls, with the url to keep and the price range."""
+    """The homes advertised under several urls, with the url to keep and the price range."""
     return (
         fingerprinted(listings)
         .groupBy(*FINGERPRINT, "url")

@@ -41,11 +41,12 @@ def _similar_homes(homes: DataFrame, max_edits: int, max_area_ratio: Decimal) ->
     longer = keyed("first", F.array(band(0)), probe_keys("calle", max_edits))
     shorter = keyed("second", F.sequence(band(-reach), band(reach)), piece_keys("calle", max_edits))
     first, second = F.col("first"), F.col("second")
+    is_longer = F.length(first.calle) > F.length(second.calle)
     areas = (first.m2_totales, second.m2_totales)
     return (
         longer.join(shorter, "block")
         .where(" AND ".join(f"first.{name} = second.{name}" for name in _DOOR))
-        .where("length(first.calle) > length(second.calle) OR first < second OR first = second AND first_ads > 1")
+        .where(is_longer | (first < second) | ((first == second) & (F.col("first_ads") > 1)))
         .where(F.greatest(*areas) <= F.least(*areas) * max_area_ratio)
         .withColumn("street_edits", F.levenshtein(first.calle, second.calle, max_edits))
         .where("street_edits >= 0")
@@ -92,5 +93,5 @@ def near_duplicates(
         F.least("first_url", "second_url").alias("url_a"),
         F.greatest("first_url", "second_url").alias("url_b"),
         "street_edits",
-        F.abs(F.col("first.m2_totales") - F.col("second.m2_totales")).cast(AMOUNT).alias("area_gap"),
+        F.expr("abs(first.m2_totales - second.m2_totales)").cast(AMOUNT).alias("area_gap"),
     )

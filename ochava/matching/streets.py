@@ -33,7 +33,7 @@ ABBREVIATIONS = {
 
 
 def street_key(street: Column) -> Column:
-    """A street name in lower case, without accents or punctuation, its abbreviations spelled out."""
+    """A street name in lower case, without accents, punctuation or abbreviations."""
     unaccented = F.translate(F.lower(street), "áéíóúüñàèìòùç", "aeiouunaeiouc")
     words = F.regexp_extract_all(
         F.regexp_replace(unaccented, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0
@@ -71,9 +71,9 @@ def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
 def street_directory(listings: DataFrame, min_ratio: float = 4) -> DataFrame:
     """Each raw ``calle`` of the prepared listings with its ``standard_name``.
 
-    ``variant`` says how the two differ: ``standard``, ``spelling`` or ``typo``. ``homes`` counts the
-    distinct pairs of door and area under the raw spelling, so reposts lend a spelling no weight.
-    Rows that name no street are left out.
+    ``variant`` says how the two differ: ``standard``, ``spelling`` or ``typo``. ``homes`` counts
+    the distinct pairs of door and area under the raw spelling, so reposts lend a spelling no
+    weight. Rows that name no street are left out.
 
     Args:
         min_ratio: How many times more homes the intended name needs where no shared one proves it.
@@ -88,9 +88,8 @@ def street_directory(listings: DataFrame, min_ratio: float = 4) -> DataFrame:
         .withColumn("key", street_key(F.col("calle")))
     ).where(~F.col("key").isin("", NO_STREET))
     commonest = F.min_by(F.trim("calle"), F.struct(-F.col("homes"), F.length("calle"), "calle"))
-    keys = materialize(
-        spellings.groupBy("key").agg(F.sum("homes").alias("homes"), commonest.alias("standard_name"))
-    )
+    support = F.sum("homes").alias("homes")
+    keys = materialize(spellings.groupBy("key").agg(support, commonest.alias("standard_name")))
     homes = (
         sightings.where("home.door > 0 AND home.m2_totales > 0")
         .join(broadcast_if_small(spellings), "calle")
@@ -114,4 +113,5 @@ def with_standard_streets(listings: DataFrame, directory: DataFrame) -> DataFram
     """Replace each ``calle`` that the directory knows by its standard name."""
     names = as_lookup(directory.where("variant != 'standard'").select("calle", "standard_name"))
     renamed = listings.join(names, "calle", "left")
-    return renamed.withColumn("calle", F.coalesce("standard_name", "calle")).select(*listings.columns)
+    street = F.coalesce("standard_name", "calle")
+    return renamed.withColumn("calle", street).select(*listings.columns)

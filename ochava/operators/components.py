@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
 In each pass every task collapses the links that it holds, each node takes the best of the leaders
-proposed for it, and the links are redrawn between leaders. Leaders are chosen in a new pseudo-random
-order each time, which shrinks even a long chain by a constant factor per pass (Bögeholz, Brand and
-Todor, 2020). Components that are complete drop out of the later passes.
+proposed for it, and the links are redrawn between leaders. Leaders are chosen in a new random order
+each time, which shrinks even a long chain by a constant factor per pass (Bögeholz, Brand and Todor,
+2020). Components that are complete drop out of the later passes.
 """
 
 from collections.abc import Iterator

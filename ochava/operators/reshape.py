@@ -16,7 +16,8 @@ def stack_measures(
     """One row per input row and measure: the ``keep`` columns, the measure's name and its value."""
     # Unlike with unpivot, Spark recognises a repeated use of this plan and runs it only once.
     entries = (
-        F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in measures.items()
+        F.struct(F.lit(label).alias(name), column.alias(value))
+        for label, column in measures.items()
     )
     return rows.select(*keep, F.inline(F.array(*entries)))
 

@@ -17,7 +17,7 @@ def approximate_quantiles(
     probabilities: Mapping[str, float],
     rank_error: float = 0.00005,
 ) -> DataFrame:
-    """A stand-in for ``exact_quantiles`` whose ranks are off by at most ``rank_error`` of a group."""
+    """Like ``exact_quantiles``, but ranks may be off by ``rank_error`` of a group's size."""
     estimates = quantile_estimates(F.col(value), list(probabilities.values()), rank_error)
     named = (F.col("estimates")[place].alias(name) for place, name in enumerate(probabilities))
     return rows.groupBy(*by).agg(estimates.alias("estimates")).select(*by, *named)
@@ -62,7 +62,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     capacity = math.ceil(3.5 / error)
     most_that_fit = math.ceil(1 / (min_share - 2 * error)) + 1
     sketches = (
-        F.expr(f"approx_top_k(`{name}`, {most_that_fit}, {capacity})").alias(name) for name in columns
+        F.expr(f"approx_top_k(`{name}`, {most_that_fit}, {capacity})").alias(name)
+        for name in columns
     )
     return (
         rows.agg(F.count("*").alias("_rows"), *sketches)

@@ -88,7 +88,7 @@ SELECT * FROM (
 
 OUTLIER_BOUNDS_SQL = f"SELECT tipo_operacion, COLUMNS('^p[0-9]')::DOUBLE FROM ({_EXACT_BOUNDS})"
 
-JUDGED_ROWS_SQL = f"""
+TESTED_ROWS_SQL = f"""
 SELECT *, CASE
     WHEN starts_with(url, 'https') IS NOT TRUE THEN 'url'
     WHEN (tipo_de_operacion IN ('venta', 'alquiler')) IS NOT TRUE THEN 'operation'
@@ -108,7 +108,7 @@ CLEANED_LISTINGS_SQL = f"""
 SELECT partido, region, tipo_operacion, precio_usd, expensas_usd, ambientes, m2_totales,
        m2_cubiertos, antiguedad, cochera, estado, url, fecha_publicacion,
        {rounded_quotient("precio_usd", "m2_totales")} AS precio_por_m2
-FROM (SELECT * REPLACE ({_ATTRIBUTES}) FROM ({JUDGED_ROWS_SQL}) raw WHERE failure IS NULL)
+FROM (SELECT * REPLACE ({_ATTRIBUTES}) FROM ({TESTED_ROWS_SQL}) raw WHERE failure IS NULL)
 {ZONE_JOIN_SQL}
 QUALIFY row_number() OVER (
     PARTITION BY url, precio_usd

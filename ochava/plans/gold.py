@@ -1,6 +1,6 @@
 """Silver to the star: four dimensions and the fact table that points into them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,9 +80,8 @@ def new_members(
     Only the distinct members are numbered, and the cleaning rules allow a few hundred at most.
     """
     natural_key = list(dimension.natural_key)
-    members = (
-        _with_natural_keys(silver).select(*natural_key).where(F.isnotnull(natural_key[0])).distinct()
-    )
+    seen = _with_natural_keys(silver).where(F.isnotnull(natural_key[0]))
+    members = seen.select(*natural_key).distinct()
     last_key = F.lit(0)
     if known is not None:
         members = members.join(known, natural_key, "left_anti")
@@ -91,11 +90,11 @@ def new_members(
     return members.withColumns({dimension.key: sequence, **dimension.attributes()})
 
 
-def build_fact(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """One fact row per listing, with the stored dimensions' keys; null where none matches."""
+def build_fact(silver: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """One fact row per listing, with the ``stored`` dimensions' keys; null where none matches."""
     fact = _with_natural_keys(silver)
     for dimension in DIMENSIONS:
-        keys = warehouse.read(dimension.table).select(dimension.key, *dimension.natural_key)
+        keys = stored[dimension.table].select(dimension.key, *dimension.natural_key)
         fact = fact.join(broadcast_if_small(keys), list(dimension.natural_key), "left")
     hashed = fact.withColumn("row_hash", row_hash(F.col("url"), F.col("precio_usd")))
     return hashed.select(*FACT.data_columns)
@@ -107,9 +106,14 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, silver: DataFrame
 
 
 def load_star(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Rebuild the dimensions side by side, then the fact from their stored keys."""
-    warehouse.overwrite_all({d.table: new_members(d, silver) for d in DIMENSIONS})
-    warehouse.overwrite(FACT, build_fact(warehouse, silver))
+    """Rebuild the dimensions side by side, then the fact from their stored keys.
+
+    The five tables are switched only when all are written. A failure on the way therefore never
+    leaves the old fact pointing into renumbered dimensions.
+    """
+    dimensions = warehouse.stage_all({d.table: new_members(d, silver) for d in DIMENSIONS})
+    stored = {load.table: warehouse.read_staged(load) for load in dimensions}
+    warehouse.commit(*dimensions, warehouse.stage(FACT, build_fact(silver, stored)))
 
 
 def temporary_star(silver: DataFrame) -> Warehouse:

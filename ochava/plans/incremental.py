@@ -56,7 +56,9 @@ def merge_into_star(warehouse: Warehouse, cleaned: DataFrame) -> None:
         known = warehouse.read(dimension.table)
         added = apply_defaults(new_members(dimension, cleaned, known), dimension.table)
         extended[dimension.table] = known.unionByName(added)
-    warehouse.overwrite_all(extended)
+    warehouse.commit(*warehouse.stage_all(extended))
 
-    incoming = apply_defaults(build_fact(warehouse, cleaned), FACT)
-    warehouse.overwrite(FACT, upsert_newer(warehouse.read(FACT), incoming, ["row_hash"], "fecha_id"))
+    dimensions = {table: warehouse.read(table) for table in extended}
+    incoming = apply_defaults(build_fact(cleaned, dimensions), FACT)
+    merged = upsert_newer(warehouse.read(FACT), incoming, ["row_hash"], "fecha_id")
+    warehouse.overwrite(FACT, merged)

@@ -33,7 +33,8 @@ NORTHERN_SALES_WITH_PARKING = dashboard.Selection(
 
 
 def _cleaned_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return silver.build_silver(read_bronze(spark, sf_dir), read_rules(spark, sf_dir), QUERY_SETTINGS)
+    bronze, rules = read_bronze(spark, sf_dir), read_rules(spark, sf_dir)
+    return silver.build_silver(bronze, rules, QUERY_SETTINGS)
 
 
 def _stored_dimension(spark: SparkSession, sf_dir: str, dimension: gold.Dimension) -> DataFrame:
@@ -124,7 +125,7 @@ def gold_load_star(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored fact table after merging the cleaned bronze into the star of the silver extract."""
+    """The stored fact after merging the cleaned bronze into the star of the silver extract."""
     warehouse = gold.temporary_star(read_silver(spark, sf_dir))
     incremental.merge_into_star(warehouse, materialize(_cleaned_crawl(spark, sf_dir)))
     return warehouse.read_data(FACT)

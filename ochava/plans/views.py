@@ -78,7 +78,7 @@ WHERE sale IS NOT NULL AND rent IS NOT NULL
 
 
 def denormalize_star(warehouse: Warehouse, fact: DataFrame | None = None) -> DataFrame:
-    """The listings view over the stored dimensions and ``fact``, by default the whole stored one."""
+    """The listings view over the stored dimensions and ``fact``, by default the stored one."""
     tables = {table.name: warehouse.read(table) for table in STAR_TABLES}
     if fact is not None:
         tables[FACT.name] = fact

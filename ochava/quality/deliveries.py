@@ -47,7 +47,7 @@ def quality_trend(bronze: DataFrame, late_after_days: int = 7) -> DataFrame:
 
 
 def price_drift(bronze: DataFrame, settings: LoadSettings) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between successive deliveries' prices, per operation."""
+    """Per operation, the exact Kolmogorov-Smirnov distance between successive deliveries."""
     delivery = ["tipo_operacion", _DELIVERY]
     prices = materialize(
         prepare_listings(bronze, settings)

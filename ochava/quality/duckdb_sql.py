@@ -2,7 +2,7 @@
 
 from ochava.plans.duckdb_sql import (
     FACT_SQL,
-    JUDGED_ROWS_SQL,
+    TESTED_ROWS_SQL,
     KNOWN_CURRENCY_SQL,
     LISTINGS_VIEW_SQL,
     ROOM_LABEL_SQL,
@@ -36,7 +36,7 @@ FROM (
 """
 
 REJECTED_ROWS_SQL = f"""
-SELECT id, url, coalesce(failure, 'duplicate') AS reason FROM ({JUDGED_ROWS_SQL})
+SELECT id, url, coalesce(failure, 'duplicate') AS reason FROM ({TESTED_ROWS_SQL})
 QUALIFY failure IS NOT NULL OR row_number() OVER (
     PARTITION BY failure, url, precio_usd ORDER BY fecha_publicacion DESC, id) > 1
 """
@@ -107,7 +107,7 @@ FROM gaps GROUP BY ALL
 LAYER_COUNTS_SQL = f"""
 SELECT 'Bronze (properties_bronze)' AS tabla, count(*) AS registros FROM properties_bronze
 UNION ALL SELECT 'Silver (propiedades)', count(DISTINCT (url, precio_usd))
-FROM ({JUDGED_ROWS_SQL}) WHERE failure IS NULL
+FROM ({TESTED_ROWS_SQL}) WHERE failure IS NULL
 """
 
 STAR_INTEGRITY_SQL = f"""
@@ -131,6 +131,6 @@ SELECT url,
             WHEN old_price <> new_price THEN 'repriced' ELSE 'same' END AS status,
        old_price, new_price, (new_price - old_price)::DECIMAL(15, 2) AS price_change
 FROM (SELECT url, {_CURRENT_PRICE} AS old_price FROM propiedades GROUP BY url)
-FULL JOIN (SELECT url, {_CURRENT_PRICE} AS new_price FROM ({JUDGED_ROWS_SQL})
+FULL JOIN (SELECT url, {_CURRENT_PRICE} AS new_price FROM ({TESTED_ROWS_SQL})
            WHERE failure IS NULL GROUP BY url) USING (url)
 """

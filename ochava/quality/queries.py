@@ -25,7 +25,8 @@ def landing_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_reject_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The id, url and reason of every row in the quarantine table after a load."""
     warehouse = Warehouse.temporary(spark, [QUARANTINE])
-    quarantine.load_quarantine(warehouse, read_bronze(spark, sf_dir), CleaningRules(), QUERY_SETTINGS)
+    bronze = read_bronze(spark, sf_dir)
+    quarantine.load_quarantine(warehouse, bronze, CleaningRules(), QUERY_SETTINGS)
     return warehouse.read(QUARANTINE).select("id", "url", "reason")
 
 

@@ -23,7 +23,7 @@ def layer_row_counts(bronze: DataFrame, settings: LoadSettings) -> DataFrame:
 
 
 def star_integrity(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Check the stored star for what Parquet cannot enforce: counts, unique hashes, foreign keys."""
+    """Check the stored star for what Parquet cannot enforce: counts, unique hashes and keys."""
     fact = warehouse.read(FACT)
     resolved, unresolved = fact, []
     for dimension in gold.DIMENSIONS:
@@ -42,7 +42,8 @@ def star_integrity(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
         ("fact_rows",): fact,
         ("view_rows",): denormalize_star(warehouse),
     }
-    return row_counts(sizes, ["check_name"], "row_count").unionByName(repeats).unionByName(key_checks)
+    counts = row_counts(sizes, ["check_name"], "row_count")
+    return counts.unionByName(repeats).unionByName(key_checks)
 
 
 def refresh_diff(silver: DataFrame, bronze: DataFrame, settings: LoadSettings) -> DataFrame:

@@ -86,8 +86,10 @@ def write_extracts(warehouse: Warehouse, rules: CleaningRules, folder: str) -> N
     """Write bronze, silver and the rules as extracts. Fails rather than replace existing ones."""
     for table in (BRONZE, SILVER):
         rows = warehouse.read(table)
-        local = {c: F.col(c).cast("timestamp_ntz") for c, kind in rows.dtypes if kind == "timestamp"}
+        times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+        local = {name: F.col(name).cast("timestamp_ntz") for name in times}
         rows.withColumns(local).write.parquet(f"{folder}/{table.name}.parquet")
-    for (name, schema), entries in ((_ZONE_RULES, rules.zones), (_SYNONYMS, rules.conditions.items())):
+    rule_tables = {_ZONE_RULES: rules.zones, _SYNONYMS: rules.conditions.items()}
+    for (name, schema), entries in rule_tables.items():
         listed = warehouse.spark.createDataFrame(list(entries), schema)
         listed.coalesce(1).write.parquet(f"{folder}/{name}.parquet")

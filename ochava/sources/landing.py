@@ -2,7 +2,7 @@
 
 Files are read as lines and parsed with ``from_csv`` under a declared all-string schema. Spark's CSV
 reader could only ignore a drifted header, loading its columns into the wrong places, or fail the
-whole load. As lines, each file can be judged alone, and large files still split across tasks.
+whole load. As lines, each file can be checked alone, and large files still split across tasks.
 """
 
 from dataclasses import dataclass
@@ -90,7 +90,7 @@ class CheckedFiles:
 
 
 def check_files(lines: DataFrame) -> CheckedFiles:
-    """Judge every file by its first line, in one pass that parses nothing.
+    """Check every file by its first line, in one pass that parses nothing.
 
     ``lines`` must come straight from :func:`read_lines` or :func:`stream_lines`: a file's first
     line is found as the first one that is read from its first split.

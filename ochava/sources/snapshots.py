@@ -1,7 +1,7 @@
 """All-or-nothing writes to plain Parquet folders.
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here rows go
-to a hidden folder that is renamed once it is complete, so a folder that can be seen is whole and a
+to a pending folder that is renamed once it is complete, so a folder that is read is whole and a
 job may be stopped at any moment. Like streaming checkpoints, this relies on an atomic rename and on
 a single writer.
 """
@@ -15,26 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from ochava.sources import files
 
 _VERSION_NAME = re.compile(r"version-(\d+)")
-# The current version and the one before, which a running reader may still have open.
-_VERSIONS_IN_USE = 2
-
-
-def _publish(rows: DataFrame, parent: str, name: str) -> files.OwnFolder:
-    folder = files.OwnFolder(rows.sparkSession, f"{parent}/_pending-{uuid.uuid4().hex}")
-    try:
-        rows.write.mode("append").parquet(folder.path)
-        folder.move_to(f"{parent}/{name}")
-    except Exception:
-        folder.remove()
-        raise
+
+
+def _stage(rows: DataFrame, path_prefix: str) -> files.OwnFolder:
+    folder = files.OwnFolder(rows.sparkSession, f"{path_prefix}-{uuid.uuid4().hex}")
+    # Only a folder that was never renamed is still under this name at the end.
+    folder.remove_on_exit()
+    rows.write.mode("append").parquet(folder.path)
     return folder
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add one batch to the log in ``folder``. A batch that is already there is not added again."""
-    name = f"batch-{batch_id:08d}"
-    if not files.exists(rows.sparkSession, f"{folder}/{name}"):
-        _publish(rows, folder, name)
+    target = f"{folder}/batch-{batch_id:08d}"
+    if not files.exists(rows.sparkSession, target):
+        # Readers of the log skip names that start with an underscore.
+        _stage(rows, f"{folder}/_pending").move_to(target)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -52,34 +48,38 @@ def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
 class Snapshots:
     """The successive contents of one table, as numbered folders of which the highest is current.
 
-    A long-running writer removes the versions that it wrote and later replaced. Those of earlier
-    runs are left for a retention policy; :meth:`superseded` lists them.
+    A long-running writer removes all but the last ``keep`` of the versions that it wrote; the one
+    before the current may still have readers. Versions of earlier runs are left for a retention
+    policy, and :meth:`superseded` lists them.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2) -> None:
         self._spark = spark
         self._root = root
+        self._keep = keep
         self._written: deque[files.OwnFolder] = deque()
 
-    def _names(self) -> list[str]:
-        return sorted(filter(_VERSION_NAME.fullmatch, files.child_names(self._spark, self._root)))
+    def folder(self, version: int) -> str:
+        """Where a version is stored."""
+        return f"{self._root}/version-{version:08d}"
 
-    def _name(self, version: int | None) -> str:
-        return f"version-{self.version() + 1 if version is None else version:08d}"
+    def versions(self) -> list[int]:
+        """The numbers of the stored versions, oldest first."""
+        matches = map(_VERSION_NAME.fullmatch, files.child_names(self._spark, self._root))
+        return sorted(int(match[1]) for match in matches if match)
 
     def version(self) -> int:
         """The number of the current version, or -1 before the first."""
-        names = self._names()
-        return int(_VERSION_NAME.fullmatch(names[-1])[1]) if names else -1
+        return max(self.versions(), default=-1)
 
     def current(self) -> str | None:
         """The folder of the current version."""
-        names = self._names()
-        return f"{self._root}/{names[-1]}" if names else None
+        version = self.version()
+        return self.folder(version) if version >= 0 else None
 
     def superseded(self) -> list[str]:
         """The folders that a newer version has replaced, oldest first."""
-        return [f"{self._root}/{name}" for name in self._names()[:-1]]
+        return [self.folder(version) for version in self.versions()[:-1]]
 
     def read(self, schema: str) -> DataFrame:
         """The current rows; none before the first version."""
@@ -88,15 +88,23 @@ class Snapshots:
             return _no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(folder)
 
-    def write(self, rows: DataFrame, version: int | None = None) -> str:
-        """Store ``rows``, which may derive from the current version, as the next one."""
-        self._written.append(_publish(rows, self._root, self._name(version)))
-        if len(self._written) > _VERSIONS_IN_USE:
+    def stage(self, rows: DataFrame) -> files.OwnFolder:
+        """Store ``rows``, which may derive from the current version, without showing them yet."""
+        return _stage(rows, f"{self._root}/pending")
+
+    def commit(self, staged: files.OwnFolder, version: int | None = None) -> None:
+        """Make staged rows the current version, by default under the next number."""
+        staged.move_to(self.folder(self.version() + 1 if version is None else version))
+        self._written.append(staged)
+        if len(self._written) > self._keep:
             self._written.popleft().remove()
-        return self._written[-1].path
+
+    def write(self, rows: DataFrame, version: int | None = None) -> None:
+        """Stage and commit ``rows``."""
+        self.commit(self.stage(rows), version)
 
     def start_empty(self) -> str:
         """Make a version without rows the current one."""
-        folder = f"{self._root}/{self._name(None)}"
+        folder = self.folder(self.version() + 1)
         files.make_folder(self._spark, folder)
         return folder

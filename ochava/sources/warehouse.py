@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,18 @@ from ochava.sources.tables import Table
 VIEW_LAYER = "semantic"
 
 
+class StagedLoad(NamedTuple):
+    """New content of a table that is stored but not yet visible."""
+
+    table: Table
+    folder: files.OwnFolder
+
+
 class Warehouse:
     """Creates, reads and replaces the declared tables.
 
     An overwrite stores a complete new version and then points the catalog at it. Readers never see
-    half a load, a failed load leaves the table as it was, and a load may read the table it replaces.
+    half a load, a failed load changes nothing, and a load may read the table that it replaces.
 
     Args:
         root: Folder that holds the data of all layers.
@@ -102,19 +110,33 @@ class Warehouse:
         conformance.enforce_not_null(rows, table)
         return conformance.cluster_rows(rows, table)
 
-    def overwrite(self, table: Table, rows: DataFrame, identity_after: int = 0) -> None:
-        """Check ``rows`` against the declaration, then make them the table's whole content."""
+    def stage(self, table: Table, rows: DataFrame, identity_after: int = 0) -> StagedLoad:
+        """Check ``rows`` against the declaration and store them, without showing them yet."""
         rows = conformance.fill_identity(self._ready_to_write(table, rows), table, identity_after)
-        folder = self.snapshots(table).write(rows)
-        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {sql_string(folder)}")
+        return StagedLoad(table, self.snapshots(table).stage(rows))
 
-    def overwrite_all(self, loads: Mapping[Table, DataFrame]) -> None:
-        """Run independent overwrites side by side. Returns, or fails, once all have ended."""
+    def stage_all(self, loads: Mapping[Table, DataFrame]) -> list[StagedLoad]:
+        """Stage independent loads side by side. Returns, or fails, once all have ended."""
         inherit = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(loads)) as pool:
-            running = [pool.submit(inherit(self.overwrite), *load) for load in loads.items()]
-        for load in running:
-            load.result()
+            running = [pool.submit(inherit(self.stage), *load) for load in loads.items()]
+        return [load.result() for load in running]
+
+    def read_staged(self, load: StagedLoad) -> DataFrame:
+        """The stored rows of a load that is not yet committed."""
+        return self.spark.read.schema(load.table.schema).parquet(load.folder.path)
+
+    def commit(self, *loads: StagedLoad) -> None:
+        """Make staged loads the whole content of their tables. Only names change, no data moves."""
+        for table, folder in loads:
+            self.snapshots(table).commit(folder)
+        for table, folder in loads:
+            location = sql_string(folder.path)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {location}")
+
+    def overwrite(self, table: Table, rows: DataFrame, identity_after: int = 0) -> None:
+        """Stage and commit one load."""
+        self.commit(self.stage(table, rows, identity_after))
 
     def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Check ``rows`` and add them to the table, unless that batch has been added already."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ochava.functions.arithmetic import quotient
 from ochava.functions.parsing import AMOUNT
 from ochava.operators.reshape import stack_measures
-from ochava.plans.silver import LISTING_KEY, filter_valid_listings, prepare_listings, priced_listings
+from ochava.plans import silver
 from ochava.settings import LoadSettings
 from ochava.streaming.job import AdEventJob, PerAdJob
 
@@ -22,35 +22,38 @@ def _deliveries_of_ad() -> Window:
 class LatestListings(PerAdJob):
     """One current row per url and dollar price, however late and in whatever order rows arrive."""
 
+    KEY = silver.LISTING_KEY
     STATE_SCHEMA = (
-        f"url string, precio_usd {AMOUNT}, fecha_publicacion date, id string, tipo_operacion string,"
-        f" expensas_usd {AMOUNT}, m2_totales {AMOUNT}, m2_cubiertos {AMOUNT}, sightings bigint"
+        f"url string, precio_usd {AMOUNT}, fecha_publicacion date, id string,"
+        f" tipo_operacion string, expensas_usd {AMOUNT}, m2_totales {AMOUNT},"
+        f" m2_cubiertos {AMOUNT}, sightings bigint"
     )
     _TIE_BREAKERS = ("id", "tipo_operacion", "expensas_usd", "m2_totales", "m2_cubiertos")
 
-    def _merge(self, state: DataFrame, bronze: DataFrame, batch_id: int) -> None:
-        arrivals = priced_listings(bronze, self.settings).withColumn("sightings", F.lit(1))
+    def _latest(self, rows: DataFrame) -> DataFrame:
         # Structs compare field by field with nulls first; the flags put nulls last.
-        preference = [(-F.unix_date("fecha_publicacion")).alias("age")]
+        preference = [(-F.unix_date("fecha_publicacion")).alias("age"), "fecha_publicacion"]
         for name in self._TIE_BREAKERS:
-            preference += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
-        merged = (
-            state.unionByName(arrivals.select(*state.columns))
-            .groupBy(*LISTING_KEY)
-            .agg(
-                F.min(F.struct(*preference, "fecha_publicacion")).alias("latest"),
-                F.sum("sightings").alias("sightings"),
-            )
-        )
-        self._state.write(merged.select("*", "latest.*").select(*state.columns), batch_id)
+            preference += [F.isnull(name).alias(f"no_{name}"), name]
+        values = (f"latest.{name}" for name in ("fecha_publicacion", *self._TIE_BREAKERS))
+        latest = F.min(F.struct(*preference)).alias("latest")
+        merged = rows.groupBy(*self.KEY).agg(latest, F.sum("sightings").alias("sightings"))
+        return merged.select(*self.KEY, *values, "sightings")
+
+    def _reduce(self, bronze: DataFrame) -> DataFrame:
+        listings = silver.priced_listings(bronze, self.settings)
+        return self._latest(listings.withColumn("sightings", F.lit(1)))
+
+    def _merge(self, known: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+        self._state.upsert(self._latest(known.unionByName(arrivals)), batch_id)
 
     def result(self) -> DataFrame:
         """The current rows, each with the number of ``sightings`` of its url and price."""
-        return self._state.read(self.STATE_SCHEMA)
+        return self._state.read()
 
 
 class PriceChanges(AdEventJob):
-    """An event whenever an ad's lowest price differs from that in the last delivery that had one."""
+    """An event whenever an ad's lowest price differs from that in its last priced delivery."""
 
     STATE_SCHEMA = f"url string, {_DELIVERY} timestamp_ntz, price {AMOUNT}"
     EVENT_SCHEMA = (
@@ -58,14 +61,16 @@ class PriceChanges(AdEventJob):
         f" old_price {AMOUNT}, new_price {AMOUNT}, price_ratio double"
     )
 
-    def _timeline(self, state: DataFrame, bronze: DataFrame) -> DataFrame:
-        prices = (
-            prepare_listings(bronze, self.settings)
+    def _reduce(self, bronze: DataFrame) -> DataFrame:
+        return (
+            silver.prepare_listings(bronze, self.settings)
             .groupBy("url", F.col(_DELIVERY).cast("timestamp_ntz").alias(_DELIVERY))
             .agg(F.min(F.nullif("precio_usd", F.lit(0))).alias("price"))
             .where("price IS NOT NULL")
         )
-        return state.unionByName(prices).withColumns(
+
+    def _timeline(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return known.unionByName(arrivals).withColumns(
             {
                 "previous_delivery": F.lag(_DELIVERY).over(_deliveries_of_ad()),
                 "old_price": F.lag("price").over(_deliveries_of_ad()),
@@ -106,13 +111,21 @@ class ListingLifecycle(AdEventJob):
         super().__init__(spark, folder, settings)
         self.silence = silence
 
-    def _timeline(self, state: DataFrame, bronze: DataFrame) -> DataFrame:
-        sightings = filter_valid_listings(bronze).select("url", F.col(_DELIVERY).cast("timestamp_ntz"))
-        deadline = F.col(_DELIVERY) + F.lit(self.silence)
-        return state.unionByName(sightings.distinct(), allowMissingColumns=True).withColumns(
+    def _deadline(self) -> Column:
+        return F.col(_DELIVERY) + F.lit(self.silence)
+
+    def _reduce(self, bronze: DataFrame) -> DataFrame:
+        listings = silver.filter_valid_listings(bronze)
+        return listings.select("url", F.col(_DELIVERY).cast("timestamp_ntz")).distinct()
+
+    def _is_due(self, arrivals: DataFrame) -> Column:
+        return ~F.col("delisted") & (self._deadline() < arrivals.agg(F.max(_DELIVERY)).scalar())
+
+    def _timeline(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return known.unionByName(arrivals, allowMissingColumns=True).withColumns(
             {
-                "deadline": deadline,
-                "previous_deadline": F.lag(deadline).over(_deliveries_of_ad()),
+                "deadline": self._deadline(),
+                "previous_deadline": F.lag(self._deadline()).over(_deliveries_of_ad()),
                 "next_delivery": F.lead(_DELIVERY).over(_deliveries_of_ad()),
             }
         )

@@ -1,20 +1,33 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ochava.operators.lookup import broadcast_if_few
 from ochava.settings import LoadSettings
-from ochava.sources.snapshots import Snapshots, append_batch, read_batches
+from ochava.sources.snapshots import append_batch, read_batches
+from ochava.streaming.state import KeyedTable
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Run a stream at an interval such as ``"5 minutes"``, or without one until it has caught up."""
+    """Run a stream at an interval such as ``"5 minutes"``, or else until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class BronzeStreamJob(ABC):
     """Keeps one result current from a stream of bronze rows.
 
@@ -47,37 +60,58 @@ class BronzeStreamJob(ABC):
 class PerAdJob(BronzeStreamJob):
     """A job that remembers something about every ad.
 
-    Spark's arbitrary stateful operators hand all rows of a key to one task, and one sponsored ad can
-    be a third of the stream. So each batch is reduced with ordinary aggregations and merged into a
-    stored state. The state's version is the id of its last batch, which makes a replay harmless.
+    Spark's arbitrary stateful operators hand all rows of a key to one task, and one sponsored ad
+    can be a third of the stream. So a batch is first reduced with ordinary aggregations. It then
+    meets only the remembered rows that it concerns, and only those are written back.
     """
 
+    KEY: tuple[str, ...] = ("url",)
     STATE_SCHEMA: str
 
     def __init__(self, spark: SparkSession, folder: str, settings: LoadSettings) -> None:
         super().__init__(spark, folder, settings)
-        self._state = Snapshots(spark, f"{folder}/state")
+        self._state = KeyedTable(spark, f"{folder}/state", self.KEY, self.STATE_SCHEMA)
+
+    @abstractmethod
+    def _reduce(self, bronze: DataFrame) -> DataFrame:
+        """What a batch has to say about each ad, in a few rows."""
 
     @abstractmethod
-    def _merge(self, state: DataFrame, bronze: DataFrame, batch_id: int) -> None: ...
+    def _merge(self, known: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+        """Store what follows from the arrivals and the remembered rows that they concern."""
+
+    def _is_due(self, arrivals: DataFrame) -> Column:
+        """Which remembered rows a batch concerns although it does not mention them."""
+        return F.lit(False)
+
+    def _concerned(self, arrivals: DataFrame) -> DataFrame:
+        # Hashes have a fixed size, and a chance match only rewrites one row as it was.
+        digest = F.xxhash64(*self.KEY)
+        mentioned = broadcast_if_few(arrivals.select(digest.alias("_mentioned")).distinct())
+        marked = self._state.read().join(mentioned, digest == F.col("_mentioned"), "left")
+        return marked.where(F.isnotnull("_mentioned") | self._is_due(arrivals)).drop("_mentioned")
 
     def absorb(self, bronze: DataFrame, batch_id: int) -> None:
         """Merge one batch of bronze rows, unless it has been merged before."""
-        if batch_id > self._state.version():
-            self._merge(self._state.read(self.STATE_SCHEMA), bronze, batch_id)
+        last_batch = self._state.last_batch()
+        if last_batch < 0:
+            self._merge(self._state.read(), self._reduce(bronze), batch_id)
+        elif last_batch < batch_id:
+            with _cached(self._reduce(bronze)) as arrivals:
+                self._merge(self._concerned(arrivals), arrivals, batch_id)
 
     def _writer(self, bronze: DataFrame) -> DataStreamWriter:
         return bronze.writeStream.foreachBatch(self.absorb)
 
 
 class AdEventJob(PerAdJob):
-    """A job that logs events by comparing an ad's deliveries. These must arrive whole and in order."""
+    """Logs events by comparing an ad's deliveries, which must arrive whole and in order."""
 
     EVENT_SCHEMA: str
 
     @abstractmethod
-    def _timeline(self, state: DataFrame, bronze: DataFrame) -> DataFrame:
-        """The remembered and the new deliveries of every ad, each next to its neighbours."""
+    def _timeline(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The remembered and the new deliveries of the ads, each next to its neighbours."""
 
     @abstractmethod
     def _events(self, timeline: DataFrame) -> DataFrame: ...
@@ -85,14 +119,11 @@ class AdEventJob(PerAdJob):
     @abstractmethod
     def _next_state(self, timeline: DataFrame) -> DataFrame: ...
 
-    def _merge(self, state: DataFrame, bronze: DataFrame, batch_id: int) -> None:
-        timeline = self._timeline(state, bronze).persist()
-        try:
+    def _merge(self, known: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
+        with _cached(self._timeline(known, arrivals)) as timeline:
             # Events go first: once the state has moved on, they can no longer be derived.
             append_batch(self._events(timeline), f"{self.folder}/events", batch_id)
-            self._state.write(self._next_state(timeline), batch_id)
-        finally:
-            timeline.unpersist()
+            self._state.upsert(self._next_state(timeline), batch_id)
 
     def result(self) -> DataFrame:
         """The events logged so far."""

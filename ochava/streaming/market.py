@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ochava.functions.arithmetic import quotient
 from ochava.functions.parsing import AMOUNT
@@ -48,7 +49,8 @@ class WeeklyMarket(BronzeStreamJob):
         price = F.col("precio_usd")
         weeks = (
             classify_zones(dated_listings(bronze, self.settings), self.zone_rules)
-            .groupBy(F.trunc("fecha_publicacion", "WEEK").alias("week_start"), "region", "tipo_operacion")
+            .withColumn("week_start", F.trunc("fecha_publicacion", "WEEK"))
+            .groupBy("week_start", "region", "tipo_operacion")
             .agg(
                 F.count(price).alias("row_count"),
                 F.min(price).alias("min_price"),
@@ -96,7 +98,7 @@ class OutlierAlerts(BronzeStreamJob):
         if stored.current() is None:
             tails = self.settings.price_tails
             ranges = group_percentile_bounds(self.silver, "precio_usd", self._MARKET, tails)
-            stored.write(ranges.withColumns({c: F.col(c).cast(self._BOUND) for c in ("low", "high")}))
+            stored.write(ranges.to(StructType.fromDDL(self._RANGE_SCHEMA)))
         return stored.read(self._RANGE_SCHEMA)
 
     def _writer(self, bronze: DataFrame) -> DataStreamWriter:

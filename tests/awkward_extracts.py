@@ -99,9 +99,13 @@ def _draw(values: dict, count: int, seed: int) -> list[dict]:
 def write_awkward_extracts(folder: Path, rows: int = 900, seed: int = 7) -> None:
     """Write all extracts. With no ``rows`` they are empty, but for the rules."""
     bronze = _draw(RAW_VALUES, rows, seed)
-    bronze += bronze[:60] + [row | {"ingestion_timestamp": datetime(2026, 2, 9, 3)} for row in bronze[:90]]
+    resent = [row | {"ingestion_timestamp": datetime(2026, 2, 9, 3)} for row in bronze[:90]]
+    bronze += bronze[:60] + resent
     one_per_key = {(row["url"], row["precio_usd"]): row for row in _draw(CLEAN_VALUES, rows, seed)}
-    silver = [CLEAN_LISTING | row | {"propiedad_id": 3 * n + 1} for n, row in enumerate(one_per_key.values())]
+    silver = [
+        CLEAN_LISTING | row | {"propiedad_id": 3 * number + 1}
+        for number, row in enumerate(one_per_key.values())
+    ]
     arrived = datetime(2026, 2, 1)
     lines = [
         (name, number, arrived, line)

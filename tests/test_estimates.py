@@ -58,8 +58,8 @@ def test_market_quartiles(spark, extracts):
 
 def test_distinct_ads(spark, extracts):
     month = "strftime(ingestion_timestamp, '%Y-%m') AS anio_mes"
-    sql = f"SELECT url, region, {month} FROM properties_bronze {ZONE_JOIN_SQL} WHERE url IS NOT NULL"
-    sightings = _table(sql, extracts)
+    sql = f"SELECT url, region, {month} FROM properties_bronze {ZONE_JOIN_SQL}"
+    sightings = _table(sql, extracts).dropna(subset="url")
     rows = queries.approx_distinct_listings(spark, extracts).collect()
     assert sum(row.row_count for row in rows) == 4 * len(sightings)
     for region, month, row_count, estimate in rows:

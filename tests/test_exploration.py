@@ -29,8 +29,9 @@ def test_stages_can_be_queried_by_name(spark, small_dir):
 
 def test_null_advice_goes_by_the_rounded_share(spark):
     nulls = {"rare": 1, "few": 5, "half": 50_004, "most": 50_005}
-    rows = spark.range(100_000).select(*(F.when(F.col("id") >= n, 1).alias(c) for c, n in nulls.items()))
-    assert reports.null_advice(rows).select("column_name", "pct_nulls", "action_flag").collect() == [
+    columns = (F.when(F.col("id") >= count, 1).alias(name) for name, count in nulls.items())
+    advice = reports.null_advice(spark.range(100_000).select(*columns))
+    assert advice.select("column_name", "pct_nulls", "action_flag").collect() == [
         ("most", 50.01, "Descartar o Imputar en Silver (>50% null)"),
         ("half", 50.0, "Imputar o Filtrar"),
         ("few", 0.01, "Imputar o Filtrar"),

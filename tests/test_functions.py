@@ -34,7 +34,8 @@ def check(request, spark, configure):
 
 def test_numbers_are_rounded_half_away_from_zero(check):
     readable = {"45.125": "45.13", "-45.125": "-45.13", "\t98e3 ": "98000", "+.5": "0.5", "5.": "5"}
-    junk = ["NaN", "Infinity", "45,5", "12d", "١٢", "1e", "1e999999999", "9" * 14, "\xa05", "", None]
+    junk = ["NaN", "Infinity", "45,5", "12d", "١", "\xa05", "", None]
+    junk += ["1e", "1e999999999", "9" * 14]
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(junk)
     check(partial(parsing.parse_number, data_type=parsing.AMOUNT), expected)
 
@@ -87,7 +88,8 @@ def test_coarse_prices(check):
 
 def test_rooms(check):
     unspecified = dict.fromkeys(["0.9", "20.1", "1e400", "mono", None], "No Especificado")
-    check(attributes.bucket_rooms, {"2.5": "3", "9.6": "10", "10": "10+", "20": "10+"} | unspecified)
+    labelled = {"2.5": "3", "9.6": "10", "10": "10+", "20": "10+"}
+    check(attributes.bucket_rooms, labelled | unspecified)
 
 
 def test_age(check):

@@ -51,7 +51,8 @@ def test_prices_beat_the_median_and_ignore_other_rows(silver, model, operation,
 
 
 def test_prices_are_finite_for_unseen_and_missing_attributes(spark):
-    model = prices.PriceModel.fit(silver_rows(spark, {}, {"m2_totales": 100, "precio_usd": 200_000}))
+    training = silver_rows(spark, {}, {"m2_totales": 100, "precio_usd": 200_000})
+    model = prices.PriceModel.fit(training)
     unknown = dict.fromkeys(["partido", "estado", "cochera", "fecha_publicacion"])
     odd = silver_rows(spark, unknown, {"partido": "new", "m2_totales": 0}, {"m2_totales": 10**12})
     assert all(100_000 <= price <= 200_000 for price in column(model.predict(odd, "usd"), "usd"))
@@ -86,10 +87,11 @@ def test_districts_of_held_out_addresses(spark, medium_dir):
 
 
 def test_districts_follow_the_locality_in_any_case_and_at_any_length(spark):
+    localities = {"Ñantalén": "tigre", "Villa Ñantalén": "merlo", "Emazal": "merlo"}
     known = [
         {"ubicacion": f"Orrifil {door}, {locality}", "zona": zone}
         for door in range(20)
-        for locality, zone in [("Ñantalén", "tigre"), ("Villa Ñantalén", "merlo"), ("Emazal", "merlo")]
+        for locality, zone in localities.items()
     ]
     expected = {
         "x 1, ñantalén": "tigre",
@@ -101,9 +103,10 @@ def test_districts_follow_the_locality_in_any_case_and_at_any_length(spark):
     unknown = [{"ubicacion": text, "zona": zone} for text in expected for zone in ("caba", "pilar")]
     bronze = bronze_rows(spark, *known, *unknown, {"ubicacion": None})
 
-    result = districts.predict_districts(bronze, CleaningRules().zones).where("known_partido IS NULL")
+    result = districts.predict_districts(bronze, CleaningRules().zones)
 
-    assert dict(result.select("ubicacion", "predicted_partido").collect()) == expected
+    unplaced = result.where("known_partido IS NULL")
+    assert dict(unplaced.select("ubicacion", "predicted_partido").collect()) == expected
 
 
 def test_segments_are_tight_and_settled(silver):
@@ -119,7 +122,8 @@ def test_segments_are_tight_and_settled(silver):
 
 
 @pytest.mark.parametrize(
-    "areas, used", [([50] * 500 + [50.01, 50.02, 50.03, 50.04, 9000], 6), ([50, 50, 80], 2), ([50], 1)]
+    "areas, used",
+    [([50] * 500 + [50.01, 50.02, 50.03, 50.04, 9000], 6), ([50, 50, 80], 2), ([50], 1)],
 )
 def test_every_distinct_point_can_have_a_segment(spark, areas, used):
     result = segments.market_segments(silver_rows(spark, *({"m2_totales": area} for area in areas)))

@@ -21,7 +21,8 @@ def _index_by_least_squares(listings) -> list[tuple]:
     lowest = defaultdict(dict)
     for row in listings:
         if row.precio_usd > 0 and row.tipo_operacion and row.fecha_publicacion:
-            months, month = lowest[row.region, row.tipo_operacion, row.url], f"{row.fecha_publicacion:%Y-%m}"
+            months = lowest[row.region, row.tipo_operacion, row.url]
+            month = f"{row.fecha_publicacion:%Y-%m}"
             months[month] = min(row.precio_usd, months.get(month, math.inf))
     moves = defaultdict(list)
     for (*market, _), months in lowest.items():
@@ -34,7 +35,7 @@ def _index_by_least_squares(listings) -> list[tuple]:
         for _ in {pair[0] for pair in pairs}:
             linked |= {month for pair in pairs if linked & set(pair[:2]) for month in pair[:2]}
         months, pairs = sorted(linked), [pair for pair in pairs if pair[0] in linked]
-        design = np.array([[(m == later) - (m == earlier) for m in months] for earlier, later, _ in pairs])
+        design = np.array([[(m == end) - (m == start) for m in months] for start, end, _ in pairs])
         effects = [0, *np.linalg.lstsq(design[:, 1:], [pair[2] for pair in pairs])[0]]
         for month, count, effect in zip(months, abs(design).sum(axis=0), effects):
             index.append((*market, month, int(count), 100 * math.exp(effect)))
@@ -44,17 +45,23 @@ def _index_by_least_squares(listings) -> list[tuple]:
 @pytest.mark.parametrize("extracts", ["small_dir", "medium_dir", "awkward_dir"])
 def test_the_repeat_index_equals_a_regression_on_single_pairs(spark, request, extracts):
     silver = read_silver(spark, request.getfixturevalue(extracts))
-    assert_same_rows(repeat_listing_index(silver).collect(), _index_by_least_squares(silver.collect()))
+    expected = _index_by_least_squares(silver.collect())
+    assert_same_rows(repeat_listing_index(silver).collect(), expected)
 
 
 def test_months_that_no_ad_links_to_the_base_are_left_out(spark):
     prices = [("a", 1, 100), ("a", 3, 120), ("a", 3, 110), ("b", 2, 100), ("b", 4, 300)]
-    rows = ({"url": url, "fecha_publicacion": date(2025, month, 9), "precio_usd": price} for url, month, price in prices)
+    rows = (
+        {"url": url, "fecha_publicacion": date(2025, month, 9), "precio_usd": price}
+        for url, month, price in prices
+    )
     index = repeat_listing_index(silver_rows(spark, *rows)).select("anio_mes", "price_index")
     assert_same_rows(index.collect(), [("2025-01", 100.0), ("2025-03", 110.0)])
 
 
-@pytest.mark.parametrize("k, days, hot_share", [(1, 30, 0.3), (2, 4, 0.3), (3, 30, 0.95), (10, 6, 0.5)])
+@pytest.mark.parametrize(
+    "k, days, hot_share", [(1, 30, 0.3), (2, 4, 0.3), (3, 30, 0.95), (10, 6, 0.5)]
+)
 def test_comparables_in_one_crowded_kind_with_a_hot_url(spark, k, days, hot_share):
     chance = random.Random(k)
     rows = [

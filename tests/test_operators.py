@@ -34,7 +34,7 @@ def test_quantiles_are_exact(spark, rescan):
         "single": [5],
         None: [1, 2],
     }
-    groups = {name: [Decimal(value).scaleb(-2) for value in values] for name, values in cents.items()}
+    groups = {name: [Decimal(n).scaleb(-2) for n in values] for name, values in cents.items()}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     wanted = {"least": 0, "rare": 0.001, "low": 0.05, "middle": 0.5, "high": 0.95, "most": 1}
 
@@ -71,7 +71,7 @@ def test_running_totals_cross_bins_and_include_ties(spark):
     rows = [(None, x, 1) for x in (-5, 0, 1000, 1000, 1001, 10**6)] + [("other", 3, 9)]
     table = frame(spark, rows, "name string, x int, n int")
     result = running_totals(table, ["name"], "x", ["n"]).where("name IS NULL").orderBy("x")
-    assert [(row.n, row.n_total) for row in result.collect()] == [(n, 6) for n in (1, 2, 4, 4, 5, 6)]
+    assert result.select("n", "n_total").collect() == [(n, 6) for n in (1, 2, 4, 4, 5, 6)]
 
 
 def test_trimming_keeps_values_on_the_bounds(spark):
@@ -83,7 +83,8 @@ def test_trimming_keeps_values_on_the_bounds(spark):
 
 
 def test_upsert_takes_only_newer_rows_and_takes_them_whole(spark):
-    stored = [(n, key, version, "old") for n, (key, version) in enumerate(zip("abcde", [1, 2, 3, None, 1]))]
+    versions = {"a": 1, "b": 2, "c": 3, "d": None, "e": 1}
+    stored = [(n, key, versions[key], "old") for n, key in enumerate(versions)]
     incoming = [("a", 2, None), ("b", 2, "new"), ("c", 2, "new"), ("d", 2, "new"), ("f", 2, "new")]
     stored = frame(spark, stored, "id int, key string, version int, note string")
     incoming = frame(spark, incoming, "key string, version int, note string")
@@ -109,8 +110,10 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chunk_links):
     links = [*chain, *hub, *ring, (3000, 3000), (3001, None)]
     random.Random(3).shuffle(links)
 
+    components = connected_components(frame(spark, links, "x int, y int"), chunk_links)
+
     members = defaultdict(list)
-    for node, component in connected_components(frame(spark, links, "x int, y int"), chunk_links).collect():
+    for node, component in components.collect():
         members[component].append(node)
 
     expected = [range(301), range(1000, 1200), range(2000, 2003)]
@@ -118,7 +121,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chunk_links):
 
 
 def test_duplicates(spark):
-    rows = frame(spark, [(key,) for key in ["b", "b", None, None, "c", "c", "c", "d"]], "key string")
+    rows = frame(spark, [(key,) for key in [*"bbcccd", None, None]], "key string")
     assert profiling.duplicate_summary(rows, ["key"]).collect() == [(3, 7, 4)]
     assert profiling.duplicate_summary(rows.distinct(), ["key"]).collect() == [(0, None, None)]
     assert profiling.top_duplicates(rows, ["key"], 2).collect() == [("c", 3), ("b", 2)]

@@ -57,10 +57,11 @@ def test_planted_currency_mistakes_are_undone(spark, medium_dir):
     other = F.when(F.col("moneda") == "USD", "ARS").otherwise("USD")
     corrupted = bronze.withColumn("moneda", F.when(is_victim, other).otherwise(F.col("moneda")))
 
-    truth, repaired = (
-        dict(repair_amounts(rows, quotes, SETTINGS).where(is_victim).select("id", "repaired_precio_usd").collect())
-        for rows in (bronze, corrupted)
-    )
+    def victim_prices(rows) -> dict:
+        victims = repair_amounts(rows, quotes, SETTINGS).where(is_victim)
+        return dict(victims.select("id", "repaired_precio_usd").collect())
+
+    truth, repaired = victim_prices(bronze), victim_prices(corrupted)
     assert len(truth) > 500
     assert sum(repaired[key] == price for key, price in truth.items()) >= 0.995 * len(truth)
 
@@ -83,12 +84,13 @@ def test_street_variants_get_one_name_and_real_neighbours_stay_apart(spark):
         None: [1],
     }
     rows = ({"calle": street, "numero": str(door)} for street in doors for door in doors[street])
-    reposts = ({"calle": "Naltamar", "numero": "1", "url": f"https://ads.example/{n}"} for n in range(30))
+    repost = {"calle": "Naltamar", "numero": "1"}
+    reposts = (repost | {"url": f"https://ads.example/{n}"} for n in range(30))
     listings = prepare_listings(bronze_rows(spark, *rows, *reposts), SETTINGS)
 
-    directory = {row.calle: (row.standard_name, row.variant) for row in street_directory(listings).collect()}
+    directory = street_directory(listings).collect()
 
-    assert directory == {
+    assert {row.calle: (row.standard_name, row.variant) for row in directory} == {
         "Av. Curmibén": ("Av. Curmibén", "standard"),
         " AVENIDA  CURMIBEN": ("Av. Curmibén", "spelling"),
         "Av Curmibén": ("Av. Curmibén", "spelling"),

@@ -40,7 +40,7 @@ def executed_plan(capsys, configure):
     return run
 
 
-def test_silver_scans_bronze_twice_and_deduplicates_before_its_shuffle(spark, small_dir, executed_plan):
+def test_silver_scans_twice_and_deduplicates_before_its_shuffle(spark, small_dir, executed_plan):
     plan = executed_plan(build_silver(read_bronze(spark, small_dir), CleaningRules(), SETTINGS))
     assert plan.count("FileScan") == plan.count("StringStartsWith(url,https)") == 2
     assert re.search(r"WindowGroupLimit .* 1, Partial", plan)
@@ -69,7 +69,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, executed
     assert not is_broadcast(spark.range(1000))
 
 
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, executed_plan):
+def test_a_hot_key_is_split_when_its_lookup_is_large(spark, configure, executed_plan):
     configure(
         AS_IF_LARGE
         | {
@@ -96,7 +96,7 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
         matching.property_clusters,
     ],
 )
-def test_results_hold_without_broadcasts_and_over_many_partitions(spark, awkward_dir, configure, query):
+def test_results_hold_without_broadcasts(spark, awkward_dir, configure, query):
     configure(AS_IF_LARGE)
     assert_matches_sql(query(spark, awkward_dir), SQL_TWINS[query], awkward_dir)
 

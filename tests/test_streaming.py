@@ -15,7 +15,8 @@ from ochava.sources.tables import BRONZE, FACT, REJECTED_FILES
 from ochava.streaming import arrivals, duckdb_sql
 from ochava.streaming.ads import LatestListings, ListingLifecycle, PriceChanges
 from ochava.streaming.market import OutlierAlerts, WeeklyMarket
-from tests.builders import SETTINGS, column, csv_line, land
+from ochava.streaming.state import KeyedTable
+from tests.builders import SETTINGS, column, csv_line, frame, land
 from tests.comparison import assert_matches_sql
 
 FINAL_RESULTS = {
@@ -59,9 +60,10 @@ def test_batching_restarts_and_replays_do_not_change_the_result(spark, awkward_d
     assert_matches_sql(result, FINAL_RESULTS[job], awkward_dir)
 
 
-def test_a_crash_between_events_and_state_doubles_no_event(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_crash_after_logging_doubles_no_event(spark, awkward_dir, tmp_path, monkeypatch):
     def catch_up():
-        return PriceChanges(spark, str(tmp_path), SETTINGS).catch_up(stream_bronze(spark, awkward_dir))
+        job = PriceChanges(spark, str(tmp_path), SETTINGS)
+        return job.catch_up(stream_bronze(spark, awkward_dir))
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Snapshots, "write", lambda *_: 1 / 0)
@@ -69,9 +71,21 @@ def test_a_crash_between_events_and_state_doubles_no_event(spark, awkward_dir, t
     assert_matches_sql(catch_up(), duckdb_sql.PRICE_CHANGES_SQL, awkward_dir)
 
 
+def test_keyed_state_stores_only_changes_between_compactions(spark, tmp_path):
+    schema, expected = "value int, key string", {}
+    for batch_id, keys in enumerate(["abc", "b", "bd", "a", "", "de"]):
+        state = KeyedTable(spark, str(tmp_path), ["key"], schema, compact_after=3)
+        state.upsert(frame(spark, [(batch_id, key) for key in keys], schema), batch_id)
+        expected |= dict.fromkeys(keys, batch_id)
+        assert state.last_batch() == batch_id
+        assert state.read().orderBy("key").collect() == [(n, key) for key, n in expected.items()]
+    assert Snapshots(spark, str(tmp_path / "snapshots")).versions() == [0, 3]
+
+
 def test_each_file_is_appended_once(warehouse, tmp_path):
     def catch_up():
-        arrivals.append_on_arrival(warehouse, str(tmp_path), maxFilesPerTrigger="2").awaitTermination()
+        stream = arrivals.append_on_arrival(warehouse, str(tmp_path), maxFilesPerTrigger="2")
+        stream.awaitTermination()
         return column(warehouse.read(BRONZE), "source_file")
 
     assert catch_up() == []
@@ -96,7 +110,8 @@ def test_the_views_show_the_newest_valid_delivery(warehouse, tmp_path, monkeypat
         return column(warehouse.read_view(MARKET_VIEW), "partido")
 
     def deliver(zone: str, day: int) -> None:
-        land(tmp_path, f"{zone}.csv", csv_line(url=f"https://ads.example/{zone}", zona=zone), day=day)
+        listing = csv_line(url=f"https://ads.example/{zone}", zona=zone)
+        land(tmp_path, f"{zone}.csv", listing, day=day)
 
     deliver("merlo", day=1)
     deliver("tigre", day=30)

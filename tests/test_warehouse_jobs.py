@@ -62,7 +62,7 @@ def test_files_with_a_drifted_header_are_reported_not_loaded(warehouse, tmp_path
     assert dict(rejected) == {"semicolons.csv": 2, "late_header.csv": 3, "no_header.csv": 1}
 
 
-def test_a_file_is_judged_by_its_first_line_however_it_is_split(warehouse, tmp_path, configure):
+def test_a_file_is_checked_by_its_first_line_however_it_is_split(warehouse, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 1000})
     land(tmp_path, "good.csv", *[csv_line(), HEADER] * 15)
     land(tmp_path, "bad.csv", *[HEADER] * 15, header="oops")
@@ -146,7 +146,7 @@ def test_every_dashboard_filter_is_optional(spark):
         assert kpis.first().total_publicaciones == expected
 
 
-def test_a_refresh_stops_at_a_failure_and_a_restart_finishes_it(spark, warehouse, tmp_path, monkeypatch):
+def test_a_failed_refresh_keeps_the_old_star_until_rerun(spark, warehouse, tmp_path, monkeypatch):
     land(tmp_path, "first.csv", csv_line())
     refresh.refresh_warehouse(warehouse, str(tmp_path), RULES, SETTINGS)
     land(tmp_path, "second.csv", csv_line(url="https://ads.example/2", zona="caba"))
@@ -159,7 +159,8 @@ def test_a_refresh_stops_at_a_failure_and_a_restart_finishes_it(spark, warehouse
 
     restarted = Warehouse(spark, warehouse.root, f"{warehouse.prefix}restarted_")
     refresh.refresh_warehouse(restarted, str(tmp_path), RULES, SETTINGS)
-    market = spark.sql(f"SELECT partido, total_publicaciones FROM {restarted.view_name(views.MARKET_VIEW)}")
+    view = restarted.view_name(views.MARKET_VIEW)
+    market = spark.sql(f"SELECT partido, total_publicaciones FROM {view}")
     assert dict(market.collect()) == {"capital federal": 1, "tigre": 1}
 
 
@@ -191,7 +192,8 @@ def test_merges_keep_known_keys_and_can_be_repeated(spark):
     merge = incremental.merge_into_silver(warehouse, incoming)
     incremental.merge_into_star(warehouse, incoming)
 
-    merged = warehouse.read(SILVER).select(F.least("propiedad_id", F.lit(41)), "m2_totales", merge.action())
+    known_id_or_next = F.least("propiedad_id", F.lit(41))
+    merged = warehouse.read(SILVER).select(known_id_or_next, "m2_totales", merge.action())
     assert sorted(merged.collect()) == [
         (1, 55, "updated"),
         (2, 50, "kept"),
