@@ -44,10 +44,8 @@ def rolling_price(silver: DataFrame, days: int = 30) -> DataFrame:
     market = ["partido", "tipo_operacion"]
     listings = unit_priced_listings(silver).withColumnRenamed("fecha_publicacion", "fecha")
     day = [*market, "fecha"]
-    windows = F.transform(
-        F.sequence("fecha", F.date_add("fecha", days - 1)),
-        lambda last_day: F.struct(*market, last_day.alias("fecha")),
-    )
+    last_days = (F.date_add("fecha", later).alias("fecha") for later in range(days))
+    windows = F.array(*(F.struct(*market, last_day) for last_day in last_days))
     # Each day's bins are repeated for every window that holds the day, so fewer bins are used.
     medians = overlapping_medians(listings, "precio_por_m2", day, windows, resolution=48)
     observed = listings.groupBy(*day).agg(F.count("*").alias("listings"))

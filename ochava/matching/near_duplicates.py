@@ -30,7 +30,8 @@ def _similar_homes(homes: DataFrame, max_edits: int, max_area_ratio: Decimal) ->
     def keyed(side: str, bands: Column, pieces: Column) -> DataFrame:
         return (
             homes.withColumn("band", F.explode(bands))
-            .withColumn("piece", F.explode(pieces))
+            .withColumn("pieces", pieces)
+            .withColumn("piece", F.explode_outer("pieces"))
             .select(
                 F.xxhash64(*_DOOR, "band", "piece").alias("block"),
                 F.struct(*FINGERPRINT).alias(side),

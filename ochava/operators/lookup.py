@@ -24,11 +24,6 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count rows of a small, fixed width, and mark them for broadcast if they are few."""
-    return F.broadcast(rows) if rows.count() <= MAX_ROWS else rows
-
-
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Compute a per-group summary once and make it ready to be joined back onto its rows.
 

@@ -162,17 +162,20 @@ def overlapping_medians(
         The fields of each group, with its ``value_count``, ``value_sum`` and ``median``.
     """
     values = _binned(_single_values(rows, value, cell).where("_value IS NOT NULL"), resolution)
-    cell_bins = materialize(_sum_bins(values, cell))
-    group_bins = (
-        cell_bins.withColumn("_group", F.explode(groups))
-        .groupBy("_group", "_bin")
-        .agg(F.expr("sum(_n) AS _n"), F.expr("sum(_sum) AS _sum"))
+    by = rows.select(F.inline(groups)).columns
+    # Spread by bin, the few stored rows are multiplied in parallel and summed where they arise.
+    memberships = (
+        _keyed(materialize(_sum_bins(values, cell)), cell)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_bin")
+        .select(F.col("_key").alias("_cell"), "_bin", "_n", "_sum", F.inline(groups))
     )
-    members = cell_bins.select(*cell).distinct().withColumn("_group", F.explode(groups))
-    wanted = _bins_holding(group_bins, ["_group"], _MEDIAN).join(members, "_group")
-    counts = _rescan(values, _keyed(wanted, cell).drop(*cell), cell)
-    medians = _read_off(counts, ["_group"], ["_bin", "_group"], _MEDIAN)
-    return medians.select("_group.*", "value_count", "value_sum", "median")
+    group_bins = memberships.groupBy(*by, "_bin").agg(
+        F.expr("sum(_n) AS _n"), F.expr("sum(_sum) AS _sum")
+    )
+    holding = as_lookup(_keyed(_bins_holding(group_bins, by, _MEDIAN), by))
+    wanted = _keyed(memberships, by).select("_key", "_cell").join(holding, "_key").drop("_key")
+    counts = _rescan(values, wanted.withColumnRenamed("_cell", "_key"), cell)
+    return _read_off(counts, by, ["_bin", *by], _MEDIAN)
 
 
 def running_totals(

@@ -12,6 +12,6 @@ def load_bronze(warehouse: Warehouse, landing_folder: str) -> None:
 
     Values are stored as they came, with the name of their file and the time of the load.
     """
-    landed = check_files(read_lines(warehouse.spark, landing_folder))
-    loads = {BRONZE: landed.records(), REJECTED_FILES: landed.rejected()}
-    warehouse.commit(*warehouse.stage_all(loads))
+    with check_files(read_lines(warehouse.spark, landing_folder)) as landed:
+        loads = {BRONZE: landed.records(), REJECTED_FILES: landed.rejected()}
+        warehouse.commit(*warehouse.stage_all(loads))

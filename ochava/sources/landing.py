@@ -5,13 +5,15 @@ reader could only ignore a drifted header, loading its columns into the wrong pl
 whole load. As lines, each file can be checked alone, and large files still split across tasks.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ochava.operators.lookup import broadcast_if_small
-from ochava.sources.scratch import materialize
+from ochava.sources.scratch import materialized
 from ochava.sources.tables import SOURCE_COLUMNS
 
 HEADER = ",".join(SOURCE_COLUMNS)
@@ -89,7 +91,8 @@ class CheckedFiles:
         )
 
 
-def check_files(lines: DataFrame) -> CheckedFiles:
+@contextmanager
+def check_files(lines: DataFrame) -> Iterator[CheckedFiles]:
     """Check every file by its first line, in one pass that parses nothing.
 
     ``lines`` must come straight from :func:`read_lines` or :func:`stream_lines`: a file's first
@@ -108,4 +111,5 @@ def check_files(lines: DataFrame) -> CheckedFiles:
             F.count("*").alias("line_count"),
         )
     )
-    return CheckedFiles(lines, materialize(verdicts))
+    with materialized(verdicts) as stored:
+        yield CheckedFiles(lines, stored)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,16 +21,32 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(spark, f"{_shared_root(spark)}/ochava-{label}-{uuid.uuid4().hex}")
     folder.remove_on_exit()
-    return folder.path
+    return folder
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder that lasts until the application ends."""
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and read them back, cutting their lineage."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for applications that run on and on."""
+    folder = _new_folder(rows.sparkSession, "rows")
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()

@@ -21,9 +21,9 @@ def append_on_arrival(
     """Add each new file to bronze exactly once, or to the rejected files if its header drifted."""
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        arrived = check_files(lines)
-        warehouse.append(REJECTED_FILES, arrived.rejected(), batch_id)
-        warehouse.append(BRONZE, arrived.records(), batch_id)
+        with check_files(lines) as arrived:
+            warehouse.append(REJECTED_FILES, arrived.rejected(), batch_id)
+            warehouse.append(BRONZE, arrived.records(), batch_id)
 
     warehouse.create(BRONZE_TABLES)
     lines = stream_lines(warehouse.spark, landing_folder, **source_options)
@@ -49,21 +49,22 @@ def refresh_on_arrival(
     folder = f"{warehouse.root}/streams/refresh"
     newest_so_far = Snapshots(spark, f"{folder}/delivery")
 
-    def refresh(lines: DataFrame, batch_id: int) -> None:
-        arrived = check_files(lines)
-        warehouse.append(REJECTED_FILES, arrived.rejected(), batch_id)
+    def latest_arrival(files: DataFrame) -> int | None:
+        return files.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
 
-        known = newest_so_far.read("arrived_at timestamp").withColumn("is_new", F.lit(False))
-        offered = arrived.accepted().select("arrived_at", F.lit(True).alias("is_new"))
-        newest = known.union(offered).orderBy(F.desc("arrived_at"), F.desc("is_new")).limit(1)
-        choice = newest.select(F.unix_micros("arrived_at").alias("micros"), "is_new").first()
-        if choice is None or not choice.is_new:
+    def refresh(lines: DataFrame, batch_id: int) -> None:
+        with check_files(lines) as arrived:
+            warehouse.append(REJECTED_FILES, arrived.rejected(), batch_id)
+            offered = latest_arrival(arrived.accepted())
+        loaded = latest_arrival(newest_so_far.read("arrived_at timestamp"))
+        if offered is None or (loaded is not None and offered < loaded):
             return
 
-        newest_so_far.write(newest.select("arrived_at"))
-        in_delivery = F.col("arrived_at") == F.timestamp_micros(F.lit(choice.micros))
-        delivery = check_files(read_lines(spark, landing_folder).where(in_delivery))
-        warehouse.overwrite(BRONZE, delivery.records())
+        arrival = F.timestamp_micros(F.lit(offered))
+        newest_so_far.write(spark.range(1, numPartitions=1).select(arrival.alias("arrived_at")))
+        delivered = read_lines(spark, landing_folder).where(F.col("arrived_at") == arrival)
+        with check_files(delivered) as delivery:
+            warehouse.overwrite(BRONZE, delivery.records())
         rebuild_tables(warehouse, rules, settings)
 
     attach(warehouse)

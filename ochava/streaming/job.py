@@ -1,15 +1,14 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ochava.operators.lookup import broadcast_if_few
+from ochava.operators.lookup import broadcast_if_small
 from ochava.settings import LoadSettings
+from ochava.sources.scratch import materialized
 from ochava.sources.snapshots import append_batch, read_batches
 from ochava.streaming.state import KeyedTable
 
@@ -20,14 +19,6 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class BronzeStreamJob(ABC):
     """Keeps one result current from a stream of bronze rows.
 
@@ -85,11 +76,9 @@ class PerAdJob(BronzeStreamJob):
         return F.lit(False)
 
     def _concerned(self, arrivals: DataFrame) -> DataFrame:
-        # Hashes have a fixed size, and a chance match only rewrites one row as it was.
-        digest = F.xxhash64(*self.KEY)
-        mentioned = broadcast_if_few(arrivals.select(digest.alias("_mentioned")).distinct())
-        marked = self._state.read().join(mentioned, digest == F.col("_mentioned"), "left")
-        return marked.where(F.isnotnull("_mentioned") | self._is_due(arrivals)).drop("_mentioned")
+        mentioned = arrivals.select(*self.KEY, F.lit(True).alias("_mentioned")).distinct()
+        marked = self._state.read().join(broadcast_if_small(mentioned), list(self.KEY), "left")
+        return marked.where(F.col("_mentioned") | self._is_due(arrivals)).drop("_mentioned")
 
     def absorb(self, bronze: DataFrame, batch_id: int) -> None:
         """Merge one batch of bronze rows, unless it has been merged before."""
@@ -97,7 +86,7 @@ class PerAdJob(BronzeStreamJob):
         if last_batch < 0:
             self._merge(self._state.read(), self._reduce(bronze), batch_id)
         elif last_batch < batch_id:
-            with _cached(self._reduce(bronze)) as arrivals:
+            with materialized(self._reduce(bronze)) as arrivals:
                 self._merge(self._concerned(arrivals), arrivals, batch_id)
 
     def _writer(self, bronze: DataFrame) -> DataStreamWriter:
@@ -120,7 +109,7 @@ class AdEventJob(PerAdJob):
     def _next_state(self, timeline: DataFrame) -> DataFrame: ...
 
     def _merge(self, known: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
-        with _cached(self._timeline(known, arrivals)) as timeline:
+        with materialized(self._timeline(known, arrivals)) as timeline:
             # Events go first: once the state has moved on, they can no longer be derived.
             append_batch(self._events(timeline), f"{self.folder}/events", batch_id)
             self._state.upsert(self._next_state(timeline), batch_id)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ochava.functions.arithmetic import quotient
@@ -25,6 +25,7 @@ class WeeklyMarket(BronzeStreamJob):
     every real week. The state stays small all the same, as it grows with the calendar only.
     """
 
+    _STATE_PARTITIONS = 4
     _SCHEMA = (
         "week_start date, region string, tipo_operacion string, row_count bigint,"
         f" min_price {AMOUNT}, max_price {AMOUNT}, mean_price double"
@@ -41,6 +42,17 @@ class WeeklyMarket(BronzeStreamJob):
         self.zone_rules = zone_rules
         self._table = Snapshots(spark, f"{folder}/table")
 
+    def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with a few state partitions, not the thousands that a large batch job needs."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        # A stream copies the session's settings as it starts.
+        self.spark.conf.set(setting, self._STATE_PARTITIONS)
+        try:
+            return super().start(bronze, every)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def _store(self, weeks: DataFrame, batch_id: int) -> None:
         # A replayed batch is written again, as only running it restores the aggregation's state.
         self._table.write(weeks)
