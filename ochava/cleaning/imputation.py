@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ochava.functions.arithmetic import quotient
 from ochava.operators.lookup import broadcast_if_small
-from ochava.operators.quantiles import exact_median
+from ochava.operators.quantiles import RATIO_RESOLUTION, exact_median
 from ochava.operators.reshape import stack_measures, value_where
 from ochava.rules import UNKNOWN_AGE
 from ochava.sources.scratch import materialize
@@ -29,7 +29,7 @@ def impute_attributes(silver: DataFrame) -> DataFrame:
         "peers", F.explode(F.array("peers", F.lit(None)))
     )
     medians = materialize(
-        exact_median(values, "value", ["peers", "measure"])
+        exact_median(values, "value", ["peers", "measure"], resolution=RATIO_RESOLUTION)
         .groupBy("peers")
         .agg(*(value_where("median", measure=name).alias(name) for name in evidence))
     )

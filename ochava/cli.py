@@ -1,6 +1,7 @@
 """Load a warehouse of property listings and query it."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -125,4 +126,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ochava").setLevel(logging.INFO)
     args.run(args)

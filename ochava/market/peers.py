@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ochava.functions.arithmetic import quotient, stable_quotient
 from ochava.market.listings import current_listings, unit_priced_listings
 from ochava.operators.lookup import as_lookup
-from ochava.operators.quantiles import exact_median
+from ochava.operators.quantiles import RATIO_RESOLUTION, exact_median
 from ochava.operators.ranking import top_per_group
 from ochava.rules import SALE
 from ochava.sources.scratch import materialize
@@ -26,7 +26,10 @@ def feature_premium(silver: DataFrame) -> DataFrame:
     features = ["tipo_operacion", "estado", "cochera"]
     peers = ["partido", "tipo_operacion", "ambientes"]
     relative = _against_peers(unit_priced_listings(silver), peers)
-    return exact_median(relative, "price_ratio", features, rescan=True).select(
+    medians = exact_median(
+        relative, "price_ratio", features, rescan=True, resolution=RATIO_RESOLUTION
+    )
+    return medians.select(
         *features,
         F.col("value_count").alias("listings"),
         quotient(F.col("value_sum"), F.col("value_count")).alias("mean_relative_price"),

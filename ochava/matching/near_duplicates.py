@@ -44,8 +44,9 @@ def _similar_homes(homes: DataFrame, max_edits: int, max_area_ratio: Decimal) ->
     first, second = F.col("first"), F.col("second")
     is_longer = F.length(first.calle) > F.length(second.calle)
     areas = (first.m2_totales, second.m2_totales)
+    # Spark would size both sides by their files, before the explosion, and might broadcast one.
     return (
-        longer.join(shorter, "block")
+        longer.join(shorter.hint("merge"), "block")
         .where(" AND ".join(f"first.{name} = second.{name}" for name in _DOOR))
         .where(is_longer | (first < second) | ((first == second) & (F.col("first_ads") > 1)))
         .where(F.greatest(*areas) <= F.least(*areas) * max_area_ratio)

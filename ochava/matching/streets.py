@@ -50,9 +50,10 @@ def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
         F.col("homes").alias("intended_homes"),
         F.explode(typing_slips(F.col("key"))).alias("slip"),
     )
+    # The hint keeps Spark from broadcasting the slips, which far outgrow the files they come from.
     suspects = materialize(
         keys.select("key", "homes", F.xxhash64("key").alias("slip"))
-        .join(slips, "slip")
+        .join(slips.hint("merge"), "slip")
         .where("intended_homes > homes OR (intended_homes = homes AND intended < key)")
     )
     is_rare = F.col("intended_homes") >= min_ratio * F.col("homes")

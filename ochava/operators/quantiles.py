@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ochava.operators.lookup import as_lookup
 from ochava.sources.scratch import materialize
 
-# Bins per factor of e. A bin is then 0.4 percent of its values wide.
+# Bins per factor of e. A bin is then 0.4 percent wide, which is 40,000 cents at 100,000 dollars.
 RESOLUTION = 256
+# Ratios are not limited to whole cents and crowd around one, so they need narrower bins.
+RATIO_RESOLUTION = 8192
 
 _MILLION = 1_000_000
 _MEDIAN = {"median": 0.5}
@@ -42,7 +44,7 @@ def _holds(probability: float) -> str:
     return f"((_before - 1) * {_MILLION} < {position} AND {position} < (_before + _n) * {_MILLION})"
 
 
-def _binned(values: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
+def _binned(values: DataFrame, resolution: int) -> DataFrame:
     return values.withColumn("_bin", F.expr(value_bin_sql("_value", resolution)))
 
 
@@ -87,24 +89,25 @@ def _rescan(values: DataFrame, keyed_bins: DataFrame, by: Sequence[str]) -> Data
     return found.groupBy(*found.drop("_n").columns).agg(F.expr("sum(_n) AS _n"))
 
 
-def _interpolate(probability: float) -> Column:
-    touching = f"if({_holds(probability)}, _value, NULL)"
-    low, high = f"min({touching})", f"max({touching})"
-    fraction = f"CAST({_position(probability)} % {_MILLION} * 0.000001 AS decimal(6, 6))"
-    return F.expr(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * {fraction})")
-
-
 def _read_off(
     counts: DataFrame, by: Sequence[str], bin_key: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
+    """Rank the values within their bins, and interpolate between those around each percentile."""
+    neighbours, percentiles = [], []
+    for number, (name, probability) in enumerate(probabilities.items()):
+        low, high = f"_low_{number}", f"_high_{number}"
+        touching = f"CASE WHEN {_holds(probability)} THEN _value END"
+        fraction = f"CAST({_position(probability)} % {_MILLION} * 0.000001 AS decimal(6, 6))"
+        neighbours += [f"min({touching}) AS {low}", f"max({touching}) AS {high}"]
+        between = f"{low} + ({high} - {low}) * {fraction}"
+        percentiles.append(f"if({low} = {high}, {low}, {between}) AS `{name}`")
+
     within_bin = Window.partitionBy(*bin_key).orderBy("_value")
     return (
         counts.withColumn("_before", F.expr("_before - _n") + F.sum("_n").over(within_bin))
         .groupBy(*by, "value_count")
-        .agg(
-            F.expr("max(value_sum) AS value_sum"),
-            *(_interpolate(p).alias(name) for name, p in probabilities.items()),
-        )
+        .agg(*map(F.expr, ["max(value_sum) AS value_sum", *neighbours]))
+        .select(*by, "value_count", "value_sum", *map(F.expr, percentiles))
     )
 
 
@@ -114,6 +117,7 @@ def exact_quantiles(
     by: Sequence[str],
     probabilities: Mapping[str, float],
     rescan: bool = False,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group.
 
@@ -122,6 +126,7 @@ def exact_quantiles(
         rescan: Scan ``rows`` twice and shuffle next to nothing, which suits stored numbers that
             rarely repeat. Otherwise they are scanned once and the counts of all distinct values are
             shuffled, which suits rows that are costly to compute.
+        resolution: Bins per factor of e. It changes how the work is spread, never the result.
 
     Returns:
         One row per group that has a non-null value: the ``by`` columns, ``value_count``,
@@ -129,11 +134,11 @@ def exact_quantiles(
     """
     values = _single_values(rows, value, by)
     if rescan:
-        values = _binned(values.where("_value IS NOT NULL"))
+        values = _binned(values.where("_value IS NOT NULL"), resolution)
     else:
         # Nulls are dropped after counting: a filter before it would compute every value twice.
         counts = values.groupBy(*by, "_value").agg(F.expr("count(_value) AS _n"))
-        values = _binned(counts.where("_n > 0"))
+        values = _binned(counts.where("_n > 0"), resolution)
 
     bins = _keyed(_bins_holding(_sum_bins(values, by), by, probabilities), by)
     if rescan:
@@ -141,9 +146,9 @@ def exact_quantiles(
     return _read_off(_values_in(values, bins.hint("shuffle_hash"), by), by, ["_key"], probabilities)
 
 
-def exact_median(rows: DataFrame, value: str, by: Sequence[str], rescan: bool = False) -> DataFrame:
+def exact_median(rows: DataFrame, value: str, by: Sequence[str], **options) -> DataFrame:
     """:func:`exact_quantiles` with the single percentile ``median``."""
-    return exact_quantiles(rows, value, by, _MEDIAN, rescan)
+    return exact_quantiles(rows, value, by, _MEDIAN, **options)
 
 
 def overlapping_medians(

@@ -20,7 +20,13 @@ HEADER = ",".join(SOURCE_COLUMNS)
 RESCUED = "_rescued_data"
 
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*SOURCE_COLUMNS, RESCUED))
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RESCUED}
+_CSV_OPTIONS = {
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": RESCUED,
+    # The parser fails outright beyond this, as it would on a file that lost its line breaks.
+    "maxColumns": "2000000",
+}
 # A file is known by its name for good. By default a stream forgets names after a week, and skips
 # files that are that much older than the newest one.
 _STREAM_OPTIONS = {"fileNameOnly": "true", "maxFileAge": "36500d"}

@@ -1,5 +1,6 @@
 """The warehouse: one catalog database per layer, over Parquet folders under one root."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping
@@ -17,6 +18,8 @@ from ochava.sources.tables import Table
 
 VIEW_LAYER = "semantic"
 
+_log = logging.getLogger(__name__)
+
 
 class StagedLoad(NamedTuple):
     """New content of a table that is stored but not yet visible."""
@@ -103,6 +106,11 @@ class Warehouse:
         """The table's current rows without the audit columns."""
         return self.read(table).select(*table.data_columns)
 
+    def stream(self, table: Table) -> DataFrame:
+        """The table's rows, and then every batch that is appended to it, as a stream."""
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.parquet(self.snapshots(table).current(), recursiveFileLookup=True)
+
     def _ready_to_write(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name_of(table)):
             raise LookupError(f"{self.name_of(table)} does not exist; create it before loading it")
@@ -133,6 +141,7 @@ class Warehouse:
         for table, folder in loads:
             location = sql_string(folder.path)
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {location}")
+            _log.info("%s now reads from %s", self.name_of(table), folder.path)
 
     def overwrite(self, table: Table, rows: DataFrame, identity_after: int = 0) -> None:
         """Stage and commit one load."""

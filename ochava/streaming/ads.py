@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from ochava.functions.arithmetic import quotient
@@ -10,13 +10,7 @@ from ochava.functions.parsing import AMOUNT
 from ochava.operators.reshape import stack_measures
 from ochava.plans import silver
 from ochava.settings import LoadSettings
-from ochava.streaming.job import AdEventJob, PerAdJob
-
-_DELIVERY = "ingestion_timestamp"
-
-
-def _deliveries_of_ad() -> Window:
-    return Window.partitionBy("url").orderBy(_DELIVERY)
+from ochava.streaming.job import DELIVERY, AdEventJob, PerAdJob
 
 
 class LatestListings(PerAdJob):
@@ -55,33 +49,27 @@ class LatestListings(PerAdJob):
 class PriceChanges(AdEventJob):
     """An event whenever an ad's lowest price differs from that in its last priced delivery."""
 
-    STATE_SCHEMA = f"url string, {_DELIVERY} timestamp_ntz, price {AMOUNT}"
+    STATE_SCHEMA = f"url string, {DELIVERY} timestamp_ntz, price {AMOUNT}"
     EVENT_SCHEMA = (
-        f"url string, {_DELIVERY} timestamp_ntz, previous_delivery timestamp_ntz,"
+        f"url string, {DELIVERY} timestamp_ntz, previous_delivery timestamp_ntz,"
         f" old_price {AMOUNT}, new_price {AMOUNT}, price_ratio double"
     )
 
     def _reduce(self, bronze: DataFrame) -> DataFrame:
         return (
             silver.prepare_listings(bronze, self.settings)
-            .groupBy("url", F.col(_DELIVERY).cast("timestamp_ntz").alias(_DELIVERY))
+            .groupBy("url", F.col(DELIVERY).cast("timestamp_ntz").alias(DELIVERY))
             .agg(F.min(F.nullif("precio_usd", F.lit(0))).alias("price"))
             .where("price IS NOT NULL")
         )
 
-    def _timeline(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return known.unionByName(arrivals).withColumns(
-            {
-                "previous_delivery": F.lag(_DELIVERY).over(_deliveries_of_ad()),
-                "old_price": F.lag("price").over(_deliveries_of_ad()),
-                "is_latest": F.isnull(F.lead(_DELIVERY).over(_deliveries_of_ad())),
-            }
-        )
+    def _comparisons(self, in_time: WindowSpec) -> dict[str, Column]:
+        return {"old_price": F.lag("price").over(in_time)}
 
     def _events(self, timeline: DataFrame) -> DataFrame:
         return timeline.where("price != old_price").select(
             "url",
-            _DELIVERY,
+            DELIVERY,
             "previous_delivery",
             "old_price",
             F.col("price").alias("new_price"),
@@ -89,7 +77,7 @@ class PriceChanges(AdEventJob):
         )
 
     def _next_state(self, timeline: DataFrame) -> DataFrame:
-        return timeline.where("is_latest").select("url", _DELIVERY, "price")
+        return timeline.where("next_delivery IS NULL").select("url", DELIVERY, "price")
 
 
 class ListingLifecycle(AdEventJob):
@@ -98,7 +86,7 @@ class ListingLifecycle(AdEventJob):
     Time is told by the newest delivery seen, never by the clock, so a replay gives the same events.
     """
 
-    STATE_SCHEMA = f"url string, {_DELIVERY} timestamp_ntz, delisted boolean"
+    STATE_SCHEMA = f"url string, {DELIVERY} timestamp_ntz, delisted boolean"
     EVENT_SCHEMA = "url string, event_time timestamp_ntz, event_type string"
 
     def __init__(
@@ -111,41 +99,30 @@ class ListingLifecycle(AdEventJob):
         super().__init__(spark, folder, settings)
         self.silence = silence
 
-    def _deadline(self) -> Column:
-        return F.col(_DELIVERY) + F.lit(self.silence)
+    def _deadline(self, delivery: str = DELIVERY) -> Column:
+        return F.col(delivery) + F.lit(self.silence)
 
     def _reduce(self, bronze: DataFrame) -> DataFrame:
         listings = silver.filter_valid_listings(bronze)
-        return listings.select("url", F.col(_DELIVERY).cast("timestamp_ntz")).distinct()
+        return listings.select("url", F.col(DELIVERY).cast("timestamp_ntz")).distinct()
 
     def _is_due(self, arrivals: DataFrame) -> Column:
-        return ~F.col("delisted") & (self._deadline() < arrivals.agg(F.max(_DELIVERY)).scalar())
-
-    def _timeline(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return known.unionByName(arrivals, allowMissingColumns=True).withColumns(
-            {
-                "deadline": self._deadline(),
-                "previous_deadline": F.lag(self._deadline()).over(_deliveries_of_ad()),
-                "next_delivery": F.lead(_DELIVERY).over(_deliveries_of_ad()),
-            }
-        )
+        return ~F.col("delisted") & (self._deadline() < arrivals.agg(F.max(DELIVERY)).scalar())
 
-    @staticmethod
-    def _fell_silent(timeline: DataFrame) -> Column:
-        newest_delivery = timeline.agg(F.max(_DELIVERY)).scalar()
-        return F.coalesce("next_delivery", newest_delivery) > F.col("deadline")
+    def _fell_silent(self, timeline: DataFrame) -> Column:
+        newest_delivery = timeline.agg(F.max(DELIVERY)).scalar()
+        return F.coalesce("next_delivery", newest_delivery) > self._deadline()
 
     def _events(self, timeline: DataFrame) -> DataFrame:
-        seen, deadline_before = F.col(_DELIVERY), F.col("previous_deadline")
-        is_new, was_reported = F.isnull("delisted"), F.col("delisted").eqNullSafe(True)
+        seen, was_reported = F.col(DELIVERY), F.col("delisted").eqNullSafe(True)
         times = {
-            "listed": F.when(is_new & deadline_before.isNull(), seen),
-            "relisted": F.when(is_new & (seen > deadline_before), seen),
-            "delisted": F.when(self._fell_silent(timeline) & ~was_reported, F.col("deadline")),
+            "listed": F.when(F.col("is_new") & F.isnull("previous_delivery"), seen),
+            "relisted": F.when(seen > self._deadline("previous_delivery"), seen),
+            "delisted": F.when(self._fell_silent(timeline) & ~was_reported, self._deadline()),
         }
         events = stack_measures(timeline, ["url"], times, name="event_type", value="event_time")
         return events.where("event_time IS NOT NULL")
 
     def _next_state(self, timeline: DataFrame) -> DataFrame:
         delisted = self._fell_silent(timeline).alias("delisted")
-        return timeline.where("next_delivery IS NULL").select("url", _DELIVERY, delisted)
+        return timeline.where("next_delivery IS NULL").select("url", DELIVERY, delisted)

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,6 +12,8 @@ from ochava.sources.scratch import materialized
 from ochava.sources.snapshots import append_batch, read_batches
 from ochava.streaming.state import KeyedTable
 
+DELIVERY = "ingestion_timestamp"
+
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Run a stream at an interval such as ``"5 minutes"``, or else until it has caught up."""
@@ -94,13 +96,13 @@ class PerAdJob(BronzeStreamJob):
 
 
 class AdEventJob(PerAdJob):
-    """Logs events by comparing an ad's deliveries, which must arrive whole and in order."""
+    """Logs events by comparing an ad's deliveries, which must arrive whole and in order.
 
-    EVENT_SCHEMA: str
+    A delivery that is no newer than an ad's last one would call logged events into question, so it
+    stops the job.
+    """
 
-    @abstractmethod
-    def _timeline(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The remembered and the new deliveries of the ads, each next to its neighbours."""
+    EVENT_SCHEMA: str
 
     @abstractmethod
     def _events(self, timeline: DataFrame) -> DataFrame: ...
@@ -108,6 +110,28 @@ class AdEventJob(PerAdJob):
     @abstractmethod
     def _next_state(self, timeline: DataFrame) -> DataFrame: ...
 
+    def _comparisons(self, in_time: WindowSpec) -> dict[str, Column]:
+        """Further columns for the timeline."""
+        return {}
+
+    def _timeline(self, known: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The remembered and the new deliveries of the ads, each next to its neighbours."""
+        in_time = Window.partitionBy("url").orderBy(DELIVERY, F.desc("is_new"))
+        previous = F.lag(DELIVERY).over(in_time)
+        in_order = F.col("is_new") | previous.isNull()
+        disorder = F.raise_error(F.concat(F.lit("a delivery came out of order for "), "url"))
+        return (
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(arrivals.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+            .withColumns(
+                {
+                    "previous_delivery": F.when(in_order, previous).otherwise(disorder),
+                    "next_delivery": F.lead(DELIVERY).over(in_time),
+                    **self._comparisons(in_time),
+                }
+            )
+        )
+
     def _merge(self, known: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
         with materialized(self._timeline(known, arrivals)) as timeline:
             # Events go first: once the state has moved on, they can no longer be derived.

@@ -16,7 +16,7 @@ from ochava.streaming import arrivals, duckdb_sql
 from ochava.streaming.ads import LatestListings, ListingLifecycle, PriceChanges
 from ochava.streaming.market import OutlierAlerts, WeeklyMarket
 from ochava.streaming.state import KeyedTable
-from tests.builders import SETTINGS, column, csv_line, frame, land
+from tests.builders import SETTINGS, bronze_rows, column, csv_line, frame, land
 from tests.comparison import assert_matches_sql
 
 FINAL_RESULTS = {
@@ -71,6 +71,32 @@ def test_a_crash_after_logging_doubles_no_event(spark, awkward_dir, tmp_path, mo
     assert_matches_sql(catch_up(), duckdb_sql.PRICE_CHANGES_SQL, awkward_dir)
 
 
+def test_a_delivery_that_comes_again_stops_an_event_log(spark, tmp_path):
+    job = ListingLifecycle(spark, str(tmp_path), SETTINGS)
+    job.absorb(bronze_rows(spark, {}), 0)
+    with pytest.raises(Exception, match="out of order"):
+        job.absorb(bronze_rows(spark, {}), 1)
+    assert column(job.result(), "event_type") == ["listed"]
+
+
+def test_a_late_row_is_counted_but_replaces_nothing(spark, tmp_path):
+    job = LatestListings(spark, str(tmp_path), SETTINGS)
+    job.absorb(bronze_rows(spark, {"id": "current"}), 0)
+    job.absorb(bronze_rows(spark, {"id": "behind", "fecha": "2025-12-01"}), 1)
+    assert job.result().select("id", "sightings").collect() == [("current", 2)]
+
+
+def test_appended_files_feed_the_bronze_streams(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = PriceChanges(spark, str(tmp_path / "job"), SETTINGS)
+    for price in ("100", "80"):
+        land(landing, f"{price}.csv", csv_line(precio=price))
+        arrivals.append_on_arrival(warehouse, str(landing)).awaitTermination()
+        changes = job.catch_up(warehouse.stream(BRONZE))
+    assert column(changes, "price_ratio") == [0.8]
+
+
 def test_keyed_state_stores_only_changes_between_compactions(spark, tmp_path):
     schema, expected = "value int, key string", {}
     for batch_id, keys in enumerate(["abc", "b", "bd", "a", "", "de"]):

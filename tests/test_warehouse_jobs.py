@@ -30,7 +30,7 @@ def _loaded(warehouse, landing):
 
 def test_bronze_keeps_every_line_as_it_came(warehouse, tmp_path):
     # Made-up lines, some of them cut short or widened on purpose.
-    quoted, wide = csv_line(id="1", ubicacion=' "Sur", a\\b '), csv_line(id="3") + ",extra"
+    quoted, wide = csv_line(id="1", ubicacion=' "Sur", a\\b '), csv_line(id="3") + "," * 30_000
     land(tmp_path, "a b+ñ%20.csv", quoted, "", "   ", "2,", wide, HEADER, quoted, '4,"broken')
 
     rows = _loaded(warehouse, tmp_path).orderBy("id").collect()
