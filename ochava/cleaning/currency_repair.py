@@ -120,8 +120,18 @@ def repair_amounts(
         .transform(_with_repair, "precio", "typical_price", "price_repair", tolerance)
         .transform(_with_repair, "expensas", "typical_fee", "fee_repair", tolerance)
         .select(
-            *("id", "url", "tipo_operacion", "moneda", "ars_per_usd"),
-            *("precio", "precio_usd", "repaired_precio_usd", "price_repair"),
-            *("expensas", "expensas_usd", "repaired_expensas_usd", "fee_repair"),
+            "id",
+            "url",
+            "tipo_operacion",
+            "moneda",
+            "ars_per_usd",
+            "precio",
+            "precio_usd",
+            "repaired_precio_usd",
+            "price_repair",
+            "expensas",
+            "expensas_usd",
+            "repaired_expensas_usd",
+            "fee_repair",
         )
     )

@@ -52,7 +52,11 @@ def _clip_once(prices: DataFrame, intervals: DataFrame, sigmas: float) -> DataFr
             F.expr("max(price_m2) AS max_price_m2"),
         )
         .selectExpr(
-            *(*_DISTRICT_MARKET, "row_count", "kept_rows", "min_price_m2", "max_price_m2"),
+            *_DISTRICT_MARKET,
+            "row_count",
+            "kept_rows",
+            "min_price_m2",
+            "max_price_m2",
             "mean + shift AS mean",
             f"if(min_price_m2 < max_price_m2, {sigmas} * sqrt("
             "(squares - kept_rows * shift * shift) / (kept_rows - 1)), NULL) AS reach",
@@ -104,6 +108,10 @@ def clip_unit_prices(
 
     return reduce(DataFrame.unionByName, finished).select(
         *_DISTRICT_MARKET,
-        *("row_count", "kept_rows", "rounds", "min_price_m2", "max_price_m2"),
+        "row_count",
+        "kept_rows",
+        "rounds",
+        "min_price_m2",
+        "max_price_m2",
         F.exp("mean").alias("typical_price_m2"),
     )

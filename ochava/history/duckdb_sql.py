@@ -37,6 +37,30 @@ FROM (SELECT *, (count_if(starts_spell) OVER (PARTITION BY url ORDER BY stated_d
 GROUP BY url, spell_no
 """
 
+TIME_ON_MARKET_SQL = f"""
+WITH sightings AS ({_SIGHTINGS}), days AS (
+    SELECT region, tipo_operacion, url, stated_date,
+           stated_date - lag(stated_date, 1, stated_date) OVER ad > 30 AS is_back
+    FROM sightings {ZONE_JOIN_SQL} WHERE stated_date <= ingestion_timestamp
+    GROUP BY region, tipo_operacion, url, stated_date
+    WINDOW ad AS (PARTITION BY region, tipo_operacion, url ORDER BY stated_date)
+), spells AS (
+    SELECT region, tipo_operacion, (max(stated_date) - min(stated_date) + 1)::INT AS length,
+           max(stated_date) + 30 < (SELECT max(ingestion_timestamp)::DATE FROM sightings) AS is_over
+    FROM (SELECT *, count_if(is_back) OVER ad AS spell FROM days
+          WINDOW ad AS (PARTITION BY region, tipo_operacion, url ORDER BY stated_date))
+    GROUP BY region, tipo_operacion, url, spell
+), steps AS (
+    SELECT region, tipo_operacion, days_listed, count(*) AS at_risk,
+           count(*) FILTER (is_over AND length = days_listed) AS ended
+    FROM (SELECT DISTINCT region, tipo_operacion, length AS days_listed FROM spells)
+    NATURAL JOIN spells WHERE length >= days_listed GROUP BY ALL
+)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY region, tipo_operacion
+                                             ORDER BY days_listed) AS still_listed
+FROM steps
+"""
+
 ACTIVE_SUPPLY_SQL = f"""
 WITH active AS (
     SELECT DISTINCT stated_date + unnest(range(30))::INT AS fecha, region, tipo_operacion, url

@@ -26,6 +26,12 @@ def listing_market_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return timelines.market_spells(_sightings(spark, sf_dir))
 
 
+def time_on_market_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of ads still on offer after each number of days, per region and operation."""
+    sightings = classify_zones(_sightings(spark, sf_dir), read_zone_rules(spark, sf_dir))
+    return timelines.time_on_market(sightings, ["region", "tipo_operacion"])
+
+
 def active_supply_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct ads on offer each day, per region and operation."""
     sightings = classify_zones(_sightings(spark, sf_dir), read_zone_rules(spark, sf_dir))

@@ -1,4 +1,4 @@
-"""Price versions, spells on the market and daily supply.
+"""Price versions, time on the market and daily supply.
 
 Sightings are first reduced to one row per ad and day. A window over an ad then holds at most one
 row per calendar day, however often the ad was crawled.
@@ -60,6 +60,27 @@ def market_spells(sightings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     return _spells(sightings, ["url"], max_gap_days)
 
 
+def time_on_market(sightings: DataFrame, by: Sequence[str], max_gap_days: int = 30) -> DataFrame:
+    """Per group, the share of spells that last longer than ``days_listed`` (Kaplan and Meier).
+
+    A spell that may still be running at the last delivery counts for as long as it was watched, but
+    not as ended; a plain average would take every new ad for a quick sale. Sightings dated after
+    their own delivery cannot be right and are left out.
+    """
+    delivered = F.col("ingestion_timestamp").cast("date")
+    last_delivery = sightings.agg(F.max(delivered)).scalar()
+    by_length = Window.partitionBy(*by).orderBy("days_listed")
+    as_long_or_longer = Window.partitionBy(*by).orderBy(F.desc("days_listed"))
+    return (
+        _spells(sightings.where(F.col(_DAY) <= delivered), [*by, "url"], max_gap_days)
+        .withColumn("is_over", F.datediff(last_delivery, "last_day") > max_gap_days)
+        .groupBy(*by, "days_listed")
+        .agg(F.count("*").alias("at_risk"), F.count_if("is_over").alias("ended"))
+        .withColumn("at_risk", F.sum("at_risk").over(as_long_or_longer))
+        .withColumn("still_listed", F.product(F.expr("1 - ended / at_risk")).over(by_length))
+    )
+
+
 def active_supply(sightings: DataFrame, by: Sequence[str], active_days: int = 30) -> DataFrame:
     """Per day and group, the distinct ads that are on offer and those that just came on.
 

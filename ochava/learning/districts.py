@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ochava.functions.parsing import normalize_text
 from ochava.learning.holdout import is_held_out
+from ochava.operators.barriers import keep_where
 from ochava.operators.lookup import as_lookup
 from ochava.plans.silver import classify_zones
 from ochava.rules import UNKNOWN_ZONE, ZoneRule
@@ -62,3 +64,30 @@ def predict_districts(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> Data
         .groupBy(*addresses.columns)
         .agg(F.element_at(districts, best_district).alias("predicted_partido"))
     )
+
+
+def suggest_zone_districts(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFrame:
+    """For each zone text that no rule places, the district that most of its addresses point to.
+
+    A text with many ``addresses`` and an ``agreement`` near 1 deserves a rule of its own. One with
+    little agreement names a wider area than a district.
+    """
+    unplaced = (
+        classify_zones(bronze.where("zona IS NOT NULL"), zone_rules)
+        .transform(keep_where, F.col("partido") == UNKNOWN_ZONE)
+        .select(normalize_text(F.col("zona")).alias("zona"), "ubicacion")
+        .distinct()
+    )
+    placed = predict_districts(bronze, zone_rules)
+    favourite = F.max(F.struct("count", "district"))["district"]
+    return (
+        unplaced.join(placed, "ubicacion")
+        .groupBy("zona", F.coalesce("known_partido", "predicted_partido").alias("district"))
+        .count()
+        .groupBy("zona")
+        .agg(
+            favourite.alias("suggested_partido"),
+            F.sum("count").alias("addresses"),
+            (F.max("count") / F.sum("count")).alias("agreement"),
+        )
+    )

@@ -102,6 +102,10 @@ def rent_yields(silver: DataFrame) -> DataFrame:
     model = PriceModel.fit(listings.where((operation == RENT) & ~F.col("held_out")))
     yearly_pct = quotient(1200 * F.col("predicted_rent"), F.col("precio_usd"))
     return model.predict(listings, "predicted_rent").select(
-        *("propiedad_id", "tipo_operacion", "held_out", "precio_usd", "predicted_rent"),
+        "propiedad_id",
+        "tipo_operacion",
+        "held_out",
+        "precio_usd",
+        "predicted_rent",
         F.when(operation == SALE, yearly_pct).alias("yield_pct"),
     )

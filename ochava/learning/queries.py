@@ -30,6 +30,12 @@ def learned_district(spark: SparkSession, sf_dir: str) -> DataFrame:
     return districts.predict_districts(read_bronze(spark, sf_dir), read_zone_rules(spark, sf_dir))
 
 
+def suggested_zone_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The likely district of each zone text that the rules cannot place, for writing new rules."""
+    bronze, zone_rules = read_bronze(spark, sf_dir), read_zone_rules(spark, sf_dir)
+    return districts.suggest_zone_districts(bronze, zone_rules)
+
+
 def learned_market_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sale's segment among six, by size and price per square metre."""
     return segments.market_segments(read_silver(spark, sf_dir))

@@ -1,7 +1,7 @@
 """Matching in DuckDB SQL."""
 
 from ochava.functions.duckdb_sql import number
-from ochava.plans.duckdb_sql import VALID_ROWS_SQL
+from ochava.plans.duckdb_sql import VALID_ROWS_SQL, ZONE_JOIN_SQL
 
 _FINGERPRINT = "tipo_operacion, calle, numero, piso, m2_totales"
 
@@ -57,3 +57,10 @@ WITH RECURSIVE homes AS (
 SELECT url, min(origin) AS cluster_url, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY url
 """
+
+REPOST_SHARE_SQL = f"""
+SELECT partido, tipo_operacion, count(DISTINCT url) AS ads, count(DISTINCT cluster_url) AS clusters,
+       (ads - clusters) / ads AS surplus_share
+FROM ({VALID_ROWS_SQL}) {ZONE_JOIN_SQL} JOIN ({AD_CLUSTERS_SQL}) USING (url)
+GROUP BY partido, tipo_operacion
+"""

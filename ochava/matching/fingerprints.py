@@ -1,5 +1,7 @@
 """Homes identified exactly, by operation, address and area."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,3 +72,15 @@ def ad_clusters(listings: DataFrame) -> DataFrame:
             F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
         )
     )
+
+
+def supply_inflation(listings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, its ``ads``, the ``clusters`` that they form, and the share that are surplus."""
+    return (
+        listings.select(*by, "url")
+        .distinct()
+        .join(ad_clusters(listings), "url")
+        .groupBy(*by)
+        .agg(F.count("*").alias("ads"), F.count_distinct("cluster_url").alias("clusters"))
+        .withColumn("surplus_share", F.expr("(ads - clusters) / ads"))
+    )

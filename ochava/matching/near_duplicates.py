@@ -88,8 +88,11 @@ def near_duplicates(
     pairs = _similar_homes(homes, max_edits, max_area_ratio)
     for side in ("first", "second"):
         shards = F.sequence(F.lit(0), shard_count(f"{side}_ads") - 1)
-        pairs = pairs.withColumn("shard", F.explode(shards)).join(
-            sharded.toDF(side, "shard", f"{side}_url"), [side, "shard"]
+        pairs = (
+            pairs.withColumn("shard", F.explode(shards))
+            # Spark sizes tasks by their input, and here a small input can give a vast output.
+            .repartition(listings.sparkSession.sparkContext.defaultParallelism, side, "shard")
+            .join(sharded.toDF(side, "shard", f"{side}_url"), [side, "shard"])
         )
     return pairs.where("first != second OR first_url < second_url").select(
         F.least("first_url", "second_url").alias("url_a"),

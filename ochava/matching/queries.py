@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ochava.matching import fingerprints, streets
 from ochava.matching.near_duplicates import near_duplicates
-from ochava.plans.silver import prepare_listings
+from ochava.plans.silver import classify_zones, prepare_listings
 from ochava.settings import QUERY_SETTINGS
-from ochava.sources.extracts import read_bronze
+from ochava.sources.extracts import read_bronze, read_zone_rules
 
 
 def _listings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,6 +28,12 @@ def property_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fingerprints.ad_clusters(_listings(spark, sf_dir))
 
 
+def repost_share_by_district(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each district's apparent supply is reposts of the same homes."""
+    listings = classify_zones(_listings(spark, sf_dir), read_zone_rules(spark, sf_dir))
+    return fingerprints.supply_inflation(listings, ["partido", "tipo_operacion"])
+
+
 def standardize_street_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standard name of every spelling of a street."""
     return streets.street_directory(_listings(spark, sf_dir))

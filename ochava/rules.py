@@ -22,52 +22,51 @@ UNSPECIFIED = "No Especificado"
 UNKNOWN_AGE = 999
 NO_STREET = "sin calle"
 
-# Districts and regions in match order, each with the phrases that name it. A phrase matches
-# when its words occur in the zone text in order, with anything between them.
-ZONE_PHRASES = {
+# Districts and regions in match order, each with the patterns that name it; % is any text.
+ZONE_PATTERNS = {
     "partido": {
-        CAPITAL: ("capital", "caba"),
-        "vicente lopez": ("vicente lopez",),
-        "san isidro": ("san isidro",),
-        "san fernando": ("san fernando",),
-        "tigre": ("tigre",),
-        "general san martin": ("san martin",),
-        "san miguel": ("san miguel",),
-        "malvinas argentinas": ("malvinas",),
-        "escobar": ("escobar",),
-        "pilar": ("pilar",),
-        "jose c paz": ("jose c paz",),
-        "moron": ("moron", "castelar"),
-        "tres de febrero": ("tres febrero", "caseros"),
-        "hurlingham": ("hurlingham",),
-        "ituzaingo": ("ituzaingo",),
-        "la matanza": ("matanza",),
-        "merlo": ("merlo",),
-        "moreno": ("moreno",),
-        "general rodriguez": ("general rodriguez",),
-        "marcos paz": ("marcos paz",),
-        "lujan": ("lujan",),
-        "avellaneda": ("avellaneda",),
-        "lanus": ("lanus",),
-        "lomas de zamora": ("lomas zamora",),
-        "quilmes": ("quilmes",),
-        "almirante brown": ("almirante brown",),
-        "esteban echeverria": ("esteban echeverria",),
-        "ezeiza": ("ezeiza",),
-        "berazategui": ("berazategui",),
-        "florencio varela": ("florencio varela",),
-        "la plata": ("la plata",),
-        "berisso": ("berisso",),
-        "ensenada": ("ensenada",),
-        "san vicente": ("san vicente",),
-        "presidente peron": ("presidente peron",),
-        "canuelas": ("canuelas",),
+        CAPITAL: ("%capital%", "%caba%"),
+        "vicente lopez": ("%vicente%lopez%",),
+        "san isidro": ("%san%isidro%",),
+        "san fernando": ("%san%fernando%",),
+        "tigre": ("%tigre%",),
+        "general san martin": ("%san%martin%",),
+        "san miguel": ("%san%miguel%",),
+        "malvinas argentinas": ("%malvinas%",),
+        "escobar": ("%escobar%",),
+        "pilar": ("%pilar%",),
+        "jose c paz": ("%jose%c%paz%",),
+        "moron": ("%moron%", "%castelar%"),
+        "tres de febrero": ("%tres%febrero%", "%caseros%"),
+        "hurlingham": ("%hurlingham%",),
+        "ituzaingo": ("%ituzaingo%",),
+        "la matanza": ("%matanza%",),
+        "merlo": ("%merlo%",),
+        "moreno": ("%moreno%",),
+        "general rodriguez": ("%general%rodriguez%",),
+        "marcos paz": ("%marcos%paz%",),
+        "lujan": ("%lujan%",),
+        "avellaneda": ("%avellaneda%",),
+        "lanus": ("%lanus%",),
+        "lomas de zamora": ("%lomas%zamora%",),
+        "quilmes": ("%quilmes%",),
+        "almirante brown": ("%almirante%brown%",),
+        "esteban echeverria": ("%esteban%echeverria%",),
+        "ezeiza": ("%ezeiza%",),
+        "berazategui": ("%berazategui%",),
+        "florencio varela": ("%florencio%varela%",),
+        "la plata": ("%la%plata%",),
+        "berisso": ("%berisso%",),
+        "ensenada": ("%ensenada%",),
+        "san vicente": ("%san%vicente%",),
+        "presidente peron": ("%presidente%peron%",),
+        "canuelas": ("%canuelas%",),
     },
     "region": {
-        CAPITAL: ("capital", "caba"),
-        "gba zona norte": ("norte",),
-        "gba zona oeste": ("oeste",),
-        "gba zona sur": ("sur",),
+        CAPITAL: ("%capital%", "%caba%"),
+        "gba zona norte": ("%norte%",),
+        "gba zona oeste": ("%oeste%",),
+        "gba zona sur": ("%sur%",),
     },
 }
 
@@ -97,10 +96,10 @@ def rules_for(zone_rules: Iterable[ZoneRule], target_column: str) -> list[ZoneRu
 
 def _built_in_zones() -> tuple[ZoneRule, ...]:
     entries = [
-        (target, "%" + phrase.replace(" ", "%") + "%", label)
-        for target, labels in ZONE_PHRASES.items()
-        for label, phrases in labels.items()
-        for phrase in phrases
+        (target, pattern, label)
+        for target, labels in ZONE_PATTERNS.items()
+        for label, patterns in labels.items()
+        for pattern in patterns
     ]
     return tuple(ZoneRule(order, *entry) for order, entry in enumerate(entries, start=1))
 

@@ -124,7 +124,11 @@ class OutlierAlerts(BronzeStreamJob):
             classify_zones(prepare_listings(bronze, self.settings), self.zone_rules)
             .join(broadcast_if_small(self._usual_ranges()), self._MARKET, "left")
             .select(
-                *("id", "url", "source_file", *self._MARKET, "precio_usd"),
+                "id",
+                "url",
+                "source_file",
+                *self._MARKET,
+                "precio_usd",
                 low.cast("double").alias("low_price"),
                 high.cast("double").alias("high_price"),
                 alert.alias("alert"),

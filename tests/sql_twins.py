@@ -62,10 +62,12 @@ SQL_TWINS = {
     cleaning.impute_missing_attributes: cleaning_sql.IMPUTED_ATTRIBUTES_SQL,
     history.listing_price_history: history_sql.PRICE_HISTORY_SQL,
     history.listing_market_spells: history_sql.MARKET_SPELLS_SQL,
+    history.time_on_market_curve: history_sql.TIME_ON_MARKET_SQL,
     history.active_supply_by_day: history_sql.ACTIVE_SUPPLY_SQL,
     matching.cross_listing_duplicates: matching_sql.CROSS_LISTINGS_SQL,
     matching.near_duplicate_listings: matching_sql.NEAR_DUPLICATES_SQL,
     matching.property_clusters: matching_sql.AD_CLUSTERS_SQL,
+    matching.repost_share_by_district: matching_sql.REPOST_SHARE_SQL,
     market.market_geo_rollup: market_sql.GEO_ROLLUP_SQL,
     market.market_price_histogram: market_sql.PRICE_HISTOGRAM_SQL,
     market.market_district_ranking: market_sql.DISTRICT_RANKING_SQL,

@@ -10,7 +10,7 @@ from ochava import CleaningRules
 from ochava.learning import condition, districts, forecast, prices, queries, segments
 from ochava.learning.holdout import is_held_out
 from ochava.market.trends import monthly_medians
-from ochava.sources.extracts import read_silver
+from ochava.sources.extracts import read_bronze, read_silver
 from tests.builders import bronze_rows, column, silver_rows
 
 
@@ -109,6 +109,15 @@ def test_districts_follow_the_locality_in_any_case_and_at_any_length(spark):
     assert dict(unplaced.select("ubicacion", "predicted_partido").collect()) == expected
 
 
+def test_suggestions_recover_a_rule_that_was_taken_away(spark, medium_dir):
+    remaining = [rule for rule in CleaningRules().zones if rule.zone_pattern != "%caba%"]
+    suggestions = districts.suggest_zone_districts(read_bronze(spark, medium_dir), remaining)
+    by_zone = {row.zona: row for row in suggestions.collect()}
+    assert by_zone["caba"].suggested_partido == "capital federal"
+    assert by_zone["morón, gba oeste"].suggested_partido == "moron"
+    assert by_zone["caba"].agreement > 0.95 and by_zone["zona sur"].agreement < 0.5
+
+
 def test_segments_are_tight_and_settled(silver):
     sales = segments.market_segments(silver).toPandas()
     logs = np.log(sales[["m2_totales", "precio_por_m2"]].astype(float))
