@@ -56,8 +56,9 @@ def _watch(args: argparse.Namespace) -> None:
     if args.append:
         stream = arrivals.append_on_arrival(warehouse, args.landing, args.every)
     else:
-        rules, settings = _rules(args), _settings(args)
-        stream = arrivals.refresh_on_arrival(warehouse, args.landing, rules, settings, args.every)
+        stream = arrivals.refresh_on_arrival(
+            warehouse, args.landing, _rules(args), _settings(args), args.every, args.delivery_unit
+        )
     stream.awaitTermination()
 
 
@@ -114,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     watch = command(_watch, warehouse, rules, load)
     watch.add_argument("--append", action="store_true", help="only append the files to bronze")
     watch.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    watch.add_argument(
+        "--delivery-unit",
+        choices=arrivals.DELIVERY_UNITS,
+        default="microsecond",
+        help="files that land in the same such unit are one snapshot",
+    )
     command(_sql, warehouse, result).add_argument("statement")
     command(_extract, warehouse, rules).add_argument("--extracts", required=True)
     query = command(_query, result)

@@ -25,9 +25,9 @@ def _stage(rows: DataFrame, path_prefix: str) -> files.OwnFolder:
     return folder
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, folder: str, batch_id: int | str) -> None:
     """Add one batch to the log in ``folder``. A batch that is already there is not added again."""
-    target = f"{folder}/batch-{batch_id:08d}"
+    target = f"{folder}/batch-{batch_id}"
     if not files.exists(rows.sparkSession, target):
         # Readers of the log skip names that start with an underscore.
         _stage(rows, f"{folder}/_pending").move_to(target)

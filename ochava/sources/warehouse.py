@@ -147,7 +147,7 @@ class Warehouse:
         """Stage and commit one load."""
         self.commit(self.stage(table, rows, identity_after))
 
-    def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+    def append(self, table: Table, rows: DataFrame, batch_id: int | str) -> None:
         """Check ``rows`` and add them to the table, unless that batch has been added already."""
         append_batch(self._ready_to_write(table, rows), self.snapshots(table).current(), batch_id)
         self.spark.catalog.refreshTable(self.name_of(table))

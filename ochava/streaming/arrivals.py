@@ -14,6 +14,8 @@ from ochava.sources.tables import BRONZE, REJECTED_FILES
 from ochava.sources.warehouse import Warehouse
 from ochava.streaming.job import start_stream
 
+DELIVERY_UNITS = ("microsecond", "second", "minute", "hour", "day", "week", "month")
+
 
 def append_on_arrival(
     warehouse: Warehouse, landing_folder: str, every: str | None = None, **source_options: str
@@ -22,8 +24,8 @@ def append_on_arrival(
 
     def load(lines: DataFrame, batch_id: int) -> None:
         with check_files(lines) as arrived:
-            warehouse.append(REJECTED_FILES, arrived.rejected(), batch_id)
-            warehouse.append(BRONZE, arrived.records(), batch_id)
+            warehouse.append(REJECTED_FILES, arrived.rejected(), f"append-{batch_id}")
+            warehouse.append(BRONZE, arrived.records(), f"append-{batch_id}")
 
     warehouse.create(BRONZE_TABLES)
     lines = stream_lines(warehouse.spark, landing_folder, **source_options)
@@ -37,24 +39,32 @@ def refresh_on_arrival(
     rules: CleaningRules,
     settings: LoadSettings,
     every: str | None = None,
+    delivery_unit: str = "microsecond",
     **source_options: str,
 ) -> StreamingQuery:
     """Rebuild every layer from the newest delivery that has an acceptable file.
 
-    A delivery is a full snapshot: the files that share one modification time. It is read from the
-    folder as a whole, so it does not matter how its files fall into batches. A batch counts as done
-    only after its refresh, so a restart finishes an interrupted one.
+    A delivery is a full snapshot. It is read from the folder as a whole, so it does not matter how
+    its files fall into batches. A batch counts as done only after its refresh, so a restart
+    finishes an interrupted one.
+
+    Args:
+        delivery_unit: Files are one delivery if their modification times lie in the same such unit.
+            Use ``hour`` or ``day`` where the sender does not stamp them all alike.
     """
+    if delivery_unit not in DELIVERY_UNITS:
+        raise ValueError(f"delivery_unit must be one of {DELIVERY_UNITS}, got {delivery_unit!r}")
+    delivery_time = F.date_trunc(delivery_unit, "arrived_at")
     spark = warehouse.spark
     folder = f"{warehouse.root}/streams/refresh"
     newest_so_far = Snapshots(spark, f"{folder}/delivery")
 
     def latest_arrival(files: DataFrame) -> int | None:
-        return files.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        return files.agg(F.max(F.unix_micros(delivery_time))).first()[0]
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
         with check_files(lines) as arrived:
-            warehouse.append(REJECTED_FILES, arrived.rejected(), batch_id)
+            warehouse.append(REJECTED_FILES, arrived.rejected(), f"refresh-{batch_id}")
             offered = latest_arrival(arrived.accepted())
         loaded = latest_arrival(newest_so_far.read("arrived_at timestamp"))
         if offered is None or (loaded is not None and offered < loaded):
@@ -62,7 +72,7 @@ def refresh_on_arrival(
 
         arrival = F.timestamp_micros(F.lit(offered))
         newest_so_far.write(spark.range(1, numPartitions=1).select(arrival.alias("arrived_at")))
-        delivered = read_lines(spark, landing_folder).where(F.col("arrived_at") == arrival)
+        delivered = read_lines(spark, landing_folder).where(delivery_time == arrival)
         with check_files(delivered) as delivery:
             warehouse.overwrite(BRONZE, delivery.records())
         rebuild_tables(warehouse, rules, settings)

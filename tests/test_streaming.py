@@ -129,6 +129,15 @@ def test_each_file_is_appended_once(warehouse, tmp_path):
     assert column(warehouse.read(REJECTED_FILES), "source_file") == ["drifted.csv"]
 
 
+def test_files_of_one_unit_of_time_are_one_delivery(warehouse, tmp_path):
+    for name, day in {"january.csv": 10, "february_1.csv": 35, "february_2.csv": 40}.items():
+        land(tmp_path, name, csv_line(), day=day)
+    arrivals.refresh_on_arrival(
+        warehouse, str(tmp_path), CleaningRules(), SETTINGS, delivery_unit="month"
+    ).awaitTermination()
+    assert column(warehouse.read(BRONZE), "source_file") == ["february_1.csv", "february_2.csv"]
+
+
 def test_the_views_show_the_newest_valid_delivery(warehouse, tmp_path, monkeypatch):
     def catch_up():
         stream = arrivals.refresh_on_arrival(warehouse, str(tmp_path), CleaningRules(), SETTINGS)
