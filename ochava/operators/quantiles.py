@@ -143,6 +143,7 @@ def exact_quantiles(
     bins = _keyed(_bins_holding(_sum_bins(values, by), by, probabilities), by)
     if rescan:
         return _read_off(_rescan(values, bins, by), by, ["_bin", *by], probabilities)
+    # The counts are ready before the bins, so without the hint Spark might broadcast the counts.
     return _read_off(_values_in(values, bins.hint("shuffle_hash"), by), by, ["_key"], probabilities)
 
 

@@ -1,26 +1,49 @@
 """Merging incoming rows into stored ones."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ochava.operators.lookup import broadcast_if_small
+from ochava.sources.scratch import materialize
+
+
+class Upsert(NamedTuple):
+    """The merged table in two parts: the stored rows that stay, and the new or replaced ones."""
+
+    unchanged: DataFrame
+    changed: DataFrame
+
 
 def upsert_newer(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str
-) -> DataFrame:
-    """The stored rows with new keys added and outdated rows replaced. Nothing is deleted.
+) -> Upsert:
+    """Add new keys to the stored rows and replace outdated ones. Nothing is deleted.
 
     A stored row is outdated if its ``version`` is null or below the incoming one, so merging the
     same rows twice changes nothing. Columns that ``incoming`` lacks keep their stored value and are
     null for new keys. Each key must stand at most once in ``incoming``.
+
+    The keys on both sides are found first. While they are few, the stored rows are never shuffled,
+    and so also keep their order.
     """
-    payload = [name for name in incoming.columns if name not in keys]
-    arrivals = incoming.select(*keys, F.struct(*payload).alias("_incoming"))
-    arrival = F.col("_incoming")
-    wins = arrival.isNotNull() & (F.isnull(version) | (arrival[version] > F.col(version)))
-    return (
-        stored.join(arrivals, list(keys), "full")
-        .withColumns({name: F.when(wins, arrival[name]).otherwise(F.col(name)) for name in payload})
-        .select(*stored.columns)
+    key = F.struct(*keys)
+    incoming = materialize(incoming)
+    inherited = [name for name in stored.columns if name not in incoming.columns]
+    is_outdated = F.isnull(version) | (F.col(version) < F.col("_offered"))
+
+    offers = incoming.select(key.alias("_key"), F.col(version).alias("_offered"))
+    same_key = [F.col(name) == F.col("_key")[name] for name in keys]
+    matches = materialize(
+        stored.join(broadcast_if_small(offers), same_key).select(
+            "_key", "_offered", *inherited, is_outdated.alias("_wins")
+        )
+    )
+    replacements = broadcast_if_small(matches.where("_wins").select("_key", "_offered"))
+    matched = incoming.join(broadcast_if_small(matches), same_key, "left")
+    return Upsert(
+        stored.join(replacements, [*same_key, is_outdated], "left_anti"),
+        matched.where("_wins IS NOT FALSE").select(*stored.columns),
     )

@@ -41,7 +41,7 @@ def merge_into_silver(warehouse: Warehouse, cleaned: DataFrame) -> SilverMerge:
     stamped = cleaned.withColumn("_processing_timestamp", F.lit(merge.merged_at))
     incoming = apply_defaults(stamped, SILVER).drop(SILVER.identity)
     merged = upsert_newer(stored, incoming, LISTING_KEY, "fecha_publicacion")
-    warehouse.overwrite(SILVER, merged, identity_after=merge.last_known_id)
+    warehouse.merge(SILVER, merged, identity_after=merge.last_known_id)
     return merge
 
 
@@ -61,4 +61,4 @@ def merge_into_star(warehouse: Warehouse, cleaned: DataFrame) -> None:
     dimensions = {table: warehouse.read(table) for table in extended}
     incoming = apply_defaults(build_fact(cleaned, dimensions), FACT)
     merged = upsert_newer(warehouse.read(FACT), incoming, ["row_hash"], "fecha_id")
-    warehouse.overwrite(FACT, merged)
+    warehouse.merge(FACT, merged)

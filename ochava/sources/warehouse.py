@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ochava.functions.literals import sql_string
+from ochava.operators.upsert import Upsert
 from ochava.sources import conformance, files
 from ochava.sources.scratch import scratch_folder
 from ochava.sources.snapshots import Snapshots, append_batch
@@ -111,16 +112,16 @@ class Warehouse:
         reader = self.spark.readStream.schema(table.schema)
         return reader.parquet(self.snapshots(table).current(), recursiveFileLookup=True)
 
-    def _ready_to_write(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _checked(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name_of(table)):
             raise LookupError(f"{self.name_of(table)} does not exist; create it before loading it")
         rows = conformance.conform_schema(conformance.apply_defaults(rows, table), table)
         conformance.enforce_not_null(rows, table)
         return conformance.cluster_rows(rows, table)
 
-    def stage(self, table: Table, rows: DataFrame, identity_after: int = 0) -> StagedLoad:
+    def stage(self, table: Table, rows: DataFrame) -> StagedLoad:
         """Check ``rows`` against the declaration and store them, without showing them yet."""
-        rows = conformance.fill_identity(self._ready_to_write(table, rows), table, identity_after)
+        rows = conformance.fill_identity(self._checked(table, rows), table)
         return StagedLoad(table, self.snapshots(table).stage(rows))
 
     def stage_all(self, loads: Mapping[Table, DataFrame]) -> list[StagedLoad]:
@@ -143,13 +144,19 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {location}")
             _log.info("%s now reads from %s", self.name_of(table), folder.path)
 
-    def overwrite(self, table: Table, rows: DataFrame, identity_after: int = 0) -> None:
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Stage and commit one load."""
-        self.commit(self.stage(table, rows, identity_after))
+        self.commit(self.stage(table, rows))
+
+    def merge(self, table: Table, upsert: Upsert, identity_after: int = 0) -> None:
+        """Store the outcome of an upsert. Only the changed rows are checked and sorted."""
+        rows = upsert.unchanged.unionByName(self._checked(table, upsert.changed))
+        rows = conformance.fill_identity(rows, table, identity_after)
+        self.commit(StagedLoad(table, self.snapshots(table).stage(rows)))
 
     def append(self, table: Table, rows: DataFrame, batch_id: int | str) -> None:
         """Check ``rows`` and add them to the table, unless that batch has been added already."""
-        append_batch(self._ready_to_write(table, rows), self.snapshots(table).current(), batch_id)
+        append_batch(self._checked(table, rows), self.snapshots(table).current(), batch_id)
         self.spark.catalog.refreshTable(self.name_of(table))
 
     def publish_view(self, view: str, comment: str, query: str) -> None:

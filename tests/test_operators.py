@@ -89,7 +89,11 @@ def test_upsert_takes_only_newer_rows_and_takes_them_whole(spark):
     stored = frame(spark, stored, "id int, key string, version int, note string")
     incoming = frame(spark, incoming, "key string, version int, note string")
 
-    merged = upsert_newer(stored, incoming, ["key"], "version")
+    def merge_into(rows):
+        unchanged, changed = upsert_newer(rows, incoming, ["key"], "version")
+        return unchanged.unionByName(changed)
+
+    merged = merge_into(stored)
 
     assert merged.orderBy("key").collect() == [
         (0, "a", 2, None),
@@ -99,7 +103,7 @@ def test_upsert_takes_only_newer_rows_and_takes_them_whole(spark):
         (4, "e", 1, "old"),
         (None, "f", 2, "new"),
     ]
-    assert_same_rows(upsert_newer(merged, incoming, ["key"], "version").collect(), merged.collect())
+    assert_same_rows(merge_into(merged).collect(), merged.collect())
 
 
 @pytest.mark.parametrize("chunk_links", [3, 10_000], ids=["many passes", "one pass"])

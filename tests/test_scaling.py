@@ -13,8 +13,9 @@ from ochava.market.comparables import comparable_valuation
 from ochava.matching import queries as matching
 from ochava.matching.near_duplicates import near_duplicates
 from ochava.operators import lookup
+from ochava.operators.upsert import upsert_newer
 from ochava.plans import queries as plans
-from ochava.plans.silver import build_silver, prepare_listings, priced_listings
+from ochava.plans.silver import LISTING_KEY, build_silver, prepare_listings, priced_listings
 from ochava.quality import queries as quality
 from ochava.sources.extracts import read_bronze, read_silver
 from tests.builders import SETTINGS
@@ -58,6 +59,14 @@ def test_dashboard_dates_reach_the_fact_scan(spark, small_dir, executed_plan):
     assert "SortMergeJoin" not in plan and "url" not in plan
 
 
+def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, small_dir, executed_plan):
+    stored = read_silver(spark, small_dir)
+    incoming = stored.limit(5).withColumn("fecha_publicacion", F.current_date())
+    unchanged, changed = upsert_newer(stored, incoming, LISTING_KEY, "fecha_publicacion")
+    assert "partitioning" not in executed_plan(unchanged)
+    assert (unchanged.count(), changed.count()) == (stored.count() - 5, 5)
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, executed_plan):
     def is_broadcast(summary: DataFrame) -> bool:
         return "Broadcast" in executed_plan(spark.range(1, 5).join(lookup.as_lookup(summary), "id"))

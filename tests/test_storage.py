@@ -96,14 +96,14 @@ def test_a_batch_is_appended_once(spark, notes):
 
 def test_clustered_files_cover_separate_ranges_and_ids_stay_unique(spark, notes, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    notes.overwrite(NOTES, spark.range(2000).selectExpr("md5(string(id)) AS title"), 50)
+    notes.overwrite(NOTES, spark.range(2000).selectExpr("md5(string(id)) AS title"))
 
     stored = notes.read(NOTES)
     by_file = stored.groupBy("_metadata.file_name").agg(F.min("title"), F.max("title")).collect()
     edges = [edge for _, *span in sorted(by_file) for edge in span]
     ids = column(stored, "note_id")
     assert len(by_file) > 1 and edges == sorted(edges)
-    assert len(set(ids)) == 2000 and ids[0] == 51
+    assert len(set(ids)) == 2000 and ids[0] == 1
 
 
 def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
