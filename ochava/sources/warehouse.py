@@ -76,19 +76,29 @@ class Warehouse:
         location = sql_string(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {location}")
 
+    def _exists(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.name_of(table))
+
+    def _point_at(self, table: Table, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {sql_string(folder)}")
+        _log.info("%s now reads from %s", self.name_of(table), folder)
+
     def create(self, tables: Iterable[Table]) -> None:
-        """Declare the tables that the catalog lacks, over the rows they already have on storage."""
+        """Declare the tables that the catalog lacks, and point all at their newest stored rows."""
         tables = list(tables)
         for layer in {table.layer for table in tables}:
             self._create_database(layer)
         for table in tables:
             versions = self.snapshots(table)
+            folder = versions.current() or versions.start_empty()
+            if self._exists(table):
+                self._point_at(table, folder)
+                continue
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name_of(table)}"
+                f"CREATE TABLE {self.name_of(table)}"
                 f" ({', '.join(field.definition for field in table.fields)})"
                 " USING parquet OPTIONS (recursiveFileLookup true)"
-                f" LOCATION {sql_string(versions.current() or versions.start_empty())}"
-                f" COMMENT {sql_string(table.comment)}"
+                f" LOCATION {sql_string(folder)} COMMENT {sql_string(table.comment)}"
             )
 
     def recreate(self, tables: Iterable[Table]) -> None:
@@ -113,7 +123,7 @@ class Warehouse:
         return reader.parquet(self.snapshots(table).current(), recursiveFileLookup=True)
 
     def _checked(self, table: Table, rows: DataFrame) -> DataFrame:
-        if not self.spark.catalog.tableExists(self.name_of(table)):
+        if not self._exists(table):
             raise LookupError(f"{self.name_of(table)} does not exist; create it before loading it")
         rows = conformance.conform_schema(conformance.apply_defaults(rows, table), table)
         conformance.enforce_not_null(rows, table)
@@ -140,9 +150,7 @@ class Warehouse:
         for table, folder in loads:
             self.snapshots(table).commit(folder)
         for table, folder in loads:
-            location = sql_string(folder.path)
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {location}")
-            _log.info("%s now reads from %s", self.name_of(table), folder.path)
+            self._point_at(table, folder.path)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Stage and commit one load."""

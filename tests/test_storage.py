@@ -88,6 +88,13 @@ def test_a_new_catalog_finds_the_stored_rows(spark, notes):
     assert reopened.read(NOTES).isEmpty()
 
 
+def test_a_commit_that_was_cut_short_is_completed_on_the_next_start(spark, notes):
+    staged = notes.stage(NOTES, frame(spark, [("second",)], "title string"))
+    notes.snapshots(NOTES).commit(staged.folder)
+    notes.create([NOTES])
+    assert column(notes.read(NOTES), "title") == ["second"]
+
+
 def test_a_batch_is_appended_once(spark, notes):
     for batch_id, title in [(0, "a"), (0, "a"), (1, "b")]:
         notes.append(NOTES, frame(spark, [(title,)], "title string"), batch_id)
