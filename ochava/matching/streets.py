@@ -1,9 +1,10 @@
 """One standard name per street, learned from the way ads spell it.
 
 Spellings that differ in case, accents, punctuation or abbreviation share a key. A key is a typo of
-a better-known one if a dropped, doubled or swapped letter explains it and the ads agree: the other
-key has several times as many homes, or both name the same home. A replaced letter is not taken
-for a typo, because that is how many real streets differ from each other.
+another if a dropped, doubled or swapped letter explains it and the ads agree: the other key is
+several times as credible, or it is more credible and both name the same home. A key is credible if
+it has many homes and only letter sequences that are common in street names. A replaced letter is
+not taken for a typo, because that is how many real streets differ from each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,20 +44,32 @@ def street_key(street: Column) -> Column:
     return F.array_join(spelled_out, " ")
 
 
+def _with_credibility(keys: DataFrame) -> DataFrame:
+    """Add ``credibility``: a key's homes times the homes behind its rarest run of four letters."""
+    runs = F.regexp_extract_all(F.expr("' ' || key || '  '"), F.lit("(?=(.{4}))"))
+    uses = keys.withColumn("run", F.explode(F.array_distinct(runs)))
+    familiarity = uses.groupBy("run").agg(F.sum("homes").alias("familiarity"))
+    return (
+        uses.join(as_lookup(familiarity), "run")
+        .groupBy(*keys.columns)
+        .agg(F.expr("double(homes) * min(familiarity) AS credibility"))
+    )
+
+
 def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
     """Each ``key`` that is a typo, with the ``intended`` key."""
     slips = keys.select(
         F.col("key").alias("intended"),
-        F.col("homes").alias("intended_homes"),
+        F.col("credibility").alias("rival"),
         F.explode(typing_slips(F.col("key"))).alias("slip"),
     )
     # The hint keeps Spark from broadcasting the slips, which far outgrow the files they come from.
     suspects = materialize(
-        keys.select("key", "homes", F.xxhash64("key").alias("slip"))
+        keys.select("key", "credibility", F.xxhash64("key").alias("slip"))
         .join(slips.hint("merge"), "slip")
-        .where("intended_homes > homes OR (intended_homes = homes AND intended < key)")
+        .where("rival > credibility")
     )
-    is_rare = F.col("intended_homes") >= min_ratio * F.col("homes")
+    is_rare = F.col("rival") >= min_ratio * F.col("credibility")
     at_same_home = (
         homes.join(broadcast_if_small(suspects.where(~is_rare)), "key")
         .join(homes.withColumnRenamed("key", "intended"), ["intended", "home"], "left_semi")
@@ -65,11 +78,11 @@ def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
     confirmed = materialize(suspects.where(is_rare).unionByName(at_same_home))
     # A typo is never the standard for another one.
     direct = confirmed.join(confirmed.selectExpr("key AS intended"), "intended", "left_anti")
-    best = best_per_group(direct, ["key"], [F.desc("intended_homes"), F.asc("intended")])
+    best = best_per_group(direct, ["key"], [F.desc("rival"), F.asc("intended")])
     return best.select("key", "intended")
 
 
-def street_directory(listings: DataFrame, min_ratio: float = 4) -> DataFrame:
+def street_directory(listings: DataFrame, min_ratio: float = 8) -> DataFrame:
     """Each raw ``calle`` of the prepared listings with its ``standard_name``.
 
     ``variant`` says how the two differ: ``standard``, ``spelling`` or ``typo``. ``homes`` counts
@@ -77,7 +90,7 @@ def street_directory(listings: DataFrame, min_ratio: float = 4) -> DataFrame:
     weight. Rows that name no street are left out.
 
     Args:
-        min_ratio: How many times more homes the intended name needs where no shared one proves it.
+        min_ratio: How many times as credible the intended name must be, without a shared home.
     """
     home = F.struct(parse_number(F.col("numero"), "double").alias("door"), "m2_totales")
     sightings = materialize(
@@ -90,7 +103,8 @@ def street_directory(listings: DataFrame, min_ratio: float = 4) -> DataFrame:
     ).where(~F.col("key").isin("", NO_STREET))
     commonest = F.min_by(F.trim("calle"), F.struct(-F.col("homes"), F.length("calle"), "calle"))
     support = F.sum("homes").alias("homes")
-    keys = materialize(spellings.groupBy("key").agg(support, commonest.alias("standard_name")))
+    named = spellings.groupBy("key").agg(support, commonest.alias("standard_name"))
+    keys = materialize(_with_credibility(named))
     homes = (
         sightings.where("home.door > 0 AND home.m2_totales > 0")
         .join(broadcast_if_small(spellings), "calle")

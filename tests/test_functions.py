@@ -1,8 +1,11 @@
-"""Single values through the cleaning expressions."""
+"""Single values through the cleaning expressions. The junk among them is made up."""
 
 import itertools
+import math
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
+from fractions import Fraction
 from functools import partial
 
 import pytest
@@ -76,6 +79,32 @@ def test_prices(check):
     )
 
 
+def _exact_dollars(text: str, rate: int) -> Decimal | None:
+    try:
+        amount = Fraction(Decimal(text))
+    except InvalidOperation:
+        return None
+    cents = math.floor(amount * 100 / rate + Fraction(1, 2))
+    return Decimal(cents).scaleb(-2) if amount > 0 and cents < 10**15 else None
+
+
+def test_prices_agree_with_exact_arithmetic_on_random_text(check):
+    chance = random.Random(5)
+    parts = [
+        ["", "", "", " ", "\t", "+", "-", "0" * 45],
+        ["", "0", "7", "22", "1520", "9" * 13, "1519" + "9" * 13],
+        ["", "", ".", ".6", ".8", ".005", ".995", ".00499999", ",5", "." + "3" * 60],
+        ["", "", "", "e0", "E+3", "e-2", "e-45", "e45", "e", " ", "\n", "d", " 1"],
+    ]
+    texts = {"".join(map(chance.choice, parts)) for _ in range(5000)}
+    expected = {
+        (text, currency): _exact_dollars(text, rate)
+        for text in texts
+        for currency, rate in (("USD", 1), ("ARS", 1520))
+    }
+    check(partial(money.price_to_usd, ars_per_usd=RATE), expected)
+
+
 def test_unknown_fees_are_zero(check):
     expected = {("76000", "ARS"): 50, ("76000", "USD"): 76_000, (None, "USD"): 0, ("n/a", "ARS"): 0}
     check(partial(money.fees_to_usd, ars_per_usd=RATE), expected)

@@ -105,6 +105,19 @@ def test_street_variants_get_one_name_and_real_neighbours_stay_apart(spark):
     }
 
 
+def test_planted_typos_get_the_name_of_their_street(spark, data_dir):
+    listings = prepare_listings(read_bronze(spark, str(data_dir / "sf0.1")), SETTINGS)
+    swapped = F.regexp_replace("calle", r"(\p{L})(\p{L})(\p{L})$", "$2$1$3")
+    is_victim = F.xxhash64("url") % 100 == 0
+    corrupted = listings.withColumn("calle", F.when(is_victim, swapped).otherwise(F.col("calle")))
+
+    names = dict(street_directory(corrupted).select("calle", "standard_name").collect())
+
+    planted = listings.where(is_victim).select("calle", swapped).distinct().collect()
+    restored = [names[typo] == names[street] for street, typo in planted if street in names]
+    assert len(restored) > 200 and sum(restored) >= 0.95 * len(restored)
+
+
 def test_standard_streets_reveal_more_cross_listings(spark, medium_dir):
     raw, standardized = (
         query(spark, medium_dir).agg(F.sum(F.col("url_count") - 1)).first()[0]
