@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 
 from ochava.catalogue import named_queries
 from ochava.plans import refresh
+from ochava.quality.landing_audit import audit_files
+from ochava.quality.quarantine import load_quarantine
+from ochava.quality.reconciliation import star_integrity
 from ochava.rules import CleaningRules
 from ochava.session import build_session
 from ochava.settings import LoadSettings
 from ochava.sources.extracts import read_rules, write_extracts
+from ochava.sources.landing import numbered_lines
+from ochava.sources.tables import BRONZE, QUARANTINE, SILVER
 from ochava.sources.warehouse import Warehouse
 from ochava.streaming import arrivals
 
@@ -22,6 +27,13 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.prefix)
 
 
+def _attached(args: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(args)
+    refresh.attach(warehouse)
+    warehouse.create([QUARANTINE])
+    return warehouse
+
+
 def _rules(args: argparse.Namespace) -> CleaningRules:
     return read_rules(build_session(), args.rules) if args.rules else CleaningRules()
 
@@ -46,7 +58,11 @@ def _refresh(args: argparse.Namespace) -> None:
     """Load the landed CSV files through every layer."""
     warehouse = _warehouse(args)
     load = refresh.merge_delivery if args.merge else refresh.refresh_warehouse
-    load(warehouse, args.landing, _rules(args), _settings(args))
+    rules, settings = _rules(args), _settings(args)
+    load(warehouse, args.landing, rules, settings)
+    if args.quarantine:
+        warehouse.create([QUARANTINE])
+        load_quarantine(warehouse, warehouse.read(BRONZE), rules, settings)
     refresh.layer_inventory(warehouse).show(truncate=False)
 
 
@@ -62,18 +78,25 @@ def _watch(args: argparse.Namespace) -> None:
     stream.awaitTermination()
 
 
+def _inspect(args: argparse.Namespace) -> None:
+    """Check landed files for drift, malformed lines and copies, without loading them."""
+    _deliver(audit_files(numbered_lines(build_session(), args.landing)).orderBy("file_name"), args)
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Check the stored star's counts, hashes and keys."""
+    warehouse = _attached(args)
+    _deliver(star_integrity(warehouse, warehouse.read(SILVER)), args)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL statement over the tables and views."""
-    warehouse = _warehouse(args)
-    refresh.attach(warehouse)
-    _deliver(warehouse.spark.sql(args.statement), args)
+    _deliver(_attached(args).spark.sql(args.statement), args)
 
 
 def _extract(args: argparse.Namespace) -> None:
     """Write the folder of extracts that the named queries read."""
-    warehouse = _warehouse(args)
-    refresh.attach(warehouse)
-    write_extracts(warehouse, _rules(args), args.extracts)
+    write_extracts(_attached(args), _rules(args), args.extracts)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -109,9 +132,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_setup, warehouse)
-    command(_refresh, warehouse, rules, load).add_argument(
-        "--merge", action="store_true", help="add to silver and gold instead of replacing them"
-    )
+    batch = command(_refresh, warehouse, rules, load)
+    batch.add_argument("--merge", action="store_true", help="add to silver and gold, not replace")
+    batch.add_argument("--quarantine", action="store_true", help="keep the rows that silver drops")
     watch = command(_watch, warehouse, rules, load)
     watch.add_argument("--append", action="store_true", help="only append the files to bronze")
     watch.add_argument("--every", help="keep running at an interval such as '5 minutes'")
@@ -121,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
         default="microsecond",
         help="files that land in the same such unit are one snapshot",
     )
+    command(_inspect, result).add_argument("--landing", required=True)
+    command(_audit, warehouse, result)
     command(_sql, warehouse, result).add_argument("statement")
     command(_extract, warehouse, rules).add_argument("--extracts", required=True)
     query = command(_query, result)

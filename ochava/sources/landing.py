@@ -9,11 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ochava.operators.lookup import broadcast_if_small
-from ochava.sources.scratch import materialized
+from ochava.operators.lookup import as_lookup, broadcast_if_small
+from ochava.sources.scratch import materialize, materialized
 from ochava.sources.tables import SOURCE_COLUMNS
 
 HEADER = ",".join(SOURCE_COLUMNS)
@@ -49,7 +49,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
         F.rtrim("value", F.lit("\r")).alias("line"),
         name.alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
 
 
@@ -64,6 +64,24 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _with_origin(reader.text(folder, lineSep="\n"))
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing folder as ``file_name``, ``line_no`` from 1, ``arrived_at`` and ``line_text``.
+
+    Lines are numbered within their split and offset by the splits before, so no file is sorted.
+    """
+    split = ["source_file", "split_start"]
+    lines = materialize(read_lines(spark, folder).withColumn("at", F.monotonically_increasing_id()))
+    through_split = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("at").alias("last_at"))
+        .select(*split, (through_split - F.col("last_at")).alias("shift"))
+    )
+    return lines.join(as_lookup(shifts), split).selectExpr(
+        "source_file AS file_name", "at + shift AS line_no", "arrived_at", "line AS line_text"
+    )
+
+
 @dataclass(frozen=True)
 class CheckedFiles:
     """Landed lines together with the verdict on each of their files."""
@@ -105,7 +123,7 @@ def check_files(lines: DataFrame) -> Iterator[CheckedFiles]:
     line is found as the first one that is read from its first split.
     """
     is_header = F.col("line") == HEADER
-    position = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    position = F.when(F.col("split_start") == 0, F.monotonically_increasing_id())
     verdicts = (
         lines.withColumn("position", position)
         .groupBy("source_file", "arrived_at")

@@ -10,19 +10,24 @@ def test_load_merge_extract_and_query(spark, tmp_path, capsys):
     for folder in (first, second):
         folder.mkdir()
     land(first, "a.csv", csv_line(moneda="ARS", precio="90000000"))
-    land(second, "b.csv", csv_line(url="https://ads.example/2", zona="caba"))
+    in_capital = csv_line(url="https://ads.example/2", zona="caba")
+    land(second, "b.csv", in_capital, csv_line(moneda="EUR"))
     warehouse = ["--warehouse", str(tmp_path / "the warehouse"), "--prefix", "cli_"]
     extracts, output = ["--extracts", str(tmp_path / "extracts")], str(tmp_path / "output")
 
+    main(["inspect", "--landing", str(first)])
     main(["setup", *warehouse])
     main(["watch", *warehouse, "--landing", str(first), "--rate", "1000"])
-    main(["refresh", *warehouse, "--landing", str(second), "--merge", "--run-date", "2026-07-01"])
+    main(["refresh", *warehouse, "--landing", str(second), "--merge", "--quarantine"])
+    main(["audit", *warehouse])
     main(["sql", *warehouse, "SELECT sum(precio_usd) FROM cli_semantic.v_propiedades_analytics"])
     main(["extract", *warehouse, *extracts])
     main(["query", "gold_dim_zona", *extracts, "--output", output])
     main(["query", "approx_distinct_listings", *extracts])
 
-    assert "190000.00" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("accepted", "repeated_row_hash", "190000.00"))
+    assert column(spark.table("cli_silver.quarantine"), "reason") == ["currency"]
     assert column(spark.read.parquet(output), "partido") == ["capital federal", "tigre"]
 
 

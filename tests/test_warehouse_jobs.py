@@ -13,7 +13,7 @@ from ochava.plans.silver import CLEANED_COLUMNS, build_silver
 from ochava.quality.quarantine import rejected_rows
 from ochava.quality.reconciliation import star_integrity
 from ochava.sources.conformance import RequiredColumnError
-from ochava.sources.landing import HEADER
+from ochava.sources.landing import HEADER, numbered_lines
 from ochava.sources.scratch import materialize
 from ochava.sources.tables import BRONZE, DIM_ZONE, FACT, REJECTED_FILES, SILVER, STAR_TABLES
 from tests.builders import SETTINGS, bronze_rows, column, csv_line, land, silver_rows
@@ -69,6 +69,14 @@ def test_a_file_is_checked_by_its_first_line_however_it_is_split(warehouse, tmp_
     assert column(_loaded(warehouse, tmp_path), "id") == ["1"] * 15 + ["id"] * 15
 
 
+def test_lines_are_numbered_across_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 0})
+    for name, length in {"long.csv": 300, "short.csv": 3, "shorter.csv": 2}.items():
+        land(tmp_path, name, *map(str, range(2, length + 1)), header="1")
+    lines = numbered_lines(spark, str(tmp_path)).collect()
+    assert len(lines) == 305 and all(row.line_text == str(row.line_no) for row in lines)
+
+
 def test_silver_keeps_the_latest_row_of_each_url_and_price(spark):
     bronze = bronze_rows(
         spark,
