@@ -3,8 +3,8 @@
 Spellings that differ in case, accents, punctuation or abbreviation share a key. A key is a typo of
 another if a dropped, doubled or swapped letter explains it and the ads agree: the other key is
 several times as credible, or it is more credible and both name the same home. A key is credible if
-it has many homes and only letter sequences that are common in street names. A replaced letter is
-not taken for a typo, because that is how many real streets differ from each other.
+it has many homes and only letter sequences that are common in street names. A replaced letter or a
+different number is not taken for a typo, because that is how many real streets differ.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,7 @@ def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
         keys.select("key", "credibility", F.xxhash64("key").alias("slip"))
         .join(slips.hint("merge"), "slip")
         .where("rival > credibility")
+        .where(F.regexp_replace("key", r"\D", "") == F.regexp_replace("intended", r"\D", ""))
     )
     is_rare = F.col("rival") >= min_ratio * F.col("credibility")
     at_same_home = (

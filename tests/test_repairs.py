@@ -79,6 +79,8 @@ def test_street_variants_get_one_name_and_real_neighbours_stay_apart(spark):
         "Naltamar": [1, 2, 3],
         "Nalamar": [4, 5],
         "Naltmaar": [3],
+        "Calle 122": range(1, 21),
+        "Calle 12": [1],
         "Sin calle": [1],
         "...": [1],
         None: [1],
@@ -102,6 +104,8 @@ def test_street_variants_get_one_name_and_real_neighbours_stay_apart(spark):
         "Naltamar": ("Naltamar", "standard"),
         "Nalamar": ("Nalamar", "standard"),
         "Naltmaar": ("Naltamar", "typo"),
+        "Calle 122": ("Calle 122", "standard"),
+        "Calle 12": ("Calle 12", "standard"),
     }
 
 
