@@ -58,6 +58,7 @@ def rule_coverage(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFram
         bronze.groupBy(normalize_text(F.col("zona")).alias("zone"))
         .count()
         .withColumn("matches", matching_rules("zone", zone_rules))
+        # A plain explode implies a filter, which Spark would push down to every bronze row.
         .withColumn("rule", F.explode_outer("matches"))
         .groupBy("rule.match_order")
         .agg(
@@ -66,7 +67,7 @@ def rule_coverage(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFram
             rows_where(winner.zone_label != rule.zone_label).alias("conflict_rows"),
         )
     )
-    fields = {name: [getattr(each, name) for each in zone_rules] for name in ZoneRule._fields}
-    del fields["zone_pattern"]
+    shown = ("match_order", "target_column", "zone_label")
+    fields = {name: [getattr(each, name) for each in zone_rules] for name in shown}
     listed = bronze.sparkSession.createDataFrame(pa.table(fields), RULE_FIELDS)
     return listed.join(usage, "match_order", "left").fillna(0)

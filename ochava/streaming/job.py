@@ -86,6 +86,7 @@ class PerAdJob(BronzeStreamJob):
         """Merge one batch of bronze rows, unless it has been merged before."""
         last_batch = self._state.last_batch()
         if last_batch < 0:
+            # Nothing is remembered yet, so there is nothing to look the arrivals up in.
             self._merge(self._state.read(), self._reduce(bronze), batch_id)
         elif last_batch < batch_id:
             with materialized(self._reduce(bronze)) as arrivals:
