@@ -163,15 +163,17 @@ def _to_character_bounds(data: np.ndarray, at: np.ndarray, step: int) -> np.ndar
 
 
 def _cut_repeats(
-    texts: pa.Array, anchors: pa.Array, firsts: pa.Array, *, length: int, width: int, whole: bool
+    length: int, width: int, whole: bool, texts: pa.Array, tags: pa.Array, notes: pa.Array
 ) -> pa.Array:
     data, offsets = arrays.byte_view(texts)
+    anchors, firsts = notes.flatten()
     sent = _find_fragments(data, offsets, length, width).anchored_in(anchors)
     repeats = np.zeros(len(data), bool)
     repeats[arrays.ranges(sent.start, sent.windows)] = True
-    starts, ends = (firsts.flatten().field(name).to_numpy() for name in ("start", "end"))
-    origins = np.repeat(offsets[:-1], firsts.value_lengths().fill_null(0).to_numpy())
-    repeats[arrays.ranges(origins + starts, ends - starts)] = False
+    first_tags, starts, ends = (field.to_numpy() for field in firsts.flatten().flatten())
+    rows = np.repeat(np.arange(len(texts)), firsts.value_lengths().fill_null(0).to_numpy())
+    own = first_tags == tags.to_numpy()[rows]
+    repeats[arrays.ranges((offsets[rows] + starts)[own], (ends - starts)[own])] = False
 
     starts, ends = arrays.true_runs(repeats)
     rows, ends = np.searchsorted(offsets, starts, "right") - 1, ends + length - 1
@@ -229,8 +231,5 @@ def remove_repeated_passages(
         notes = store(anchors.join(firsts, "doc_id", "left"))
 
     noted, note = look_up(docs, F.col("doc_id"), notes)
-    own_firsts = F.transform(
-        F.array(row_key()["tag"]), lambda tag: F.filter(f"{note}.firsts", lambda run: run.tag == tag)
-    )[0]
-    cut = per_slice(partial(_cut_repeats, length=length, width=width, whole=whole_characters), _RESULT)
-    return with_fields(noted, cut(utf8("text"), f"{note}.anchors", own_firsts)).drop(note)
+    cut = per_slice(partial(_cut_repeats, length, width, whole_characters), _RESULT)
+    return with_fields(noted, cut(utf8("text"), row_key()["tag"], note)).drop(note)
