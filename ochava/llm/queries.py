@@ -1,13 +1,66 @@
 """The corpus operators over a folder of tables, with production settings and compact results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ochava.llm.decontamination import find_leaks
 from ochava.llm.frames import utf8
 from ochava.llm.jaccard_join import find_near_copies
+from ochava.llm.mixing import Mix, cycled_weights, mix_sources
 from ochava.llm.suffix_dedup import remove_repeated_passages
+from ochava.llm.toxicity import ToxicityModel, fit_toxicity_model
 from ochava.sources.extracts import read_extract
 
+TOXIC_FROM = 0.5
+
+
+def held_out() -> Column:
+    """The fifth of all documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def standard_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model of the labelled documents that are not held out."""
+    labels = read_extract(spark, sf_dir, "labels").where(~held_out())
+    return fit_toxicity_model(read_extract(spark, sf_dir, "documents"), labels)
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, in at most two epochs, with sources weighing 5, 2, 1, 5..."""
+    return mix_sources(docs, cycled_weights(docs, [5, 2, 1]), budget_share=1.5, max_epochs=2)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents quote the benchmark, and which items."""
+    docs, benchmark = (read_extract(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.edits").alias("least_edits"),
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document."""
+    return standard_mix(read_extract(spark, sf_dir, "documents")).shares()
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the cues found and the nearest example."""
+    model = standard_toxicity_model(spark, sf_dir)
+    nearest = F.get("neighbours", 0)
+    return model.score(read_extract(spark, sf_dir, "documents")).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join("cues", ",").alias("cues"),
+        nearest["doc_id"].alias("nearest_example"),
+        nearest["similarity"].alias("similarity"),
+    )
+
 
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, where links are 85% similar sets of 4-word shingles."""
