@@ -3,13 +3,14 @@
 An added column replaces an input column of the same name; all others pass through untouched.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ochava.llm.arrays import text_slices
@@ -28,6 +29,16 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A literal array or map of any nesting, which reaches the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def arrow_schema(fields: str) -> pa.Schema:
+    """The Arrow form of a schema string."""
+    return to_arrow_schema(StructType.fromDDL(fields))
+
+
 def row_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or is shared by different texts."""
     return F.struct("doc_id", F.xxhash64(utf8("text")).alias("tag"))
@@ -70,7 +81,7 @@ def per_slice(compute: Callable[..., pa.Array], returns: str) -> Callable[..., C
 
 def per_text(compute: Callable[..., tuple], fields: str) -> Callable[..., Column]:
     """Like :func:`per_slice`, for a function from one row's values to a tuple of ``fields``."""
-    arrow_type = to_arrow_type(StructType.fromDDL(fields))
+    arrow_type = pa.struct(arrow_schema(fields))
 
     def each(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(compute, *(column.to_pylist() for column in columns))), arrow_type)

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from ochava.llm.decontamination import find_leaks
 from ochava.llm.frames import utf8
+from ochava.llm.html_extraction import extract_main_text
 from ochava.llm.jaccard_join import find_near_copies
+from ochava.llm.licenses import scan_licenses
 from ochava.llm.mixing import Mix, cycled_weights, mix_sources
+from ochava.llm.quality import fit_references, judge_quality
 from ochava.llm.suffix_dedup import remove_repeated_passages
 from ochava.llm.toxicity import ToxicityModel, fit_toxicity_model
+from ochava.llm.warc import read_archive, resolve_revisits, write_archive
 from ochava.sources.extracts import read_extract
+from ochava.sources.scratch import scratch_folder
 
 TOXIC_FROM = 0.5
 
@@ -78,3 +83,31 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's record, as read back from a WARC archive in the shared scratch folder."""
+    folder = scratch_folder(spark, "warc")
+    write_archive(read_extract(spark, sf_dir, "pages"), folder)
+    records = read_archive(spark, folder)
+    measured = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
+    return resolve_revisits(measured, "payload_bytes").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, against references learned from all of them."""
+    docs = read_extract(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(docs, fit_references(docs)).drop("text", "lang")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = extract_main_text(read_extract(spark, sf_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The license phrases and notices of each document."""
+    return scan_licenses(read_extract(spark, sf_dir, "documents")).drop("matches")

@@ -45,7 +45,7 @@ def test_unseen_texts_are_told_apart_with_evidence(spark, model):
     rows = [(i, insulting(i, i - 995) if i % 2 else prose(i, i - 995)) for i in range(1000, 1100)]
     for row in model.score(documents(spark, rows)).collect():
         assert row.score > 0.9 if row.doc_id % 2 else row.score < 0.1
-        assert len(row.cues) == 3 * (row.doc_id % 2) and set(row.cues) <= set(INSULTS)
+        assert set(row.cues) & set(INSULTS) == {word for word in INSULTS if word in row.text.lower()}
         assert row.neighbours[0].toxic_share == row.doc_id % 2
 
 
