@@ -1,17 +1,20 @@
 """Landing folder to bronze."""
 
-from ochava.sources.landing import check_files, read_lines
+from ochava.sources.landing import check_files, read_lines, skipped_files
 from ochava.sources.tables import BRONZE, REJECTED_FILES
 from ochava.sources.warehouse import Warehouse
 
 BRONZE_TABLES = (BRONZE, REJECTED_FILES)
 
 
-def load_bronze(warehouse: Warehouse, landing_folder: str) -> None:
+def load_bronze(warehouse: Warehouse, landing_folder: str, windows_files: bool = False) -> None:
     """Replace bronze with the records of the landed files, and list the files that were kept out.
 
     Values are stored as they came, with the name of their file and the time of the load.
     """
-    with check_files(read_lines(warehouse.spark, landing_folder)) as landed:
-        loads = {BRONZE: landed.records(), REJECTED_FILES: landed.rejected()}
-        warehouse.commit(*warehouse.stage_all(loads))
+    spark = warehouse.spark
+    with check_files(read_lines(spark, landing_folder, windows_files)) as landed:
+        rejected, skipped = landed.rejected(), skipped_files(spark, landing_folder)
+        if skipped is not None:
+            rejected = rejected.unionByName(skipped)
+        warehouse.commit(*warehouse.stage_all({BRONZE: landed.records(), REJECTED_FILES: rejected}))

@@ -49,7 +49,7 @@ def refresh_warehouse(
     a stop the job is simply run again.
     """
     warehouse.create(REFRESHED_TABLES)
-    load_bronze(warehouse, landing_folder)
+    load_bronze(warehouse, landing_folder, settings.windows_files)
     rebuild_tables(warehouse, rules, settings)
     publish_views(warehouse)
 
@@ -59,7 +59,7 @@ def merge_delivery(
 ) -> None:
     """Like :func:`refresh_warehouse`, but add the landed listings to those already loaded."""
     warehouse.create(REFRESHED_TABLES)
-    load_bronze(warehouse, landing_folder)
+    load_bronze(warehouse, landing_folder, settings.windows_files)
     cleaned = materialize(build_silver(warehouse.read(BRONZE), rules, settings))
     merge_into_silver(warehouse, cleaned)
     merge_into_star(warehouse, cleaned)

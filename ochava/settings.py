@@ -14,12 +14,14 @@ class LoadSettings:
         run_date: Stands in for a publication date that is missing or unreadable.
         price_tails: Percentiles of an operation's prices outside which a listing is an outlier.
         area_tails: Percentiles of all areas outside which a listing is an outlier.
+        windows_files: Whether landed files may have a byte order mark and carriage returns.
     """
 
     ars_per_usd: Decimal = Decimal(1520)
     run_date: date = field(default_factory=date.today)
     price_tails: tuple[float, float] = (0.05, 0.95)
     area_tails: tuple[float, float] = (0.001, 0.999)
+    windows_files: bool = False
 
     def __post_init__(self) -> None:
         # A float rate would turn the exact decimal conversion into floating-point arithmetic.

@@ -38,6 +38,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """Milliseconds since the epoch, for each file in ``folder`` whose name matches a glob."""
+    system, location = _locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    found = (status for status in system.listStatus(location, matching) if status.isFile())
+    return {status.getPath().getName(): status.getModificationTime() for status in found}
+
+
 def total_bytes(spark: SparkSession, paths: Iterable[str], enough: int) -> int:
     """The size of the files together; adding up stops once it exceeds ``enough``."""
     total = 0

@@ -3,16 +3,23 @@
 Files are read as lines and parsed with ``from_csv`` under a declared all-string schema. Spark's CSV
 reader could only ignore a drifted header, loading its columns into the wrong places, or fail the
 whole load. As lines, each file can be checked alone, and large files still split across tasks.
+
+Spark passes over files whose names start with an underscore or a dot. A sender lands those under
+:func:`landing_name`, and any that come under their own name are listed by :func:`skipped_files`.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ochava.operators.lookup import as_lookup, broadcast_if_small
+from ochava.sources.files import modification_times
 from ochava.sources.scratch import materialize, materialized
 from ochava.sources.tables import SOURCE_COLUMNS
 
@@ -20,16 +27,38 @@ HEADER = ",".join(SOURCE_COLUMNS)
 RESCUED = "_rescued_data"
 
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*SOURCE_COLUMNS, RESCUED))
+# The parser fails outright beyond this many fields, as on a file that lost its line breaks.
+_PARSER_FIELDS = 20_000
 _CSV_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": RESCUED,
-    # The parser fails outright beyond this, as it would on a file that lost its line breaks.
-    "maxColumns": "2000000",
+    "maxColumns": str(_PARSER_FIELDS),
+}
+_SURPLUS_FIELDS = rf'(?s)^((?:(?:"(?:[^"]++|"")*+")?[^,]*+,){{{len(SOURCE_COLUMNS)}}}).*'
+
+# Hadoop's checksummed view of a local disk cannot open a file with a colon in its name.
+_READER_OPTIONS = {
+    "lineSep": "\n",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 # A file is known by its name for good. By default a stream forgets names after a week, and skips
 # files that are that much older than the newest one.
-_STREAM_OPTIONS = {"fileNameOnly": "true", "maxFileAge": "36500d"}
+_STREAM_OPTIONS = {"fileNameOnly": "true", "maxFileAge": f"{2**62}ms"}
+
+_ESCAPED = "escaped-"
+_PLAIN_NAME = re.compile(rf"(?!{_ESCAPED})[A-Za-z0-9][\w.-]*(?<!_)", re.ASCII)
+# Markers, checksums and unfinished copies, which Hadoop's own tools leave beside the data.
+_BOOKKEEPING_NAME = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def landing_name(name: str) -> str:
+    """A name that any file system and Spark accept. Loads record the file as ``name`` again."""
+    if _PLAIN_NAME.fullmatch(name):
+        return name
+    return _ESCAPED + quote(name, safe="").replace("_", "%5F")
 
 
 def is_blank(line: Column) -> Column:
@@ -38,47 +67,91 @@ def is_blank(line: Column) -> Column:
 
 
 def parse_record(line: Column) -> Column:
-    """The source columns of a line, and the line itself if it has too few or too many fields."""
-    return F.from_csv(line, _RECORD_SCHEMA, _CSV_OPTIONS)
+    """The source columns of a line, and a rescued text if it has too few or too many fields."""
+    shortened = F.regexp_replace(line, _SURPLUS_FIELDS, "$1")
+    parsable = F.when(F.octet_length(line) < _PARSER_FIELDS, line).otherwise(shortened)
+    return F.from_csv(parsable, _RECORD_SCHEMA, _CSV_OPTIONS)
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    # Spark reports names percent-encoded, but leaves plus signs as they are.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _with_origin(text: DataFrame, windows_files: bool) -> DataFrame:
+    # Spark reports names percent-encoded.
+    name = _percent_decoded(F.col("_metadata.file_name"))
+    original = F.coalesce(_percent_decoded(F.substr(name, F.lit(len(_ESCAPED) + 1))), name)
+    is_escaped = F.col("_metadata.file_name").startswith(_ESCAPED)
     return text.select(
-        F.rtrim("value", F.lit("\r")).alias("line"),
-        name.alias("source_file"),
+        (F.rtrim("value", F.lit("\r")) if windows_files else F.col("value")).alias("line"),
+        F.when(is_escaped, original).otherwise(name).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(F.lit(not windows_files), F.col("_metadata.file_size")).alias("exact_size"),
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line in the landing folder, with the name and arrival time of its file."""
-    return _with_origin(spark.read.text(folder, lineSep="\n"))
+def _has_byte_order_mark(size: Column, line_bytes: Column) -> Column:
+    """Spark drops the mark in silence, but then a file's lines fall short of its size."""
+    is_compressed = F.col("source_file").rlike(r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$")
+    # The mark takes three bytes, and the last line may lack its line feed.
+    return (size - line_bytes).isin(2, 3).eqNullSafe(True) & ~is_compressed
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def _line_bytes() -> Column:
+    return F.sum(F.octet_length("line") + 1)
+
+
+def read_lines(spark: SparkSession, folder: str, windows_files: bool = False) -> DataFrame:
+    """Every line in the landing folder, with the name and arrival time of its file.
+
+    Args:
+        windows_files: Ignore byte order marks, and carriage returns at the end of a line.
+    """
+    return _with_origin(spark.read.options(**_READER_OPTIONS).text(folder), windows_files)
+
+
+def stream_lines(
+    spark: SparkSession, folder: str, windows_files: bool = False, **options: str
+) -> DataFrame:
     """:func:`read_lines` as a stream of new files; ``options`` go to the file source."""
-    reader = spark.readStream.options(**_STREAM_OPTIONS, **options)
-    return _with_origin(reader.text(folder, lineSep="\n"))
+    reader = spark.readStream.options(**_READER_OPTIONS, **_STREAM_OPTIONS, **options)
+    return _with_origin(reader.text(folder), windows_files)
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The files that Spark cannot see, as rejected ones without a ``line_count``, if there are any."""
+    hidden = modification_times(spark, folder, "[_.]*")
+    names = [name for name in hidden if not _BOOKKEEPING_NAME.fullmatch(name)]
+    columns = {
+        "source_file": names,
+        "arrived_at": pa.array([hidden[name] for name in names], pa.timestamp("ms", "UTC")),
+        "line_count": pa.nulls(len(names), pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns)) if names else None
 
 
-def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, folder: str, windows_files: bool = False) -> DataFrame:
     """The landing folder as ``file_name``, ``line_no`` from 1, ``arrived_at`` and ``line_text``.
 
     Lines are numbered within their split and offset by the splits before, so no file is sorted.
     """
-    split = ["source_file", "split_start"]
-    lines = materialize(read_lines(spark, folder).withColumn("at", F.monotonically_increasing_id()))
-    through_split = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
+    split, file = ["source_file", "split_start"], Window.partitionBy("source_file")
+    lines = read_lines(spark, folder, windows_files)
+    lines = materialize(lines.withColumn("at", F.monotonically_increasing_id()))
+    through_split = F.sum("lines").over(file.orderBy("split_start"))
+    marked = _has_byte_order_mark(F.col("exact_size"), F.sum("bytes").over(file))
     shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("at").alias("last_at"))
-        .select(*split, (through_split - F.col("last_at")).alias("shift"))
+        lines.groupBy(*split, "exact_size")
+        .agg(F.count("*").alias("lines"), F.max("at").alias("last"), _line_bytes().alias("bytes"))
+        .select(*split, (through_split - F.col("last")).alias("shift"), marked.alias("marked"))
     )
-    return lines.join(as_lookup(shifts), split).selectExpr(
-        "source_file AS file_name", "at + shift AS line_no", "arrived_at", "line AS line_text"
+    mark = F.when(F.expr("marked AND at + shift = 1"), _BYTE_ORDER_MARK).otherwise("")
+    return lines.join(as_lookup(shifts), split).select(
+        F.col("source_file").alias("file_name"),
+        F.expr("at + shift AS line_no"),
+        "arrived_at",
+        F.concat(mark, "line").alias("line_text"),
     )
 
 
@@ -110,8 +183,10 @@ class CheckedFiles:
         return (
             body.select("source_file", "line")
             .unionByName(repeats)
-            .select(parse_record(line).alias("record"), "source_file")
-            .select("record.*", "source_file")
+            .select(parse_record(line).alias("record"), "line", "source_file")
+            .select("record.*", "line", "source_file")
+            .withColumn(RESCUED, F.when(F.isnotnull(RESCUED), line))
+            .drop("line")
         )
 
 
@@ -124,13 +199,13 @@ def check_files(lines: DataFrame) -> Iterator[CheckedFiles]:
     """
     is_header = F.col("line") == HEADER
     position = F.when(F.col("split_start") == 0, F.monotonically_increasing_id())
+    starts_with_header = F.min("position").eqNullSafe(F.min(F.when(is_header, F.col("position"))))
+    marked = _has_byte_order_mark(F.max("exact_size"), _line_bytes())
     verdicts = (
         lines.withColumn("position", position)
         .groupBy("source_file", "arrived_at")
         .agg(
-            F.min("position")
-            .eqNullSafe(F.min(F.when(is_header, F.col("position"))))
-            .alias("accepted"),
+            (starts_with_header & ~marked).alias("accepted"),
             F.count_if(is_header).alias("header_count"),
             F.count("*").alias("line_count"),
         )

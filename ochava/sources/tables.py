@@ -122,7 +122,7 @@ BRONZE = Table(
 REJECTED_FILES = Table(
     "bronze",
     "rejected_files",
-    "Landed files that were kept out because their first line is not the expected header",
+    "Landed files that were kept out, for a drifted header or a name that hides them",
     (
         _SOURCE_FILE,
         Field("arrived_at", "timestamp", "When the file landed"),

@@ -1,5 +1,7 @@
 """Loading the warehouse as CSV files arrive in the landing folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from ochava.plans.bronze import BRONZE_TABLES
 from ochava.plans.refresh import attach, rebuild_tables
 from ochava.rules import CleaningRules
 from ochava.settings import LoadSettings
-from ochava.sources.landing import check_files, read_lines, stream_lines
+from ochava.sources.landing import check_files, read_lines, skipped_files, stream_lines
 from ochava.sources.snapshots import Snapshots
 from ochava.sources.tables import BRONZE, REJECTED_FILES
 from ochava.sources.warehouse import Warehouse
@@ -17,18 +19,32 @@ from ochava.streaming.job import start_stream
 DELIVERY_UNITS = ("microsecond", "second", "minute", "hour", "day", "week", "month")
 
 
+def _report_skipped(warehouse: Warehouse, landing_folder: str) -> None:
+    """List, once each, the files that no batch will ever hold."""
+    if (skipped := skipped_files(warehouse.spark, landing_folder)) is not None:
+        unreported = skipped.join(warehouse.read(REJECTED_FILES), "source_file", "left_anti")
+        if not unreported.isEmpty():
+            warehouse.append(REJECTED_FILES, unreported, f"skipped-{uuid.uuid4().hex}")
+
+
 def append_on_arrival(
-    warehouse: Warehouse, landing_folder: str, every: str | None = None, **source_options: str
+    warehouse: Warehouse,
+    landing_folder: str,
+    every: str | None = None,
+    windows_files: bool = False,
+    **source_options: str,
 ) -> StreamingQuery:
     """Add each new file to bronze exactly once, or to the rejected files if its header drifted."""
 
     def load(lines: DataFrame, batch_id: int) -> None:
+        _report_skipped(warehouse, landing_folder)
         with check_files(lines) as arrived:
             warehouse.append(REJECTED_FILES, arrived.rejected(), f"append-{batch_id}")
             warehouse.append(BRONZE, arrived.records(), f"append-{batch_id}")
 
     warehouse.create(BRONZE_TABLES)
-    lines = stream_lines(warehouse.spark, landing_folder, **source_options)
+    _report_skipped(warehouse, landing_folder)
+    lines = stream_lines(warehouse.spark, landing_folder, windows_files, **source_options)
     checkpoint = f"{warehouse.root}/streams/append/checkpoint"
     return start_stream(lines.writeStream.foreachBatch(load), checkpoint, every)
 
@@ -63,6 +79,7 @@ def refresh_on_arrival(
         return files.agg(F.max(F.unix_micros(delivery_time))).first()[0]
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
+        _report_skipped(warehouse, landing_folder)
         with check_files(lines) as arrived:
             warehouse.append(REJECTED_FILES, arrived.rejected(), f"refresh-{batch_id}")
             offered = latest_arrival(arrived.accepted())
@@ -72,11 +89,12 @@ def refresh_on_arrival(
 
         arrival = F.timestamp_micros(F.lit(offered))
         newest_so_far.write(spark.range(1, numPartitions=1).select(arrival.alias("arrived_at")))
-        delivered = read_lines(spark, landing_folder).where(delivery_time == arrival)
-        with check_files(delivered) as delivery:
+        landed = read_lines(spark, landing_folder, settings.windows_files)
+        with check_files(landed.where(delivery_time == arrival)) as delivery:
             warehouse.overwrite(BRONZE, delivery.records())
         rebuild_tables(warehouse, rules, settings)
 
     attach(warehouse)
-    lines = stream_lines(spark, landing_folder, **source_options)
+    _report_skipped(warehouse, landing_folder)
+    lines = stream_lines(spark, landing_folder, settings.windows_files, **source_options)
     return start_stream(lines.writeStream.foreachBatch(refresh), f"{folder}/checkpoint", every)

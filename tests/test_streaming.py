@@ -129,6 +129,15 @@ def test_each_file_is_appended_once(warehouse, tmp_path):
     assert column(warehouse.read(REJECTED_FILES), "source_file") == ["drifted.csv"]
 
 
+def test_a_stream_reports_hidden_files_once_and_reads_any_other_name(warehouse, tmp_path):
+    land(tmp_path, ".hidden.csv", csv_line())
+    for name in ("T10:00.csv", "T11:00.csv"):
+        land(tmp_path, name, csv_line())
+        arrivals.append_on_arrival(warehouse, str(tmp_path)).awaitTermination()
+    assert column(warehouse.read(BRONZE), "source_file") == ["T10:00.csv", "T11:00.csv"]
+    assert column(warehouse.read(REJECTED_FILES), "source_file") == [".hidden.csv"]
+
+
 def test_files_of_one_unit_of_time_are_one_delivery(warehouse, tmp_path):
     for name, day in {"january.csv": 10, "february_1.csv": 35, "february_2.csv": 40}.items():
         land(tmp_path, name, csv_line(), day=day)

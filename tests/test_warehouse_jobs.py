@@ -10,10 +10,11 @@ from ochava import CleaningRules, LoadSettings, Warehouse
 from ochava.plans import dashboard, gold, incremental, refresh, views
 from ochava.plans.bronze import BRONZE_TABLES, load_bronze
 from ochava.plans.silver import CLEANED_COLUMNS, build_silver
+from ochava.quality.landing_audit import audit_files
 from ochava.quality.quarantine import rejected_rows
 from ochava.quality.reconciliation import star_integrity
 from ochava.sources.conformance import RequiredColumnError
-from ochava.sources.landing import HEADER, numbered_lines
+from ochava.sources.landing import HEADER, landing_name, numbered_lines
 from ochava.sources.scratch import materialize
 from ochava.sources.tables import BRONZE, DIM_ZONE, FACT, REJECTED_FILES, SILVER, STAR_TABLES
 from tests.builders import SETTINGS, bronze_rows, column, csv_line, land, silver_rows
@@ -22,15 +23,15 @@ from tests.comparison import assert_same_rows
 RULES = CleaningRules()
 
 
-def _loaded(warehouse, landing):
+def _loaded(warehouse, landing, windows_files=False):
     warehouse.create(BRONZE_TABLES)
-    load_bronze(warehouse, str(landing))
+    load_bronze(warehouse, str(landing), windows_files)
     return warehouse.read(BRONZE)
 
 
 def test_bronze_keeps_every_line_as_it_came(warehouse, tmp_path):
     # Made-up lines, some of them cut short or widened on purpose.
-    quoted, wide = csv_line(id="1", ubicacion=' "Sur", a\\b '), csv_line(id="3") + "," * 30_000
+    quoted, wide = csv_line(id="1", ubicacion=' "Sur", a\\b '), csv_line(id="3") + "," * 2_500_000
     land(tmp_path, "a b+ñ%20.csv", quoted, "", "   ", "2,", wide, HEADER, quoted, '4,"broken')
 
     rows = _loaded(warehouse, tmp_path).orderBy("id").collect()
@@ -55,13 +56,35 @@ def test_files_with_a_drifted_header_are_reported_not_loaded(warehouse, tmp_path
     land(tmp_path, "no_header.csv", header=csv_line())
 
     _loaded(warehouse, tmp_path)
-    rerun = _loaded(warehouse, tmp_path)
+    rerun = _loaded(warehouse, tmp_path, windows_files=True)
 
     assert rerun.select("source_file", "hora").collect() == [("windows.csv", "10:00")]
     rejected = warehouse.read(REJECTED_FILES).select("source_file", "line_count").collect()
     assert dict(rejected) == {"semicolons.csv": 2, "late_header.csv": 3, "no_header.csv": 1}
 
 
+@pytest.mark.parametrize("windows_files", [False, True])
+def test_load_and_audit_agree_on_every_header(spark, warehouse, tmp_path, windows_files):
+    headers = {"exact.csv": HEADER, "mark.csv": f"\ufeff{HEADER}", "return.csv": f"{HEADER}\r"}
+    for name, header in (headers | {"padded.csv": f"{HEADER} "}).items():
+        land(tmp_path, name, csv_line(), header=header)
+
+    audit = audit_files(numbered_lines(spark, str(tmp_path), windows_files))
+
+    expected = list(headers) if windows_files else ["exact.csv"]
+    assert column(audit.where("status = 'accepted'"), "file_name") == expected
+    assert column(_loaded(warehouse, tmp_path, windows_files), "source_file") == expected
+
+
+def test_no_file_is_lost_for_its_name(warehouse, tmp_path):
+    escaped = ["_b.csv", ".c.csv", "d/e:ñ +%41.csv", "escaped-f.csv", "g._COPYING_"]
+    for name in [*map(landing_name, escaped), "T10:00.csv", "_hidden.csv", "_SUCCESS"]:
+        land(tmp_path, name, csv_line())
+
+    assert column(_loaded(warehouse, tmp_path), "source_file") == sorted([*escaped, "T10:00.csv"])
+    assert column(warehouse.read(REJECTED_FILES), "source_file") == ["_hidden.csv"]
+
+
 def test_a_file_is_checked_by_its_first_line_however_it_is_split(warehouse, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 1000})
     land(tmp_path, "good.csv", *[csv_line(), HEADER] * 15)
