@@ -1,7 +1,8 @@
 """Silver to the star: four dimensions and the fact table that points into them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ochava.functions.keys import date_key, month_label, row_hash
 from ochava.functions.zones import city_of
 from ochava.operators.lookup import broadcast_if_small
 from ochava.rules import UNSPECIFIED
+from ochava.sources.scratch import materialized
 from ochava.sources.tables import (
     DIM_CALENDAR,
     DIM_FEATURES,
@@ -72,16 +74,20 @@ def _with_natural_keys(silver: DataFrame) -> DataFrame:
     return fill_features(silver).withColumnRenamed("fecha_publicacion", "fecha")
 
 
-def new_members(
-    dimension: Dimension, silver: DataFrame, known: DataFrame | None = None
-) -> DataFrame:
-    """The members seen in ``silver`` but not in ``known``, numbered on from its greatest key.
+def seen_members(silver: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The distinct natural keys of all ``dimensions`` from one scan; each row fills in just one."""
+    keys = [list(dimension.natural_key) for dimension in dimensions]
+    grouped = _with_natural_keys(silver).groupingSets(keys, *chain.from_iterable(keys))
+    return grouped.count().drop("count")
+
+
+def new_members(dimension: Dimension, seen: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The :func:`seen_members` that are not in ``known``, numbered on from its greatest key.
 
     Only the distinct members are numbered, and the cleaning rules allow a few hundred at most.
     """
     natural_key = list(dimension.natural_key)
-    seen = _with_natural_keys(silver).where(F.isnotnull(natural_key[0]))
-    members = seen.select(*natural_key).distinct()
+    members = seen.where(F.isnotnull(natural_key[0])).select(*natural_key)
     last_key = F.lit(0)
     if known is not None:
         members = members.join(known, natural_key, "left_anti")
@@ -102,16 +108,17 @@ def build_fact(silver: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFram
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> None:
     """Rebuild one dimension. Its keys may change, so the fact must be rebuilt after it."""
-    warehouse.overwrite(dimension.table, new_members(dimension, silver))
+    warehouse.overwrite(dimension.table, new_members(dimension, seen_members(silver, [dimension])))
 
 
 def load_star(warehouse: Warehouse, silver: DataFrame) -> None:
     """Rebuild the dimensions side by side, then the fact from their stored keys.
 
-    The five tables are switched only when all are written. A failure on the way therefore never
-    leaves the old fact pointing into renumbered dimensions.
+    Silver is scanned three times: for the members, for the fact's sort ranges, and for its rows.
+    One rename then commits all five tables, so a stop leaves the whole old star or the whole new.
     """
-    dimensions = warehouse.stage_all({d.table: new_members(d, silver) for d in DIMENSIONS})
+    with materialized(seen_members(silver)) as seen:
+        dimensions = warehouse.stage_all({d.table: new_members(d, seen) for d in DIMENSIONS})
     stored = {load.table: warehouse.read_staged(load) for load in dimensions}
     warehouse.commit(*dimensions, warehouse.stage(FACT, build_fact(silver, stored)))
 

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ochava.operators.upsert import upsert_newer
-from ochava.plans.gold import DIMENSIONS, build_fact, new_members
+from ochava.plans.gold import DIMENSIONS, build_fact, new_members, seen_members
 from ochava.plans.silver import LISTING_KEY
 from ochava.sources.conformance import apply_defaults
+from ochava.sources.scratch import materialized
 from ochava.sources.tables import FACT, SILVER
 from ochava.sources.warehouse import Warehouse
 
@@ -48,15 +49,16 @@ def merge_into_silver(warehouse: Warehouse, cleaned: DataFrame) -> SilverMerge:
 def merge_into_star(warehouse: Warehouse, cleaned: DataFrame) -> None:
     """Extend the dimensions without changing a key, then upsert the fact on its row hash.
 
-    In this order every fact row resolves at all times. ``cleaned`` is read once per table, so it
-    should be stored or materialized.
+    In this order every fact row resolves at all times. ``cleaned`` is read twice, so it should be
+    stored or materialized.
     """
     extended = {}
-    for dimension in DIMENSIONS:
-        known = warehouse.read(dimension.table)
-        added = apply_defaults(new_members(dimension, cleaned, known), dimension.table)
-        extended[dimension.table] = known.unionByName(added)
-    warehouse.commit(*warehouse.stage_all(extended))
+    with materialized(seen_members(cleaned)) as seen:
+        for dimension in DIMENSIONS:
+            known = warehouse.read(dimension.table)
+            added = apply_defaults(new_members(dimension, seen, known), dimension.table)
+            extended[dimension.table] = known.unionByName(added)
+        warehouse.commit(*warehouse.stage_all(extended))
 
     dimensions = {table: warehouse.read(table) for table in extended}
     incoming = apply_defaults(build_fact(cleaned, dimensions), FACT)

@@ -8,19 +8,26 @@ a single writer.
 
 import re
 import uuid
-from collections import deque
+from collections import defaultdict, deque
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ochava.sources import files
 
 _VERSION_NAME = re.compile(r"version-(\d+)")
 
 
-def _stage(rows: DataFrame, path_prefix: str) -> files.OwnFolder:
-    folder = files.OwnFolder(rows.sparkSession, f"{path_prefix}-{uuid.uuid4().hex}")
+def _pending(spark: SparkSession, path_prefix: str) -> files.OwnFolder:
+    folder = files.OwnFolder(spark, f"{path_prefix}-{uuid.uuid4().hex}")
     # Only a folder that was never renamed is still under this name at the end.
     folder.remove_on_exit()
+    return folder
+
+
+def _stage(rows: DataFrame, path_prefix: str) -> files.OwnFolder:
+    folder = _pending(rows.sparkSession, path_prefix)
     rows.write.mode("append").parquet(folder.path)
     return folder
 
@@ -51,13 +58,16 @@ class Snapshots:
     A long-running writer removes all but the last ``keep`` of the versions that it wrote; the one
     before the current may still have readers. Versions of earlier runs are left for a retention
     policy, and :meth:`superseded` lists them.
+
+    Several tables that must change together are *members*: subfolders of the same versions. A
+    member's current rows are in the highest version that has it.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 2) -> None:
         self._spark = spark
         self._root = root
         self._keep = keep
-        self._written: deque[files.OwnFolder] = deque()
+        self._written: dict[str, deque[files.OwnFolder]] = defaultdict(deque)
 
     def folder(self, version: int) -> str:
         """Where a version is stored."""
@@ -72,14 +82,28 @@ class Snapshots:
         """The number of the current version, or -1 before the first."""
         return max(self.versions(), default=-1)
 
-    def current(self) -> str | None:
+    def _newest_first(self, member: str) -> Iterator[str]:
+        for version in reversed(self.versions()):
+            if not member:
+                yield self.folder(version)
+            elif files.exists(self._spark, folder := f"{self.folder(version)}/{member}"):
+                yield folder
+
+    def current(self, member: str = "") -> str | None:
         """The folder of the current version."""
-        version = self.version()
-        return self.folder(version) if version >= 0 else None
+        return next(self._newest_first(member), None)
 
-    def superseded(self) -> list[str]:
+    def superseded(self, member: str = "") -> list[str]:
         """The folders that a newer version has replaced, oldest first."""
-        return [self.folder(version) for version in self.versions()[:-1]]
+        return list(self._newest_first(member))[:0:-1]
+
+    def stream(self, schema: str, member: str = "") -> DataFrame:
+        """The current rows, and then those of every file that this or a later version gains."""
+        root = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._root)
+        reader = self._spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        version = F.regexp_extract("_metadata.file_path", f".*/{_VERSION_NAME.pattern}/", 1)
+        rows = reader.parquet(f"{root}/version-*/{member}")
+        return rows.where(version.cast("int") >= self.version())
 
     def read(self, schema: str) -> DataFrame:
         """The current rows; none before the first version."""
@@ -88,6 +112,10 @@ class Snapshots:
             return _no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(folder)
 
+    def pending(self) -> files.OwnFolder:
+        """An empty folder in which to prepare a version."""
+        return _pending(self._spark, f"{self._root}/pending")
+
     def stage(self, rows: DataFrame) -> files.OwnFolder:
         """Store ``rows``, which may derive from the current version, without showing them yet."""
         return _stage(rows, f"{self._root}/pending")
@@ -95,16 +123,30 @@ class Snapshots:
     def commit(self, staged: files.OwnFolder, version: int | None = None) -> None:
         """Make staged rows the current version, by default under the next number."""
         staged.move_to(self.folder(self.version() + 1 if version is None else version))
-        self._written.append(staged)
-        if len(self._written) > self._keep:
-            self._written.popleft().remove()
+        self._retain("", staged)
+
+    def commit_members(self, staged: Mapping[str, files.OwnFolder]) -> None:
+        """Gather the staged rows of some members, and make all of them current by one rename."""
+        gathered = self.pending()
+        for member, folder in staged.items():
+            folder.move_to(f"{gathered.path}/{member}")
+        gathered.move_to(self.folder(self.version() + 1))
+        for member, folder in staged.items():
+            folder.path = f"{gathered.path}/{member}"
+            self._retain(member, folder)
+
+    def _retain(self, member: str, folder: files.OwnFolder) -> None:
+        written = self._written[member]
+        written.append(folder)
+        if len(written) > self._keep:
+            written.popleft().remove()
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Stage and commit ``rows``."""
         self.commit(self.stage(rows), version)
 
-    def start_empty(self) -> str:
+    def start_empty(self, member: str = "") -> str:
         """Make a version without rows the current one."""
-        folder = self.folder(self.version() + 1)
+        folder = f"{self.folder(self.version() + 1)}/{member}".rstrip("/")
         files.make_folder(self._spark, folder)
         return folder

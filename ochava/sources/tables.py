@@ -35,6 +35,7 @@ class Table:
         cluster_by: Sort order of the stored rows. It ends in the columns that tell rows apart, so
             that a dominant district or day spreads over many tasks and files.
         identity: A column that the load numbers wherever it is omitted or null.
+        family: Tables of one family share their version folders, and so can change in one step.
     """
 
     layer: str
@@ -43,6 +44,7 @@ class Table:
     fields: tuple[Field, ...]
     cluster_by: tuple[str, ...] = ()
     identity: str | None = None
+    family: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -198,6 +200,7 @@ DIM_ZONE = Table(
         Field("pais", "string", "Country", default=sql_string(COUNTRY)),
         _CREATED_AT,
     ),
+    family="star",
 )
 
 DIM_CALENDAR = Table(
@@ -216,6 +219,7 @@ DIM_CALENDAR = Table(
         Field("es_fin_de_semana", "boolean", "Whether the day is a Saturday or a Sunday"),
         _CREATED_AT,
     ),
+    family="star",
 )
 
 DIM_OPERATION = Table(
@@ -223,6 +227,7 @@ DIM_OPERATION = Table(
     "dim_tipo_operacion",
     "Kinds of deal",
     (Field("tipo_operacion_id", "bigint", "Surrogate key"), _required(_OPERATION), _CREATED_AT),
+    family="star",
 )
 
 DIM_FEATURES = Table(
@@ -235,6 +240,7 @@ DIM_FEATURES = Table(
         _required(_PARKING),
         _CREATED_AT,
     ),
+    family="star",
 )
 
 FACT = Table(
@@ -257,6 +263,7 @@ FACT = Table(
         Field("_refresh_timestamp", "timestamp", "When the row last changed", default=_NOW),
     ),
     cluster_by=("fecha_id", "zona_id", "row_hash"),
+    family="star",
 )
 
 AD_SKETCHES = Table(

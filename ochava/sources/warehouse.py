@@ -3,6 +3,7 @@
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -29,6 +30,10 @@ class StagedLoad(NamedTuple):
     folder: files.OwnFolder
 
 
+def _member(table: Table) -> str:
+    return table.name if table.family else ""
+
+
 class Warehouse:
     """Creates, reads and replaces the declared tables.
 
@@ -46,7 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.prefix = prefix
-        self._snapshots: dict[Table, Snapshots] = {}
+        self._snapshots: dict[str, Snapshots] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, tables: Iterable[Table] = ()) -> "Warehouse":
@@ -68,9 +73,13 @@ class Warehouse:
         return f"{self.database(VIEW_LAYER)}.{view}"
 
     def snapshots(self, table: Table) -> Snapshots:
-        """The stored versions of a table."""
-        folder = f"{self.root}/{table.layer}/{table.name}"
-        return self._snapshots.setdefault(table, Snapshots(self.spark, folder))
+        """The stored versions of a table, or of its family."""
+        folder = f"{self.root}/{table.layer}/{table.family or table.name}"
+        return self._snapshots.setdefault(folder, Snapshots(self.spark, folder))
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of a table's replaced rows, oldest first, for a retention policy."""
+        return self.snapshots(table).superseded(_member(table))
 
     def _create_database(self, layer: str) -> None:
         location = sql_string(f"{self.root}/{layer}")
@@ -90,7 +99,7 @@ class Warehouse:
             self._create_database(layer)
         for table in tables:
             versions = self.snapshots(table)
-            folder = versions.current() or versions.start_empty()
+            folder = versions.current(_member(table)) or versions.start_empty(_member(table))
             if self._exists(table):
                 self._point_at(table, folder)
                 continue
@@ -106,7 +115,7 @@ class Warehouse:
         tables = list(tables)
         for table in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
-            self.snapshots(table).start_empty()
+            self.snapshots(table).start_empty(_member(table))
         self.create(tables)
 
     def read(self, table: Table) -> DataFrame:
@@ -118,9 +127,8 @@ class Warehouse:
         return self.read(table).select(*table.data_columns)
 
     def stream(self, table: Table) -> DataFrame:
-        """The table's rows, and then every batch that is appended to it, as a stream."""
-        reader = self.spark.readStream.schema(table.schema)
-        return reader.parquet(self.snapshots(table).current(), recursiveFileLookup=True)
+        """The table's rows, then every appended batch and every overwrite's rows, as a stream."""
+        return self.snapshots(table).stream(table.schema, _member(table))
 
     def _checked(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self._exists(table):
@@ -146,9 +154,19 @@ class Warehouse:
         return self.spark.read.schema(load.table.schema).parquet(load.folder.path)
 
     def commit(self, *loads: StagedLoad) -> None:
-        """Make staged loads the whole content of their tables. Only names change, no data moves."""
+        """Make staged loads the whole content of their tables. Only names change, no data moves.
+
+        The loads of one family take effect together or not at all. If the job stops before the
+        catalog has caught up, :meth:`create` completes that.
+        """
+        families: dict[Snapshots, dict[str, files.OwnFolder]] = defaultdict(dict)
         for table, folder in loads:
-            self.snapshots(table).commit(folder)
+            if table.family:
+                families[self.snapshots(table)][table.name] = folder
+            else:
+                self.snapshots(table).commit(folder)
+        for versions, members in families.items():
+            versions.commit_members(members)
         for table, folder in loads:
             self._point_at(table, folder.path)
 
@@ -164,7 +182,8 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, batch_id: int | str) -> None:
         """Check ``rows`` and add them to the table, unless that batch has been added already."""
-        append_batch(self._checked(table, rows), self.snapshots(table).current(), batch_id)
+        folder = self.snapshots(table).current(_member(table))
+        append_batch(self._checked(table, rows), folder, batch_id)
         self.spark.catalog.refreshTable(self.name_of(table))
 
     def publish_view(self, view: str, comment: str, query: str) -> None:

@@ -97,6 +97,24 @@ def test_appended_files_feed_the_bronze_streams(spark, warehouse, tmp_path):
     assert column(changes, "price_ratio") == [0.8]
 
 
+def test_a_running_stream_follows_an_overwrite_of_bronze(spark, warehouse, tmp_path):
+    warehouse.create([BRONZE])
+    for name in ("replaced", "first"):
+        warehouse.overwrite(BRONZE, bronze_rows(spark, {"id": name, "url": f"https:{name}"}))
+    job = LatestListings(spark, str(tmp_path), SETTINGS)
+    stream = job.start(warehouse.stream(BRONZE), every="1 second")
+    try:
+        stream.processAllAvailable()
+        warehouse.overwrite(BRONZE, bronze_rows(spark, {"id": "second", "url": "https:second"}))
+        warehouse.append(BRONZE, bronze_rows(spark, {"id": "third", "url": "https:third"}), 0)
+        # The first wait may be ended by a look at the folder from before the writes.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert column(job.result(), "id") == ["first", "second", "third"]
+
+
 def test_keyed_state_stores_only_changes_between_compactions(spark, tmp_path):
     schema, expected = "value int, key string", {}
     for batch_id, keys in enumerate(["abc", "b", "bd", "a", "", "de"]):

@@ -14,6 +14,7 @@ from ochava.quality.landing_audit import audit_files
 from ochava.quality.quarantine import rejected_rows
 from ochava.quality.reconciliation import star_integrity
 from ochava.sources.conformance import RequiredColumnError
+from ochava.sources.files import OwnFolder
 from ochava.sources.landing import HEADER, landing_name, numbered_lines
 from ochava.sources.scratch import materialize
 from ochava.sources.tables import BRONZE, DIM_ZONE, FACT, REJECTED_FILES, SILVER, STAR_TABLES
@@ -195,6 +196,35 @@ def test_a_failed_refresh_keeps_the_old_star_until_rerun(spark, warehouse, tmp_p
     assert dict(market.collect()) == {"capital federal": 1, "tigre": 1}
 
 
+@pytest.mark.parametrize("renames, districts", [(4, ["tigre"]), (5, ["tigre"]), (6, ["escobar", "tigre"])])
+def test_a_stop_during_the_commit_leaves_a_whole_star(spark, monkeypatch, renames, districts):
+    warehouse, move_to, done = gold.temporary_star(silver_rows(spark, {})), OwnFolder.move_to, []
+
+    def move_until_stopped(folder, path):
+        done.append(move_to(folder, path))
+        if len(done) == renames:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(OwnFolder, "move_to", move_until_stopped)
+        gold.load_star(warehouse, silver_rows(spark, {}, {"partido": "escobar"}))
+
+    refresh.attach(warehouse)
+    assert column(warehouse.read_view(views.LISTINGS_VIEW), "partido") == districts
+
+
+def test_the_star_scans_silver_three_times(spark):
+    silver, rows_read = silver_rows(spark, {}, {}), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    gold.temporary_star(silver.mapInArrow(counted, silver.schema))
+    assert rows_read.value == 3 * 2
+
+
 def test_setup_keeps_bronze_and_empties_the_rest(spark, warehouse):
     refresh.set_up(warehouse)
     warehouse.overwrite(BRONZE, bronze_rows(spark, {}))
