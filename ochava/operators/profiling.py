@@ -61,7 +61,9 @@ def grouped_summary(
 ) -> DataFrame:
     """Per group ``count``, then ``min``, ``max``, ``mean`` and exact percentiles to two places."""
     summary = exact_quantiles(rows, value, by, {"min": 0, "max": 1, **percentiles})
-    summary = summary.withColumn("mean", quotient(F.col("value_sum"), F.col("value_count")))
+    # A mean of many rows can lie truly just below a tie, so it is allowed only a sum's own noise.
+    mean = quotient(F.col("value_sum"), F.col("value_count")) * (1 + 1e-14)
+    summary = summary.withColumn("mean", F.round(mean, 2))
     return summary.select(
         *by,
         F.col("value_count").alias("count"),

@@ -1,6 +1,6 @@
 """The semantic layer: three views over the star, stored in the catalog for any SQL client.
 
-The views carry no join hints. Spark broadcasts a dimension after checking the size of its files.
+Spark broadcasts a dimension after checking the size of its files, so those joins carry no hints.
 """
 
 from pyspark.sql import DataFrame
@@ -26,8 +26,17 @@ JOIN {dim_tipo_operacion} USING (tipo_operacion_id)
 JOIN {dim_caracteristicas} USING (caracteristicas_id)
 """
 
+
+def _market_mean(column: str) -> str:
+    """A market's mean, rounded once, in whole cents. A decimal quotient would be rounded twice."""
+    total, count = f"sum(sum({column})) OVER market", f"sum(count({column})) OVER market"
+    cents = f"(200 * abs({total}) + {count}) div nullif(2 * {count}, 0)"
+    return f"if({total} < 0, -1, 1) * ({cents}) / 100"
+
+
 # A stored view has to be SQL, so the median of ochava.operators.quantiles is spelled out here:
-# find the price bins around the middle rank, then order only the prices inside them.
+# find the price bins around the middle rank, then shuffle and order only the prices inside them.
+# What is broadcast is at most three bins for each member of the zone dimension and operation.
 _MARKET = f"""
 WITH binned AS (
     SELECT *, {value_bin_sql("precio_usd")} AS bin FROM {{listings}}
@@ -36,32 +45,31 @@ WITH binned AS (
            sum(count(precio_usd)) OVER ascending - count(precio_usd) AS below_bin,
            sum(count(precio_usd)) OVER market AS priced,
            sum(count(*)) OVER market AS total,
-           try_divide(sum(sum(precio_usd)) OVER market,
-                      sum(count(precio_usd)) OVER market) AS mean_price,
-           try_divide(sum(sum(precio_por_m2)) OVER market,
-                      sum(count(precio_por_m2)) OVER market) AS mean_unit_price,
-           try_divide(sum(sum(m2_totales)) OVER market,
-                      sum(count(m2_totales)) OVER market) AS mean_area
+           {_market_mean("precio_usd")} AS mean_price,
+           {_market_mean("precio_por_m2")} AS mean_unit_price,
+           {_market_mean("m2_totales")} AS mean_area
     FROM binned
     GROUP BY region, partido, tipo_operacion, bin
     WINDOW market AS (PARTITION BY region, partido, tipo_operacion),
            ascending AS (PARTITION BY region, partido, tipo_operacion ORDER BY bin)
+), middle AS (
+    SELECT * FROM bins WHERE priced BETWEEN 2 * below_bin AND 2 * (below_bin + in_bin)
 ), prices AS (
-    SELECT region, partido, tipo_operacion, bin, precio_usd, count(precio_usd) AS copies
-    FROM binned
+    SELECT /*+ BROADCAST(middle) */ region, partido, tipo_operacion, bin, below_bin, priced, total,
+           mean_price, mean_unit_price, mean_area, precio_usd, count(precio_usd) AS copies
+    FROM binned JOIN middle USING (region, partido, tipo_operacion, bin)
     GROUP BY ALL
 ), central AS (
     SELECT *, below_bin + sum(copies) OVER (PARTITION BY region, partido, tipo_operacion, bin
                                             ORDER BY precio_usd) AS through
-    FROM prices JOIN bins USING (region, partido, tipo_operacion, bin)
-    WHERE priced BETWEEN 2 * below_bin AND 2 * (below_bin + in_bin)
+    FROM prices
 )
 SELECT region, partido, tipo_operacion,
        max(total) AS total_publicaciones,
-       double(round(max(mean_price), 2)) AS precio_promedio_usd,
+       max(mean_price) AS precio_promedio_usd,
        double(round(avg(precio_usd), 2)) AS precio_mediana_usd,
-       double(round(max(mean_unit_price), 2)) AS precio_m2_promedio_usd,
-       double(round(max(mean_area), 2)) AS m2_promedio
+       max(mean_unit_price) AS precio_m2_promedio_usd,
+       max(mean_area) AS m2_promedio
 FROM central
 WHERE priced BETWEEN 2 * (through - copies) AND 2 * through
 GROUP BY region, partido, tipo_operacion
@@ -71,7 +79,7 @@ _YIELD = f"""
 SELECT region, partido, sale AS precio_venta_mediana, rent AS alquiler_mensual_mediana,
        double(round(try_divide(1200 * CAST(rent AS {AMOUNT}), CAST(sale AS {AMOUNT})), 2))
            AS yield_bruto_anual_pct
-FROM (SELECT region, partido, tipo_operacion, precio_mediana_usd FROM {{market}})
+FROM (SELECT region, partido, tipo_operacion, precio_mediana_usd FROM ({_MARKET}))
 PIVOT (max(precio_mediana_usd) FOR tipo_operacion IN ('{SALE}' AS sale, '{RENT}' AS rent))
 WHERE sale IS NOT NULL AND rent IS NOT NULL
 """
@@ -92,7 +100,7 @@ def market_by_zone(listings: DataFrame) -> DataFrame:
 
 def gross_yield(listings: DataFrame) -> DataFrame:
     """The yield view over any listings: a year of median rent over the median sale price."""
-    return listings.sparkSession.sql(_YIELD, market=market_by_zone(listings))
+    return listings.sparkSession.sql(_YIELD, listings=listings)
 
 
 def publish_views(warehouse: Warehouse) -> None:
@@ -110,5 +118,5 @@ def publish_views(warehouse: Warehouse) -> None:
     warehouse.publish_view(
         YIELD_VIEW,
         "Gross yearly rental yield of the districts that have both sales and rentals",
-        _YIELD.format(market=warehouse.view_name(MARKET_VIEW)),
+        _YIELD.format(listings=warehouse.view_name(LISTINGS_VIEW)),
     )

@@ -162,6 +162,15 @@ def test_yield_needs_both_sides_and_a_sale_price(spark):
     ]
 
 
+@pytest.mark.parametrize("cheap, sign, mean", [(10_001, 1, 100.0), (10_000, 1, 100.01), (10_000, -1, -100.01)])
+def test_market_means_are_rounded_once(spark, cheap, sign, mean):
+    copies = silver_rows(spark, {}).withColumn("n", F.expr(f"explode(sequence(-{cheap}, 9999))"))
+    amount = F.expr(f"CAST({sign} * if(n < 0, 100.00, 100.01) AS decimal(15,2))")
+    listings = copies.withColumns(dict.fromkeys(["precio_usd", "precio_por_m2", "m2_totales"], amount))
+    row = views.market_by_zone(listings).first()
+    assert row.precio_promedio_usd == row.precio_m2_promedio_usd == row.m2_promedio == mean
+
+
 def test_every_dashboard_filter_is_optional(spark):
     odd_one = {"ambientes": "3", "estado": None, "fecha_publicacion": date(2025, 3, 5)}
     warehouse = gold.temporary_star(silver_rows(spark, {}, {"cochera": True}, odd_one))
