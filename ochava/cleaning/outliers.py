@@ -35,31 +35,21 @@ def trim_by_zone(
     )
 
 
-def _clip_once(prices: DataFrame, intervals: DataFrame, sigmas: float) -> DataFrame:
-    """Describe the prices within each market's interval, and narrow the interval around them.
+def _clip_once(remaining: DataFrame, sigmas: float) -> DataFrame:
+    """Describe each market's ``remaining`` prices, and find the interval of those that stay.
 
-    Moments are taken about the previous mean, which keeps the variance free of cancellation.
+    Spark accumulates a deviation about the running mean, so it stays accurate however far that mean
+    moves when an outlier leaves. The mean is summed about the previous one for the same reason.
     """
     return (
-        prices.join(F.broadcast(intervals), _DISTRICT_MARKET)
-        .where("x BETWEEN low AND high")
-        .groupBy(*_DISTRICT_MARKET, "row_count", "mean")
+        remaining.groupBy(*_DISTRICT_MARKET)
         .agg(
-            F.expr("sum(copies) AS kept_rows"),
-            F.expr("sum(copies * (x - mean)) / sum(copies) AS shift"),
-            F.expr("sum(copies * (x - mean) * (x - mean)) AS squares"),
+            F.expr("coalesce(max(row_count), count(*)) AS row_count"),
+            F.expr("count(*) AS kept_rows"),
             F.expr("min(price_m2) AS min_price_m2"),
             F.expr("max(price_m2) AS max_price_m2"),
-        )
-        .selectExpr(
-            *_DISTRICT_MARKET,
-            "row_count",
-            "kept_rows",
-            "min_price_m2",
-            "max_price_m2",
-            "mean + shift AS mean",
-            f"if(min_price_m2 < max_price_m2, {sigmas} * sqrt("
-            "(squares - kept_rows * shift * shift) / (kept_rows - 1)), NULL) AS reach",
+            F.expr("least(greatest(max(mean) + avg(x - mean), min(x)), max(x)) AS mean"),
+            F.expr(f"if(min(x) < max(x), {sigmas} * stddev_samp(x), NULL) AS reach"),
         )
         .selectExpr(
             "* EXCEPT (reach)",
@@ -77,7 +67,7 @@ def clip_unit_prices(
 
     What remains of a market is always an interval of prices, so the loop carries just one row per
     market. There are at most two markets per zone rule, which makes those rows safe to broadcast.
-    Each iteration aggregates the distinct prices of the markets that are not yet settled.
+    Each iteration aggregates the prices of the markets that are not yet settled.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one standard deviation can remove every row")
@@ -85,26 +75,22 @@ def clip_unit_prices(
     prices = materialize(
         classify_zones(prepare_listings(bronze, settings), zone_rules)
         .withColumn("price_m2", F.when((price > 0) & (area > 0), stable_quotient(price, area)))
-        .groupBy(*_DISTRICT_MARKET, "price_m2")
-        .agg(F.count("price_m2").alias("copies"))
-        .where("copies > 0")
-        .withColumn("x", F.ln("price_m2"))
-    )
-    intervals = prices.groupBy(*_DISTRICT_MARKET).agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(copies * x) / sum(copies) AS mean"),
-        F.expr("min(x) AS low"),
-        F.expr("max(x) AS high"),
+        .select(*_DISTRICT_MARKET, "price_m2")
     )
+    prices = prices.where("price_m2 IS NOT NULL").withColumn("x", F.ln("price_m2"))
+    remaining = prices.withColumns({"row_count": F.lit(None).cast("bigint"), "mean": F.lit(0.0)})
 
-    finished = []
+    finished, unsettled = [], 0
     while True:
-        state = _clip_once(prices, intervals, sigmas).toArrow()
+        state = _clip_once(remaining, sigmas).toArrow()
+        if len(state) < unsettled:
+            raise ArithmeticError("rounding errors clipped every price of a market")
         markets = bronze.sparkSession.createDataFrame(state)
         finished.append(markets.where("settled").withColumn("rounds", F.lit(len(finished))))
-        if all(state["settled"].to_pylist()):
+        if not (unsettled := state["settled"].to_pylist().count(False)):
             break
-        intervals = markets.where("NOT settled").select(*intervals.columns)
+        intervals = F.broadcast(markets.where("NOT settled"))
+        remaining = prices.join(intervals, _DISTRICT_MARKET).where("x BETWEEN low AND high")
 
     return reduce(DataFrame.unionByName, finished).select(
         *_DISTRICT_MARKET,

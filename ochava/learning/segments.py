@@ -9,8 +9,6 @@ from ochava.rules import SALE
 from ochava.sources.scratch import materialize
 
 _AXES = {"size": "m2_totales", "dearness": "precio_por_m2"}
-_CELLS_PER_DEVIATION = 20
-_MIN_CELLS_PER_SEGMENT = 10
 
 
 def _standardized(sales: DataFrame) -> DataFrame:
@@ -25,34 +23,21 @@ def _standardized(sales: DataFrame) -> DataFrame:
     )
 
 
-def _grid(sales: DataFrame) -> DataFrame:
-    """The mean point and the ``count`` of the listings in each cell of a fine grid."""
-    cell = (F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES)
-    centres = (F.avg(axis).alias(axis) for axis in _AXES)
-    return sales.groupBy(*cell).agg(*centres, F.count("*").alias("count")).select(*_AXES, "count")
-
-
 def market_segments(silver: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Every sale's ``segment`` by k-means.
 
-    The iterations run on a grid that summarizes the listings, so their cost does not grow with the
-    market. Each listing then goes to the centre nearest to its own point.
+    The iterations run on the distinct points, each weighted by its number of listings. They start
+    from a random choice of those, which is sure to give distinct centres.
     """
     is_measurable = (F.col("m2_totales") > 0) & (F.col("precio_por_m2") > 0)
     sales = _standardized(silver.where((F.col("tipo_operacion") == SALE) & is_measurable))
     reported = ["propiedad_id", *_AXES.values()]
-    k_means = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=0.01, seed=seed
-    )
-
-    points = materialize(_grid(sales))
-    if points.count() < _MIN_CELLS_PER_SEGMENT * segments:
-        # The grid would blur so tight a market. A random start is sure to have distinct centres.
-        points = materialize(sales.groupBy(*_AXES).count())
-        k_means.setParams(initMode="random", tol=0.0)
-        if points.count() < 2:
-            return sales.select(*reported, F.lit(0).alias("segment"))
+    points = materialize(sales.groupBy(*_AXES).count())
+    if points.count() < 2:
+        return sales.select(*reported, F.lit(0).alias("segment"))
 
+    k_means = KMeans(k=segments, initMode="random", maxIter=200, tol=0.003, seed=seed)
+    k_means.setWeightCol("count").setPredictionCol("segment")
     assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
     model = k_means.fit(assembler.transform(points))
     return model.transform(assembler.transform(sales)).select(*reported, "segment")
