@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ochava.functions.arithmetic import safe_ratio
-from ochava.functions.parsing import AMOUNT, UNROUNDED, is_positive_number
+from ochava.functions.parsing import AMOUNT, UNROUNDED, cast_number, is_positive_number
 from ochava.rules import DOLLAR_MARKERS, PESO_MARKERS
 
 
@@ -30,8 +30,8 @@ def is_known_currency(currency: Column) -> Column:
 
 def price_to_usd(amount: Column, currency: Column, ars_per_usd: Decimal | Column) -> Column:
     """A positive amount in dollars, exact to the cent; anything else is null."""
-    converted = safe_ratio(amount.try_cast(UNROUNDED), F.lit(ars_per_usd))
-    dollars = F.when(is_pesos(currency), converted).otherwise(amount.try_cast(AMOUNT))
+    converted = safe_ratio(cast_number(amount, UNROUNDED), F.lit(ars_per_usd))
+    dollars = F.when(is_pesos(currency), converted).otherwise(cast_number(amount, AMOUNT))
     return F.when(is_positive_number(amount), dollars)
 
 

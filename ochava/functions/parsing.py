@@ -13,9 +13,11 @@ AMOUNT = "decimal(15,2)"
 # Holds a number as written, so that it is rounded only once, after any arithmetic.
 UNROUNDED = "decimal(38,20)"
 
-_MAGNITUDE = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})?"
+_MAGNITUDE = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _NUMBER = rf"^\s*[+-]?{_MAGNITUDE}\s*\z"
 _POSITIVE_NUMBER = rf"^\s*\+?(?=[0.]*[1-9]){_MAGNITUDE}\s*\z"
+# Casting 1e-999999999 would expand it digit by digit; 1e-9999 gives the same answer at once.
+_LONG_EXPONENT = r"([eE][+-]?)0*[1-9]\d{4,}"
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 _PLAIN_DIGITS = r"^\d+(?:\.\d+)?\z"
 _DATE = r"(?s)^\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
@@ -26,9 +28,14 @@ def normalize_text(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def cast_number(text: Column, data_type: str) -> Column:
+    """Convert a text that is known to be a number; null if it does not fit ``data_type``."""
+    return F.regexp_replace(text, _LONG_EXPONENT, r"$1\9999").try_cast(data_type)
+
+
 def parse_number(text: Column, data_type: str = UNROUNDED) -> Column:
     """A decimal with optional sign and exponent, rounded half away from zero into ``data_type``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    return F.when(text.rlike(_NUMBER), cast_number(text, data_type))
 
 
 def is_positive_number(text: Column) -> Column:

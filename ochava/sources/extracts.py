@@ -9,7 +9,8 @@ from ochava.sources.tables import BRONZE, SILVER, Table
 from ochava.sources.warehouse import Warehouse
 
 # Rules are compiled into expressions, so a rule table has to stay a short, hand-kept list.
-MAX_RULES = 5_000
+MAX_RULES_SETTING = "spark.ochava.rules.maxRows"
+DEFAULT_MAX_RULES = 5_000
 
 _ZONE_RULES = (
     "zone_rules",
@@ -61,9 +62,10 @@ def read_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rule_rows(spark: SparkSession, folder: str, name: str, schema: str) -> list[Row]:
-    rows = read_extract(spark, folder, name, schema).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{name} holds more than {MAX_RULES} rules")
+    limit = int(spark.conf.get(MAX_RULES_SETTING, str(DEFAULT_MAX_RULES)))
+    rows = read_extract(spark, folder, name, schema).take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"{name} holds more than {limit} rules; raise {MAX_RULES_SETTING}")
     return rows
 
 
