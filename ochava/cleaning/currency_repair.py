@@ -2,7 +2,7 @@
 
 Either mistake moves an amount by a factor of a thousand or more, far beyond the spread of real
 prices. So each amount is read in every way it could have been meant, and the first reading that
-comes near the typical amount is taken.
+comes near the typical amount, either in total or per square metre, is taken.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ochava.cleaning.exchange_rates import with_daily_rate
 from ochava.functions.arithmetic import safe_ratio
-from ochava.functions.money import is_pesos
-from ochava.functions.parsing import AMOUNT, parse_number
+from ochava.functions.money import is_known_currency, is_pesos
+from ochava.functions.parsing import AMOUNT, normalize_text, parse_number
 from ochava.operators.barriers import compile_apart
+from ochava.operators.lookup import as_lookup
 from ochava.operators.quantiles import exact_median
 from ochava.operators.reshape import stack_measures, value_where
-from ochava.plans.silver import prepare_listings
+from ochava.plans.silver import passes, type_listings, validity_tests
 from ochava.settings import LoadSettings
 
 # Just under the square root of a thousand, so that two readings can hardly both be plausible.
@@ -24,30 +25,39 @@ DEFAULT_TOLERANCE = 30
 _GROUPED_THOUSANDS = r"^\d{1,3}([.,])\d{3}(?:\1\d{3})*\z"
 # What sellers type to get past a required field, such as 111111111.
 _PLACEHOLDER = r"^(\d)\1{6,}(?:\.0+)?\z"
+_OTHER_DOLLAR_NAMES = r"^(?:u\$[sd]?|d(?:o\p{M}?|ó)ll?ar(?:es)?)\z"
+# Areas in square metres that a home or a lot can really have.
+_USABLE_AREAS = (1, 100_000)
 
 
-def _typical_amounts(listings: DataFrame) -> DataFrame:
-    """Each operation's median price and fee in dollars.
+def _currency(name: Column) -> Column:
+    """``ARS`` or ``USD`` for every name that stands for one, including those that silver rejects."""
+    is_dollars = is_known_currency(name) | normalize_text(name).rlike(_OTHER_DOLLAR_NAMES)
+    return F.when(is_pesos(name) | (F.trim(name) == "$"), "ARS").when(is_dollars, "USD")
+
+
+def _typical_amounts(listings: DataFrame, settings: LoadSettings) -> DataFrame:
+    """Each operation's median price and fee in dollars, in total and per square metre.
 
     Dollar ads state their fees in pesos about as often as not, so peso ads set the typical fee
     wherever there are any.
     """
-    fee = F.nullif("expensas_usd", F.lit(0))
+    named = listings.where("currency IS NOT NULL").withColumn("moneda", F.col("currency"))
+    fee = F.nullif("expensas_usd", F.lit(0)).cast("double")
     amounts = {
-        "price": F.col("precio_usd"),
+        "price": F.col("precio_usd").cast("double"),
         "fee": fee,
-        "peso_fee": F.when(is_pesos(F.col("moneda")), fee),
+        "peso_fee": F.when(F.col("currency") == "ARS", fee),
     }
-    stacked = stack_measures(listings, ["tipo_operacion"], amounts)
+    amounts |= {f"{name}_m2": amount / F.col("_area") for name, amount in amounts.items()}
+    stacked = stack_measures(type_listings(named, settings), ["_deal"], amounts)
     median = {name: value_where("median", measure=name).cast("double") for name in amounts}
-    return (
-        exact_median(stacked, "value", ["tipo_operacion", "measure"])
-        .groupBy("tipo_operacion")
-        .agg(
-            median["price"].alias("typical_price"),
-            F.coalesce(median["peso_fee"], median["fee"]).alias("typical_fee"),
-        )
-    )
+    typical = {}
+    for unit in ("", "_m2"):
+        typical[f"typical_price{unit}"] = median[f"price{unit}"]
+        typical[f"typical_fee{unit}"] = F.coalesce(median[f"peso_fee{unit}"], median[f"fee{unit}"])
+    medians = exact_median(stacked, "value", ["_deal", "measure"])
+    return medians.groupBy("_deal").agg(*(value.alias(name) for name, value in typical.items()))
 
 
 def _with_repair(
@@ -65,15 +75,19 @@ def _with_repair(
     }
 
     def is_plausible(amount: Column, pesos: Column) -> Column:
-        usual = F.col(typical) * F.when(pesos, rate).otherwise(1).cast("double")
-        near = amount.cast("double").between(usual / tolerance, usual * tolerance)
-        return F.coalesce(near, amount > 0)
+        in_dollars = amount.cast("double") / F.when(pesos, rate).otherwise(1).cast("double")
+        in_total, for_its_area = (
+            in_dollars.between(usual / tolerance, usual * tolerance)
+            for usual in (F.col(typical), F.col(f"{typical}_m2") * F.col("_area"))
+        )
+        return F.coalesce(in_total, amount > 0) | for_its_area.eqNullSafe(True)
 
     def dollars(amount: Column, pesos: Column) -> Column:
         return F.when(pesos, safe_ratio(amount, rate)).otherwise(amount)
 
     is_amount = (F.coalesce("_ungrouped", "_literal") > 0) & ~text.rlike(_PLACEHOLDER)
     first_plausible = F.coalesce(
+        F.when(in_pesos.isNull(), "unknown_currency"),
         *(F.when(is_plausible(*reading), name) for name, reading in readings.items()),
         F.lit("implausible"),
     )
@@ -85,7 +99,7 @@ def _with_repair(
         .transform(compile_apart, "_text")
         .withColumns(
             {
-                "_in_pesos": is_pesos(F.col("moneda")),
+                "_in_pesos": F.col("currency") == "ARS",
                 "_literal": parse_number(text, AMOUNT),
                 "_ungrouped": ungrouped.try_cast(AMOUNT),
             }
@@ -102,21 +116,28 @@ def repair_amounts(
     settings: LoadSettings,
     tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
-    """Every valid listing's price and fees as silver reads them and as repaired, at the day's rate.
+    """Every bronze row's price and fees as silver reads them and as repaired, at the day's rate.
 
     ``price_repair`` and ``fee_repair`` say which reading was taken: ``as_stated``, ``separator``,
-    ``currency`` or ``separator_and_currency``. The repaired amount is null where it is ``missing``
-    or ``implausible`` however it is read.
+    ``currency`` or ``separator_and_currency``. The repaired amount is null where it is ``missing``,
+    in an ``unknown_currency``, or ``implausible`` however it is read. Silver's amounts are null for
+    the rows that silver rejects.
 
     Args:
         tolerance: A reading is plausible within this factor of the operation's median.
     """
-    listings = prepare_listings(bronze, settings)
-    # Valid listings have one of two operations, so there are at most two rows of typical amounts.
-    typical = F.broadcast(_typical_amounts(listings))
+    area, is_valid = F.col("m2_totales"), passes(validity_tests())
+    listings = type_listings(bronze, settings).withColumns(
+        {
+            "currency": _currency(F.col("moneda")),
+            "_deal": F.coalesce(normalize_text(F.col("tipo_operacion")), F.lit("")),
+            "_area": F.when(area.between(*_USABLE_AREAS), area.cast("double")),
+            **{name: F.when(is_valid, F.col(name)) for name in ("precio_usd", "expensas_usd")},
+        }
+    )
     return (
         with_daily_rate(listings, quotes, settings)
-        .join(typical, "tipo_operacion", "left")
+        .join(as_lookup(_typical_amounts(listings, settings)), "_deal", "left")
         .transform(_with_repair, "precio", "typical_price", "price_repair", tolerance)
         .transform(_with_repair, "expensas", "typical_fee", "fee_repair", tolerance)
         .select(
@@ -124,6 +145,7 @@ def repair_amounts(
             "url",
             "tipo_operacion",
             "moneda",
+            "currency",
             "ars_per_usd",
             "precio",
             "precio_usd",

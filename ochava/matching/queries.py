@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ochava.matching import fingerprints, streets
 from ochava.matching.near_duplicates import near_duplicates
-from ochava.plans.silver import classify_zones, prepare_listings
+from ochava.plans.silver import classify_zones, prepare_listings, type_listings
 from ochava.settings import QUERY_SETTINGS
 from ochava.sources.extracts import read_bronze, read_zone_rules
 
@@ -35,12 +35,12 @@ def repost_share_by_district(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def standardize_street_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The standard name of every spelling of a street."""
-    return streets.street_directory(_listings(spark, sf_dir))
+    """The standard name of every spelling of a street in bronze."""
+    return streets.street_directory(type_listings(read_bronze(spark, sf_dir), QUERY_SETTINGS))
 
 
 def cross_listings_by_standard_street(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The homes that several urls advertise, once street names are standardized."""
-    listings = _listings(spark, sf_dir)
-    standardized = streets.with_standard_streets(listings, streets.street_directory(listings))
+    directory = standardize_street_names(spark, sf_dir)
+    standardized = streets.with_standard_streets(_listings(spark, sf_dir), directory)
     return fingerprints.cross_listings(standardized)

@@ -3,8 +3,9 @@
 Spellings that differ in case, accents, punctuation or abbreviation share a key. A key is a typo of
 another if a dropped, doubled or swapped letter explains it and the ads agree: the other key is
 several times as credible, or it is more credible and both name the same home. A key is credible if
-it has many homes and only letter sequences that are common in street names. A replaced letter or a
-different number is not taken for a typo, because that is how many real streets differ.
+it has many homes and, where it departs from the other, only letter sequences that are common in
+street names. A replaced letter or a different number is not taken for a typo, because that is how
+many real streets differ.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,8 @@ ABBREVIATIONS = {
     "sta": "santa",
     "tte": "teniente",
 }
+# Absolute discounting, as in n-gram models: a run that was seen once may well be an accident.
+_DISCOUNT = 0.75
 
 
 def street_key(street: Column) -> Column:
@@ -44,29 +47,38 @@ def street_key(street: Column) -> Column:
     return F.array_join(spelled_out, " ")
 
 
-def _with_credibility(keys: DataFrame) -> DataFrame:
-    """Add ``credibility``: a key's homes times the homes behind its rarest run of four letters."""
+def _with_runs(keys: DataFrame) -> DataFrame:
+    """Add ``runs``: each run of four letters in the key, with all the homes whose street has it."""
     runs = F.regexp_extract_all(F.expr("' ' || key || '  '"), F.lit("(?=(.{4}))"))
-    uses = keys.withColumn("run", F.explode(F.array_distinct(runs)))
+    uses = keys.select(F.xxhash64("key").alias("hash"), "homes", F.explode(F.array_distinct(runs)).alias("run"))
     familiarity = uses.groupBy("run").agg(F.sum("homes").alias("familiarity"))
-    return (
-        uses.join(as_lookup(familiarity), "run")
-        .groupBy(*keys.columns)
-        .agg(F.expr("double(homes) * min(familiarity) AS credibility"))
-    )
+    per_key = uses.join(as_lookup(familiarity), "run").groupBy("hash")
+    per_key = per_key.agg(F.collect_list(F.struct("run", "familiarity")).alias("runs"))
+    return keys.withColumn("hash", F.xxhash64("key")).join(per_key, "hash")
+
+
+def _credibility(own: Column, other: Column) -> Column:
+    """A key's homes times the familiarity of its rarest run; runs that both have prove nothing."""
+    rarest = F.array_min(F.array_except(own.runs, other.runs).familiarity)
+    return own.homes * (F.coalesce(rarest, F.array_min(own.runs.familiarity)) - _DISCOUNT)
 
 
 def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
     """Each ``key`` that is a typo, with the ``intended`` key."""
-    slips = keys.select(
-        F.col("key").alias("intended"),
-        F.col("credibility").alias("rival"),
-        F.explode(typing_slips(F.col("key"))).alias("slip"),
-    )
+    slips = keys.select("hash", F.explode(typing_slips(F.col("key"))).alias("slip"))
+    evidence = keys.select("hash", F.struct("key", "homes", "runs"))
+    typed, meant = F.col("typed"), F.col("meant")
     # The hint keeps Spark from broadcasting the slips, which far outgrow the files they come from.
     suspects = materialize(
-        keys.select("key", "credibility", F.xxhash64("key").alias("slip"))
+        evidence.toDF("slip", "typed")
         .join(slips.hint("merge"), "slip")
+        .join(evidence.toDF("hash", "meant"), "hash")
+        .select(
+            typed.key.alias("key"),
+            meant.key.alias("intended"),
+            _credibility(typed, meant).alias("credibility"),
+            _credibility(meant, typed).alias("rival"),
+        )
         .where("rival > credibility")
         .where(F.regexp_replace("key", r"\D", "") == F.regexp_replace("intended", r"\D", ""))
     )
@@ -83,12 +95,20 @@ def _typos(keys: DataFrame, homes: DataFrame, min_ratio: float) -> DataFrame:
     return best.select("key", "intended")
 
 
+def _best_spelling() -> Column:
+    """A key's commonest spelling in mixed case; failing that, its commonest one with initials."""
+    tidy = F.trim(F.regexp_replace("calle", r"[\s\p{Z}]+", " "))
+    in_one_case = (tidy == F.upper(tidy)) | (tidy == F.lower(tidy))
+    preference = F.struct(in_one_case, -F.col("homes"), F.length("calle"), "calle")
+    return F.min_by(F.when(in_one_case, F.initcap(tidy)).otherwise(tidy), preference)
+
+
 def street_directory(listings: DataFrame, min_ratio: float = 8) -> DataFrame:
-    """Each raw ``calle`` of the prepared listings with its ``standard_name``.
+    """Each raw ``calle`` of the typed listings with its ``standard_name``.
 
-    ``variant`` says how the two differ: ``standard``, ``spelling`` or ``typo``. ``homes`` counts
-    the distinct pairs of door and area under the raw spelling, so reposts lend a spelling no
-    weight. Rows that name no street are left out.
+    ``variant`` says how the two differ: ``standard``, ``spelling``, ``typo``, or ``placeholder`` for
+    a text that names no street. ``homes`` counts the distinct pairs of door and area under the raw
+    spelling, so reposts lend a spelling no weight.
 
     Args:
         min_ratio: How many times as credible the intended name must be, without a shared home.
@@ -101,11 +121,15 @@ def street_directory(listings: DataFrame, min_ratio: float = 8) -> DataFrame:
         sightings.groupBy("calle")
         .agg(F.count("*").alias("homes"))
         .withColumn("key", street_key(F.col("calle")))
-    ).where(~F.col("key").isin("", NO_STREET))
-    commonest = F.min_by(F.trim("calle"), F.struct(-F.col("homes"), F.length("calle"), "calle"))
+    )
+    names_no_street = F.col("key").isin("", NO_STREET)
+    placeholders = spellings.where(names_no_street).select(
+        "calle", F.lit(NO_STREET.capitalize()), F.lit("placeholder"), "homes"
+    )
+    spellings = spellings.where(~names_no_street)
     support = F.sum("homes").alias("homes")
-    named = spellings.groupBy("key").agg(support, commonest.alias("standard_name"))
-    keys = materialize(_with_credibility(named))
+    named = spellings.groupBy("key").agg(support, _best_spelling().alias("standard_name"))
+    keys = materialize(_with_runs(named))
     homes = (
         sightings.where("home.door > 0 AND home.m2_totales > 0")
         .join(broadcast_if_small(spellings), "calle")
@@ -122,6 +146,7 @@ def street_directory(listings: DataFrame, min_ratio: float = 8) -> DataFrame:
         .withColumn("intended", F.coalesce("intended", "key"))
         .join(keys.selectExpr("key AS intended", "standard_name"), "intended")
         .select("calle", "standard_name", variant.alias("variant"), "homes")
+        .union(placeholders)
     )
 
 

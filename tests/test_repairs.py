@@ -1,5 +1,6 @@
 """Repairing amounts and street names. The mistakes here are made up and planted on purpose."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,8 +10,8 @@ from ochava.cleaning.currency_repair import repair_amounts
 from ochava.matching import queries as matching
 from ochava.matching.streets import street_directory
 from ochava.plans.silver import prepare_listings
-from ochava.sources.extracts import read_bronze, read_fx_rates
-from tests.builders import SETTINGS, bronze_rows, frame
+from ochava.sources.extracts import read_bronze
+from tests.builders import SETTINGS, bronze_rows, column, frame
 
 QUOTE_SCHEMA = "rate_date date, published_at timestamp_ntz, ars_per_usd decimal(15,2)"
 
@@ -25,6 +26,9 @@ def test_each_kind_of_mistake_is_repaired_at_the_days_rate(spark):
         ("98500", "dollars"): ("currency", 98_500),
         ("98500000", "USD"): ("currency", 98_500),
         ("98.500", "ARS"): ("separator_and_currency", 98_500),
+        ("98500", "U$S"): ("as_stated", 98_500),
+        ("98.500", "Dólares"): ("separator", 98_500),
+        ("98500", "EUR"): ("unknown_currency", None),
         ("1", "USD"): ("implausible", None),
         ("111111111", "USD"): ("missing", None),
         ("consultar", "USD"): ("missing", None),
@@ -50,20 +54,27 @@ def test_peso_fees_in_dollar_ads_are_repaired_even_as_the_majority(spark):
     }
 
 
-def test_planted_currency_mistakes_are_undone(spark, medium_dir):
-    quotes = read_fx_rates(spark, medium_dir)
-    bronze = read_bronze(spark, medium_dir).withColumn("id", F.xxhash64("*").cast("string"))
-    is_victim = F.col("id").endswith("7") & F.col("moneda").isin("USD", "ARS")
-    other = F.when(F.col("moneda") == "USD", "ARS").otherwise("USD")
-    corrupted = bronze.withColumn("moneda", F.when(is_victim, other).otherwise(F.col("moneda")))
+def test_homes_of_any_size_get_their_true_price_and_no_false_repair(spark):
+    draw, rows, truth = random.Random(0), [], {}
+    for area in [*draw.choices(range(25, 150), k=200), *[1.2, 1750, 3000, 20_000] * 3]:
+        price = round(area * draw.uniform(1000, 4000))
+        statements = {
+            (str(price), "USD"): "as_stated",
+            (str(price * 1520), "pesos"): "as_stated",
+            (str(price), "ARS"): "currency",
+            (str(price * 1520), "U$S"): "currency",
+            (f"{price:_}".replace("_", "."), "USD"): "separator",
+        }
+        for (stated, unit), repair in statements.items():
+            # A mistake that lands on the price of an ordinary home cannot be told from a wrong area.
+            if repair != "currency" or 25 <= area < 150:
+                truth[row_id := str(len(rows))] = repair, price
+                size = {"metros_cuadrados_totales": str(area)}
+                rows.append({"id": row_id, "precio": stated, "moneda": unit} | size)
 
-    def victim_prices(rows) -> dict:
-        victims = repair_amounts(rows, quotes, SETTINGS).where(is_victim)
-        return dict(victims.select("id", "repaired_precio_usd").collect())
+    repaired = repair_amounts(bronze_rows(spark, *rows), frame(spark, [], QUOTE_SCHEMA), SETTINGS)
 
-    truth, repaired = victim_prices(bronze), victim_prices(corrupted)
-    assert len(truth) > 500
-    assert sum(repaired[key] == price for key, price in truth.items()) >= 0.995 * len(truth)
+    assert {r.id: (r.price_repair, r.repaired_precio_usd) for r in repaired.collect()} == truth
 
 
 def test_street_variants_get_one_name_and_real_neighbours_stay_apart(spark):
@@ -81,6 +92,9 @@ def test_street_variants_get_one_name_and_real_neighbours_stay_apart(spark):
         "Naltmaar": [3],
         "Calle 122": range(1, 21),
         "Calle 12": [1],
+        "PASAJE FIRVEDAL": [1, 2],
+        "Pasaje Firvedal": [3],
+        "LOS  TILOS": [1],
         "Sin calle": [1],
         "...": [1],
         None: [1],
@@ -106,6 +120,11 @@ def test_street_variants_get_one_name_and_real_neighbours_stay_apart(spark):
         "Naltmaar": ("Naltamar", "typo"),
         "Calle 122": ("Calle 122", "standard"),
         "Calle 12": ("Calle 12", "standard"),
+        "PASAJE FIRVEDAL": ("Pasaje Firvedal", "spelling"),
+        "Pasaje Firvedal": ("Pasaje Firvedal", "standard"),
+        "LOS  TILOS": ("Los Tilos", "spelling"),
+        "Sin calle": ("Sin calle", "placeholder"),
+        "...": ("Sin calle", "placeholder"),
     }
 
 
@@ -122,6 +141,31 @@ def test_planted_typos_get_the_name_of_their_street(spark, data_dir):
     assert len(restored) > 200 and sum(restored) >= 0.95 * len(restored)
 
 
+def test_generated_streets_get_their_true_names_and_none_is_merged(spark):
+    draw, syllables = random.Random(0), "bel cor dan fir gal lun mar nal pol ros tur ven".split()
+    streets = sorted({"".join(draw.sample(syllables, 3)).title() for _ in range(300)})
+    truth, rows = {street: street for street in streets}, []
+    for street in streets:
+        rows += [{"calle": street, "numero": str(door)} for door in range(1, draw.randint(2, 6))]
+        if draw.random() < 0.3:
+            at = draw.randrange(1, 8)
+            slip = draw.choice([street[at + 1], street[at] + street[at : at + 2], street[at + 1] + street[at]])
+            truth[typo := street[:at] + slip + street[at + 2 :]] = street
+            rows.append({"calle": typo, "numero": "900"})
+
+    directory = street_directory(prepare_listings(bronze_rows(spark, *rows), SETTINGS))
+
+    names, typos = dict(directory.select("calle", "standard_name").collect()), truth.keys() - streets
+    assert all(names[street] == street for street in streets)
+    assert sum(names[typo] == truth[typo] for typo in typos) >= 0.9 * len(typos) > 50
+
+
+def test_every_spelling_in_bronze_gets_a_name(spark, medium_dir):
+    spellings = read_bronze(spark, medium_dir).select("calle").dropna().distinct()
+    named = matching.standardize_street_names(spark, medium_dir).dropna()
+    assert column(named, "calle") == column(spellings, "calle")
+
+
 def test_standard_streets_reveal_more_cross_listings(spark, medium_dir):
     raw, standardized = (
         query(spark, medium_dir).agg(F.sum(F.col("url_count") - 1)).first()[0]
