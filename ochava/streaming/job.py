@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ochava.operators.lookup import broadcast_if_small
 from ochava.settings import LoadSettings
 from ochava.sources.scratch import materialized
 from ochava.sources.snapshots import append_batch, read_batches
@@ -73,14 +72,9 @@ class PerAdJob(BronzeStreamJob):
     def _merge(self, known: DataFrame, arrivals: DataFrame, batch_id: int) -> None:
         """Store what follows from the arrivals and the remembered rows that they concern."""
 
-    def _is_due(self, arrivals: DataFrame) -> Column:
-        """Which remembered rows a batch concerns although it does not mention them."""
-        return F.lit(False)
-
-    def _concerned(self, arrivals: DataFrame) -> DataFrame:
-        mentioned = arrivals.select(*self.KEY, F.lit(True).alias("_mentioned")).distinct()
-        marked = self._state.read().join(broadcast_if_small(mentioned), list(self.KEY), "left")
-        return marked.where(F.col("_mentioned") | self._is_due(arrivals)).drop("_mentioned")
+    def _is_due(self, arrivals: DataFrame) -> Column | None:
+        """Which remembered rows, if any, a batch concerns although it does not mention them."""
+        return None
 
     def absorb(self, bronze: DataFrame, batch_id: int) -> None:
         """Merge one batch of bronze rows, unless it has been merged before."""
@@ -90,7 +84,8 @@ class PerAdJob(BronzeStreamJob):
             self._merge(self._state.read(), self._reduce(bronze), batch_id)
         elif last_batch < batch_id:
             with materialized(self._reduce(bronze)) as arrivals:
-                self._merge(self._concerned(arrivals), arrivals, batch_id)
+                concerned = self._state.read(arrivals, self._is_due(arrivals))
+                self._merge(concerned, arrivals, batch_id)
 
     def _writer(self, bronze: DataFrame) -> DataStreamWriter:
         return bronze.writeStream.foreachBatch(self.absorb)

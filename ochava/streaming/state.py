@@ -1,17 +1,26 @@
-"""Per-key state that a batch updates without rewriting the keys it does not touch."""
+"""Per-key state that a batch updates without shuffling or rewriting the keys it does not touch."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ochava.operators.lookup import broadcast_if_small
 from ochava.operators.ranking import best_per_group
+from ochava.sources import files
+from ochava.sources.buckets import read_buckets, write_buckets
 from ochava.sources.snapshots import Snapshots
 
 
+def _bucket_count(spark: SparkSession, folder: str) -> int:
+    """The session's number of shuffle partitions when the state began, as in Spark's own state."""
+    if not files.child_names(spark, folder):
+        files.make_folder(spark, f"{folder}/{spark.conf.get('spark.sql.shuffle.partitions')}")
+    return int(files.child_names(spark, folder)[0])
+
+
 class KeyedTable:
-    """One row per key, stored as a full snapshot and the rows that later batches changed.
+    """One row per key, stored as a snapshot, bucketed by key, and the rows that later batches changed.
 
     Both are numbered by batch id, which tells a replayed batch from a new one.
 
@@ -31,6 +40,7 @@ class KeyedTable:
         self._key = list(key)
         self._schema = schema
         self._compact_after = compact_after
+        self._buckets = _bucket_count(spark, f"{folder}/buckets")
         self._snapshots = Snapshots(spark, f"{folder}/snapshots")
         self._changes = Snapshots(spark, f"{folder}/changes", keep=2 * compact_after)
 
@@ -42,23 +52,51 @@ class KeyedTable:
         compacted = self._snapshots.version()
         return [self._changes.folder(n) for n in self._changes.versions() if n > compacted]
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot, folders = self._snapshots.read(self._schema), self._recent_changes()
+    def _snapshot(self) -> DataFrame:
+        if (folder := self._snapshots.current()) is None:
+            return self._snapshots.read(self._schema)
+        return read_buckets(self._spark, folder, self._schema, self._key, self._buckets)
+
+    def read(self, keys: DataFrame | None = None, or_where: Column | None = None) -> DataFrame:
+        """The current row of every key, or only those with the stored ``keys``.
+
+        Args:
+            or_where: Also return the current rows that meet this condition, whatever their key.
+        """
+        snapshot, folders = self._snapshot(), self._recent_changes()
         if not folders:
-            return snapshot
+            return self._narrowed(snapshot, keys, or_where)
         changes = self._spark.read.schema(self._schema).parquet(*folders)
         unchanged = snapshot.join(broadcast_if_small(changes), self._key, "left_anti")
         # Folder names sort like their batch ids.
         dated = changes.withColumn("_file", F.col("_metadata.file_path"))
-        latest = best_per_group(dated, self._key, [F.desc("_file")]).drop("_file")
-        return latest.unionByName(unchanged)
+        if or_where is None:
+            latest = best_per_group(self._narrowed(dated, keys), self._key, [F.desc("_file")])
+        else:
+            latest = best_per_group(dated, self._key, [F.desc("_file")])
+            latest = self._narrowed(latest, keys, or_where)
+        return latest.drop("_file").unionByName(self._narrowed(unchanged, keys, or_where))
+
+    def _narrowed(
+        self, rows: DataFrame, keys: DataFrame | None, or_where: Column | None = None
+    ) -> DataFrame:
+        if keys is None:
+            return rows
+        wanted = keys.select(*self._key, F.lit(True).alias("_wanted")).distinct()
+        marked = rows.join(broadcast_if_small(wanted), self._key, "left")
+        kept = F.col("_wanted") if or_where is None else F.col("_wanted") | or_where
+        return marked.where(kept).select(*rows.columns)
+
+    def _write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
+        staged = self._snapshots.pending()
+        write_buckets(rows, staged.path, self._key, self._buckets)
+        self._snapshots.commit(staged, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace the row of each key in ``rows``."""
         if self.last_batch() < 0:
-            self._snapshots.write(rows, batch_id)
+            self._write_snapshot(rows, batch_id)
             return
         self._changes.write(rows, batch_id)
         if len(self._recent_changes()) >= self._compact_after:
-            self._snapshots.write(self.read(), batch_id)
+            self._write_snapshot(self.read(), batch_id)
