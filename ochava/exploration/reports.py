@@ -1,11 +1,10 @@
 """The profiles that tell how raw listings have to be cleaned."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ochava.exploration.stages import filter_priced_listings, parse_listings
+from ochava.functions.arithmetic import percent_of
 from ochava.functions.parsing import parse_finite_float
 from ochava.operators import profiling
 from ochava.operators.reshape import stack_measures
@@ -50,13 +49,18 @@ def null_advice(bronze: DataFrame) -> DataFrame:
 
 def category_distribution(bronze: DataFrame) -> DataFrame:
     """How often each spelling of operation, currency and condition occurs."""
-    parts = [
-        profiling.value_distribution(bronze, name, places).select(
-            F.lit(name).alias("column_name"), "*"
-        )
+    values = {name: F.col(name) for name in _CATEGORIES}
+    stacked = stack_measures(bronze, [], values, name="column_name", value="raw_value")
+    counts = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("total"))
+    shares = (
+        F.when(F.col("column_name") == name, percent_of(F.col("total"), F.col("all_rows"), places))
         for name, places in _CATEGORIES.items()
-    ]
-    return reduce(DataFrame.unionByName, parts).orderBy("column_name", F.desc("total"), "raw_value")
+    )
+    return (
+        counts.withColumn("all_rows", bronze.agg(F.count("*")).scalar())
+        .select(*counts.columns, F.coalesce(*shares).alias("pct"))
+        .orderBy("column_name", F.desc("total"), "raw_value")
+    )
 
 
 def rooms_distribution(bronze: DataFrame) -> DataFrame:

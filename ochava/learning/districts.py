@@ -24,7 +24,7 @@ _SLOTS = 10**9
 
 
 def _clues(addresses: DataFrame) -> DataFrame:
-    """One row per address and distinct ``clue``. All share the empty clue as a fallback."""
+    """One row per address and distinct ``clue``, without the address's text."""
     text = F.lower(F.upper("ubicacion"))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
     # A phrase runs between digits or punctuation. Marking it keeps it apart from a lone word.
@@ -32,8 +32,8 @@ def _clues(addresses: DataFrame) -> DataFrame:
         F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M} ]*"), 0),
         lambda phrase: F.concat(F.lit("="), F.rtrim(phrase)),
     )
-    clues = F.array_distinct(F.concat(words, phrases, F.lit([""])))
-    return addresses.withColumn("clue", F.explode(clues))
+    clues = F.array_distinct(F.concat(words, phrases))
+    return addresses.withColumn("clue", F.explode(clues)).drop("ubicacion")
 
 
 def predict_districts(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFrame:
@@ -44,25 +44,31 @@ def predict_districts(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> Data
         .groupBy("ubicacion")
         .agg(F.when(F.min(ruled) == F.max(ruled), F.min(ruled)).alias("known_partido"))
         .select("ubicacion", is_held_out("ubicacion").alias("held_out"), "known_partido")
+        .withColumn("address", F.monotonically_increasing_id())
     )
     # Districts go by number, so that choosing an address's best clue needs no sort.
     districts = F.lit(sorted({rule.zone_label for rule in zone_rules})).cast("array<string>")
     reliability = F.max("count") / (F.sum("count") + _DOUBT)
     commonest = F.max(F.struct("count", "district"))["district"]
-    decisions = (
-        _clues(addresses.where("known_partido IS NOT NULL AND NOT held_out"))
-        .groupBy("clue", "known_partido")
-        .count()
-        .withColumn("district", F.array_position(districts, F.col("known_partido")))
-        .groupBy("clue")
-        .agg((F.floor(reliability * _SLOTS) * _SLOTS + commonest).alias("verdict"))
+    verdict = (F.floor(reliability * _SLOTS) * _SLOTS + commonest).alias("verdict")
+    taught = addresses.where("known_partido IS NOT NULL AND NOT held_out").withColumn(
+        "district", F.array_position(districts, F.col("known_partido"))
+    )
+    decisions = _clues(taught).groupBy("clue", "district").count().groupBy("clue").agg(verdict)
+    # The commonest district of all competes like a clue, and decides where no other is known.
+    fallback = taught.groupBy("district").count().agg(verdict).scalar()
+
+    best = (
+        _clues(addresses.select("address", "ubicacion"))
+        .join(as_lookup(decisions), "clue")
+        .groupBy("address")
+        .agg(F.max("verdict").alias("verdict"))
     )
-    best_district = (F.max("verdict") % _SLOTS).cast("int")
+    best_district = (F.greatest("verdict", fallback) % _SLOTS).cast("int")
     return (
-        _clues(addresses)
-        .join(as_lookup(decisions), "clue", "left")
-        .groupBy(*addresses.columns)
-        .agg(F.element_at(districts, best_district).alias("predicted_partido"))
+        addresses.join(best, "address", "left")
+        .withColumn("predicted_partido", F.element_at(districts, best_district))
+        .drop("address", "verdict")
     )
 
 

@@ -9,13 +9,45 @@ from pyspark.sql import functions as F
 from ochava.functions.parsing import AMOUNT
 from ochava.functions.similarity import piece_keys, probe_keys
 from ochava.matching.fingerprints import FINGERPRINT, fingerprinted
+from ochava.operators.lookup import broadcast_if_small
 from ochava.operators.ranking import best_per_group
 from ochava.sources.scratch import materialize
 
 _DOOR = ["tipo_operacion", "numero", "piso"]
+_PAIRS_PER_TASK = 5_000_000
 
 
-def _similar_homes(homes: DataFrame, max_edits: int, max_area_ratio: Decimal) -> DataFrame:
+def _tasks_for(rows: DataFrame, pairs: str) -> int:
+    """Spark sizes tasks by their input, and here a small input can give a vast output."""
+    total = rows.agg(F.sum(F.expr(pairs))).first()[0] or 0
+    return max(rows.sparkSession.sparkContext.defaultParallelism, int(total / _PAIRS_PER_TASK))
+
+
+def _join_in_tiles(firsts: DataFrame, seconds: DataFrame, shard_rows: int) -> DataFrame:
+    """Join on ``block``, with each large block cut into tiles of about ``shard_rows`` squared."""
+    sides = firsts.select("block", F.lit(True).alias("is_first")).union(
+        seconds.select("block", F.lit(False))
+    )
+    counts = {"firsts": F.count_if("is_first"), "seconds": F.count_if(~F.col("is_first"))}
+    shards = (F.ceil(count / shard_rows).alias(name) for name, count in counts.items())
+    large = materialize(sides.groupBy("block").agg(*shards).where("firsts * seconds > 1"))
+    tasks = _tasks_for(large, f"double(firsts * seconds) * {shard_rows**2}")
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        rows = rows.join(broadcast_if_small(large), "block", "left").fillna(1, list(counts))
+        own_shard = F.pmod(F.xxhash64(side), f"{side}s")
+        every_shard = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        rows = rows.withColumns({f"{side}s": own_shard, f"{other}s": every_shard})
+        return rows.repartition(tasks, "block", *counts)
+
+    # Spark would size both sides by their files, before the explosion, and might broadcast one.
+    partners = tiled(seconds, "second", "first").hint("merge")
+    return tiled(firsts, "first", "second").join(partners, ["block", *counts]).drop("block", *counts)
+
+
+def _similar_homes(
+    homes: DataFrame, max_edits: int, max_area_ratio: Decimal, shard_rows: int
+) -> DataFrame:
     """Each pair of similar fingerprints once, as ``first`` and ``second``, with their ``ads``.
 
     Two homes are compared only if they share the door, a band of area and a piece of the street
@@ -44,15 +76,13 @@ def _similar_homes(homes: DataFrame, max_edits: int, max_area_ratio: Decimal) ->
     first, second = F.col("first"), F.col("second")
     is_longer = F.length(first.calle) > F.length(second.calle)
     areas = (first.m2_totales, second.m2_totales)
-    # Spark would size both sides by their files, before the explosion, and might broadcast one.
     return (
-        longer.join(shorter.hint("merge"), "block")
+        _join_in_tiles(longer, shorter, shard_rows)
         .where(" AND ".join(f"first.{name} = second.{name}" for name in _DOOR))
         .where(is_longer | (first < second) | ((first == second) & (F.col("first_ads") > 1)))
         .where(F.greatest(*areas) <= F.least(*areas) * max_area_ratio)
         .withColumn("street_edits", F.levenshtein(first.calle, second.calle, max_edits))
         .where("street_edits >= 0")
-        .drop("block")
         .distinct()
     )
 
@@ -70,8 +100,8 @@ def near_duplicates(
     is not part of the result.
 
     Args:
-        shard_ads: The ads of a home are split into shards of about this many, so that the pairs of
-            a much-advertised home are written by many tasks.
+        shard_ads: The ads of a home, and the homes of a block, are split into shards of about this
+            many, so that many tasks share the pairs of a crowded one.
     """
     latest_first = [F.desc("fecha_publicacion"), *map(F.asc, FINGERPRINT)]
     latest = best_per_group(fingerprinted(listings), ["url"], latest_first)
@@ -85,13 +115,13 @@ def near_duplicates(
     shard = F.coalesce(F.pmod(F.xxhash64("url"), shard_count("ads")), F.lit(0))
     sharded = ads.join(crowded, FINGERPRINT, "left").select(F.struct(*FINGERPRINT), shard, "url")
 
-    pairs = _similar_homes(homes, max_edits, max_area_ratio)
+    pairs = materialize(_similar_homes(homes, max_edits, max_area_ratio, shard_ads))
+    tasks = _tasks_for(pairs, "double(first_ads) * second_ads")
     for side in ("first", "second"):
         shards = F.sequence(F.lit(0), shard_count(f"{side}_ads") - 1)
         pairs = (
             pairs.withColumn("shard", F.explode(shards))
-            # Spark sizes tasks by their input, and here a small input can give a vast output.
-            .repartition(listings.sparkSession.sparkContext.defaultParallelism, side, "shard")
+            .repartition(tasks, side, "shard")
             .join(sharded.toDF(side, "shard", f"{side}_url"), [side, "shard"])
         )
     return pairs.where("first != second OR first_url < second_url").select(

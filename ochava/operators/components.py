@@ -7,6 +7,7 @@ each time, which shrinks even a long chain by a constant factor per pass (Bögeh
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ochava.operators.lookup import broadcast_if_small
 from ochava.operators.tasks import ship_with_tasks
-from ochava.sources.scratch import materialize
+from ochava.sources.scratch import materialize, materialized
 
 ship_with_tasks(__name__)
 
@@ -75,7 +76,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _simple_links(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
-    return materialize(ordered.toDF("a", "b").distinct())
+    return ordered.toDF("a", "b").distinct()
 
 
 def connected_components(links: DataFrame, chunk_links: int = 250_000) -> DataFrame:
@@ -85,14 +86,19 @@ def connected_components(links: DataFrame, chunk_links: int = 250_000) -> DataFr
         links: Two columns of one type, each row an undirected link.
         chunk_links: How many links a task holds in memory at a time.
     """
-    links = _simple_links(links.toDF("a", "b"))
-    passes = []
-    while not links.isEmpty():
-        leaders = materialize(_leaders(links, len(passes), chunk_links))
-        passes.append(leaders)
-        links = _simple_links(_follow(_follow(links, "a", leaders), "b", leaders))
-
-    components = passes.pop() if passes else links
-    for leaders in reversed(passes):
-        components = materialize(_follow(leaders, "leader", components))
-    return components.toDF("node", "component")
+    with ExitStack() as scratch:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(rows))
+
+        links = keep(_simple_links(links.toDF("a", "b")))
+        passes = []
+        while not links.isEmpty():
+            leaders = keep(_leaders(links, len(passes), chunk_links))
+            passes.append(leaders)
+            links = keep(_simple_links(_follow(_follow(links, "a", leaders), "b", leaders)))
+
+        components = passes.pop() if passes else links
+        for step, leaders in enumerate(reversed(passes)):
+            components = _follow(leaders, "leader", keep(components) if step else components)
+        return materialize(components.toDF("node", "component"))

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ochava.operators.barriers import keep_where
+from ochava.operators.lookup import as_lookup
 from ochava.plans import silver
 from ochava.rules import CleaningRules
 from ochava.settings import LoadSettings
@@ -20,19 +22,22 @@ def _first_failure(tests: Mapping[str, Column]) -> Column:
 def rejected_rows(bronze: DataFrame, rules: CleaningRules, settings: LoadSettings) -> DataFrame:
     """The bronze rows that are not in silver, unchanged, with the first test that each fails.
 
-    They are whatever the silver load's own steps do not pick, so the two always add up. Identical
-    rows are told apart by their place in their file, so ``bronze`` must be read from Parquet.
+    Rows that fail a test of their own go straight from the scan to the result. Only those that pass
+    meet the silver load's choice among duplicates, so the two always add up. Identical rows are told
+    apart by their place in their file, so ``bronze`` must be read from Parquet.
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
     rows = bronze.withColumn("_origin", place)
     bounds = materialize(silver.outlier_bounds(silver.prepare_listings(bronze, settings), settings))
-    picked = silver.deduplicate(silver.trimmed_listings(rows, settings, bounds), rules)
 
-    left_out = rows.join(picked.select("_origin"), "_origin", "left_anti")
-    reason = _first_failure(silver.validity_tests() | silver.outlier_tests())
-    return silver.with_bounds(silver.type_listings(left_out, settings), bounds).select(
-        *bronze.columns, F.coalesce(reason, F.lit("duplicate")).alias("reason")
-    )
+    reason = _first_failure(silver.validity_tests() | silver.outlier_tests()).alias("reason")
+    judged = silver.with_bounds(silver.type_listings(bronze, settings), bounds)
+    failed = keep_where(judged.select(*bronze.columns, reason), F.isnotnull("reason"))
+
+    passed = silver.trimmed_listings(rows, settings, bounds)
+    picked = as_lookup(silver.deduplicate(passed, rules).select("_origin"))
+    duplicates = passed.join(picked, "_origin", "left_anti")
+    return failed.union(duplicates.select(*bronze.columns, F.lit("duplicate")))
 
 
 def load_quarantine(

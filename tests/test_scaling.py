@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ochava import CleaningRules
 from ochava.cleaning import queries as cleaning
+from ochava.learning import queries as learning
 from ochava.market import queries as market
 from ochava.market.comparables import comparable_valuation
 from ochava.matching import queries as matching
@@ -17,8 +18,11 @@ from ochava.operators.upsert import upsert_newer
 from ochava.plans import queries as plans
 from ochava.plans.silver import LISTING_KEY, build_silver, prepare_listings, priced_listings
 from ochava.quality import queries as quality
+from ochava.quality.quarantine import rejected_rows
 from ochava.sources.extracts import read_bronze, read_silver
-from tests.builders import SETTINGS
+from ochava.sources.scratch import materialize
+from ochava.streaming.state import KeyedTable
+from tests.builders import SETTINGS, column, frame
 from tests.comparison import assert_matches_sql
 from tests.sql_twins import SQL_TWINS
 
@@ -41,6 +45,13 @@ def executed_plan(capsys, configure):
     return run
 
 
+def shuffled_columns(rows: DataFrame, capsys) -> list[set[str]]:
+    """For each shuffle of the plan, the names of the columns that it moves."""
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def test_silver_scans_twice_and_deduplicates_before_its_shuffle(spark, small_dir, executed_plan):
     plan = executed_plan(build_silver(read_bronze(spark, small_dir), CleaningRules(), SETTINGS))
     assert plan.count("FileScan") == plan.count("StringStartsWith(url,https)") == 2
@@ -67,6 +78,48 @@ def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, small_dir, execu
     assert (unchanged.count(), changed.count()) == (stored.count() - 5, 5)
 
 
+def test_a_key_that_is_stored_twice_is_replaced_by_one_row(spark):
+    schema = "key string, version int"
+    stored = materialize(frame(spark, [("a", 1), ("a", 2), ("b", 1), ("b", 9)], schema))
+    merged = upsert_newer(stored, frame(spark, [("a", 5), ("b", 5)], schema), ["key"], "version")
+    assert sorted(merged.unchanged.union(merged.changed).collect()) == [("a", 5), ("b", 9)]
+
+
+def test_the_market_view_shuffles_only_the_prices_of_middle_bins(spark, small_dir, capsys):
+    shuffles = shuffled_columns(plans.view_market_by_zone(spark, small_dir), capsys)
+    assert {"below_bin" in moved for moved in shuffles if "precio_usd" in moved} == {True}
+
+
+def test_rows_that_fail_a_test_reach_the_quarantine_unshuffled(spark, small_dir, configure, executed_plan):
+    configure(AS_IF_LARGE)
+    plan = executed_plan(rejected_rows(read_bronze(spark, small_dir), CleaningRules(), SETTINGS))
+    failures, duplicates = plan.split("LeftAnti")
+    assert "FileScan" in failures and "hashpartitioning" not in failures
+    assert "StringStartsWith(url,https)" in duplicates
+
+
+def test_an_address_is_shuffled_once_and_not_with_each_clue(spark, small_dir, configure, capsys):
+    configure(AS_IF_LARGE)
+    shuffles = shuffled_columns(learning.learned_district(spark, small_dir), capsys)
+    assert [moved for moved in shuffles if {"clue", "address"} <= moved] == [{"clue", "address"}]
+    assert sum("ubicacion" in moved for moved in shuffles) == 1
+
+
+def test_a_batch_does_not_shuffle_the_stored_state(spark, tmp_path, configure, executed_plan):
+    configure(AS_IF_LARGE)
+    state = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, note string")
+    state.upsert(spark.range(1000).withColumn("note", F.lit("old")), 0)
+    state.upsert(spark.range(2).withColumn("note", F.lit("new")), 1)
+
+    configure({"spark.sql.shuffle.partitions": 11})
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, note string")
+    concerned = reopened.read(materialize(spark.range(1, 3)), F.col("id") == 999)
+
+    assert column(concerned, "note") == ["new", "old", "old"]
+    above_snapshot = executed_plan(concerned).split("Bucketed: true")[0].rsplit("LeftOuter", 1)[1]
+    assert "ochava_buckets" in above_snapshot and "Exchange" not in above_snapshot
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, executed_plan):
     def is_broadcast(summary: DataFrame) -> bool:
         return "Broadcast" in executed_plan(spark.range(1, 5).join(lookup.as_lookup(summary), "id"))
