@@ -3,13 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from ochava.catalogue import named_queries
-from ochava.plans import refresh
+from ochava.plans import dashboard, refresh
+from ochava.plans.bronze import load_bronze
+from ochava.plans.gold import load_star
+from ochava.plans.silver import load_silver
 from ochava.quality.landing_audit import audit_files
 from ochava.quality.quarantine import load_quarantine
 from ochava.quality.reconciliation import star_integrity
@@ -17,7 +21,7 @@ from ochava.rules import CleaningRules
 from ochava.session import build_session
 from ochava.settings import LoadSettings
 from ochava.sources.extracts import read_rules, write_extracts
-from ochava.sources.landing import numbered_lines
+from ochava.sources.landing import numbered_lines, skipped_files
 from ochava.sources.tables import BRONZE, QUARANTINE, SILVER
 from ochava.sources.warehouse import Warehouse
 from ochava.streaming import arrivals
@@ -39,7 +43,7 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
 
 
 def _settings(args: argparse.Namespace) -> LoadSettings:
-    return LoadSettings(args.rate, args.run_date)
+    return LoadSettings(args.rate, args.run_date, windows_files=args.windows_files)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -66,11 +70,38 @@ def _refresh(args: argparse.Namespace) -> None:
     refresh.layer_inventory(warehouse).show(truncate=False)
 
 
+def _bronze(args: argparse.Namespace) -> None:
+    """Replace only bronze with the landed CSV files."""
+    load_bronze(_attached(args), args.landing, args.windows_files)
+
+
+def _silver(args: argparse.Namespace) -> None:
+    """Rebuild only silver from the stored bronze."""
+    warehouse, rules, settings = _attached(args), _rules(args), _settings(args)
+    load_silver(warehouse, warehouse.read(BRONZE), rules, settings)
+    if args.quarantine:
+        load_quarantine(warehouse, warehouse.read(BRONZE), rules, settings)
+
+
+def _gold(args: argparse.Namespace) -> None:
+    """Rebuild only the star from the stored silver."""
+    warehouse = _attached(args)
+    load_star(warehouse, warehouse.read(SILVER))
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """Show the count and the mean price, price per m2 and area of the chosen listings."""
+    chosen = {field.name: getattr(args, field.name) for field in fields(dashboard.Selection)}
+    listings = dashboard.selected_listings(_attached(args), dashboard.Selection(**chosen))
+    figures = dashboard.market_kpis(listings, args.by)
+    _deliver(figures.orderBy(*figures.columns), args)
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Load files as they arrive."""
     warehouse = _warehouse(args)
     if args.append:
-        stream = arrivals.append_on_arrival(warehouse, args.landing, args.every)
+        stream = arrivals.append_on_arrival(warehouse, args.landing, args.every, args.windows_files)
     else:
         stream = arrivals.refresh_on_arrival(
             warehouse, args.landing, _rules(args), _settings(args), args.every, args.delivery_unit
@@ -80,7 +111,11 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _inspect(args: argparse.Namespace) -> None:
     """Check landed files for drift, malformed lines and copies, without loading them."""
-    _deliver(audit_files(numbered_lines(build_session(), args.landing)).orderBy("file_name"), args)
+    spark = build_session()
+    lines = numbered_lines(spark, args.landing, args.windows_files)
+    _deliver(audit_files(lines).orderBy("file_name"), args)
+    if (skipped := skipped_files(spark, args.landing)) is not None:
+        print("Hidden by their names:", *(row.source_file for row in skipped.collect()))
 
 
 def _audit(args: argparse.Namespace) -> None:
@@ -110,12 +145,28 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:35}{query.__doc__}")
 
 
+def _add_filters(command: argparse.ArgumentParser) -> None:
+    for name in ("regions", "operations", "conditions", "rooms"):
+        command.add_argument(f"--{name}", nargs="+", help="only listings with one of these")
+    command.add_argument("--parking", action=argparse.BooleanOptionalAction)
+    for name in ("first-day", "last-day"):
+        command.add_argument(f"--{name}", type=date.fromisoformat, help="of publication, inclusive")
+    groups = ("partido", "anio_mes", *dashboard.FILTER_COLUMNS)
+    command.add_argument("--by", nargs="+", choices=groups, default=[], help="a row for each")
+
+
 def _parser() -> argparse.ArgumentParser:
-    warehouse, rules, load, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, rules, landing, load, quarantine, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the tables")
     warehouse.add_argument("--prefix", default="", help="put before each layer's database name")
     rules.add_argument("--rules", help="folder of extracts with rules to use instead of built-in")
-    load.add_argument("--landing", required=True, help="folder that the CSV files land in")
+    landing.add_argument("--landing", required=True, help="folder that the CSV files land in")
+    landing.add_argument(
+        "--windows-files", action="store_true", help="allow a byte order mark and CRLF line ends"
+    )
+    quarantine.add_argument("--quarantine", action="store_true", help="keep what silver drops")
     load.add_argument("--rate", type=Decimal, default=LoadSettings.ars_per_usd, help="ARS per USD")
     load.add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="for undated listings"
@@ -132,19 +183,22 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_setup, warehouse)
-    batch = command(_refresh, warehouse, rules, load)
+    command(_bronze, warehouse, landing)
+    command(_silver, warehouse, rules, load, quarantine).set_defaults(windows_files=False)
+    command(_gold, warehouse)
+    batch = command(_refresh, warehouse, rules, landing, load, quarantine)
     batch.add_argument("--merge", action="store_true", help="add to silver and gold, not replace")
-    batch.add_argument("--quarantine", action="store_true", help="keep the rows that silver drops")
-    watch = command(_watch, warehouse, rules, load)
-    watch.add_argument("--append", action="store_true", help="only append the files to bronze")
+    watch = command(_watch, warehouse, rules, landing, load)
     watch.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    watch.add_argument(
+    mode = watch.add_mutually_exclusive_group(required=True)
+    mode.add_argument("--append", action="store_true", help="only append the files to bronze")
+    mode.add_argument(
         "--delivery-unit",
         choices=arrivals.DELIVERY_UNITS,
-        default="microsecond",
-        help="files that land in the same such unit are one snapshot",
+        help="refresh all layers; files that land in the same such unit are one snapshot",
     )
-    command(_inspect, result).add_argument("--landing", required=True)
+    _add_filters(command(_dashboard, warehouse, result))
+    command(_inspect, landing, result)
     command(_audit, warehouse, result)
     command(_sql, warehouse, result).add_argument("statement")
     command(_extract, warehouse, rules).add_argument("--extracts", required=True)

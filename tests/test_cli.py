@@ -1,7 +1,10 @@
 """The command line, from landed files to a named query."""
 
+import pytest
+
 from ochava.catalogue import named_queries
 from ochava.cli import main
+from ochava.plans.views import LISTINGS_VIEW, MARKET_VIEW, YIELD_VIEW
 from tests.builders import column, csv_line, land
 
 
@@ -17,7 +20,7 @@ def test_load_merge_extract_and_query(spark, tmp_path, capsys):
 
     main(["inspect", "--landing", str(first)])
     main(["setup", *warehouse])
-    main(["watch", *warehouse, "--landing", str(first), "--rate", "1000"])
+    main(["watch", *warehouse, "--landing", str(first), "--rate", "1000", "--delivery-unit", "day"])
     main(["refresh", *warehouse, "--landing", str(second), "--merge", "--quarantine"])
     main(["audit", *warehouse])
     main(["sql", *warehouse, "SELECT sum(precio_usd) FROM cli_semantic.v_propiedades_analytics"])
@@ -31,6 +34,34 @@ def test_load_merge_extract_and_query(spark, tmp_path, capsys):
     assert column(spark.read.parquet(output), "partido") == ["capital federal", "tigre"]
 
 
+def test_single_stages_give_the_views_of_a_refresh(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land(landing, "a.csv", csv_line(), csv_line(url="https://ads.example/2", cochera="tiene"))
+    land(landing, "b.csv", csv_line(tipo_de_operacion="alquiler", precio="500"))
+    whole, staged = (["--warehouse", str(tmp_path / w), "--prefix", w] for w in ("whole_", "staged_"))
+
+    main(["refresh", *whole, "--landing", str(landing)])
+    main(["watch", *staged, "--landing", str(landing), "--append"])
+    main(["silver", *staged])
+    main(["gold", *staged])
+    main(["bronze", *staged, "--landing", str(landing)])
+
+    for view in (LISTINGS_VIEW, MARKET_VIEW, YIELD_VIEW):
+        expected = sorted(spark.table(f"whole_semantic.{view}").collect())
+        assert sorted(spark.table(f"staged_semantic.{view}").collect()) == expected != []
+
+    filters = ["--operations", "venta", "--no-parking", "--first-day", "2026-03-04"]
+    main(["dashboard", *staged, *filters, "--by", "partido", "--output", str(tmp_path / "figures")])
+    assert spark.read.parquet(str(tmp_path / "figures")).collect() == [("tigre", 1, 100_000, 2000, 50)]
+
+
+def test_watch_must_be_told_what_a_delivery_is(capsys):
+    with pytest.raises(SystemExit):
+        main(["watch", "--warehouse", "unused", "--landing", "unused"])
+    assert "--delivery-unit is required" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_a_one_line_description(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
