@@ -4,21 +4,27 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ochava.sources.files import OwnFolder
 
 
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="ochava-")).as_uri()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ochava-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:

@@ -10,6 +10,7 @@ from tests.awkward_extracts import write_awkward_extracts
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
@@ -23,6 +24,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
