@@ -1,7 +1,7 @@
 """Exact top-k dot products of sparse, non-negative vectors from a block-max inverted index.
 
-The indexed vectors are numbered and cut into blocks. Each posting list records its largest weight in
-every block, which bounds what a query can score there. Blocks are visited from the highest bound
+The indexed vectors are numbered and cut into blocks. Each posting list records its largest weight
+in every block, which bounds what a query can score there. Blocks are visited from the highest bound
 down, until no bound reaches the k-th best score (Ding and Suel, 2011; Mallia and others, 2024).
 """
 
@@ -47,7 +47,9 @@ class BlockMaxIndex(NamedTuple):
         n_blocks, weights = -(-len(vectors) // _BLOCK), weights[by_term]
         keys, starts = np.unique(terms[by_term] * n_blocks + blocks, return_index=True)
         maxima = np.maximum.reduceat(weights, starts)
-        return cls(len(vectors), n_blocks, keys, maxima, np.append(starts, len(slots)), slots, weights)
+        return cls(
+            len(vectors), n_blocks, keys, maxima, np.append(starts, len(slots)), slots, weights
+        )
 
     def search(self, queries: Sequence[Vector], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's best ``k`` vectors and their scores. Lower numbers win ties; -1 fills up."""
@@ -64,7 +66,8 @@ class BlockMaxIndex(NamedTuple):
         runs = ranges(first, n_runs)
         cells = owners(offsets).repeat(n_runs) * self.n_blocks + self.run_keys[runs] % self.n_blocks
         gains = weights.repeat(n_runs) * self.run_maxima[runs]
-        return np.bincount(cells, gains, (len(offsets) - 1) * self.n_blocks).reshape(-1, self.n_blocks)
+        bounds = np.bincount(cells, gains, (len(offsets) - 1) * self.n_blocks)
+        return bounds.reshape(-1, self.n_blocks)
 
     def _score(self, queries: tuple, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The scores of query ``rows[i]`` against every vector of ``blocks[i]``."""
@@ -92,7 +95,9 @@ class BlockMaxIndex(NamedTuple):
                 return
             blocks, promising = route[active, step], promising[active]
             found = np.full((*blocks.shape, _BLOCK), -np.inf)
-            found[promising] = self._score(queries, active[promising.nonzero()[0]], blocks[promising])
+            found[promising] = self._score(
+                queries, active[promising.nonzero()[0]], blocks[promising]
+            )
             met = blocks[:, :, None] * _BLOCK + np.arange(_BLOCK)
             found[met >= self.n_vectors] = -np.inf
 

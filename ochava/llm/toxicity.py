@@ -1,8 +1,10 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Over all words, a text's nearest neighbours share its topic and language, not its tone. So the TF-IDF
-vectors have one dimension per *cue*, a word that the examples tie to toxicity, and one more for all
-other words together, which dilutes a stray cue in a long text. Only the text enters a score.
+Over all words, a text's nearest neighbours share its topic and language, not its tone. So the
+TF-IDF vectors have one dimension per *cue*, a word that the examples tie to toxicity, and one more
+for all other words together. Frequencies enter by their square roots, so a vector shows how dense
+the cues are, and the stray ones that any long text gathers do not condemn it. Only the text enters
+a score.
 """
 
 import math
@@ -13,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ochava.llm import arrays
@@ -26,7 +28,10 @@ _WORD = re.compile(r"\w+")
 # A toxic example puts forward only its strongest words, or one that was copied many times would
 # make a cue of all its rare ones.
 _NOMINEES_PER_EXAMPLE = 6
-_OTHER_WORDS_WEIGHT = 0.5
+# A strong word explains the label, and leaves nothing for one below this share of its strength.
+_LEAST_RELATIVE_STRENGTH = 2 / 3
+# Stands for the IDF of all other words. Chosen by cross-validation within the training labels.
+_OTHER_WORDS_WEIGHT = 0.25
 # Added to cosine distances, so that an identical example has a large vote but not an infinite one.
 _LEAST_DISTANCE = 0.05
 # Slope and intercept of the calibration in the absence of evidence: half the vote scores a half.
@@ -51,7 +56,7 @@ def _term_counts(text: bytes, cues: dict[str, int]) -> dict[int, int]:
 
 
 def _unit_vector(counts: dict[int, int], idf: list[float]) -> Vector:
-    weights = [(1 + math.log(count)) * idf[term] for term, count in counts.items()]
+    weights = [math.sqrt(count) * idf[term] for term, count in counts.items()]
     length = math.hypot(*weights)
     return tuple(counts), tuple(weight / length for weight in weights)
 
@@ -120,9 +125,12 @@ def _choose_cues(examples: DataFrame, max_cues: int, keep: Keep) -> dict[str, in
         .agg(strength.alias("strength"), F.sum("toxic").alias("hits"))
         .where((F.col("hits") > 1) & (F.col("strength") > 2 * base_rate / (1 + base_rate)))
     )
-    offered = occurrences(examples.where("toxic = 1")).join(broadcast_if_small(keep(telling)), "word")
+    telling = broadcast_if_small(keep(telling))
+    offered = occurrences(examples.where("toxic = 1")).join(telling, "word")
     strongest = [F.desc("strength"), F.col("word")]
     nominees = top_per_group(offered, ["row"], strongest, _NOMINEES_PER_EXAMPLE)
+    least = F.max("strength").over(Window.partitionBy("row")) * _LEAST_RELATIVE_STRENGTH
+    nominees = nominees.withColumn("least", least).where("strength >= least")
     chosen = nominees.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
     return {row.word: number for number, row in enumerate(chosen.take(max_cues))}
 

@@ -45,19 +45,28 @@ def test_unseen_texts_are_told_apart_with_evidence(spark, model):
     rows = [(i, insulting(i, i - 995) if i % 2 else prose(i, i - 995)) for i in range(1000, 1100)]
     for row in model.score(documents(spark, rows)).collect():
         assert row.score > 0.9 if row.doc_id % 2 else row.score < 0.1
-        assert set(row.cues) & set(INSULTS) == {word for word in INSULTS if word in row.text.lower()}
+        assert set(row.cues) & set(INSULTS) == {
+            word for word in INSULTS if word in row.text.lower()
+        }
         assert row.neighbours[0].toxic_share == row.doc_id % 2
 
 
 def test_odd_rows_have_their_stated_results(spark, model):
-    late_insults = f"{prose('long', 100_000)} {' '.join(INSULTS * 50)}"
+    late_insults = f"{prose('long', 100_000)} {' '.join(INSULTS * 1000)}"
     rows = [(None, None), (1, ""), (1, ""), (2, "plain words"), (3, late_insults)]
     found = model.score(with_clashes(documents(spark, rows), "score")).collect()
-    assert len({row.score for row in found[:4]}) == 1 and found[0].score < 0.1 < 0.5 < found[4].score
+    assert len(
+        {row.score for row in found[:4]}
+    ) == 1 and found[0].score < 0.1 < 0.5 < found[4].score
     assert all(map(clashes_survive, found))
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_stray_cues_do_not_condemn_a_very_long_text(spark, model):
+    book = f"{' '.join(INSULTS)} {prose('long', 100_000)}"
+    assert model.score(documents(spark, [(1, book)])).first().score < 0.1
+
+
 def test_without_examples_nothing_is_rejected(spark):
     untrained = fit_toxicity_model(documents(spark, []), labels(spark, []))
     row = untrained.score(documents(spark, [(1, insulting(1, 5))])).first()
@@ -72,5 +81,4 @@ def test_held_out_documents_are_scored_well(spark, data_dir):
         *(F.sum(F.expr(value)) for value in ("predicted * toxic", "predicted", "toxic")),
         F.avg(F.expr("pow(score - toxic, 2)")),
     ).first()
-    print(hits, flagged, toxic, brier)
     assert hits / flagged > 0.9 and hits / toxic > 0.85 and brier < 0.025
