@@ -6,8 +6,8 @@
 3. Similar sets share a token of their prefixes. Tokens with the same first owner form one *cell*,
    so a set travels to a few cells instead of once per token.
 4. Cells are cut into tiles of bounded size, and each tile is joined in a prefix tree.
-5. A crowded cell first joins only neighbouring chunks. That connects a large group of near copies in
-   linear time; only the sets that it leaves outside the group then meet all other chunks.
+5. A crowded cell first joins only neighbouring chunks. That connects a large group of near copies
+   in linear time; only the sets that it leaves outside the group then meet all other chunks.
 
 No link that could change a group is missed. N-grams are compared by their 64-bit hashes.
 """
@@ -56,8 +56,8 @@ def _suspects(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """The ids of all documents that may have a partner.
 
     If two sets overlap in ``o`` tokens, the first ``k`` of those lie within the first
-    ``size - o + k`` of either. Here ``k`` is a tenth of the smaller set, which is more than a common
-    header or footer provides.
+    ``size - o + k`` of either. Here ``k`` is a tenth of the smaller set, which is more than a
+    common header or footer provides.
     """
 
     def emit(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -112,7 +112,9 @@ def _cell_members(ordered: DataFrame, threshold: Fraction, keep: Keep) -> DataFr
     return postings.join(cells, "shingle").select("cell", "set_id", "size").distinct()
 
 
-def _tile_links(tiles: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+def _tile_links(
+    tiles: DataFrame, ordered: DataFrame, threshold: Fraction, every_pair: bool
+) -> DataFrame:
     """Join the sets of each ``tile``, except those whose ``group`` is already the same."""
 
     def join(tile: pa.Table) -> pa.Table:
@@ -125,7 +127,7 @@ def _tile_links(tiles: DataFrame, ordered: DataFrame, threshold: Fraction) -> Da
         offsets = arrays.offsets_of(shared)[arrays.offsets_of(tokens.value_lengths().to_numpy())]
         ids, sizes = tile["set_id"].to_numpy(), tile["size"].to_numpy()
         tree = PrefixTree(numbers[codes[shared]], offsets, sizes)
-        found = list(tree.links(threshold, tile["group"].to_numpy()))
+        found = list(tree.links(threshold, tile["group"].to_numpy(), every_pair))
         a, b, overlap = np.array(found, np.int64).reshape(-1, 3).T
         similarity = overlap / (sizes[a] + sizes[b] - overlap)
         return pa.table({"a": ids[a], "b": ids[b], "similarity": similarity})
@@ -177,25 +179,43 @@ def _with_group(sets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _link_sets(
-    sets: DataFrame, threshold: Fraction, chunk_shingles: int, keep: Keep
+    sets: DataFrame, threshold: Fraction, every_pair: bool, chunk_shingles: int, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
-    """Links that span the groups of similar sets, and those groups."""
+    """Links between similar sets, and the components that they form."""
     ordered = keep(_in_frequency_order(sets, keep))
     members = keep(_cell_members(ordered, threshold, keep))
     chunks = members.groupBy("cell").agg(_chunk_count(chunk_shingles, F.lit(True)).alias("chunks"))
     crowds = keep(chunks.where("chunks > 2"))
     members = members.join(broadcast_if_small(crowds), "cell", "left").fillna({"chunks": 1})
 
-    links = keep(_tile_links(_neighbour_tiles(members), ordered, threshold))
+    links = keep(_tile_links(_neighbour_tiles(members), ordered, threshold, every_pair))
     components = connected_components(links.select("a", "b"))
     if crowds.isEmpty():
         return links, components
-    crowded = keep(_with_group(members.where("chunks > 2"), components))
+    settled = components.limit(0) if every_pair else components
+    crowded = keep(_with_group(members.where("chunks > 2"), settled))
     tiles = _remaining_tiles(crowded, chunk_shingles, keep)
-    links = links.union(keep(_tile_links(tiles, ordered, threshold)))
+    links = links.union(keep(_tile_links(tiles, ordered, threshold, every_pair)))
     return links, connected_components(links.select("a", "b"))
 
 
+def _link_counts(rows: DataFrame, named: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``digest``, the other documents with the same set or a similar one."""
+    copies = rows.groupBy("digest").count().join(named.select("digest", "set_id"), "digest")
+    ends = links.select("a", "b").union(links.select("b", "a")).distinct()
+    similar = ends.join(copies, F.col("b") == F.col("set_id")).groupBy(F.col("a").alias("set_id"))
+    similar = similar.agg(F.sum("count").alias("similar"))
+    counted = copies.join(similar, "set_id", "left")
+    return counted.selectExpr("digest", "count - 1 + coalesce(similar, 0) AS n_links")
+
+
+def _between_documents(links: DataFrame, named: DataFrame) -> DataFrame:
+    for end in "ab":
+        ids = broadcast_if_small(named).select(F.col("set_id").alias(end), "same_set_id")
+        links = links.join(ids, end).drop(end).withColumnRenamed("same_set_id", end)
+    return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
+
+
 @dataclass(frozen=True)
 class NearCopies:
     """What :func:`find_near_copies` finds.
@@ -203,8 +223,7 @@ class NearCopies:
     Attributes:
         docs: The input with ``n_shingles``; ``same_set_id``, the least id with the very same set;
             and ``component_id``, the least id that links lead to.
-        links: The evidence: ``a``, ``b`` and ``similarity`` for enough pairs of ``same_set_id`` to
-            connect each component. Further pairs within a component are not listed.
+        links: ``a``, ``b`` and ``similarity`` for similar pairs of ``same_set_id``.
     """
 
     docs: DataFrame
@@ -212,17 +231,23 @@ class NearCopies:
 
 
 def find_near_copies(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, chunk_shingles: int = 200_000
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    every_pair: bool = False,
+    chunk_shingles: int = 200_000,
 ) -> NearCopies:
-    """Link documents whose sets of ``words``-grams have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose sets of ``words``-grams reach a Jaccard similarity of ``threshold``.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A ``text`` of fewer
-    words is one n-gram. A null text or one without words has the empty set and is linked to nothing.
-    Neither is a row with a null ``doc_id``, whose new ids are null. Rows that share an id each get
-    the answer for their own text. Columns named like the new ones are replaced.
+    words is one n-gram. A null text or one without words has the empty set and is linked to
+    nothing. Neither is a row with a null ``doc_id``, whose new ids are null. Rows that share an id
+    each get the answer for their own text. Columns named like the new ones are replaced.
 
     Args:
         threshold: Read as a decimal number and compared exactly.
+        every_pair: List all links between different sets, and add each document's ``n_links``. That
+            is quadratic in a large group; by default the links just suffice to connect each one.
         chunk_shingles: About half of the n-grams that a task holds in one prefix tree.
     """
     exact = Fraction(str(threshold)).limit_denominator(1_000_000)
@@ -236,23 +261,22 @@ def find_near_copies(
         rows = keep(_with_sets(texts.join(suspects, "doc_id", "left_semi"), words))
         sets = best_per_group(rows.where(F.size("shingles") > 0), ["digest"], [F.col("row")])
         sets = keep(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        links, components = _link_sets(sets, exact, chunk_shingles, keep)
+        links, components = _link_sets(sets, exact, every_pair, chunk_shingles, keep)
 
         named = sets.select("set_id", "digest", F.col("row.doc_id").alias("same_set_id"))
         named = keep(_with_group(named, components))
         least = keep(named.groupBy("group").agg(F.min("same_set_id").alias("component_id")))
-        answers = rows.select("row", "digest").distinct().join(broadcast_if_small(named), "digest")
-        answers = answers.join(broadcast_if_small(least), "group")
-        answers = store(answers.select("row", "same_set_id", "component_id"))
-        for end in "ab":
-            ids = broadcast_if_small(named).select(F.col("set_id").alias(end), "same_set_id")
-            links = links.join(ids, end).drop(end).withColumnRenamed("same_set_id", end)
-        links = links.select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
-        links = store(links.toDF("a", "b", "similarity"))
+        rows = rows.select("row", "digest").distinct()
+        per_set = named.join(broadcast_if_small(least), "group").drop("group", "set_id")
+        if every_pair:
+            per_set = per_set.join(_link_counts(rows, named, links), "digest")
+        answers = store(rows.join(per_set, "digest").drop("digest"))
+        links = store(_between_documents(links, named))
 
     count = per_slice(lambda batch: pa.array(np.diff(shingle_sets(batch, words)[1])), "long")
     key = spare_name(docs, "row")
     counted = docs.withColumns({"n_shingles": count(utf8("text")), key: row_key()})
     joined, answer = look_up(counted, F.col(key), broadcast_if_small(answers))
-    ids = {name: F.coalesce(F.col(answer)[name], "doc_id") for name in answers.columns[1:]}
-    return NearCopies(joined.withColumns(ids).drop(key, answer), links.distinct())
+    alone = {"same_set_id": F.col("doc_id"), "component_id": F.col("doc_id"), "n_links": F.lit(0)}
+    added = {name: F.coalesce(F.col(answer)[name], alone[name]) for name in answers.columns[1:]}
+    return NearCopies(joined.withColumns(added).drop(key, answer), links.distinct())

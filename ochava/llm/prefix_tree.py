@@ -8,7 +8,7 @@ cannot bring it to the threshold.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 
@@ -24,7 +24,7 @@ class PrefixTree:
     """Sets as paths of tokens that are numbered from 0 in the global order.
 
     Args:
-        tokens: With ``offsets``, each set's ascending tokens. Those in no other set may be left out.
+        tokens: With ``offsets``, each set's ascending tokens. Unshared ones may be left out.
         sizes: The full size of each set.
     """
 
@@ -50,8 +50,10 @@ class PrefixTree:
         on_edge = passed & self._bits[path, words]
         return tuple(np.bitwise_count(bits).sum(1, dtype=int) for bits in (passed, on_edge))
 
-    def links(self, threshold: Fraction, groups: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Similar pairs with their overlap: enough to connect all that any similar pairs connect.
+    def links(
+        self, threshold: Fraction, groups: np.ndarray, every_pair: bool = False
+    ) -> Iterator[tuple[int, int, int]]:
+        """Similar pairs with their overlap: all, or just enough to connect the same sets.
 
         Sets with the same number in ``groups`` are known to be connected, and are not compared.
         """
@@ -80,7 +82,8 @@ class PrefixTree:
                 bounds = [first, *(first + 1 + np.flatnonzero(forks == end)), stop]
                 nodes += [(a, b, end, probes, overlap, left) for b, a in pairwise(bounds[::-1])]
                 continue
-            met, witnesses = np.unique(groups[probes], return_index=True)
-            groups[np.isin(groups, met)] = groups[first]
-            for witness in witnesses:
-                yield self._sets[probes[witness]], self._sets[first], overlap[witness]
+            if not every_pair:
+                met, witnesses = np.unique(groups[probes], return_index=True)
+                groups[np.isin(groups, met)] = groups[first]
+                probes, overlap = probes[witnesses], overlap[witnesses]
+            yield from zip(self._sets[probes], repeat(self._sets[first]), overlap)

@@ -52,6 +52,8 @@ def test_the_prefix_tree_connects_what_all_pairs_connect(sets, threshold):
     assert all(overlap == len(sets[a] & sets[b]) for a, b, overlap in links)
     expected = least_reachable(range(len(sets)), similar_pairs(dict(enumerate(sets)), threshold))
     assert least_reachable(range(len(sets)), [link[:2] for link in links]) == expected
+    pairs = (sorted(link[:2]) for link in tree.links(threshold, np.arange(len(sets)), True))
+    assert sorted(map(tuple, pairs)) == list(similar_pairs(dict(enumerate(sets)), threshold))
 
 
 @pytest.mark.parametrize(("n", "threshold", "chunk_shingles"), [(4, 0.85, 200_000), (5, 0.8, 500)])
@@ -74,6 +76,20 @@ def test_components_equal_brute_force(spark, n, threshold, chunk_shingles):
         assert similarity == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
 
 
+def test_every_pair_can_be_listed_and_counted(spark):
+    rows = [(i, reworded(prose("star", 120), i, i % 4)) for i in range(60)] + [(60, ""), (61, "a")]
+    sets = {doc_id: shingles(text, 5) for doc_id, text in rows}
+    pairs = set(similar_pairs(sets, Fraction(4, 5)))
+
+    found = find_near_copies(documents(spark, rows), every_pair=True, chunk_shingles=600)
+
+    answers = found.docs.collect()
+    assert all(row.n_links == sum(row.doc_id in pair for pair in pairs) for row in answers)
+    standing = {row.same_set_id for row in answers}
+    listed = sorted(link[:2] for link in found.links.collect())
+    assert listed == sorted(pair for pair in pairs if standing.issuperset(pair))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     text = prose("text", 40)
     rows = [(None, text), (1, text), (1, text), (2, text), (2, "other"), (3, None), (4, None)]
