@@ -8,25 +8,34 @@ from enum import IntEnum
 from typing import NamedTuple
 
 # Elements by their part in a page.
-_BLOCKS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
+_RUNNING_TEXT = frozenset(
+    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split()
+)
+_BLOCKS = _RUNNING_TEXT | frozenset(
+    """address article aside body caption center details dialog div fieldset footer form header hr
+    html main menu nav section summary table tbody td tfoot th thead tr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer form label menu nav object select svg template
+    video""".split()
 )
-_CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
+_CLOSED_BY_SIBLING = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+}
 
 # Words in class, id and role attributes that name page furniture, and the main content.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -55,21 +64,20 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text between block-level tags. Siblings of one kind have the same ``tag`` and ``parent``."""
+    """Text between block-level tags. ``box`` numbers the layout element that it flows in."""
 
     text: str
     link_density: float
     zone: Zone
     tag: str
-    parent: int
+    box: int
 
 
 class _Element(NamedTuple):
     tag: str
     zone: Zone
     block_tag: str
-    block: int
-    parent_block: int
+    box: int
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -96,7 +104,8 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
         return max(outer, Zone.MAIN)
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
-    page_header = (tag == "header" or "header" in words) and outer < Zone.MAIN and not words & _CONTENT_WORDS
+    is_header = tag == "header" or "header" in words
+    page_header = is_header and outer < Zone.MAIN and not words & _CONTENT_WORDS
     if outer == Zone.FURNITURE or tag in _FURNITURE or page_header or words & _FURNITURE_WORDS:
         return Zone.FURNITURE
     if tag == "article":
@@ -108,7 +117,7 @@ class _OpenElements:
     """The stack of open elements, as forgiving of missing and stray end tags as a browser."""
 
     def __init__(self) -> None:
-        self._stack = [_Element("", Zone.UNMARKED, "", -1, -1)]
+        self._stack = [_Element("", Zone.UNMARKED, "", -1)]
         self._depth: Counter[str] = Counter()
 
     @property
@@ -136,8 +145,9 @@ class _OpenElements:
         if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
         outer = self.innermost
-        place = (tag, serial, outer.block) if tag in _BLOCKS else outer[2:]
-        self._stack.append(_Element(tag, _zone(tag, attributes, outer.zone), *place))
+        block_tag = tag if tag in _BLOCKS else outer.block_tag
+        box = serial if tag in _BLOCKS and tag not in _RUNNING_TEXT else outer.box
+        self._stack.append(_Element(tag, _zone(tag, attributes, outer.zone), block_tag, box))
         self._depth[tag] += 1
 
 
@@ -153,7 +163,7 @@ def split_blocks(page: str) -> Iterator[Block]:
                 owner, after_break = elements.innermost, False
         if tag in _BLOCKS or (tag == "br" and after_break):
             if joined := " ".join("".join(pieces).split()):
-                yield Block(joined, linked / len(joined), owner.zone, owner.block_tag, owner.parent_block)
+                yield Block(joined, linked / len(joined), owner.zone, owner.block_tag, owner.box)
             pieces, linked = [], 0
         if tag == "br":
             pieces.append(" ")

@@ -1,10 +1,12 @@
 """Extracting the main text of web pages with two passes of block rules (after Pomikálek, 2011).
 
-The first pass judges each block alone, by its length, link density and stop-word density. The second
-lets the blocks that stay in doubt inherit from their nearest decided neighbours. Where the markup
-says which part is the article, the rules apply within it, and its edges count as good neighbours.
+The first pass judges each block alone, by its length, link density and stop-word density. The
+second lets the blocks that stay in doubt inherit from their nearest decided neighbours. Where the
+markup says which part is the article, the rules apply within it, and its edges count as good
+neighbours.
 """
 
+import re
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate
@@ -21,13 +23,14 @@ STOP_WORDS = frozenset(
     the their there they this to was we were which will with would you
     aber als an auch auf aus bei das dass dem den der des die ein eine einer er es für hat ich im in
     ist mit nach nicht sich sie sind um und von war wie wird zu
-    à au aux avec ce cette dans de des du elle en est et il la le les mais ne nous on ou par pas plus
-    pour que qui se son sont sur un une vous
+    à au aux avec ce cette dans de des du elle en est et il la le les mais ne nous on ou par pas
+    plus pour que qui se son sont sur un une vous
     a al como con de del el en es este ha la las le lo los más no o para pero por que se su sus un
     una y
     """.split()
 )
 
+_WORD = re.compile(r"\w+")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
@@ -46,6 +49,7 @@ class BlockRules:
 
 class _Label(Enum):
     BAD = auto()
+    SPARSE = auto()
     SHORT = auto()
     NEAR_GOOD = auto()
     GOOD = auto()
@@ -57,23 +61,25 @@ def _classify(block: Block, rules: BlockRules, in_article: bool) -> _Label:
         return _Label.BAD
     if len(block.text) < rules.short_below:
         return _Label.SHORT
-    words = block.text.lower().split()
-    density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if density >= rules.prose_stop_density and len(block.text) >= rules.long_from:
-        return _Label.GOOD
-    # An article may hold lists, code, or a language whose stop words are not known.
-    return _Label.NEAR_GOOD if in_article or density >= rules.min_stop_density else _Label.BAD
+    words = _WORD.findall(block.text.lower())
+    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
+    if density < rules.min_stop_density:
+        return _Label.SPARSE
+    is_prose = density >= rules.prose_stop_density and len(block.text) >= rules.long_from
+    return _Label.GOOD if is_prose or in_article else _Label.NEAR_GOOD
 
 
 def _article_zone(blocks: list[Block], rules: BlockRules) -> Zone:
     """The plainest claim of the markup that holds the headline or prose, if the page has any."""
+
+    def has_prose(part: list[Block]) -> bool:
+        return any(_classify(block, rules, in_article=False) is _Label.GOOD for block in part)
+
     for zone in (Zone.ARTICLE, Zone.MAIN, Zone.NAMED):
         inside = [block for block in blocks if block.zone >= zone]
         outside = [block for block in blocks if block.zone < zone]
-        if inside and (
-            any(block.tag == "h1" or _classify(block, rules, True) is _Label.GOOD for block in inside)
-            or not any(_classify(block, rules, False) is _Label.GOOD for block in outside)
-        ):
+        has_headline = any(block.tag == "h1" for block in inside)
+        if inside and (has_headline or has_prose(inside) or not has_prose(outside)):
             return zone
     return Zone.UNMARKED
 
@@ -84,24 +90,33 @@ def _nearest_decided(labels: list[_Label], places: range) -> list[int | None]:
     return list(accumulate(decided, lambda last, at: last if at is None else at))
 
 
+def _inherits(
+    block: Block, label: _Label, neighbours: list[tuple[Block, _Label] | None], in_article: bool
+) -> bool:
+    """Whether a block in doubt is good, given the nearest decided ones before and after it."""
+    before, after = (side[1] is _Label.GOOD if side else in_article for side in neighbours)
+    if block.tag in _HEADINGS:
+        return after or (in_article and block.tag == "h1")
+    # An article may hold lists, code, or a language whose stop words are not known.
+    if in_article:
+        return before or after
+    continues = any(
+        side and side[1] is _Label.GOOD and side[0].box == block.box for side in neighbours
+    )
+    return continues or (before and after and label is not _Label.SPARSE)
+
+
 def _inherit(blocks: list[Block], labels: list[_Label], in_article: bool) -> list[_Label]:
-    """Decide the near-good blocks from their neighbours, and then the short ones from all those."""
-    for doubt in (_Label.NEAR_GOOD, _Label.SHORT):
-        places = range(len(blocks))
+    """Decide the headline from its neighbours, and then all other blocks that are in doubt."""
+    places = range(len(blocks))
+    for headline_only in (True, False):
         sides = zip(_nearest_decided(labels, places), _nearest_decided(labels, places[::-1])[::-1])
-        decided = []
-        for block, label, neighbours in zip(blocks, labels, sides):
-            if label is doubt:
-                before, after = (in_article if at is None else labels[at] is _Label.GOOD for at in neighbours)
-                if block.tag in _HEADINGS:
-                    good = after or (in_article and block.tag == "h1")
-                elif in_article or label is _Label.NEAR_GOOD:
-                    good = before or after
-                else:
-                    kin = (blocks[at] for at, side in zip(neighbours, (before, after)) if side)
-                    good = (before and after) or (block.tag, block.parent) in ((k.tag, k.parent) for k in kin)
-                label = _Label.GOOD if good else _Label.BAD
-            decided.append(label)
+        decided = list(labels)
+        for at, (block, nearest) in enumerate(zip(blocks, sides)):
+            if at not in nearest and (block.tag == "h1" or not headline_only):
+                neighbours = [None if n is None else (blocks[n], labels[n]) for n in nearest]
+                good = _inherits(block, labels[at], neighbours, in_article)
+                decided[at] = _Label.GOOD if good else _Label.BAD
         labels = decided
     return labels
 
@@ -117,8 +132,9 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
         blocks = inside if any(block.tag == "h1" for block in inside) else above[-1:] + inside
 
     labels = [_classify(block, rules, in_article) for block in blocks]
-    if not in_article and _Label.GOOD not in labels:
-        labels = [_Label.GOOD if label is _Label.NEAR_GOOD else label for label in labels]
+    if _Label.GOOD not in labels and _Label.NEAR_GOOD in labels:
+        candidates = (at for at, label in enumerate(labels) if label is _Label.NEAR_GOOD)
+        labels[max(candidates, key=lambda at: len(blocks[at].text))] = _Label.GOOD
     labels = _inherit(blocks, labels, in_article)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is _Label.GOOD)
 
@@ -128,11 +144,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, and white space within a block becomes one space. A null html,
     or one without main text, gives an empty text; broken markup is read as far as it goes. No other
-    column is read, repeated rows get equal answers, and columns named like the new ones are replaced.
+    column is read, repeated rows get equal answers, and columns named like the new ones are
+    replaced.
     """
 
     def extract(page: bytes) -> tuple[str, int]:
-        text = main_text(page.decode(errors="replace").removeprefix("﻿"), rules)
+        text = main_text(page.decode(errors="replace").removeprefix("\ufeff"), rules)
         return text, len(text)
 
     return with_fields(pages, per_text(extract, "text string, n_chars long")(utf8("html")))

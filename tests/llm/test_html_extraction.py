@@ -15,7 +15,7 @@ from tests.llm.corpora import clashes_survive, with_clashes
 SENTENCE = "The river was high in the spring, and it took with it a part of the old bridge."
 LONG = " ".join([SENTENCE] * 3)
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">All of the news</a></ul>'
-KEYWORDS = "flights hotels cars cruises deals offers discounts tickets holidays insurance visas tours"
+KEYWORDS = "flights hotels cars cruises deals offers discounts tickets holidays insurance"
 
 
 @pytest.mark.parametrize(
@@ -27,11 +27,16 @@ KEYWORDS = "flights hotels cars cruises deals offers discounts tickets holidays
         (f"<p>{SENTENCE}{LINKS}<p>{LONG}<p>{SENTENCE}{LINKS}", [LONG, SENTENCE]),
         (f"<p>{LONG}</p><div>{KEYWORDS}</div><p><a href=x>{LONG}</a>", [LONG]),
         (f"{LINKS}<p>{SENTENCE}</p>{LINKS}", [SENTENCE]),
-        (f"<p>{LONG}</p><article><h1>T</h1><p>{KEYWORDS}<p>Yes.</article>", ["T", KEYWORDS, "Yes."]),
+        (
+            f"<p>{LONG}</p><article><h1>T</h1><p>{KEYWORDS}<p>Yes.</article>",
+            ["T", KEYWORDS, "Yes."],
+        ),
         (f"<main><p>{LONG}<p>End.<h2>Read on</h2>{LINKS}</main>", [LONG, "End."]),
         (f"<h1>T</h1><div class='post-body'><p>{LONG}</div><p>{SENTENCE}", ["T", LONG]),
         (f"<article>Teaser</article>{LINKS}<div><p>{LONG}</div>", [LONG]),
         (f"<form><div class='has-sidebar'><main><header><h1>T</h1></header>{LONG}", ["T", LONG]),
+        (f"<div>{SENTENCE}</div><div><p>{LONG}<ul><li>{KEYWORDS}</ul></div>", [LONG, KEYWORDS]),
+        (f"<h1>T</h1><div>{SENTENCE}</div><div><p>{LONG}</div>", ["T", SENTENCE, LONG]),
         (LINKS, []),
     ],
 )
@@ -42,23 +47,37 @@ def test_blocks_are_judged_alone_and_then_by_their_neighbours(page, lines):
 @pytest.mark.parametrize(
     "opening",
     ["nav", "header", "footer", "aside", "form", "script", "STYLE", "noscript", "div hidden"]
-    + ['div class="x ad-slot"', "div id=cookieNotice", "ol class='comments'", "p style='display: none'"],
+    + [
+        'div class="x ad-slot"',
+        "div id=cookieNotice",
+        "ol class='comments'",
+        "p style='display: none'",
+    ],
 )
 def test_page_furniture_goes_even_if_it_reads_like_prose(opening):
     furniture = f"<{opening}>Unwanted. {LONG}</{opening.split()[0]}>"
-    assert main_text(f"{furniture}<p>{LONG}</p>{furniture}<p>End.</p>{furniture}") == f"{LONG}\nEnd."
+    assert main_text(
+        f"{furniture}<p>{LONG}</p>{furniture}<p>End.</p>{furniture}"
+    ) == f"{LONG}\nEnd."
 
 
 def test_markup_goes_and_text_stays():
     page = (
         '<title>No</title><script>var p = "</p><article>";</script><article><!-- <p>No -->'
-        '<P title="a > b">1 &lt; 2 < 3 &amp;amp;\n\t un<b>bro</b>ken<br>caf&#xE9;<br> <br>next <img src=x'
+        '<P title="a > b">1 &lt; 2 < 3 &amp;amp;\n\t un<b>bro</b>ken'
+        "<br>caf&#xE9;<br> <br>next <img src=x"
     )
     assert main_text(page) == "1 < 2 < 3 &amp; unbroken café\nnext"
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/\"'=& ", "p", "<p>", "</a>", "<a href>", "<h1>", "<main>", "<!--", LONG])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/\"'=& ", "p", "<p>", "</a>", "<a href>", "<h1>", "<main>", "<!--", LONG]
+        )
+    )
+)
 def test_any_string_gives_trimmed_lines(scraps):
     assert all(line == line.strip() != "" for line in main_text("".join(scraps)).splitlines())
 
