@@ -5,11 +5,13 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 A stage passes on the rows that it has no objection to, those with nulls included.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ochava.llm.decontamination import find_leaks
-from ochava.llm.frames import WORD_PATTERN, store
+from ochava.llm.frames import WORD_PATTERN, store, workspace
 from ochava.llm.jaccard_join import find_near_copies
 from ochava.llm.queries import TOXIC_FROM, standard_mix, standard_toxicity_model
 from ochava.llm.suffix_dedup import remove_repeated_passages
@@ -42,7 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text, untouched = F.col("kept_bytes").cast("string"), F.size("removed_spans") == 0
     shortened = F.col("original").withField("text", text)
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(text).cast(dict(docs.dtypes)["n_chars"]))
+        shortened = shortened.withField(
+            "n_chars", F.length(text).cast(dict(docs.dtypes)["n_chars"])
+        )
     row = F.when(untouched, F.col("original")).otherwise(shortened)
     return cut.where(untouched | text.rlike(WORD_PATTERN)).select(F.inline(F.array(row)))
 
@@ -68,8 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_extract(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared scratch folder and read again by the next stage,
+    so a lost executor never costs an earlier stage. It is removed once its successor is stored.
+    """
+    docs, stored = read_extract(spark, sf_dir, "documents"), ExitStack()
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
+        with stored.pop_all():
+            keep = stored.enter_context(workspace())
+            docs = keep(stage(spark, docs, sf_dir))
+    with stored:
+        return store(last(spark, docs, sf_dir))
