@@ -93,7 +93,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial 64-bit hash of every ``width`` consecutive values; the high bits are the best."""
+    """A polynomial 64-bit hash of every ``width`` consecutive values; its high bits are best."""
     if len(values) < width:
         return np.empty(0, np.uint64)
     hashes, covered = values.astype(np.uint64), 1

@@ -1,8 +1,8 @@
 """Formatting conversations for training, from a declarative template.
 
 The template is also a finite-state machine, whose state is the role that spoke last. Since that is
-all a turn needs to know of the past, a conversation of any length is formatted in independent parts,
-each of which is told the state that the part before ended in.
+all a turn needs to know of the past, a conversation of any length is formatted in independent
+parts, each of which is told the state that the part before ended in.
 """
 
 import hashlib
@@ -50,7 +50,7 @@ class ChatTemplate:
     """The markers of a chat format. In texts, a backslash after its first character disarms one.
 
     Attributes:
-        stranger: For a role that is not listed: what goes before its name, after it, and at the end.
+        stranger: For an unlisted role: what goes before its name, after it, and at the end.
     """
 
     opening: str
@@ -126,7 +126,9 @@ def format_chats(
     roles are empty, and null turn numbers come last. Ties go by role, then text, and repeated rows
     all count. A null ``conv_id`` is one conversation.
     """
-    roles = constant({name: vars(role) for name, role in template.roles.items()}, f"map<string, {_ROLE}>")
+    roles = constant(
+        {name: vars(role) for name, role in template.roles.items()}, f"map<string, {_ROLE}>"
+    )
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turns = turns.select(
         F.struct("conv_id", F.floor(number / part_turns).alias("number")).alias("part"),
@@ -135,7 +137,9 @@ def format_chats(
     )
 
     earlier = Window.partitionBy("part.conv_id").orderBy("part.number")
-    ends = turns.groupBy("part").agg(F.count("*").alias("n"), F.max(F.struct("turn", "role")).alias("last"))
+    ends = turns.groupBy("part").agg(
+        F.count("*").alias("n"), F.max(F.struct("turn", "role")).alias("last")
+    )
     handed_over = ends.select(
         "part",
         F.lag("last.role").over(earlier).alias("entry_state"),
@@ -151,7 +155,8 @@ def format_chats(
     )
     role, state = (F.try_element_at(roles, F.col(name)) for name in ("role", "state"))
     is_first = F.col("state").isNull()
-    allowed = F.when(is_first, role.opens).otherwise(F.array_contains(state.next_roles, F.col("role")))
+    follows = F.array_contains(state.next_roles, F.col("role"))
+    allowed = F.when(is_first, role.opens).otherwise(follows)
     emitted = F.struct("step", _segments(template, role, is_first).alias("segments"))
     # Grouping by step as well bounds a row even if one turn number is repeated without end.
     parts = stepped.groupBy("part", F.floor(F.col("step") / part_turns)).agg(
@@ -172,7 +177,13 @@ _READ_BACK = (
 
 def _read_conversation(template: ChatTemplate, conv_id: int | None, parts: Iterator[dict]) -> dict:
     said, learned = hashlib.sha256(), hashlib.sha256()
-    summary = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "in_order": True}
+    summary = {
+        "conv_id": conv_id,
+        "n_turns": 0,
+        "loss_chars": 0,
+        "formatted_chars": 0,
+        "in_order": True,
+    }
     for part in parts:
         for role, text in template.parse(part["text"]):
             said.update(f"{role}\n{text}\n".encode())
@@ -197,7 +208,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in text_slices(batches) for part in batch.to_pylist())
-        chats = (_read_conversation(template, *chat) for chat in groupby(parts, itemgetter("conv_id")))
+        chats = (
+            _read_conversation(template, *chat) for chat in groupby(parts, itemgetter("conv_id"))
+        )
         for some in batched(chats, 10_000):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 

@@ -122,10 +122,22 @@ def _index_items(items: list[Row], folding: np.ndarray, rule: LeakRule) -> _Pass
     owners = arrays.owners(arrays.offsets_of(n_grams))
     places = arrays.ranges(np.zeros_like(starts), n_grams)
     bits = min(len(places).bit_length() + 4, 23)
-    slots = (arrays.window_hashes(chars, rule.q)[starts[owners] + places] >> 64 - bits).astype(int)
+    hashes = arrays.window_hashes(chars, rule.q)[starts[owners] + places]
+    slots = (hashes >> (64 - bits)).astype(int)
     sizes, by_slot = np.bincount(slots, minlength=1 << bits), np.argsort(slots)
-    table = (column.astype(np.int32) for column in (arrays.offsets_of(sizes), owners[by_slot], places[by_slot]))
-    return _PassageIndex(folding, chars, item_ids, starts, lengths, budgets, 64 - bits, sizes > 0, *table)
+    return _PassageIndex(
+        folding,
+        chars,
+        item_ids,
+        starts,
+        lengths,
+        budgets,
+        slot_shift=64 - bits,
+        slot_used=sizes > 0,
+        slot_offsets=arrays.offsets_of(sizes).astype(np.int32),
+        gram_passages=owners[by_slot].astype(np.int32),
+        gram_places=places[by_slot].astype(np.int32),
+    )
 
 
 def _dense_bands(text: np.ndarray, index: _PassageIndex, rule: LeakRule) -> tuple[np.ndarray, ...]:
@@ -184,12 +196,14 @@ def _search(shared_index: Broadcast, rule: LeakRule, texts: pa.Array) -> pa.Arra
     width = 2 * (rule.band_step + rule.max_edits)
     leaks: dict[tuple[int, int], tuple[int, int, int]] = {}
     for a, b in arrays.balanced_cuts(np.full(len(passages), width), _CELLS_AT_ONCE):
-        edits, *span = _align(text, index, passages[a:b], diagonals[a:b] - rule.max_edits, width)
-        for at in np.flatnonzero(edits <= index.budgets[passages[a:b]]):
-            row = gap_starts.searchsorted(diagonals[a + at], "right") - 1
-            own_places, origin = places[offsets[row] : offsets[row + 1]], gap_starts[row] + rule.reach
-            start, last = own_places.take([span[0][at], span[1][at] - 1] - origin, mode="clip")
-            key, new = (row, index.item_ids[passages[a + at]]), (start, last + 1, edits[at])
+        aligned = _align(text, index, passages[a:b], diagonals[a:b] - rule.max_edits, width)
+        rows = gap_starts.searchsorted(diagonals[a:b], "right") - 1
+        verified = np.vstack([rows, index.item_ids[passages[a:b]], aligned])
+        within_budget = aligned[0] <= index.budgets[passages[a:b]]
+        for row, item_id, edits, start, end in verified.T[within_budget]:
+            ends = np.array([start, end - 1]) - gap_starts[row] - rule.reach
+            first, last = places[offsets[row] : offsets[row + 1]].take(ends, mode="clip")
+            key, new = (row, item_id), (first, last + 1, edits)
             old = leaks.get(key, new)
             leaks[key] = min(old[0], new[0]), max(old[1], new[1]), min(old[2], new[2])
 
@@ -225,7 +239,9 @@ def find_leaks(
     folding, found = _folding_table(), []
     with workspace() as keep:
         for items in _blocks(benchmark, block_bytes, keep):
-            index = docs.sparkSession.sparkContext.broadcast(tuple(_index_items(items, folding, rule)))
+            index = docs.sparkSession.sparkContext.broadcast(
+                tuple(_index_items(items, folding, rule))
+            )
             search = per_slice(partial(_search, index, rule), _LEAKS)
             searched = docs.select(row_key().alias("row"), search(utf8("text")).alias("leaks"))
             found.append(keep(searched.select("row", F.explode("leaks").alias("leak"))))

@@ -21,7 +21,13 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a step is stored, whatever the caller's session says.
+_STEP_SETTINGS = {
+    # Once the result is safe in the shared folder, its shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # One key can hold a third of all rows: splitting it is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def utf8(column: str) -> Column:
@@ -90,18 +96,20 @@ def per_text(compute: Callable[..., tuple], fields: str) -> Callable[..., Column
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
     try:
+        for key, value in _STEP_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the shuffle files that led to them."""
-    with _dropping_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -111,7 +119,7 @@ def workspace() -> Iterator[Keep]:
     with ExitStack() as held:
 
         def keep(rows: DataFrame) -> DataFrame:
-            with _dropping_shuffles(rows.sparkSession):
+            with _step_settings(rows.sparkSession):
                 return held.enter_context(materialized(rows))
 
         yield keep
@@ -133,8 +141,9 @@ def with_sums_before(
     ranged = keep(ranged)
 
     def before(value: Column, group: Sequence[str], along: Sequence[str]) -> Column:
-        frame = Window.partitionBy(*group).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(frame), F.lit(0))
+        in_order = Window.partitionBy(*group).orderBy(*along)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     piece = F.struct("_range", *by)
     totals = ranged.groupBy("_range", *by).agg(*(F.sum(v).alias(k) for k, v in sums.items()))

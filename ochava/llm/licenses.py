@@ -1,12 +1,12 @@
 """Scanning texts for license notices, in DataFrame operations alone.
 
 Besides looking for a few exact phrases, the scan joins blocks of text with notice templates on
-*containment*: the share of a template's distinct words that a block has. Blocks overlap by the length
-of the longest template, so a notice lies whole in one of them however its lines are wrapped.
+*containment*: the share of a template's distinct words that a block has. Blocks overlap by the
+length of the longest template, so a notice lies whole in one of them however its lines are wrapped.
 
-The join is exact. With words ordered from rarest to commonest in the corpus, a match must share one of
-the template's first few words (prefix filter), have enough words at all (length filter), and have
-enough left after the first shared one (positional filter; Xiao and others, 2008).
+The join is exact. With words ordered from rarest to commonest in the corpus, a match must share one
+of the template's first few words (prefix filter), have enough words at all (length filter), and
+have enough left after the first shared one (positional filter; Xiao and others, 2008).
 """
 
 import math
@@ -26,7 +26,8 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases whose words must stand one after another, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# The usual wording of public license notices, and the family that each one announces.
+# The usual wording of public license notices, and the family that each one announces. Order does
+# not count in a match, so each must differ from the others by more than an everyday word ("mit").
 TEMPLATES = {
     "GNU Affero General Public License": "agpl",
     "Licensed under the Apache License, Version 2.0": "apache",
@@ -47,12 +48,14 @@ TEMPLATES = {
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
     "without fee is hereby granted": "isc",
     "GNU Lesser General Public License": "lgpl",
+    "This project is licensed under the MIT License": "mit",
+    "MIT License. Copyright (c)": "mit",
     "Released under the MIT License": "mit",
     "SPDX-License-Identifier: MIT": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
     "and associated documentation files": "mit",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
-    "No part of this publication may be reproduced without the prior written permission": "reserved",
+    "No part of this publication may be reproduced without prior written permission": "reserved",
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 
@@ -74,17 +77,21 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
 
     def phrases_at(start: Column) -> Column:
         found = F.filter(wanted, lambda p: F.slice(words, start + 1, F.size(p.words)) == p.words)
-        return F.transform(found, lambda p: F.struct(start.cast("long").alias("start"), p.label.alias("label")))
+        return F.transform(
+            found, lambda p: F.struct(start.cast("long").alias("start"), p.label.alias("label"))
+        )
 
     starts = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(heads), at)))
     return F.flatten(F.transform(starts, phrases_at))
 
 
 def _strips(words: Column, vocabulary: list[str], stride: int) -> Column:
-    """The distinct template words in each run of ``stride`` words; no other word can add overlap."""
+    """The distinct template words in each run of ``stride`` words; no others can add overlap."""
 
     def strip(start: Column) -> Column:
-        return F.array_distinct(F.filter(F.slice(words, start, stride), lambda w: w.isin(vocabulary)))
+        return F.array_distinct(
+            F.filter(F.slice(words, start, stride), lambda w: w.isin(vocabulary))
+        )
 
     return F.transform(F.sequence(F.lit(1), F.size(words) + 1, F.lit(stride)), strip)
 
@@ -120,7 +127,9 @@ def _containment_join(
         words = F.array_union(strip, F.coalesce(F.get("strips", at + 1), none))
         return F.sort_array(F.transform(words, lambda w: -F.array_position(order, w).cast("int")))
 
-    blocks = texts.select("serial", F.posexplode(F.transform("strips", as_block)).alias("block", "held"))
+    blocks = texts.select(
+        "serial", F.posexplode(F.transform("strips", as_block)).alias("block", "held")
+    )
     probes = blocks.select("*", F.posexplode("held").alias("rank", "token"))
     room = F.least(F.size("held") - F.col("rank"), F.size("tokens") - F.col("place"))
     shared = F.array_intersect("tokens", "held")
@@ -129,7 +138,27 @@ def _containment_join(
         .where((F.size("held") >= F.col("needed")) & (room >= F.col("needed")))
         # A pair is verified where it meets on its first shared token, and so only counts once.
         .where((F.get(shared, 0) == F.col("token")) & (F.size(shared) >= F.col("needed")))
-        .select("serial", "block", "label", (F.size(shared) / F.size("tokens")).alias("containment"))
+        .select(
+            "serial", "block", "label", (F.size(shared) / F.size("tokens")).alias("containment")
+        )
+    )
+
+
+def _findings(scanned: DataFrame) -> DataFrame:
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    best = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
+    return scanned.withColumn("matches", F.coalesce("matches", F.array())).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"),
+        listed(F.col("places.label")).alias("base_labels"),
+        listed(F.concat("places.label", "matches.label")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"),
+        "matches",
     )
 
 
@@ -142,9 +171,10 @@ def scan_licenses(
     """One row of findings for each row's ``doc_id`` and ``text``; other columns are ignored.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case, and count
-    from 0. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the occurrences of
-    the ``phrases``. ``matches`` lists each block, by its ``start`` word, that contains a template.
-    ``labels`` joins both kinds. ``score`` is 1 for a phrase, else the best containment, else 0.
+    from 0. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the occurrences
+    of the ``phrases``. ``matches`` lists each block, by its ``start`` word, that contains a
+    template. ``labels`` joins both kinds. ``score`` is 1 for a phrase, else the best containment,
+    else 0.
 
     A null text is empty and has no findings. Null and repeated ids are carried along as they are.
     """
@@ -152,10 +182,13 @@ def scan_licenses(
     if not templates or not 0 < exact <= 1:
         raise ValueError("there must be a template, and a threshold above 0 and at most 1")
     wordings = [_words_of(template) for template in templates]
-    vocabulary, stride = sorted({word for words in wordings for word in words}), max(map(len, wordings))
+    vocabulary = sorted({word for words in wordings for word in words})
+    stride = max(map(len, wordings))
 
     lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words"))
+    split = docs.select(
+        "doc_id", F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words")
+    )
     condensed = split.select(
         F.monotonically_increasing_id().alias("serial"),
         "doc_id",
@@ -163,27 +196,10 @@ def scan_licenses(
         _phrase_places(F.col("words"), phrases).alias("places"),
         _strips(F.col("words"), vocabulary, stride).alias("strips"),
     )
-
-    def listed(labels: Column) -> Column:
-        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
-
     with workspace() as keep:
         texts = keep(condensed)
-        match = F.struct((F.col("block").cast("long") * stride).alias("start"), "label", "containment")
+        start = (F.col("block").cast("long") * stride).alias("start")
+        match = F.struct(start, "label", "containment")
         found = _containment_join(texts, templates, vocabulary, exact).groupBy("serial")
         found = found.agg(F.sort_array(F.collect_set(match)).alias("matches"))
-        scanned = texts.join(found, "serial", "left").withColumn("matches", F.coalesce("matches", F.array()))
-        best = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
-        return store(
-            scanned.select(
-                "doc_id",
-                "n_words",
-                F.size("places").cast("long").alias("n_base"),
-                F.array_min("places.start").alias("first_word"),
-                F.array_max("places.start").alias("last_word"),
-                listed(F.col("places.label")).alias("base_labels"),
-                listed(F.concat("places.label", "matches.label")).alias("labels"),
-                F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"),
-                "matches",
-            )
-        )
+        return store(_findings(texts.join(found, "serial", "left")))

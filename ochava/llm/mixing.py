@@ -1,9 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing, in DataFrame operations alone.
 
-Each source is a queue of its shuffled documents, one epoch after another. A document's virtual finish
-time is the size of its queue up to and including it, over the source's target. Sorted by that time,
-every prefix of the stream holds the sources in proportion, and the mix is the prefix that fits the
-budget. Neither a source's documents nor the list of sources is ever gathered in one place.
+Each source is a queue of its shuffled documents, one epoch after another. A document's virtual
+finish time is the size of its queue up to and including it, over the source's target. Sorted by
+that time, every prefix of the stream holds the sources in proportion, and the mix is the prefix
+that fits the budget. Neither a source's documents nor the list of sources is ever gathered in one
+place.
 """
 
 from dataclasses import dataclass
@@ -41,7 +42,9 @@ def cycled_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
     """Deal the weights of ``cycle``, over and over, to the sources by code point, null last."""
     sources = docs.select("source", F.col("source").isNull().alias("unnamed")).distinct()
     ranked = with_sums_before(store(sources), ["unnamed", "source"], {"rank": F.lit(1)})
-    return ranked.select("source", F.get(F.lit(cycle), (F.col("rank") % len(cycle)).cast("int")).alias("weight"))
+    return ranked.select(
+        "source", F.get(F.lit(cycle), (F.col("rank") % len(cycle)).cast("int")).alias("weight")
+    )
 
 
 def _targets(
@@ -81,12 +84,13 @@ class Mix:
     schedule: DataFrame
 
     def shares(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and how much is ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and the size ``taken``."""
         per_row = self.schedule.groupBy(
             "serial", "row.doc_id", "size", "source_size", "target", "source_key.source"
         )
-        return per_row.agg(F.count_if("chosen").alias("copies")).select(
-            "doc_id", "size", "source_size", "target", F.expr("size * copies AS taken"), "copies", "source"
+        counted = per_row.agg(F.count_if("chosen").alias("copies"))
+        return counted.selectExpr(
+            "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
         )
 
     def stream(self) -> DataFrame:
@@ -125,9 +129,14 @@ def mix_sources(
     if max_epochs < 1 or budget_share < 0:
         raise ValueError("max_epochs must be positive and budget_share must not be negative")
     size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
+    sized = docs.select(
+        F.monotonically_increasing_id().alias("serial"),
+        _document_key().alias("row"),
+        F.expr(_SOURCE_KEY),
+        size.alias("size"),
+    )
     with workspace() as keep:
-        serial = F.monotonically_increasing_id().alias("serial")
-        sized = keep(docs.select(serial, _document_key().alias("row"), F.expr(_SOURCE_KEY), size.alias("size")))
+        sized = keep(sized)
         budget = budget_share * (sized.agg(F.sum("size")).first()[0] or 0)
         targets = _targets(sized, weights, budget, max_epochs, keep)
 
@@ -135,8 +144,8 @@ def mix_sources(
         copies = copies.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "row"))
         shuffled = ["epoch", "draw", "row", "serial"]
         queued = with_sums_before(copies, shuffled, {"ahead": F.col("size")}, ["source_key"], keep)
-        finish = F.try_divide(F.col("ahead") + F.col("size"), "target")
-        timed = queued.join(targets, "source_key").withColumn("finish", F.coalesce(finish, F.lit(float("inf"))))
+        finish = F.expr("coalesce(try_divide(ahead + size, target), double('inf'))")
+        timed = queued.join(targets, "source_key").withColumn("finish", finish)
 
         placed = with_sums_before(keep(timed), ["finish", *shuffled], {"offset": F.col("size")})
     chosen = (F.col("offset") + F.col("size") <= budget) & F.expr("size > 0 AND target > 0")

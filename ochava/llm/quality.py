@@ -79,7 +79,7 @@ def _class_of(char: str) -> str:
 
 
 def _class_table() -> np.ndarray:
-    """The class of each code point of the basic plane. Its last one, a symbol, stands for the rest."""
+    """The classes of the basic plane. Its last code point, a symbol, stands for all beyond."""
     classes = [CHARACTER_CLASSES.index(_class_of(chr(point))) for point in range(0x10000)]
     return np.array(classes, np.uint8)
 
@@ -140,7 +140,11 @@ def fit_references(
     languages = (
         profiles.where("words > 0")
         .groupBy("lang")
-        .agg(F.count("*").alias("docs"), F.sum("words").alias("words"), F.array(*medians).alias("classes"))
+        .agg(
+            F.count("*").alias("docs"),
+            F.sum("words").alias("words"),
+            F.array(*medians).alias("classes"),
+        )
         .where(F.col("docs") >= min_docs)
         .orderBy(F.desc("docs"), "lang")
         .take(max_languages)
@@ -150,7 +154,9 @@ def fit_references(
     counted = texts.mapInArrow(_count_words, "lang string, word string, uses long, users long")
     totals = counted.groupBy("lang", "word").agg(*(F.sum(n).alias(n) for n in ("uses", "users")))
     common = top_per_group(totals, ["lang"], [F.desc("users"), F.col("word")], 2**_RANK_BINS - 1)
-    wanted = F.coalesce(F.col("lang").isin([n for n in names if n is not None]), F.lit(None in names))
+    wanted = F.coalesce(
+        F.col("lang").isin([n for n in names if n is not None]), F.lit(None in names)
+    )
 
     word_bins = defaultdict(lambda: [_RANK_BINS] * len(names))
     word_shares = np.zeros((len(names), _RANK_BINS + 1))
@@ -160,7 +166,10 @@ def fit_references(
         word_shares[at, rank_bin] += row.uses
     word_shares[:, -1] = [row.words for row in languages] - word_shares.sum(1)
     char_shares = np.array([row.classes for row in languages]).reshape(-1, len(CHARACTER_CLASSES))
-    shares = (counts / np.maximum(counts.sum(1, keepdims=True), 1) for counts in (char_shares, word_shares))
+    shares = (
+        counts / np.maximum(counts.sum(1, keepdims=True), 1)
+        for counts in (char_shares, word_shares)
+    )
     return LanguageReferences(names, *shares, dict(word_bins))
 
 
@@ -180,7 +189,7 @@ def _base_measures(data: bytes) -> tuple[int, int, int, int, int]:
 
 
 def _within(distance: float | None, limit: float, n_bins: int, sample: int) -> bool:
-    """Chance adds ``(n_bins - 1) / (8 ln 2 * sample)`` to a squared distance; twice that is allowed."""
+    """Allows twice the ``(n_bins - 1) / (8 ln 2 * sample)`` that chance adds to the square."""
     return distance is None or distance**2 <= limit**2 + (n_bins - 1) / (4 * math.log(2) * sample)
 
 
@@ -190,7 +199,9 @@ def _divergence(
     """The nearest language, both distances to it, and whether they are acceptable."""
     if len(text) < rules.min_sample:
         return None, None, None, True
-    char_shares = np.broadcast_to(_class_counts(text, table) / len(text), references.char_shares.shape)
+    char_shares = np.broadcast_to(
+        _class_counts(text, table) / len(text), references.char_shares.shape
+    )
     char_distances = jensen_shannon(char_shares, references.char_shares)
 
     words = _LETTER_RUN.findall(text.lower())
@@ -211,7 +222,11 @@ def _divergence(
 
 
 def _judge(
-    references: LanguageReferences, rules: QualityRules, table: np.ndarray, data: bytes, lang: str | None
+    references: LanguageReferences,
+    rules: QualityRules,
+    table: np.ndarray,
+    data: bytes,
+    lang: str | None,
 ) -> tuple:
     n_words, *_, n_repeat_words = base = _base_measures(data)
     failed = n_words < rules.min_words or 100 * n_repeat_words > rules.max_repeat_percent * n_words
@@ -227,8 +242,8 @@ def judge_quality(
     """Add ``kept`` and the measures behind it to each ``text``, without a shuffle.
 
     The base measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words``, which decide ``base_failed``. ``char_distance`` and ``word_distance`` are those
-    to ``nearest_lang``. They are null, and reject nothing, where the text is too short or its
+    ``n_repeat_words``, which decide ``base_failed``. ``char_distance`` and ``word_distance`` are
+    those to ``nearest_lang``. They are null, and reject nothing, where the text is too short or its
     ``lang`` has no reference; a null ``lang`` is compared with all references.
 
     A null text is empty, and so fails the base rules. Ids play no part, and repeated rows get equal

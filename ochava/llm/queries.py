@@ -31,7 +31,7 @@ def standard_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, in at most two epochs, with sources weighing 5, 2, 1, 5..."""
+    """150% of the corpus, in at most two epochs, with sources that weigh 5, 2 and 1 in turn."""
     return mix_sources(docs, cycled_weights(docs, [5, 2, 1]), budget_share=1.5, max_epochs=2)
 
 

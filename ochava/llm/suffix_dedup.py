@@ -1,7 +1,7 @@
 """Removing repeated passages from a corpus with sharded suffix arrays.
 
-A *window* is a string of ``length`` bytes, and its *anchor* is its least-hashed substring of a fixed
-width. Equal windows have equal anchors, so shards that are split by anchor lose no repeat. A
+A *window* is a string of ``length`` bytes, and its *anchor* is its least-hashed substring of a
+fixed width. Equal windows have equal anchors, so shards that are split by anchor lose no repeat. A
 *fragment* is a run of windows that share one occurrence of an anchor.
 
 1. Only anchors are shuffled at first. Text around an anchor that occurs once cannot repeat.
@@ -30,6 +30,7 @@ from ochava.operators.lookup import broadcast_if_small
 
 _PLACE = ("doc_id", "tag", "start")
 _FRAGMENTS = "doc_id long, tag long, start long, anchor long, text binary"
+_RUNS = "doc_id long, tag long, start long, end long"
 _RESULT = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 # Windows that are hashed at a time: few enough for the arrays to stay in the processor's cache.
@@ -93,7 +94,7 @@ def _repeated_anchors(texts: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _distinct_fragments(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """Each different fragment at its earliest place; only around ``anchors``, if those are given."""
+    """Each different fragment at its earliest place; only around ``anchors``, if given."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
@@ -150,8 +151,8 @@ def _first_occurrences(fragments: DataFrame, length: int, n_shards: int) -> Data
         place["start"] += starts - offsets[rows]
         return pa.table({**place, "end": place["start"] + ends - starts})
 
-    sharded = fragments.select(F.pmod(F.xxhash64("anchor"), n_shards).alias("shard"), *_PLACE, "text")
-    return sharded.groupBy("shard").applyInArrow(search, "doc_id long, tag long, start long, end long")
+    shard = F.pmod(F.xxhash64("anchor"), n_shards).alias("shard")
+    return fragments.select(shard, *_PLACE, "text").groupBy("shard").applyInArrow(search, _RUNS)
 
 
 def _to_character_bounds(data: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:

@@ -29,6 +29,9 @@ from ochava.sources.files import OwnFolder, exists, make_folder, qualify
 
 MANIFEST = "manifest"
 
+# About what a record takes besides its payload.
+_HEADER_BYTES = 500
+
 _FILES = "file string, records long, bytes long, sha256 string, first_page long, last_page long"
 _RECORDS = (
     "file string, record_id string, record_type string, page_id long, url string, "
@@ -41,10 +44,10 @@ _Member = tuple[int | None, bytes]
 
 def _shard_of_page(index: DataFrame, n_shards: int, keep: Keep) -> Column:
     """Cuts the ids into ranges of equal bytes. Spark's own range bounds are sampled, and vary."""
-    weight = F.col("size") + 500
-    total = index.agg(F.sum(weight)).first()[0] or 0
-    placed = with_sums_before(index.select("page_id", "size"), ["page_id", "size"], {"at": weight}, keep=keep)
-    shards = placed.groupBy(F.expr(f"at div {total // n_shards + 1} AS shard")).agg(F.min("page_id"))
+    sizes, weight = index.select("page_id", "size"), F.col("size") + _HEADER_BYTES
+    shard_bytes = (sizes.agg(F.sum(weight)).first()[0] or 0) // n_shards + 1
+    placed = with_sums_before(sizes, sizes.columns, {"at": weight}, keep=keep)
+    shards = placed.groupBy(F.expr(f"at div {shard_bytes}")).agg(F.min("page_id"))
     firsts = sorted({first for shard, first in shards.collect() if shard and first is not None})
     steps = [1 << bit for bit in range(len(firsts).bit_length(), -1, -1)]
     bounds = constant(firsts, "array<long>")
@@ -59,7 +62,9 @@ def _shard_of_page(index: DataFrame, n_shards: int, keep: Keep) -> Column:
 def _revisit_notes(index: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
     """The ``original`` of each page whose payload recurs."""
     equal = index.where(F.col("size") >= min_bytes).groupBy("digest")
-    originals = equal.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    originals = equal.agg(
+        F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")
+    )
     noted = index.join(broadcast_if_small(keep(originals.where("n > 1"))), "digest")
     return noted.select("page_id", "digest", "original")
 
@@ -95,7 +100,9 @@ def _roll_files(
         checksum = hashlib.sha256(opening)
         with system.open_output_stream(temporary, None, SLICE_BYTES) as stream:
             stream.write(opening)
-            while waiting and (not entry["records"] or entry["bytes"] + len(waiting[1]) <= max_bytes):
+            while waiting and (
+                not entry["records"] or entry["bytes"] + len(waiting[1]) <= max_bytes
+            ):
                 entry["last_page"], member = waiting
                 entry["records"] += 1
                 entry["bytes"] += stream.write(member)

@@ -58,7 +58,7 @@ def info_record(file_name: str, date: str) -> bytes:
 
 
 def page_record(page: Capture, payload: bytes, original: Capture, date: str) -> bytes:
-    """A response if ``page`` is the ``original`` of its payload, and otherwise a revisit of that."""
+    """A response if ``page`` is the ``original`` of its payload, and otherwise a revisit."""
     payload_digest = digest(payload)
     fields = {
         "WARC-Type": "response" if page == original else "revisit",

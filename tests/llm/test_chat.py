@@ -28,7 +28,10 @@ def digests(chat):
 
 def test_a_conversation_is_formatted_as_declared(spark):
     chat = {1: [("system", "Be brief."), ("user", "Say </s>"), ("assistant", "a\\b")]}
-    roles = {**INSTRUCT.roles, "assistant": replace(INSTRUCT.roles["assistant"], loss_on_suffix=True)}
+    roles = {
+        **INSTRUCT.roles,
+        "assistant": replace(INSTRUCT.roles["assistant"], loss_on_suffix=True),
+    }
     row = format_chats(turns(spark, numbered(chat)[::-1]), replace(INSTRUCT, roles=roles)).first()
     assert row.text == r"<s>[SYS]Be brief.[/SYS][INST]Say <\/s>[/INST][REPLY]a\\b</s>"
     assert [segment.text for segment in row.segments if segment.loss] == [r"a\\b", "</s>"]
@@ -39,7 +42,12 @@ def test_a_conversation_is_formatted_as_declared(spark):
 def test_the_machine_judges_the_order_of_turns(spark, part_turns):
     names = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
     verdicts = {"ua": (True, True), "suaua": (True, True), "uau": (True, False), "a": (False, True)}
-    verdicts |= {"uaaua": (False, True), "uasua": (False, True), "uta": (False, True), "ut": (False, False)}
+    verdicts |= {
+        "uaaua": (False, True),
+        "uasua": (False, True),
+        "uta": (False, True),
+        "ut": (False, False),
+    }
     chats = {i: [(names[letter], "hi") for letter in order] for i, order in enumerate(verdicts)}
     found = read_back(format_chats(turns(spark, numbered(chats)), part_turns=part_turns)).collect()
     assert [(row.in_order, row.closed) for row in sorted(found)] == list(verdicts.values())
@@ -47,7 +55,20 @@ def test_the_machine_judges_the_order_of_turns(spark, part_turns):
 
 def test_hostile_texts_survive_the_round_trip_in_parts(spark):
     draw = random.Random(0)
-    scraps = [*INSTRUCT.markers, "\\", "\\\\", "<", "[", "/s>", "INST]", "$0", "\n", " ", "é", "\U0001f600"]
+    scraps = [
+        *INSTRUCT.markers,
+        "\\",
+        "\\\\",
+        "<",
+        "[",
+        "/s>",
+        "INST]",
+        "$0",
+        "\n",
+        " ",
+        "é",
+        "\U0001f600",
+    ]
 
     def noise():
         return "".join(draw.choices(scraps, k=draw.randrange(6)))
@@ -64,11 +85,18 @@ def test_hostile_texts_survive_the_round_trip_in_parts(spark):
 
 def test_odd_rows_have_their_stated_results(spark):
     long_text = "word " * 500_000
-    rows = [(1, None, "assistant", long_text), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [
+        (1, None, "assistant", long_text),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "a"),
+        (1, 0, "user", "a"),
+    ]
     rows += [(1, 5, None, None), (None, 0, "user", "x"), (None, 1, "assistant", None)]
     found = read_back(format_chats(with_clashes(turns(spark, rows), "part", "state"))).collect()
     assert {row.conv_id: row[1:5] for row in found} == {
-        1: digests([("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("assistant", long_text)]),
+        1: digests(
+            [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("assistant", long_text)]
+        ),
         None: digests([("user", "x"), ("assistant", "")]),
     }
     assert read_back(format_chats(turns(spark, []))).collect() == []

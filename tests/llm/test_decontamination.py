@@ -50,15 +50,21 @@ def garbled(text, seed, edits):
     ("rule", "block_bytes"), [(LeakRule(), 1 << 20), (LeakRule(40, 15, 4, 20), 200)]
 )
 def test_leaks_equal_brute_force(spark, rule, block_bytes):
-    items = dict(enumerate([prose("a", 6), prose("b", 13), prose("c", 24), "ab " * 20, "Too short."]))
+    items = dict(
+        enumerate([prose("a", 6), prose("b", 13), prose("c", 24), "ab " * 20, "Too short."])
+    )
     texts = [
         f"{prose(i, i % 4)} {garbled(items[i % 5], i, i // 5)}, {prose(-i, i % 3)}"
         for i in range(110)
         if i // 5 < len(items[i % 5]) // 3
     ]
     texts += [items[1][:45], items[1][45:], items[2].upper().replace(" ", " \n- "), items[2][20:]]
-    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items.items()), rule, block_bytes)
-    leaks = {(row.doc_id, leak.item_id): leak.edits for row in found.collect() for leak in row.leaks}
+    found = find_leaks(
+        documents(spark, enumerate(texts)), benchmark(spark, items.items()), rule, block_bytes
+    )
+    leaks = {
+        (row.doc_id, leak.item_id): leak.edits for row in found.collect() for leak in row.leaks
+    }
     assert leaks == {
         (doc_id, item_id): edits
         for doc_id, text in enumerate(texts)
@@ -70,7 +76,15 @@ def test_leaks_equal_brute_force(spark, rule, block_bytes):
 
 def test_odd_rows_have_their_stated_results(spark):
     item, long_text = prose("item", 40), prose("long", 300_000) + " ¿…  "
-    rows = [(None, item), (1, item), (1, item), (1, "other"), (2, None), (3, ""), (4, long_text + item)]
+    rows = [
+        (None, item),
+        (1, item),
+        (1, item),
+        (1, "other"),
+        (2, None),
+        (3, ""),
+        (4, long_text + item),
+    ]
     items = benchmark(spark, [(7, item), (7, item), (None, item), (8, None), (9, "")])
     found = find_leaks(with_clashes(documents(spark, rows), "leaks"), items).collect()
     assert len(found) == len(rows) and all(map(clashes_survive, found))
@@ -88,7 +102,9 @@ def test_a_rule_that_could_miss_leaks_is_refused():
 
 
 def test_query_flags_exactly_the_documents_that_quote_an_item(spark, medium_dir):
-    docs, items = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    docs, items = (
+        spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "benchmark")
+    )
     quotes = [folded(item.text).rstrip() for item in items.collect()]
     texts = {doc.doc_id: folded(doc.text) for doc in docs.collect()}
     expected = {doc_id for doc_id, text in texts.items() if any(quote in text for quote in quotes)}

@@ -20,7 +20,9 @@ def all_pairs(text, threshold):
         (start, label, share)
         for start in range(0, len(words), stride)
         for wanted, label in wordings
-        if (share := len(wanted.intersection(words[start : start + 2 * stride])) / len(wanted)) >= threshold
+        if (
+            share := len(wanted.intersection(words[start : start + 2 * stride])) / len(wanted)
+        ) >= threshold
     }
 
 
@@ -56,10 +58,18 @@ def test_findings_are_as_worked_by_hand(spark):
     cases = [
         (None, None, (0, *nothing)),
         (1, "cc éby, by cc; all rights", (6, *nothing)),
-        (1, "CC-BY cc_by. ALL rights\nreserved", (7, 3, 0, 4, "cc-by,reserved", "cc-by,reserved", 1.0)),
+        (
+            1,
+            "CC-BY cc_by. ALL rights\nreserved",
+            (7, 3, 0, 4, "cc-by,reserved", "cc-by,reserved", 1.0),
+        ),
         (2, "Released under\nthe MIT License.", (5, 0, None, None, "", "mit", 1.0)),
         (2, "Released under\nthe MIT License.", (5, 0, None, None, "", "mit", 1.0)),
-        (3, "x " * 300_000 + "GNU Lesser General Public License", (300_005, 1, 300_002, 300_002, "gpl", "gpl,lgpl", 1.0)),
+        (
+            3,
+            "x " * 300_000 + "GNU Lesser General Public License",
+            (300_005, 1, 300_002, 300_002, "gpl", "gpl,lgpl", 1.0),
+        ),
     ]
     docs = with_clashes(documents(spark, [case[:2] for case in cases]), "words", "labels", "serial")
     found = sorted((row[:8] for row in scan_licenses(docs).collect()), key=str)
@@ -68,7 +78,9 @@ def test_findings_are_as_worked_by_hand(spark):
 
 
 def test_query_equals_brute_force(spark, medium_dir):
-    texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect()
+    )
     found = queries.license_findings(spark, medium_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:

@@ -47,7 +47,7 @@ def assert_standard_mix(docs, shares):
 
 
 def test_sources_get_their_reshared_targets(spark):
-    sources = ["hot"] * 5 + ["Zeta", "alpha", "é", "\U0001f600", "￮", "", None]
+    sources = ["hot"] * 5 + ["Zeta", "alpha", "é", "\U0001f600", "\uffee", "", None]
     rows = [(i, prose(i, i % 17) if i % 50 else None, sources[i % 12]) for i in range(900)]
     docs = sourced(spark, [*rows, (-1, "", "only empty texts")])
     shares = queries.standard_mix(docs).shares().collect()
@@ -69,9 +69,17 @@ def test_every_prefix_of_the_stream_is_in_proportion(spark, configure):
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(None, "a b", None), (1, "c", "s"), (1, "c", "s"), (2, None, "s"), (3, "d " * 200_000, "s")]
+    rows = [
+        (None, "a b", None),
+        (1, "c", "s"),
+        (1, "c", "s"),
+        (2, None, "s"),
+        (3, "d " * 200_000, "s"),
+    ]
     weights = weighted(spark, {None: 1.0, "s": 1.0, "absent": 9.0})
-    mix = mix_sources(with_clashes(sourced(spark, rows), "epoch", "weight"), weights, budget_share=5)
+    mix = mix_sources(
+        with_clashes(sourced(spark, rows), "epoch", "weight"), weights, budget_share=5
+    )
     assert sorted(row.taken for row in mix.shares().collect()) == [0, 1, 1, 2, 200_000]
     stream = mix.stream().collect()
     assert Counter(row.doc_id for row in stream) == {None: 1, 1: 2, 3: 1}

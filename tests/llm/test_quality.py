@@ -15,7 +15,9 @@ def in_languages(spark, rows):
 def fluent(seed, n_words, glue):
     """Made-up prose in which every third word is one of a language's common ones."""
     words = prose(seed, n_words).split()
-    return " ".join(glue[at // 3 % len(glue)] if at % 3 == 0 else word for at, word in enumerate(words))
+    return " ".join(
+        glue[at // 3 % len(glue)] if at % 3 == 0 else word for at, word in enumerate(words)
+    )
 
 
 GLUE = {"en": ["the", "of", "the", "and"], "de": ["der", "die", "der", "für"]}

@@ -39,20 +39,34 @@ def test_induced_sorting_equals_plain_sorting(symbols, repeats):
     text = np.array(symbols, np.uint16)
     order = suffix_array(text)
     assert order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
-    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(order, order[1:])]
+    shared = [
+        len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(order, order[1:])
+    ]
     assert permuted_common_prefixes(text, order)[order].tolist() == [0, *shared]
 
 
 @pytest.mark.parametrize(("length", "shard_fragments"), [(100, 4_000), (100, 8), (12, 50)])
 def test_removal_equals_brute_force(spark, length, shard_fragments):
     passage, line = prose("passage", 60), prose("line", 20)[:95]
-    texts = [None, "", "short", "a" * 99, "a" * 100, "a" * 101, "b" * 5_000, "ñé " * 400, "\0" * 150]
+    texts = [
+        None,
+        "",
+        "short",
+        "a" * 99,
+        "a" * 100,
+        "a" * 101,
+        "b" * 5_000,
+        "ñé " * 400,
+        "\0" * 150,
+    ]
     texts += [f"{prose(i, 30)} {passage} {prose(-i, 30)}" for i in range(1, 20)]
     texts += [f"{prose(i, 9)}{line}{prose(-i, 9)}" for i in range(20, 150)]
     texts += [reworded(prose("base", 300), i, 4) for i in range(15)]
     texts += [passage, passage, passage[:200], passage[200:], prose("long", 20_000) * 2]
     rows = [(i * 7919 % 1009 - 500, text) for i, text in enumerate(texts)]
-    found = remove_repeated_passages(documents(spark, rows), length, shard_fragments=shard_fragments)
+    found = remove_repeated_passages(
+        documents(spark, rows), length, shard_fragments=shard_fragments
+    )
     assert {row.doc_id: outcome(row) for row in found.collect()} == brute_force(rows, length)
 
 

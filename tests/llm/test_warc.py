@@ -12,7 +12,11 @@ from tests.llm.corpora import prose, with_clashes
 
 # Made-up pages. A third share one payload, and one imitates the start of a record.
 PAGES = [(i, f"https://example.org/{i}", prose(i % 3 and i, 60)) for i in range(90)]
-PAGES += [(90, None, None), (91, "https://example.org/ñ\r\nX: y", ""), (92, "", "\r\n\r\nWARC/1.1\r\n")]
+PAGES += [
+    (90, None, None),
+    (91, "https://example.org/ñ\r\nX: y", ""),
+    (92, "", "\r\n\r\nWARC/1.1\r\n"),
+]
 
 
 def pages(spark, rows):
@@ -31,7 +35,9 @@ def archive(spark, tmp_path_factory):
 
 def test_every_page_comes_back(spark, archive):
     found = resolve_revisits(read_archive(spark, str(archive[0]))).collect()
-    assert {row.page_id: row.payload.decode() for row in found} == {i: html or "" for i, _, html in PAGES}
+    assert {row.page_id: row.payload.decode() for row in found} == {
+        i: html or "" for i, _, html in PAGES
+    }
     revisits = {row.page_id: row.refers_to for row in found if row.record_type == "revisit"}
     assert revisits == {90: 91} | {i: 87 for i in range(0, 87, 3)}
     assert {row.url for row in found if row.page_id in (90, 91)} == {
@@ -44,8 +50,12 @@ def test_files_are_sorted_rolled_and_listed(archive):
     folder, manifest = archive
     files = contents(folder)
     listed = {row.file: (row.bytes, row.sha256) for row in manifest}
-    assert listed == {name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()}
-    assert len({name[:11] for name in files}) == 3 < len(files) and max(map(len, files.values())) <= 6_000
+    assert listed == {
+        name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()
+    }
+    assert len(
+        {name[:11] for name in files}
+    ) == 3 < len(files) and max(map(len, files.values())) <= 6_000
     plain = gzip.decompress(b"".join(files.values()))
     assert [int(i) for i in re.findall(rb"WARC-Page-ID: (\d+)", plain)] == list(range(len(PAGES)))
     assert plain.count(b"WARC-Type: warcinfo") == len(files)
@@ -62,7 +72,13 @@ def test_a_rerun_after_a_crash_writes_the_same_bytes(spark, archive, tmp_path):
 
 def test_odd_rows_have_their_stated_results(spark, tmp_path):
     long_html = prose("long", 200_000)
-    rows = [(None, "u", long_html), (1, "u", long_html), (1, "u", long_html), (2, "u", "a"), (3, "u", "a")]
+    rows = [
+        (None, "u", long_html),
+        (1, "u", long_html),
+        (1, "u", long_html),
+        (2, "u", "a"),
+        (3, "u", "a"),
+    ]
     odd = with_clashes(pages(spark, rows), "text", "digest", "shard")
     write_archive(odd, str(tmp_path / "odd"), max_file_bytes=100, min_revisit_bytes=2)
     found = resolve_revisits(read_archive(spark, str(tmp_path / "odd"))).collect()
@@ -78,7 +94,9 @@ def test_a_damaged_record_fails_the_read(spark, tmp_path):
     write_archive(pages(spark, [(1, "u", "the payload")]), str(tmp_path), 1)
     (name, data), = contents(tmp_path).items()
     # Corrupted on purpose, under a valid gzip checksum.
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"the pay", b"THE pay")))
+    (tmp_path / name).write_bytes(
+        gzip.compress(gzip.decompress(data).replace(b"the pay", b"THE pay"))
+    )
     with pytest.raises(PythonException, match="damaged"):
         read_archive(spark, str(tmp_path)).collect()
 
