@@ -15,6 +15,7 @@ class Upsert(NamedTuple):
 
     unchanged: DataFrame
     changed: DataFrame
+    replaces_rows: bool
 
 
 def upsert_newer(
@@ -24,8 +25,8 @@ def upsert_newer(
 
     A stored row is outdated if its ``version`` is null or below the incoming one, so merging the
     same rows twice changes nothing. Columns that ``incoming`` lacks keep their stored value and are
-    null for new keys. Each key must stand at most once in ``incoming``. Where ``stored`` repeats a key
-    and has no such column to preserve, its outdated rows give way to the one that is newer.
+    null for new keys. Each key must stand at most once in ``incoming``. Where ``stored`` repeats a
+    key and has no such column to preserve, its outdated rows give way to the one that is newer.
 
     The keys on both sides are found first. While they are few, the stored rows are never shuffled,
     and so also keep their order.
@@ -49,4 +50,5 @@ def upsert_newer(
     return Upsert(
         stored.join(replacements, [*same_key, is_outdated], "left_anti"),
         matched.where("_wins IS NOT FALSE").select(*stored.columns),
+        replaces_rows=not replacements.isEmpty(),
     )

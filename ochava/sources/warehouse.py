@@ -175,10 +175,19 @@ class Warehouse:
         self.commit(self.stage(table, rows))
 
     def merge(self, table: Table, upsert: Upsert, identity_after: int = 0) -> None:
-        """Store the outcome of an upsert. Only the changed rows are checked and sorted."""
-        rows = upsert.unchanged.unionByName(self._checked(table, upsert.changed))
+        """Store the outcome of an upsert. Only the changed rows are checked and sorted.
+
+        New keys are added in files of their own. Only replacing a row takes a new version.
+        """
+        rows, versions = self._checked(table, upsert.changed), self.snapshots(table)
+        if upsert.replaces_rows:
+            rows = upsert.unchanged.unionByName(rows)
         rows = conformance.fill_identity(rows, table, identity_after)
-        self.commit(StagedLoad(table, self.snapshots(table).stage(rows)))
+        if upsert.replaces_rows:
+            self.commit(StagedLoad(table, versions.stage(rows)))
+        else:
+            append_batch(rows, versions.current(_member(table)), f"merge-{uuid.uuid4().hex}")
+            self.spark.catalog.refreshTable(self.name_of(table))
 
     def append(self, table: Table, rows: DataFrame, batch_id: int | str) -> None:
         """Check ``rows`` and add them to the table, unless that batch has been added already."""

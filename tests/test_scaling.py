@@ -73,7 +73,7 @@ def test_dashboard_dates_reach_the_fact_scan(spark, small_dir, executed_plan):
 def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, small_dir, executed_plan):
     stored = read_silver(spark, small_dir)
     incoming = stored.limit(5).withColumn("fecha_publicacion", F.current_date())
-    unchanged, changed = upsert_newer(stored, incoming, LISTING_KEY, "fecha_publicacion")
+    unchanged, changed, _ = upsert_newer(stored, incoming, LISTING_KEY, "fecha_publicacion")
     assert "partitioning" not in executed_plan(unchanged)
     assert (unchanged.count(), changed.count()) == (stored.count() - 5, 5)
 
@@ -90,7 +90,9 @@ def test_the_market_view_shuffles_only_the_prices_of_middle_bins(spark, small_di
     assert {"below_bin" in moved for moved in shuffles if "precio_usd" in moved} == {True}
 
 
-def test_rows_that_fail_a_test_reach_the_quarantine_unshuffled(spark, small_dir, configure, executed_plan):
+def test_rows_that_fail_a_test_reach_the_quarantine_unshuffled(
+    spark, small_dir, configure, executed_plan
+):
     configure(AS_IF_LARGE)
     plan = executed_plan(rejected_rows(read_bronze(spark, small_dir), CleaningRules(), SETTINGS))
     failures, duplicates = plan.split("LeftAnti")

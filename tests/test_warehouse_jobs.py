@@ -162,11 +162,15 @@ def test_yield_needs_both_sides_and_a_sale_price(spark):
     ]
 
 
-@pytest.mark.parametrize("cheap, sign, mean", [(10_001, 1, 100.0), (10_000, 1, 100.01), (10_000, -1, -100.01)])
+@pytest.mark.parametrize(
+    "cheap, sign, mean", [(10_001, 1, 100.0), (10_000, 1, 100.01), (10_000, -1, -100.01)]
+)
 def test_market_means_are_rounded_once(spark, cheap, sign, mean):
     copies = silver_rows(spark, {}).withColumn("n", F.expr(f"explode(sequence(-{cheap}, 9999))"))
     amount = F.expr(f"CAST({sign} * if(n < 0, 100.00, 100.01) AS decimal(15,2))")
-    listings = copies.withColumns(dict.fromkeys(["precio_usd", "precio_por_m2", "m2_totales"], amount))
+    listings = copies.withColumns(
+        dict.fromkeys(["precio_usd", "precio_por_m2", "m2_totales"], amount)
+    )
     row = views.market_by_zone(listings).first()
     assert row.precio_promedio_usd == row.precio_m2_promedio_usd == row.m2_promedio == mean
 
@@ -205,7 +209,9 @@ def test_a_failed_refresh_keeps_the_old_star_until_rerun(spark, warehouse, tmp_p
     assert dict(market.collect()) == {"capital federal": 1, "tigre": 1}
 
 
-@pytest.mark.parametrize("renames, districts", [(4, ["tigre"]), (5, ["tigre"]), (6, ["escobar", "tigre"])])
+@pytest.mark.parametrize(
+    "renames, districts", [(4, ["tigre"]), (5, ["tigre"]), (6, ["escobar", "tigre"])]
+)
 def test_a_stop_during_the_commit_leaves_a_whole_star(spark, monkeypatch, renames, districts):
     warehouse, move_to, done = gold.temporary_star(silver_rows(spark, {})), OwnFolder.move_to, []
 
@@ -250,6 +256,14 @@ def test_setup_keeps_bronze_and_empties_the_rest(spark, warehouse):
     ]
 
 
+def test_a_merge_of_new_keys_leaves_the_stored_files_alone(spark):
+    warehouse = gold.temporary_star(silver_rows(spark, {}, {}))
+    stored_files = set(warehouse.read(FACT).inputFiles())
+    incremental.merge_into_star(warehouse, silver_rows(spark, {"url": "https://ads.example/new"}))
+    fact = warehouse.read(FACT)
+    assert stored_files < set(fact.inputFiles()) and fact.count() == 3
+
+
 def test_merges_keep_known_keys_and_can_be_repeated(spark):
     stored = silver_rows(spark, {}, {}, {"propiedad_id": 40})
     later = {"fecha_publicacion": date(2025, 6, 1), "m2_totales": 55}
