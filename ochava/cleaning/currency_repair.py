@@ -31,7 +31,7 @@ _USABLE_AREAS = (1, 100_000)
 
 
 def _currency(name: Column) -> Column:
-    """``ARS`` or ``USD`` for every name that stands for one, including those that silver rejects."""
+    """``ARS`` or ``USD`` for every name that stands for one, even those that silver rejects."""
     is_dollars = is_known_currency(name) | normalize_text(name).rlike(_OTHER_DOLLAR_NAMES)
     return F.when(is_pesos(name) | (F.trim(name) == "$"), "ARS").when(is_dollars, "USD")
 

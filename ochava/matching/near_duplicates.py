@@ -42,7 +42,8 @@ def _join_in_tiles(firsts: DataFrame, seconds: DataFrame, shard_rows: int) -> Da
 
     # Spark would size both sides by their files, before the explosion, and might broadcast one.
     partners = tiled(seconds, "second", "first").hint("merge")
-    return tiled(firsts, "first", "second").join(partners, ["block", *counts]).drop("block", *counts)
+    tile = ["block", *counts]
+    return tiled(firsts, "first", "second").join(partners, tile).drop(*tile)
 
 
 def _similar_homes(

@@ -50,7 +50,9 @@ def street_key(street: Column) -> Column:
 def _with_runs(keys: DataFrame) -> DataFrame:
     """Add ``runs``: each run of four letters in the key, with all the homes whose street has it."""
     runs = F.regexp_extract_all(F.expr("' ' || key || '  '"), F.lit("(?=(.{4}))"))
-    uses = keys.select(F.xxhash64("key").alias("hash"), "homes", F.explode(F.array_distinct(runs)).alias("run"))
+    uses = keys.select(
+        F.xxhash64("key").alias("hash"), "homes", F.explode(F.array_distinct(runs)).alias("run")
+    )
     familiarity = uses.groupBy("run").agg(F.sum("homes").alias("familiarity"))
     per_key = uses.join(as_lookup(familiarity), "run").groupBy("hash")
     per_key = per_key.agg(F.collect_list(F.struct("run", "familiarity")).alias("runs"))
@@ -106,9 +108,9 @@ def _best_spelling() -> Column:
 def street_directory(listings: DataFrame, min_ratio: float = 8) -> DataFrame:
     """Each raw ``calle`` of the typed listings with its ``standard_name``.
 
-    ``variant`` says how the two differ: ``standard``, ``spelling``, ``typo``, or ``placeholder`` for
-    a text that names no street. ``homes`` counts the distinct pairs of door and area under the raw
-    spelling, so reposts lend a spelling no weight.
+    ``variant`` says how the two differ: ``standard``, ``spelling``, ``typo``, or ``placeholder``
+    for a text that names no street. ``homes`` counts the distinct pairs of door and area under the
+    raw spelling, so reposts lend a spelling no weight.
 
     Args:
         min_ratio: How many times as credible the intended name must be, without a shared home.

@@ -23,8 +23,8 @@ def rejected_rows(bronze: DataFrame, rules: CleaningRules, settings: LoadSetting
     """The bronze rows that are not in silver, unchanged, with the first test that each fails.
 
     Rows that fail a test of their own go straight from the scan to the result. Only those that pass
-    meet the silver load's choice among duplicates, so the two always add up. Identical rows are told
-    apart by their place in their file, so ``bronze`` must be read from Parquet.
+    meet the silver load's choice among duplicates, so the two always add up. Identical rows are
+    told apart by their place in their file, so ``bronze`` must be read from Parquet.
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
     rows = bronze.withColumn("_origin", place)

@@ -120,7 +120,7 @@ def stream_lines(
 
 
 def skipped_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The files that Spark cannot see, as rejected ones without a ``line_count``, if there are any."""
+    """The files that Spark cannot see, if any, as rejected ones without a ``line_count``."""
     hidden = modification_times(spark, folder, "[_.]*")
     names = [name for name in hidden if not _BOOKKEEPING_NAME.fullmatch(name)]
     columns = {

@@ -20,7 +20,7 @@ def _bucket_count(spark: SparkSession, folder: str) -> int:
 
 
 class KeyedTable:
-    """One row per key, stored as a snapshot, bucketed by key, and the rows that later batches changed.
+    """One row per key, stored as a bucketed snapshot and the rows that later batches changed.
 
     Both are numbered by batch id, which tells a replayed batch from a new one.
 

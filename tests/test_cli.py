@@ -39,7 +39,9 @@ def test_single_stages_give_the_views_of_a_refresh(spark, tmp_path):
     landing.mkdir()
     land(landing, "a.csv", csv_line(), csv_line(url="https://ads.example/2", cochera="tiene"))
     land(landing, "b.csv", csv_line(tipo_de_operacion="alquiler", precio="500"))
-    whole, staged = (["--warehouse", str(tmp_path / w), "--prefix", w] for w in ("whole_", "staged_"))
+    whole, staged = (
+        ["--warehouse", str(tmp_path / w), "--prefix", w] for w in ("whole_", "staged_")
+    )
 
     main(["refresh", *whole, "--landing", str(landing)])
     main(["watch", *staged, "--landing", str(landing), "--append"])
@@ -53,7 +55,9 @@ def test_single_stages_give_the_views_of_a_refresh(spark, tmp_path):
 
     filters = ["--operations", "venta", "--no-parking", "--first-day", "2026-03-04"]
     main(["dashboard", *staged, *filters, "--by", "partido", "--output", str(tmp_path / "figures")])
-    assert spark.read.parquet(str(tmp_path / "figures")).collect() == [("tigre", 1, 100_000, 2000, 50)]
+    assert spark.read.parquet(str(tmp_path / "figures")).collect() == [
+        ("tigre", 1, 100_000, 2000, 50)
+    ]
 
 
 def test_watch_must_be_told_what_a_delivery_is(capsys):

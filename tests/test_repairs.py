@@ -66,7 +66,8 @@ def test_homes_of_any_size_get_their_true_price_and_no_false_repair(spark):
             (f"{price:_}".replace("_", "."), "USD"): "separator",
         }
         for (stated, unit), repair in statements.items():
-            # A mistake that lands on the price of an ordinary home cannot be told from a wrong area.
+            # A mistake that lands on the price of an ordinary home cannot be told from a wrong
+            # area.
             if repair != "currency" or 25 <= area < 150:
                 truth[row_id := str(len(rows))] = repair, price
                 size = {"metros_cuadrados_totales": str(area)}
@@ -149,13 +150,17 @@ def test_generated_streets_get_their_true_names_and_none_is_merged(spark):
         rows += [{"calle": street, "numero": str(door)} for door in range(1, draw.randint(2, 6))]
         if draw.random() < 0.3:
             at = draw.randrange(1, 8)
-            slip = draw.choice([street[at + 1], street[at] + street[at : at + 2], street[at + 1] + street[at]])
+            slip = draw.choice(
+                [street[at + 1], street[at] + street[at : at + 2], street[at + 1] + street[at]]
+            )
             truth[typo := street[:at] + slip + street[at + 2 :]] = street
             rows.append({"calle": typo, "numero": "900"})
 
     directory = street_directory(prepare_listings(bronze_rows(spark, *rows), SETTINGS))
 
-    names, typos = dict(directory.select("calle", "standard_name").collect()), truth.keys() - streets
+    names, typos = dict(
+        directory.select("calle", "standard_name").collect()
+    ), truth.keys() - streets
     assert all(names[street] == street for street in streets)
     assert sum(names[typo] == truth[typo] for typo in typos) >= 0.9 * len(typos) > 50
 

@@ -51,7 +51,11 @@ def delivery(number: float) -> datetime:
 
 
 def on(year: int, month: int, day_of_month: int, price_m2: float, **changes) -> dict:
-    return {"fecha_publicacion": date(year, month, day_of_month), "precio_por_m2": price_m2, **changes}
+    return {
+        "fecha_publicacion": date(year, month, day_of_month),
+        "precio_por_m2": price_m2,
+        **changes,
+    }
 
 
 def test_a_price_that_comes_back_starts_a_new_version(answer):
@@ -66,7 +70,10 @@ def test_a_price_that_comes_back_starts_a_new_version(answer):
 
 def test_a_gap_of_thirty_days_does_not_end_a_spell(answer):
     rows = answer("listing_market_spells", [{"fecha": str(day(n))} for n in (0, 30, 30, 61)])
-    assert sorted(rows) == [(AD, 1, day(0), day(30), 31, 2, None), (AD, 2, day(61), day(61), 1, 1, 31)]
+    assert sorted(rows) == [
+        (AD, 1, day(0), day(30), 31, 2, None),
+        (AD, 2, day(61), day(61), 1, 1, 31),
+    ]
 
 
 def test_a_running_spell_is_at_risk_but_does_not_end(answer):
@@ -84,7 +91,9 @@ def test_an_ad_is_active_for_thirty_days_and_enters_only_after_a_break(answer):
 
 
 def test_a_silence_of_exactly_four_weeks_is_no_event(answer):
-    rows = answer("stream_listing_lifecycle", [{"ingestion_timestamp": delivery(n)} for n in (0, 28, 56.5)])
+    rows = answer(
+        "stream_listing_lifecycle", [{"ingestion_timestamp": delivery(n)} for n in (0, 28, 56.5)]
+    )
     assert sorted(rows) == [
         (AD, delivery(0), "listed"),
         (AD, delivery(56), "delisted"),
@@ -95,7 +104,10 @@ def test_a_silence_of_exactly_four_weeks_is_no_event(answer):
 def test_a_row_is_late_from_the_eighth_day(answer):
     first = [{"fecha": "2026-03-02"}, {"fecha": "2026-03-01"}, {"fecha": "ayer", "moneda": "EUR"}]
     resent = first[0] | {"ingestion_timestamp": delivery(7)}
-    rows = answer("delivery_quality_trend", [*first, resent, resent | {"source_file": "b", "_rescued_data": "x"}])
+    rows = answer(
+        "delivery_quality_trend",
+        [*first, resent, resent | {"source_file": "b", "_rescued_data": "x"}],
+    )
     assert sorted(rows) == [(delivery(0), 1, 3, 0, 2, 1, 1, 0), (delivery(7), 2, 2, 1, 2, 0, 2, 2)]
 
 
@@ -176,7 +188,9 @@ def test_yield_by_rooms_needs_both_sides(answer):
 
 def test_a_fee_is_suspect_only_above_the_rent(answer):
     silver = [RENT | {"precio_usd": 300, "expensas_usd": fee} for fee in (0, 100, 300, 300.01)]
-    assert answer("market_fee_burden", silver=silver) == [(NORTH, "tigre", 4, 1, 1, 2, 200, 500, 0.4)]
+    assert answer("market_fee_burden", silver=silver) == [
+        (NORTH, "tigre", 4, 1, 1, 2, 200, 500, 0.4)
+    ]
 
 
 def test_a_premium_is_relative_to_homes_with_as_many_rooms(answer):
@@ -212,7 +226,12 @@ def test_a_corrected_rate_holds_until_the_next_usable_one(answer):
 
 
 def test_a_rule_conflicts_only_with_another_label(answer, configure):
-    patterns = [("%tigre%", "tigre"), ("%delta%", "tigre"), ("%norte%", "pilar"), ("%sur%", "lanus")]
+    patterns = [
+        ("%tigre%", "tigre"),
+        ("%delta%", "tigre"),
+        ("%norte%", "pilar"),
+        ("%sur%", "lanus"),
+    ]
     rules = [(n, "partido", *rule) for n, rule in enumerate(patterns)]
     bronze = [{"zona": zone} for zone in ("Delta TIGRE norte", "norte", None)]
     rows = answer("zone_rule_coverage", bronze, rules=rules)
@@ -258,7 +277,9 @@ def _clipped(prices: list[float]) -> tuple:
 
 
 def test_clipping_keeps_every_market_after_a_far_outlier_leaves(answer):
-    markets = {f"d{n}": ["111111111"] * n + ["111111111.11"] * 10 + ["98500"] for n in range(10, 18)}
+    markets = {
+        f"d{n}": ["111111111"] * n + ["111111111.11"] * 10 + ["98500"] for n in range(10, 18)
+    }
     markets["layers"] = ["1000", "1100"] * 20 + ["2000", "9000", "900000"]
     bronze = [{"zona": name, "precio": price} for name in markets for price in markets[name]]
     rules = [(n, "partido", name, name) for n, name in enumerate(markets)]
