@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = ("key", "found", "fields", "row", "size", "tag", "count", "start", "_range", "a.b")
+# Stand-ins for insults, made up for the tests.
+INSULTS = ["grubnik", "snarfle", "dolthead", "mückwart", "blorgo", "zibbet"]
 
 
 def prose(seed: object, n_words: int) -> str:
@@ -24,6 +26,12 @@ def reworded(text: str, seed: object, edits: int) -> str:
     return " ".join(words)
 
 
+def insulting(seed: int, n_words: int) -> str:
+    """Prose that ends in three insults."""
+    insults = random.Random(seed).sample(INSULTS, 3)
+    return f"{prose(seed, n_words)} {insults[0]}, {insults[1].upper()}! “{insults[2]}”"
+
+
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Pairs of id and text as a table."""
     return spark.createDataFrame(list(rows), "doc_id long, text string")

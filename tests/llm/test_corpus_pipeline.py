@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import prose, reworded, with_clashes
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpora import insulting, prose, reworded, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)

@@ -1,5 +1,3 @@
-import random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,21 +5,13 @@ from pyspark.sql import functions as F
 from ochava.llm import queries
 from ochava.llm.block_max import BlockMaxIndex
 from ochava.llm.toxicity import fit_toxicity_model
-from tests.llm.corpora import clashes_survive, documents, prose, with_clashes
-
-# Stand-ins for insults, made up for the tests.
-INSULTS = ["grubnik", "snarfle", "dolthead", "mückwart", "blorgo", "zibbet"]
+from tests.llm.corpora import INSULTS, clashes_survive, documents, insulting, prose, with_clashes
 
 
 def labels(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id long, toxic int")
 
 
-def insulting(seed, n_words):
-    insults = random.Random(seed).sample(INSULTS, 3)
-    return f"{prose(seed, n_words)} {insults[0]}, {insults[1].upper()}! “{insults[2]}”"
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, insulting(i, 40) if i % 5 == 0 else prose(i, 40)) for i in range(300)]
