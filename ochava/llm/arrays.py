@@ -86,6 +86,13 @@ def find_sorted(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, at, -1)
 
 
+def count_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a code, in order, and how often each occurs."""
+    n_codes = int(codes.max(initial=0)) + 1
+    pairs, counts = np.unique(rows * n_codes + codes, return_counts=True)
+    return *np.divmod(pairs, n_codes), counts
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * _MIX_A
     values = (values ^ (values >> 27)) * _MIX_B

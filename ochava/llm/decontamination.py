@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ochava.llm import arrays
+from ochava.llm.folding import SPACE, Folding, code_points
 from ochava.llm.frames import Keep, look_up, per_slice, row_key, store, utf8, workspace
 from ochava.operators.lookup import broadcast_if_small
 
-_SPACE, _PADDING = ord(" "), 0
+_PADDING = 0
 _HITS_AT_ONCE = 1 << 20
 _CELLS_AT_ONCE = 1 << 17
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
@@ -69,20 +70,11 @@ class LeakRule:
         return self.passage_chars + 4 * self.band_step
 
 
-def _folding_table() -> np.ndarray:
-    """Maps each code point to its lower case, or to a space if it is no letter or digit."""
-    table = np.arange(0x110000, dtype=np.uint32)
-    basic_plane = map(chr, range(0x10000))
-    table[:0x10000] = [ord(char.lower()[0]) if char.isalnum() else _SPACE for char in basic_plane]
-    return table
-
-
-def _fold(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fold(texts: pa.Array, folding: Folding) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Folded characters with single spaces, their offsets, and their places in their own texts."""
-    decoded = [text.decode(errors="replace") for text in texts]
-    lengths = np.array([len(text) for text in decoded], int)
-    chars = table.take(np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32))
-    solid, offsets = chars != _SPACE, arrays.offsets_of(lengths)
+    points, offsets = code_points(texts)
+    chars = folding.apply(points)
+    solid = chars != SPACE
     after_solid = np.append(False, solid)
     after_solid[offsets] = False
     kept = np.flatnonzero(solid | after_solid[:-1])
@@ -93,7 +85,6 @@ def _fold(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class _PassageIndex(NamedTuple):
     """The passages of a benchmark block, and a hash table of their q-grams."""
 
-    folding: np.ndarray
     chars: np.ndarray
     item_ids: np.ndarray
     starts: np.ndarray
@@ -106,11 +97,11 @@ class _PassageIndex(NamedTuple):
     gram_places: np.ndarray
 
 
-def _index_items(items: list[Row], folding: np.ndarray, rule: LeakRule) -> _PassageIndex:
-    chars, offsets, _ = _fold([item.text for item in items], folding)
+def _index_items(items: list[Row], folding: Folding, rule: LeakRule) -> _PassageIndex:
+    chars, offsets, _ = _fold(pa.array([item.text for item in items], pa.binary()), folding)
     passages = []
     for item, start, end in zip(items, offsets, offsets[1:]):
-        if end > start and chars[end - 1] == _SPACE:
+        if end > start and chars[end - 1] == SPACE:
             end -= 1
         if (length := min(end - start, rule.passage_chars)) >= rule.min_item_chars:
             places = [*range(start, end - length, (length + 1) // 2), end - length]
@@ -126,7 +117,6 @@ def _index_items(items: list[Row], folding: np.ndarray, rule: LeakRule) -> _Pass
     slots = (hashes >> (64 - bits)).astype(int)
     sizes, by_slot = np.bincount(slots, minlength=1 << bits), np.argsort(slots)
     return _PassageIndex(
-        folding,
         chars,
         item_ids,
         starts,
@@ -185,9 +175,9 @@ def _align(
     return best
 
 
-def _search(shared_index: Broadcast, rule: LeakRule, texts: pa.Array) -> pa.Array:
+def _search(shared_index: Broadcast, folding: Folding, rule: LeakRule, texts: pa.Array) -> pa.Array:
     index = _PassageIndex(*shared_index.value)
-    chars, offsets, places = _fold(texts.to_pylist(), index.folding)
+    chars, offsets, places = _fold(texts, folding)
     text = np.insert(chars, offsets.repeat(rule.reach), _PADDING)
     gap_starts = offsets + rule.reach * np.arange(len(offsets))
     passages, diagonals = _dense_bands(text, index, rule)
@@ -236,13 +226,13 @@ def find_leaks(
     Args:
         block_bytes: About how much of the benchmark is broadcast for one scan of the documents.
     """
-    folding, found = _folding_table(), []
+    folding, found = Folding(), []
     with workspace() as keep:
         for items in _blocks(benchmark, block_bytes, keep):
             index = docs.sparkSession.sparkContext.broadcast(
                 tuple(_index_items(items, folding, rule))
             )
-            search = per_slice(partial(_search, index, rule), _LEAKS)
+            search = per_slice(partial(_search, index, folding, rule), _LEAKS)
             searched = docs.select(row_key().alias("row"), search(utf8("text")).alias("leaks"))
             found.append(keep(searched.select("row", F.explode("leaks").alias("leak"))))
             index.destroy()

@@ -8,23 +8,25 @@ a score.
 """
 
 import math
-import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ochava.llm import arrays
 from ochava.llm.block_max import BlockMaxIndex, Vector
-from ochava.llm.frames import Keep, per_slice, per_text, row_key, utf8, with_fields, workspace
+from ochava.llm.folding import Folding
+from ochava.llm.frames import Keep, per_slice, row_key, utf8, with_fields, workspace
 from ochava.operators.lookup import broadcast_if_small
 from ochava.operators.ranking import top_per_group
 
-_WORD = re.compile(r"\w+")
 # A toxic example puts forward only its strongest words, or one that was copied many times would
 # make a cue of all its rare ones.
 _NOMINEES_PER_EXAMPLE = 6
@@ -43,22 +45,35 @@ _RESULT = (
 )
 
 
-def _words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+def _distinct_words(folding: Folding, texts: pa.Array) -> pa.Array:
+    words, rows = folding.words(texts)
+    words = words.dictionary_encode()
+    rows, codes, _ = arrays.count_pairs(rows, words.indices.to_numpy())
+    return arrays.list_array(words.dictionary.take(codes), rows, len(texts))
 
 
-def _term_counts(text: bytes, cues: dict[str, int]) -> dict[int, int]:
-    """The frequency of each cue by its number, and last that of all other words, plus one."""
-    words = _words(text)
-    found = Counter(filter(cues.__contains__, words))
-    counts = sorted((cues[word], count) for word, count in found.items())
-    return dict([*counts, (len(cues), len(words) - found.total() + 1)])
+class _Terms(NamedTuple):
+    """The dimensions of the vectors: each cue by its number, and last all other words."""
 
+    folding: Folding
+    cues: list[str]
 
-def _unit_vector(counts: dict[int, int], idf: list[float]) -> Vector:
-    weights = [math.sqrt(count) * idf[term] for term, count in counts.items()]
-    length = math.hypot(*weights)
-    return tuple(counts), tuple(weight / length for weight in weights)
+    def counts(self, texts: pa.Array) -> list[dict[int, int]]:
+        """Each text's frequency of its terms, in their order. The last is counted from one."""
+        words, rows = self.folding.words(texts)
+        numbers = pc.index_in(words, pa.array(self.cues, pa.string())).fill_null(len(self.cues))
+        found = [Counter() for _ in range(len(texts))]
+        for row, term, count in np.transpose(arrays.count_pairs(rows, numbers.to_numpy())).tolist():
+            found[row][term] = count
+        for counts in found:
+            counts[len(self.cues)] += 1
+        return found
+
+    def vectors(self, texts: pa.Array, idf: list[float]) -> Iterator[Vector]:
+        for counts in self.counts(texts):
+            weights = [math.sqrt(count) * idf[term] for term, count in counts.items()]
+            length = math.hypot(*weights)
+            yield tuple(counts), tuple(weight / length for weight in weights)
 
 
 class _Examples(NamedTuple):
@@ -109,13 +124,14 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
     return (hits + 2 - 2 * F.sqrt(hits * (trials - hits) / trials + 1)) / (trials + 4)
 
 
-def _choose_cues(examples: DataFrame, max_cues: int, keep: Keep) -> dict[str, int]:
-    """Words that at least two toxic examples count among their most telling, numbered."""
-    distinct_words = per_text(lambda text: (list(set(_words(text))),), "words array<string>")
+def _choose_terms(examples: DataFrame, max_cues: int, keep: Keep) -> _Terms:
+    """Cues are the words that at least two toxic examples count among their most telling."""
+    folding = Folding()
+    distinct_words = per_slice(partial(_distinct_words, folding), "array<string>")
 
     def occurrences(rows: DataFrame) -> DataFrame:
-        rows = rows.select(row_key().alias("row"), "toxic", distinct_words("text").alias("found"))
-        return rows.select("row", "toxic", F.explode("found.words").alias("word"))
+        rows = rows.select(row_key().alias("row"), "toxic", distinct_words("text").alias("words"))
+        return rows.select("row", "toxic", F.explode("words").alias("word"))
 
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     strength = _wilson_lower_bound(F.sum("toxic"), F.count("*"))
@@ -132,15 +148,15 @@ def _choose_cues(examples: DataFrame, max_cues: int, keep: Keep) -> dict[str, in
     least = F.max("strength").over(Window.partitionBy("row")) * _LEAST_RELATIVE_STRENGTH
     nominees = nominees.withColumn("least", least).where("strength >= least")
     chosen = nominees.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
-    return {row.word: number for number, row in enumerate(chosen.take(max_cues))}
+    return _Terms(folding, [row.word for row in chosen.take(max_cues)])
 
 
-def _inverse_frequencies(docs: DataFrame, cues: dict[str, int]) -> list[float]:
-    terms = per_text(lambda text: (list(_term_counts(text, cues)),), "terms array<int>")
-    found = docs.select(terms(utf8("text")).alias("found")).select(F.explode("found.terms"))
+def _inverse_frequencies(docs: DataFrame, terms: _Terms) -> list[float]:
+    present = per_slice(lambda texts: pa.array(map(list, terms.counts(texts))), "array<long>")
+    found = docs.select(present(utf8("text")).alias("terms")).select(F.explode("terms"))
     frequency = Counter(dict(found.groupBy("col").count().collect()))
-    n_docs = frequency[len(cues)]
-    idf = [1 + math.log((1 + n_docs) / (1 + frequency[term])) for term in range(len(cues))]
+    n_docs = frequency[len(terms.cues)]
+    idf = [1 + math.log((1 + n_docs) / (1 + frequency[term])) for term in range(len(terms.cues))]
     return [*idf, _OTHER_WORDS_WEIGHT]
 
 
@@ -148,7 +164,7 @@ def _inverse_frequencies(docs: DataFrame, cues: dict[str, int]) -> list[float]:
 class ToxicityModel:
     """Indexed examples with the means to turn a text into a vector and a vote into a score."""
 
-    cues: dict[str, int]
+    terms: _Terms
     idf: list[float]
     index: BlockMaxIndex
     examples: _Examples
@@ -163,13 +179,12 @@ class ToxicityModel:
         own, without a shuffle. Columns named like the new ones are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast((tuple(self.index), tuple(self.examples)))
-        cues, idf, k, (slope, intercept) = self.cues, self.idf, self.k, self.calibration
-        cue_words = list(cues)
+        terms, idf, k, (slope, intercept) = self.terms, self.idf, self.k, self.calibration
 
         def judge(texts: pa.Array) -> pa.Array:
             index, examples = BlockMaxIndex(*shared.value[0]), _Examples(*shared.value[1])
             distinct: dict[Vector, int] = {}
-            vectors = (_unit_vector(_term_counts(text, cues), idf) for text in texts.to_pylist())
+            vectors = terms.vectors(texts, idf)
             which = [distinct.setdefault(vector, len(distinct)) for vector in vectors]
             neighbours, similarity = index.search(list(distinct), k)
             total, toxic = examples.tallies(neighbours)
@@ -179,7 +194,7 @@ class ToxicityModel:
                 similarity=similarity[real],
                 toxic_share=toxic[real] / total[real],
             )
-            seen = [[cue_words[term] for term in terms[:-1]] for terms, _ in distinct]
+            seen = [[terms.cues[number] for number in numbers[:-1]] for numbers, _ in distinct]
             return arrays.struct_array(
                 score=_sigmoid(slope * _vote(similarity, total, toxic, k) + intercept),
                 cues=pa.array(seen, pa.list_(pa.string())),
@@ -212,12 +227,14 @@ def fit_toxicity_model(
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with workspace() as keep:
         labelled = keep(texts.join(F.broadcast(keep(sample)), "doc_id"))
-        cues = _choose_cues(labelled, max_cues, keep)
-        idf = _inverse_frequencies(docs, cues)
-        vector = per_text(
-            lambda text: _unit_vector(_term_counts(text, cues), idf),
-            "terms array<int>, weights array<double>",
-        )
+        terms = _choose_terms(labelled, max_cues, keep)
+        idf = _inverse_frequencies(docs, terms)
+
+        def as_structs(texts: pa.Array) -> pa.Array:
+            numbers, weights = zip(*terms.vectors(texts, idf))
+            return arrays.struct_array(terms=pa.array(numbers), weights=pa.array(weights))
+
+        vector = per_slice(as_structs, "terms array<long>, weights array<double>")
         alike = with_fields(labelled, vector("text")).groupBy("terms", "weights")
         tallied = alike.agg(F.min("doc_id"), F.count("*"), F.sum("toxic"))
         rows = tallied.orderBy("terms", "weights").take(max_examples)
@@ -225,4 +242,4 @@ def fit_toxicity_model(
     vectors = [row[:2] for row in rows]
     examples = _Examples(*np.array([row[2:] for row in rows], np.int64).reshape(-1, 3).T)
     index = BlockMaxIndex.build(vectors)
-    return ToxicityModel(cues, idf, index, examples, k, _calibrate(index, vectors, examples, k))
+    return ToxicityModel(terms, idf, index, examples, k, _calibrate(index, vectors, examples, k))
