@@ -66,7 +66,7 @@ def test_a_crash_after_logging_doubles_no_event(spark, awkward_dir, tmp_path, mo
         return job.catch_up(stream_bronze(spark, awkward_dir))
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Snapshots, "write", lambda *_: 1 / 0)
+        patch.setattr(Snapshots, "commit", lambda *_: 1 / 0)
         catch_up()
     assert_matches_sql(catch_up(), duckdb_sql.PRICE_CHANGES_SQL, awkward_dir)
 
