@@ -158,9 +158,8 @@ def test_generated_streets_get_their_true_names_and_none_is_merged(spark):
 
     directory = street_directory(prepare_listings(bronze_rows(spark, *rows), SETTINGS))
 
-    names, typos = dict(
-        directory.select("calle", "standard_name").collect()
-    ), truth.keys() - streets
+    names = dict(directory.select("calle", "standard_name").collect())
+    typos = truth.keys() - streets
     assert all(names[street] == street for street in streets)
     assert sum(names[typo] == truth[typo] for typo in typos) >= 0.9 * len(typos) > 50
 
