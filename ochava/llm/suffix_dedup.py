@@ -169,6 +169,7 @@ def _cut_repeats(
     data, offsets = arrays.byte_view(texts)
     anchors, firsts = notes.flatten()
     sent = _find_fragments(data, offsets, length, width).anchored_in(anchors)
+    sent = sent.where(notes.is_valid().to_numpy(zero_copy_only=False)[sent.row])
     repeats = np.zeros(len(data), bool)
     repeats[arrays.ranges(sent.start, sent.windows)] = True
     first_tags, starts, ends = (field.to_numpy() for field in firsts.flatten().flatten())

@@ -73,7 +73,8 @@ def test_removal_equals_brute_force(spark, length, shard_fragments):
 def test_odd_rows_have_their_stated_results(spark):
     text = prose("text", 40)
     rows = [(None, text), (1, text), (1, text), (2, text), (2, "other"), (3, None)]
-    found = remove_repeated_passages(with_clashes(documents(spark, rows), "kept_bytes")).collect()
+    in_one_batch = with_clashes(documents(spark, rows), "kept_bytes").coalesce(1)
+    found = remove_repeated_passages(in_one_batch).collect()
     kept = sorted((row.doc_id or 0, row.kept_bytes.decode()) for row in found)
     assert kept == [(0, text), (1, text), (1, text), (2, ""), (2, "other"), (3, "")]
     assert all(map(clashes_survive, found))
