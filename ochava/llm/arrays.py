@@ -119,10 +119,9 @@ def sequence_hashes(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return _mix(np.add.reduceat(_mix(values + places * _GOLDEN), offsets_of(lengths)[:-1]))
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's words, which are the runs of bytes flagged ``in_word``."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's words: the runs of anything but ASCII white space."""
+    in_word = (data != 0x20) & (data - 0x09 > 4)
     # A gap before every text keeps the last word of one apart from the first of the next.
     gaps = offsets[:-1]
     starts, ends = true_runs(np.insert(in_word, gaps, False))

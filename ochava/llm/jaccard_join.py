@@ -36,7 +36,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending, distinct hashes of each text's n-grams, with their offsets."""
     data, offsets = arrays.byte_view(texts)
     lowered = data | (data - ord("A") < 26).view(np.uint8) << 5
-    hashes, offsets = arrays.word_hashes(lowered, offsets, (data != 0x20) & (data - 0x09 > 4))
+    hashes, offsets = arrays.word_hashes(lowered, offsets)
     counts = np.diff(offsets)
     shingles = np.append(arrays.window_hashes(hashes, words), np.zeros(words, np.uint64))
     short = (counts > 0) & (counts < words)
@@ -77,6 +77,8 @@ def _suspects(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
 
 
 def _with_sets(texts: DataFrame, words: int) -> DataFrame:
+    """Each ``row``'s set of ``shingles``, and a ``digest`` that only equal sets share."""
+
     def as_lists(batch: pa.Array) -> pa.Array:
         shingles, offsets = shingle_sets(batch, words)
         return arrays.struct_array(
@@ -92,9 +94,8 @@ def _with_sets(texts: DataFrame, words: int) -> DataFrame:
 
 def _in_frequency_order(sets: DataFrame, keep: Keep) -> DataFrame:
     """Each set's ``size`` and the ``tokens`` that it shares with any other, the rarest first."""
-    postings = sets.select(
-        "set_id", F.size("shingles").cast("long").alias("size"), "shingles"
-    ).select("set_id", "size", F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    postings = sized.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = keep(postings.groupBy("shingle").count().where("count > 1"))
     tokens = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     return postings.join(shared, "shingle").groupBy("set_id", "size").agg(tokens.alias("tokens"))
@@ -120,7 +121,9 @@ def _tile_links(
     def join(tile: pa.Table) -> pa.Table:
         tokens = tile["tokens"].combine_chunks()
         counts, shingles = (field.to_numpy() for field in tokens.flatten().flatten())
-        _, seen_at, codes, uses = np.unique(shingles, True, True, True)
+        _, seen_at, codes, uses = np.unique(
+            shingles, return_index=True, return_inverse=True, return_counts=True
+        )
         # Tokens that one set alone has in this tile are numbered last, and then left out.
         numbers = np.argsort(np.lexsort((counts[seen_at], uses == 1)))
         shared = (uses > 1)[codes]
@@ -137,6 +140,7 @@ def _tile_links(
 
 
 def _chunk_count(chunk_shingles: int, counted: Column) -> Column:
+    """An aggregate: how many chunks the ``counted`` sets of a cell fill."""
     weight = F.greatest(F.col("size") / chunk_shingles, F.lit(1 / _SETS_PER_CHUNK))
     return F.ceil(F.sum(F.when(counted, F.least(weight, F.lit(1.0))).otherwise(0)))
 

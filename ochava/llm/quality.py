@@ -6,21 +6,21 @@ compared with the language that it is nearest to, so a wrong or missing label do
 """
 
 import math
-import re
 import unicodedata
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ochava.llm.arrays import text_slices
-from ochava.llm.frames import per_text, utf8, with_fields
+from ochava.llm import arrays
+from ochava.llm.folding import Folding, code_points
+from ochava.llm.frames import per_slice, utf8, with_fields
 from ochava.operators.ranking import top_per_group
 
 CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "punctuation", "symbol")
@@ -29,9 +29,9 @@ CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "punctuatio
 _RANK_BINS = 6
 
 _PROSE_PUNCTUATION = ".,;:?'\"()-¿«»„“”‘’–—。、，"
-_LETTER_RUN = re.compile(r"[^\W\d_]+")
 _SYMBOLS = b"#*$%&|<>"
-_COUNTED_WORDS_AT_ONCE = 300_000
+_SPACES_AND_CONTINUATIONS = bytes([0x20, *range(0x09, 0x0E), *range(0x80, 0xC0)])
+_SLICES_PER_SUM = 16
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -61,12 +61,13 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class LanguageReferences:
-    """A row of ``char_shares`` and ``word_shares`` per language, and each word's bin in each."""
+    """Arrays with a row per language. ``word_bins`` has the bin of each common word in it."""
 
     languages: list[str | None]
     char_shares: np.ndarray
     word_shares: np.ndarray
-    word_bins: dict[str, list[int]]
+    common_words: list[str]
+    word_bins: np.ndarray
 
 
 def _class_of(char: str) -> str:
@@ -78,162 +79,185 @@ def _class_of(char: str) -> str:
     return "space" if char.isspace() else "punctuation" if char in _PROSE_PUNCTUATION else "symbol"
 
 
-def _class_table() -> np.ndarray:
-    """The classes of the basic plane. Its last code point, a symbol, stands for all beyond."""
-    classes = [CHARACTER_CLASSES.index(_class_of(chr(point))) for point in range(0x10000)]
-    return np.array(classes, np.uint8)
+def _histograms(rows: np.ndarray, bins: np.ndarray, n_rows: int, n_bins: int) -> np.ndarray:
+    return np.bincount(rows * n_bins + bins, minlength=n_rows * n_bins).reshape(n_rows, n_bins)
 
 
-def _class_counts(text: str, table: np.ndarray) -> np.ndarray:
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return np.bincount(table.take(points, mode="clip"), minlength=len(CHARACTER_CLASSES))
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(1, keepdims=True), 1)
+
+
+class _Reader:
+    """Takes texts apart into classes of characters, and into runs of letters."""
+
+    def __init__(self) -> None:
+        # The last code point of the basic plane, a symbol, stands for all beyond it.
+        classes = [CHARACTER_CLASSES.index(_class_of(chr(point))) for point in range(0x10000)]
+        self._classes = np.array(classes, np.uint8)
+        self.words = Folding(str.isalpha).words
+
+    def class_counts(self, texts: pa.Array) -> np.ndarray:
+        points, offsets = code_points(texts)
+        classes = self._classes.take(points, mode="clip")
+        return _histograms(arrays.owners(offsets), classes, len(texts), len(CHARACTER_CLASSES))
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """The distance, from 0 to 1, between distributions along the last axis."""
-    both = np.stack([p, q])
+    both = np.stack(np.broadcast_arrays(p, q))
     ratios = np.divide(2 * both, p + q, out=np.ones_like(both), where=both > 0)
     return np.sqrt(np.maximum((both * np.log2(ratios)).sum((0, -1)) / 2, 0))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language and word, its ``uses`` and ``users``, summed for as long as memory allows."""
-    tallies: dict[str | None, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        while tallies:
-            lang, (uses, users) = tallies.popitem()
-            if uses:
-                columns = [list(uses), list(uses.values()), list(map(users.get, uses))]
-                langs = pa.repeat(pa.scalar(lang, pa.string()), len(uses))
-                yield pa.record_batch([langs, *columns], ["lang", "word", "uses", "users"])
+def _largest_languages(texts: DataFrame, reader: _Reader, min_docs: int) -> DataFrame:
+    """Each ``lang`` with enough texts, and its median share of each of the ``classes``."""
 
-    for batch in text_slices(batches):
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            words = _LETTER_RUN.findall(text.decode(errors="replace").lower())
-            tallies[lang][0].update(words)
-            tallies[lang][1].update(set(words))
-        if sum(len(uses) for uses, _ in tallies.values()) > _COUNTED_WORDS_AT_ONCE:
-            yield from flush()
-    yield from flush()
+    def profile(batch: pa.Array) -> pa.Array:
+        return pa.array(np.rint(1000 * _shares(reader.class_counts(batch))).tolist())
 
-
-def fit_references(
-    docs: DataFrame, min_docs: int = 10, max_languages: int = 500
-) -> LanguageReferences:
-    """Learn a reference for each ``lang`` from every ``text`` of it that has letters.
-
-    A language needs ``min_docs`` such texts, and a place among the ``max_languages`` largest, which
-    bounds what is sent to the executors. Null counts as a language.
-    """
-    table = _class_table()
-
-    def profile(data: bytes) -> tuple:
-        text = data.decode(errors="replace")
-        per_mille = np.rint(1000 * _class_counts(text, table) / max(len(text), 1))
-        return len(_LETTER_RUN.findall(text.lower())), per_mille.tolist()
-
-    texts = docs.select("lang", utf8("text"))
-    profiles = with_fields(texts, per_text(profile, "words long, classes array<double>")("text"))
+    per_mille = per_slice(profile, "array<double>")("text").alias("classes")
     # A median keeps a count per distinct value, of which there are 1,001 at most.
     medians = [F.median(F.col("classes")[at]) for at in range(len(CHARACTER_CLASSES))]
-    languages = (
-        profiles.where("words > 0")
+    return (
+        texts.where(F.length("text") > 0)
+        .select("lang", per_mille)
         .groupBy("lang")
-        .agg(
-            F.count("*").alias("docs"),
-            F.sum("words").alias("words"),
-            F.array(*medians).alias("classes"),
-        )
+        .agg(F.count("*").alias("docs"), F.array(*medians).alias("classes"))
         .where(F.col("docs") >= min_docs)
         .orderBy(F.desc("docs"), "lang")
-        .take(max_languages)
     )
-    names = [row.lang for row in languages]
 
-    counted = texts.mapInArrow(_count_words, "lang string, word string, uses long, users long")
-    totals = counted.groupBy("lang", "word").agg(*(F.sum(n).alias(n) for n in ("uses", "users")))
-    common = top_per_group(totals, ["lang"], [F.desc("users"), F.col("word")], 2**_RANK_BINS - 1)
-    wanted = F.coalesce(
-        F.col("lang").isin([n for n in names if n is not None]), F.lit(None in names)
-    )
 
-    word_bins = defaultdict(lambda: [_RANK_BINS] * len(names))
-    word_shares = np.zeros((len(names), _RANK_BINS + 1))
-    for row in common.where(wanted).collect():
-        at, rank_bin = names.index(row.lang), row.rank.bit_length() - 1
-        word_bins[row.word][at] = rank_bin
-        word_shares[at, rank_bin] += row.uses
-    word_shares[:, -1] = [row.words for row in languages] - word_shares.sum(1)
-    char_shares = np.array([row.classes for row in languages]).reshape(-1, len(CHARACTER_CLASSES))
-    shares = (
-        counts / np.maximum(counts.sum(1, keepdims=True), 1)
-        for counts in (char_shares, word_shares)
-    )
-    return LanguageReferences(names, *shares, dict(word_bins))
+def _word_totals(texts: DataFrame, reader: _Reader, languages: list[str | None]) -> DataFrame:
+    """Per number of a ``language`` and ``word``, its ``uses`` and its ``users`` among the texts.
 
+    A null word, with more users than any other, stands for all words of the language together.
+    """
 
-def _base_measures(data: bytes) -> tuple[int, int, int, int, int]:
-    words = data.split()
-    lines = [line for line in data.split(b"\n") if line.strip()]
-    windows = list(zip(words, words[1:], words[2:]))
-    recurring = {window for window, count in Counter(windows).items() if count > 1}
-    starts = compress(range(len(windows)), map(recurring.__contains__, windows))
-    return (
-        len(words),
-        len(b"".join(words).decode(errors="replace")),
-        len(data) - len(data.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
-        len({start + step for start in starts for step in range(3)}),
-    )
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        language = pc.index_in(batch["lang"], pa.array(languages, pa.string()))
+        words, rows = reader.words(batch["text"])
+        words, lengths = words.dictionary_encode(), np.bincount(rows, minlength=len(batch))
+        rows, codes, uses = arrays.count_pairs(rows, words.indices.to_numpy())
+        each = [language.take(rows), words.dictionary.take(codes), uses, np.ones_like(uses)]
+        together = [language, pa.nulls(len(batch), pa.string()), lengths, lengths + 1]
+        names = ["language", "word", "uses", "users"]
+        return summed([pa.table(each, names), pa.table(together, names)])
 
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(tables).group_by(["language", "word"], use_threads=False)
+        sums = grouped.aggregate([("uses", "sum"), ("users", "sum")])
+        return sums.rename_columns({"uses_sum": "uses", "users_sum": "users"})
 
-def _within(distance: float | None, limit: float, n_bins: int, sample: int) -> bool:
-    """Allows twice the ``(n_bins - 1) / (8 ln 2 * sample)`` that chance adds to the square."""
-    return distance is None or distance**2 <= limit**2 + (n_bins - 1) / (4 * math.log(2) * sample)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(map(tally, arrays.text_slices(batches)), _SLICES_PER_SUM):
+            yield from summed(some).to_batches()
 
+    counted = texts.mapInArrow(count, "language int, word string, uses long, users long")
+    per_word = counted.where("language IS NOT NULL").groupBy("language", "word")
+    return per_word.agg(F.sum("uses").alias("uses"), F.sum("users").alias("users"))
 
-def _divergence(
-    text: str, references: LanguageReferences, rules: QualityRules, table: np.ndarray
-) -> tuple[str | None, float | None, float | None, bool]:
-    """The nearest language, both distances to it, and whether they are acceptable."""
-    if len(text) < rules.min_sample:
-        return None, None, None, True
-    char_shares = np.broadcast_to(
-        _class_counts(text, table) / len(text), references.char_shares.shape
+
+def fit_references(
+    docs: DataFrame, min_docs: int = 10, max_languages: int = 500
+) -> LanguageReferences:
+    """Learn a reference for each ``lang`` from all its texts that are not empty.
+
+    A language needs ``min_docs`` such texts, and a place among the ``max_languages`` largest, which
+    bounds what is sent to the executors. Null counts as a language.
+    """
+    texts, reader = docs.select("lang", utf8("text")), _Reader()
+    largest = _largest_languages(texts, reader, min_docs).take(max_languages)
+    languages = [row.lang for row in largest]
+    char_counts = np.array([row.classes for row in largest]).reshape(-1, len(CHARACTER_CLASSES))
+
+    totals, commonest = _word_totals(texts, reader, languages), [F.desc("users"), F.col("word")]
+    ranked = top_per_group(totals, ["language"], commonest, 2**_RANK_BINS).collect()
+    columns = {word: at for at, word in enumerate(sorted({row.word for row in ranked} - {None}))}
+    word_bins = np.full((len(languages), len(columns) + 1), _RANK_BINS, np.uint8)
+    word_counts = np.zeros((len(languages), _RANK_BINS + 1))
+    for language, word, uses, _, rank in ranked:
+        if word is None:
+            word_counts[language, -1] += uses
+        else:
+            word_bins[language, columns[word]] = rank_bin = (rank - 1).bit_length() - 1
+            word_counts[language, [rank_bin, -1]] += uses, -uses
+    return LanguageReferences(
+        languages, _shares(char_counts), _shares(word_counts), list(columns), word_bins
     )
-    char_distances = jensen_shannon(char_shares, references.char_shares)
 
-    words = _LETTER_RUN.findall(text.lower())
-    common = Counter(filter(references.word_bins.__contains__, words))
-    counts = np.zeros_like(references.word_shares)
-    counts[:, -1] = len(words) - common.total()
-    bins = np.array([references.word_bins[word] for word in common], int).reshape(-1, len(counts))
-    np.add.at(counts, (np.arange(len(counts)), bins), np.array(list(common.values()))[:, None])
-    word_distances = jensen_shannon(counts / max(len(words), 1), references.word_shares)
 
-    judge_words = len(words) >= rules.min_sample
-    nearest = int((char_distances + judge_words * word_distances).argmin())
-    by_chars = float(char_distances[nearest])
-    by_words = float(word_distances[nearest]) if judge_words else None
-    chars_fit = _within(by_chars, rules.max_char_distance, len(CHARACTER_CLASSES), len(text))
-    words_fit = _within(by_words, rules.max_word_distance, _RANK_BINS + 1, len(words))
-    return references.languages[nearest], by_chars, by_words, chars_fit and words_fit
+def _repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and how many lie in 3-word windows that recur in it."""
+    data, offsets = arrays.byte_view(texts)
+    words, offsets = arrays.word_hashes(data, offsets)
+    rows = arrays.owners(offsets)
+    starts = np.flatnonzero(rows[:-2] == rows[2:])
+    windows = arrays.window_hashes(words, 3)[starts] + rows[starts].view(np.uint64)
+    _, which, copies = np.unique(windows, return_inverse=True, return_counts=True)
+    repeated = np.zeros(len(words), bool)
+    repeated[starts[copies[which] > 1, None] + np.arange(3)] = True
+    return np.diff(offsets), np.bincount(rows[repeated], minlength=len(texts))
+
+
+def _plain_counts(data: bytes) -> tuple[int, int, int]:
+    lines = [line for line in data.split(b"\n") if line.strip()]
+    word_chars = len(data.translate(None, _SPACES_AND_CONTINUATIONS))
+    return word_chars, len(data) - len(data.translate(None, _SYMBOLS)), len(lines) - len(set(lines))
+
+
+def _distances(
+    texts: pa.Array, references: LanguageReferences, reader: _Reader
+) -> tuple[np.ndarray, np.ndarray]:
+    """By characters and by words: each text's distance to each language, and its sample size."""
+    classes = reader.class_counts(texts)
+    words, rows = reader.words(texts)
+    common = pa.array(references.common_words, pa.string())
+    columns = pc.index_in(words, common).fill_null(len(common)).to_numpy()
+    distances = np.empty((2, len(texts), len(references.languages)))
+    for at, bins in enumerate(references.word_bins):
+        binned = _histograms(rows, bins.take(columns), len(texts), _RANK_BINS + 1)
+        distances[0, :, at] = jensen_shannon(_shares(classes), references.char_shares[at])
+        distances[1, :, at] = jensen_shannon(_shares(binned), references.word_shares[at])
+    return distances, np.stack([classes.sum(1), np.bincount(rows, minlength=len(texts))])
 
 
 def _judge(
     references: LanguageReferences,
     rules: QualityRules,
-    table: np.ndarray,
-    data: bytes,
-    lang: str | None,
-) -> tuple:
-    n_words, *_, n_repeat_words = base = _base_measures(data)
-    failed = n_words < rules.min_words or 100 * n_repeat_words > rules.max_repeat_percent * n_words
-    if not references.languages or (lang is not None and lang not in references.languages):
-        return *base, failed, None, None, None, not failed
-    *measured, fits = _divergence(data.decode(errors="replace"), references, rules, table)
-    return *base, failed, *measured, fits and not failed
+    reader: _Reader,
+    texts: pa.Array,
+    langs: pa.Array,
+) -> pa.Array:
+    n_words, n_repeat_words = _repeated_words(texts)
+    word_chars, n_symbols, n_dup_lines = np.transpose(list(map(_plain_counts, texts.to_pylist())))
+    too_repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | too_repetitive
+
+    to_all, samples = _distances(texts, references, reader)
+    comparable = {None, *references.languages} if references.languages else set()
+    judged = (samples >= rules.min_sample) & [lang in comparable for lang in langs.to_pylist()]
+    # A last column, further than any language, keeps the search defined if there is none.
+    to_all = np.pad(to_all, [(0, 0), (0, 0), (0, 1)], constant_values=2) * judged[:, :, None]
+    nearest = to_all.sum(0).argmin(1)
+    distances = to_all[:, np.arange(len(texts)), nearest]
+
+    # Chance adds (bins - 1) / (8 ln 2 * sample) to a squared distance; twice that is allowed.
+    chance = [[len(CHARACTER_CLASSES) - 1], [_RANK_BINS]] / (8 * math.log(2) * samples.clip(1))
+    limits = np.square([[rules.max_char_distance], [rules.max_word_distance]]) + 2 * chance
+    languages = pa.array(references.languages, pa.string())
+    return arrays.struct_array(
+        n_words=n_words,
+        word_chars=word_chars,
+        n_symbols=n_symbols,
+        n_dup_lines=n_dup_lines,
+        n_repeat_words=n_repeat_words,
+        base_failed=base_failed,
+        nearest_lang=languages.take(pa.array(nearest, mask=~judged[0])),
+        char_distance=pa.array(distances[0], mask=~judged[0]),
+        word_distance=pa.array(distances[1], mask=~judged[1]),
+        kept=(distances**2 <= limits).all(0) & ~base_failed,
+    )
 
 
 def judge_quality(
@@ -249,5 +273,5 @@ def judge_quality(
     A null text is empty, and so fails the base rules. Ids play no part, and repeated rows get equal
     answers. Columns named like the new ones are replaced.
     """
-    judge = per_text(partial(_judge, references, rules, _class_table()), _MEASURES)
+    judge = per_slice(partial(_judge, references, rules, _Reader()), _MEASURES)
     return with_fields(docs, judge(utf8("text"), "lang"))

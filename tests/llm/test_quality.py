@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -68,6 +70,26 @@ def test_divergent_texts_go_and_odd_rows_have_their_stated_results(spark, refere
     assert judge_quality(rows, fit_references(nothing)).where("kept = base_failed").isEmpty()
 
 
+def test_base_measures_equal_brute_force(spark, medium_dir):
+    def measures(text):
+        words = text.encode().split()
+        lines = [line for line in text.encode().split(b"\n") if line.split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        copies = Counter(windows)
+        starts = [at for at, window in enumerate(windows) if copies[window] > 1]
+        return (
+            len(words),
+            sum(len(word.decode()) for word in words),
+            sum(char in "#*$%&|<>" for char in text),
+            sum(line in lines[:at] for at, line in enumerate(lines)),
+            len({start + step for start in starts for step in range(3)}),
+        )
+
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
+    found = queries.quality_verdicts(spark, medium_dir).select("doc_id", *BASE[:5]).collect()
+    assert sorted(found) == sorted((doc.doc_id, *measures(doc.text)) for doc in docs)
+
+
 def test_query_agrees_with_the_quality_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
