@@ -56,9 +56,8 @@ def test_blocks_are_judged_alone_and_then_by_their_neighbours(page, lines):
 )
 def test_page_furniture_goes_even_if_it_reads_like_prose(opening):
     furniture = f"<{opening}>Unwanted. {LONG}</{opening.split()[0]}>"
-    assert main_text(
-        f"{furniture}<p>{LONG}</p>{furniture}<p>End.</p>{furniture}"
-    ) == f"{LONG}\nEnd."
+    page = f"{furniture}<p>{LONG}</p>{furniture}<p>End.</p>{furniture}"
+    assert main_text(page) == f"{LONG}\nEnd."
 
 
 def test_markup_goes_and_text_stays():

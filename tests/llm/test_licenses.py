@@ -16,14 +16,12 @@ def all_pairs(text, threshold):
     """Every block against every template."""
     words, stride = words_of(text), max(len(words_of(template)) for template in TEMPLATES)
     wordings = [(set(words_of(template)), label) for template, label in TEMPLATES.items()]
-    return {
-        (start, label, share)
+    shares = (
+        (start, label, len(wanted.intersection(words[start : start + 2 * stride])) / len(wanted))
         for start in range(0, len(words), stride)
         for wanted, label in wordings
-        if (
-            share := len(wanted.intersection(words[start : start + 2 * stride])) / len(wanted)
-        ) >= threshold
-    }
+    )
+    return {(start, label, share) for start, label, share in shares if share >= threshold}
 
 
 def phrase_summary(text):

@@ -45,9 +45,8 @@ def test_odd_rows_have_their_stated_results(spark, model):
     late_insults = f"{prose('long', 100_000)} {' '.join(INSULTS * 1000)}"
     rows = [(None, None), (1, ""), (1, ""), (2, "plain words"), (3, late_insults)]
     found = model.score(with_clashes(documents(spark, rows), "score")).collect()
-    assert len(
-        {row.score for row in found[:4]}
-    ) == 1 and found[0].score < 0.1 < 0.5 < found[4].score
+    assert len({row.score for row in found[:4]}) == 1
+    assert found[0].score < 0.1 and found[4].score > 0.5
     assert all(map(clashes_survive, found))
     assert model.score(documents(spark, [])).collect() == []
 

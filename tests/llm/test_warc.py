@@ -53,9 +53,8 @@ def test_files_are_sorted_rolled_and_listed(archive):
     assert listed == {
         name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()
     }
-    assert len(
-        {name[:11] for name in files}
-    ) == 3 < len(files) and max(map(len, files.values())) <= 6_000
+    assert len({name[:11] for name in files}) == 3 < len(files)
+    assert max(map(len, files.values())) <= 6_000
     plain = gzip.decompress(b"".join(files.values()))
     assert [int(i) for i in re.findall(rb"WARC-Page-ID: (\d+)", plain)] == list(range(len(PAGES)))
     assert plain.count(b"WARC-Type: warcinfo") == len(files)
@@ -92,7 +91,7 @@ def test_odd_rows_have_their_stated_results(spark, tmp_path):
 
 def test_a_damaged_record_fails_the_read(spark, tmp_path):
     write_archive(pages(spark, [(1, "u", "the payload")]), str(tmp_path), 1)
-    (name, data), = contents(tmp_path).items()
+    ((name, data),) = contents(tmp_path).items()
     # Corrupted on purpose, under a valid gzip checksum.
     (tmp_path / name).write_bytes(
         gzip.compress(gzip.decompress(data).replace(b"the pay", b"THE pay"))
