@@ -90,7 +90,7 @@ def test_upsert_takes_only_newer_rows_and_takes_them_whole(spark):
     incoming = frame(spark, incoming, "key string, version int, note string")
 
     def merge_into(rows):
-        unchanged, changed = upsert_newer(rows, incoming, ["key"], "version")
+        unchanged, changed, _ = upsert_newer(rows, incoming, ["key"], "version")
         return unchanged.unionByName(changed)
 
     merged = merge_into(stored)
