@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ochava.functions.keys import month_label
 from ochava.market.listings import market_listings
-from ochava.operators.sketches import distinct_sketch, quantile_estimates
+from ochava.operators.sketches import distinct_sketch, in_branches, quantile_estimates
 from ochava.plans.silver import classify_zones
 from ochava.rules import ZoneRule
 
@@ -30,10 +30,12 @@ def price_quartiles(silver: DataFrame, rank_error: float = 0.002) -> DataFrame:
 def summarize_ads(bronze: DataFrame, zone_rules: Sequence[ZoneRule]) -> DataFrame:
     """One sketch of the urls seen per region and month of loading, with the number of rows."""
     month = F.trunc(F.col("ingestion_timestamp").cast("date"), "MM")
+    placed = classify_zones(bronze.where("url IS NOT NULL"), zone_rules)
     return (
-        classify_zones(bronze.where("url IS NOT NULL"), zone_rules)
-        .groupBy("region", month.alias("month"))
-        .agg(F.count("*").alias("row_count"), distinct_sketch(F.col("url")).alias("url_sketch"))
+        in_branches(placed.select("url", "region", month.alias("month")), "region", "month")
+        .agg(F.count("*").alias("n"), distinct_sketch(F.col("url")).alias("sketch"))
+        .groupBy("region", "month")
+        .agg(F.sum("n").alias("row_count"), F.hll_union_agg("sketch").alias("url_sketch"))
         .select("region", month_label(F.col("month")).alias("anio_mes"), "row_count", "url_sketch")
     )
 

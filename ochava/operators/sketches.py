@@ -3,11 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # 2^14 registers take 8 KB and give a standard error of 0.8 percent.
 _DISTINCT_PRECISION = 14
+# With this many merges side by side, none gets over a thousand sketches from a million splits.
+_BRANCHES = 1024
 
 
 def approximate_quantiles(
@@ -34,18 +36,29 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
 
 
+def in_branches(rows: DataFrame, *by: str) -> GroupedData:
+    """Group by ``by`` and a share of the splits, so that no task merges the sketches of all."""
+    return rows.withColumn("_branch", F.spark_partition_id() % _BRANCHES).groupBy("_branch", *by)
+
+
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Each column's exact ``non_null_count`` and its estimated number of distinct values."""
+    summaries = (
+        F.struct(F.count(name).alias("n"), distinct_sketch(F.col(name)).alias("sketch")).alias(name)
+        for name in rows.columns
+    )
     entries = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(name))).alias("approx_distinct"),
+            F.zeroifnull(F.sum(F.col(name).n)).alias("non_null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col(name).sketch)).alias("approx_distinct"),
         )
         for name in rows.columns
     )
     return (
-        rows.agg(F.array(*entries).alias("entries"))
+        in_branches(rows)
+        .agg(*summaries)
+        .agg(F.array(*entries).alias("entries"))
         .select(F.inline("entries"))
         .withColumn("approx_distinct", F.least("approx_distinct", "non_null_count"))
     )
@@ -62,13 +75,17 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     capacity = math.ceil(3.5 / error)
     most_that_fit = math.ceil(1 / (min_share - 2 * error)) + 1
     sketches = (
-        F.expr(f"approx_top_k(`{name}`, {most_that_fit}, {capacity})").alias(name)
-        for name in columns
+        F.expr(f"approx_top_k_accumulate(`{name}`, {capacity})").alias(name) for name in columns
     )
+    merged = F.expr(f"approx_top_k_combine(sketch, {capacity})")
+    items = F.expr(f"approx_top_k_estimate(sketch, {most_that_fit})")
     return (
-        rows.agg(F.count("*").alias("_rows"), *sketches)
-        .unpivot(["_rows"], list(columns), "column_name", "items")
-        .select("column_name", "_rows", F.inline("items").alias("raw_value", "approx_count"))
+        in_branches(rows)
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot(["_rows"], list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_rows").alias("_rows"), merged.alias("sketch"))
+        .select("column_name", "_rows", F.inline(items).alias("raw_value", "approx_count"))
         .where("raw_value IS NOT NULL")
         .where(F.col("approx_count") >= (min_share - error) * F.col("_rows"))
         .drop("_rows")

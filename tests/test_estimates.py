@@ -94,3 +94,24 @@ def test_frequent_values_survive_a_flood_of_rare_ones(spark):
     )
     ((_, value, estimate),) = sketches.heavy_hitters(rows, ["text"], 0.005).collect()
     assert value == "just enough" and estimate == pytest.approx(5000, abs=500)
+
+
+def test_sketches_merge_alike_from_any_number_of_branches(spark, monkeypatch):
+    rows = spark.range(0, 90_000, 1, 12).selectExpr(
+        "string(if(id % 3 = 0, -1, id % 3000)) AS text", "string(null) AS missing"
+    )
+    for branches in (1, 5):
+        monkeypatch.setattr(sketches, "_BRANCHES", branches)
+        assert sketches.in_branches(rows).count().count() == branches
+        assert list(map(tuple, sketches.column_cardinality(rows).collect())) == [
+            ("text", 90_000, pytest.approx(2001, rel=0.03)),
+            ("missing", 0, 0),
+        ]
+        (found,) = sketches.heavy_hitters(rows, rows.columns, 0.1).collect()
+        assert tuple(found) == ("text", "-1", pytest.approx(30_000, abs=900))
+
+
+def test_sketches_of_no_rows(spark):
+    rows = spark.createDataFrame([], "text string")
+    assert sketches.column_cardinality(rows).collect() == [("text", 0, 0)]
+    assert sketches.heavy_hitters(rows, ["text"], 0.1).collect() == []
