@@ -117,10 +117,10 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Turns numbered from 0 to below ``part_turns`` make one row, so nearly every conversation is one.
-    Further ones continue in rows of their own, which ``turns_before`` puts in order. A row has the
-    ``text`` and its ``segments`` with their ``loss`` flags; ``misplaced``, the number of turns that
-    the machine does not allow; and ``closed``, whether it may stop after the last.
+    Turns numbered from 0 to below ``part_turns`` make one row, so nearly every row is a ``whole``
+    conversation. Further ones continue in rows of their own, which ``turns_before`` puts in order.
+    A row has the ``text`` and its ``segments`` with their ``loss`` flags; ``misplaced``, the number
+    of turns that the machine does not allow; and ``closed``, whether it may stop after the last.
 
     Invalid conversations are formatted all the same, for the caller to drop or keep. Null texts and
     roles are empty, and null turn numbers come last. Ties go by role, then text, and repeated rows
@@ -136,7 +136,8 @@ def format_chats(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
 
-    earlier = Window.partitionBy("part.conv_id").orderBy("part.number")
+    conversation = Window.partitionBy("part.conv_id")
+    earlier = conversation.orderBy("part.number")
     ends = turns.groupBy("part").agg(
         F.count("*").alias("n"), F.max(F.struct("turn", "role")).alias("last")
     )
@@ -144,9 +145,11 @@ def format_chats(
         "part",
         F.lag("last.role").over(earlier).alias("entry_state"),
         (F.sum("n").over(earlier) - F.col("n")).alias("entry_place"),
+        ((F.count("*").over(conversation) == 1) & (F.col("n") <= part_turns)).alias("whole"),
     )
 
-    within = Window.partitionBy("part").orderBy("turn", "role", "text")
+    # The part determines ``whole``; as a key, it lets a filter on it run before the formatting.
+    within = Window.partitionBy("part", "whole").orderBy("turn", "role", "text")
     stepped = turns.join(handed_over, "part").withColumns(
         {
             "state": F.coalesce(F.lag("role").over(within), "entry_state"),
@@ -159,14 +162,16 @@ def format_chats(
     allowed = F.when(is_first, role.opens).otherwise(follows)
     emitted = F.struct("step", _segments(template, role, is_first).alias("segments"))
     # Grouping by step as well bounds a row even if one turn number is repeated without end.
-    parts = stepped.groupBy("part", F.floor(F.col("step") / part_turns)).agg(
+    parts = stepped.groupBy("part", "whole", F.floor(F.col("step") / part_turns)).agg(
         F.min(F.col("entry_place") + F.col("step")).alias("turns_before"),
         F.flatten(F.sort_array(F.collect_list(emitted))["segments"]).alias("segments"),
         F.count_if(~allowed.eqNullSafe(True)).alias("misplaced"),
         F.max_by(role.closes.eqNullSafe(True), "step").alias("closed"),
     )
     text = F.array_join("segments.text", "").alias("text")
-    return parts.select("part.conv_id", "turns_before", text, "segments", "misplaced", "closed")
+    return parts.select(
+        "part.conv_id", "turns_before", "whole", text, "segments", "misplaced", "closed"
+    )
 
 
 _READ_BACK = (
@@ -201,8 +206,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     """Parse the output of :func:`format_chats` into counts and digests to compare with the input.
 
     ``turns_sha256`` covers each role and text, both followed by a line feed; ``loss_sha256`` covers
-    the unescaped text under the loss mask. A digest is sequential, so the parts of a conversation
-    stream through one task, which holds only one of them at a time.
+    the unescaped text under the loss mask. Whole conversations are read where they lie. A digest is
+    sequential, so the parts of any other stream through one task, which holds one at a time.
     """
     schema = arrow_schema(_READ_BACK)
 
@@ -215,5 +220,6 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
     numbered = formatted.withColumn("conv_id", F.col("conv_id").cast("long"))
-    ordered = numbered.repartition("conv_id").sortWithinPartitions("conv_id", "turns_before")
+    split = numbered.where("NOT whole").repartition("conv_id")
+    ordered = numbered.where("whole").union(split.sortWithinPartitions("conv_id", "turns_before"))
     return ordered.mapInArrow(read, _READ_BACK)

@@ -83,6 +83,15 @@ def test_hostile_texts_survive_the_round_trip_in_parts(spark):
     assert found == {conv_id: digests(chat) for conv_id, chat in chats.items()}
 
 
+def test_only_a_conversation_in_one_row_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 0, 0], 4: [8, 9], 5: [0, None]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, own in numbers.items() for turn in own]
+    formatted = format_chats(turns(spark, rows), part_turns=2)
+    assert sorted(row.conv_id for row in formatted.where("whole").collect()) == [1, 4]
+    found = [(row.conv_id, row.n_turns) for row in sorted(read_back(formatted).collect())]
+    assert found == [(conv_id, len(own)) for conv_id, own in numbers.items()]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_text = "word " * 500_000
     rows = [
