@@ -3,8 +3,9 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from enum import IntEnum
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements by their part in a page.
@@ -18,7 +19,7 @@ _BLOCKS = _RUNNING_TEXT | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _FURNITURE = frozenset(
-    """aside audio button canvas dialog footer form label menu nav object select svg template
+    """aside audio button canvas dialog footer label menu nav object select svg template
     video""".split()
 )
 _CLOSED_BY_SIBLING = {
@@ -78,6 +79,7 @@ class _Element(NamedTuple):
     zone: Zone
     block_tag: str
     box: int
+    serial: int
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -94,7 +96,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
     yield page[at:], "body", False, ""
 
 
-def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
+def _zone(tag: str, attributes: str, outer: Zone, is_wrapper: bool) -> Zone:
     if tag in ("html", "body"):
         return outer
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -106,7 +108,9 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
     words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
     is_header = tag == "header" or "header" in words
     page_header = is_header and outer < Zone.MAIN and not words & _CONTENT_WORDS
-    if outer == Zone.FURNITURE or tag in _FURNITURE or page_header or words & _FURNITURE_WORDS:
+    if outer == Zone.FURNITURE or tag in _FURNITURE or page_header:
+        return Zone.FURNITURE
+    if (tag == "form" or words & _FURNITURE_WORDS) and not is_wrapper:
         return Zone.FURNITURE
     if tag == "article":
         return Zone.ARTICLE
@@ -116,8 +120,9 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
 class _OpenElements:
     """The stack of open elements, as forgiving of missing and stray end tags as a browser."""
 
-    def __init__(self) -> None:
-        self._stack = [_Element("", Zone.UNMARKED, "", -1)]
+    def __init__(self, wrappers: Container[int] = ()) -> None:
+        self._wrappers = wrappers
+        self._stack = [_Element("", Zone.UNMARKED, "", -1, -1)]
         self._depth: Counter[str] = Counter()
 
     @property
@@ -128,6 +133,9 @@ class _OpenElements:
     def in_link(self) -> bool:
         return self._depth["a"] > 0
 
+    def serials_outwards(self) -> Iterator[int]:
+        return (element.serial for element in reversed(self._stack))
+
     def close(self, tag: str) -> None:
         remaining = self._depth[tag] - 1
         while self._depth[tag] > remaining >= 0:
@@ -147,13 +155,31 @@ class _OpenElements:
         outer = self.innermost
         block_tag = tag if tag in _BLOCKS else outer.block_tag
         box = serial if tag in _BLOCKS and tag not in _RUNNING_TEXT else outer.box
-        self._stack.append(_Element(tag, _zone(tag, attributes, outer.zone), block_tag, box))
+        zone = _zone(tag, attributes, outer.zone, serial in self._wrappers)
+        self._stack.append(_Element(tag, zone, block_tag, box, serial))
         self._depth[tag] += 1
 
 
-def split_blocks(page: str) -> Iterator[Block]:
-    """The non-empty blocks outside of page furniture, in order. Two ``<br>`` in a row end one."""
-    elements, pieces, linked = _OpenElements(), [], 0
+def around_headlines(page: str) -> set[int]:
+    """The elements that enclose an ``<h1>``, by their places among the page's tags."""
+    elements, found = _OpenElements(), set()
+    for serial, (_, tag, closing, attributes) in enumerate(_tokens(page)):
+        if tag and closing:
+            elements.close(tag)
+        elif tag:
+            elements.open(tag, attributes, serial)
+            if tag == "h1":
+                found.update(takewhile(lambda at: at not in found, elements.serials_outwards()))
+    return found
+
+
+def split_blocks(page: str, wrappers: Container[int] = ()) -> Iterator[Block]:
+    """The non-empty blocks outside of page furniture, in order. Two ``<br>`` in a row end one.
+
+    Args:
+        wrappers: Elements that are not furniture merely by their names or by being forms.
+    """
+    elements, pieces, linked = _OpenElements(wrappers), [], 0
     owner, after_break = elements.innermost, False
     for serial, (text, tag, closing, attributes) in enumerate(_tokens(page)):
         if text and elements.innermost.zone != Zone.FURNITURE:

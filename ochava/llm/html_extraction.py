@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from ochava.llm.frames import per_text, utf8, with_fields
-from ochava.llm.html_blocks import Block, Zone, split_blocks
+from ochava.llm.html_blocks import Block, Zone, around_headlines, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -121,9 +121,7 @@ def _inherit(blocks: list[Block], labels: list[_Label], in_article: bool) -> lis
     return labels
 
 
-def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
-    """The good blocks of one page, a line each."""
-    blocks = list(split_blocks(page))
+def _good_text(blocks: list[Block], rules: BlockRules) -> str:
     zone = _article_zone(blocks, rules)
     if in_article := zone > Zone.UNMARKED:
         first = next(at for at, block in enumerate(blocks) if block.zone >= zone)
@@ -139,6 +137,16 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is _Label.GOOD)
 
 
+def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
+    """The good blocks of one page, a line each.
+
+    A whole article may lie in a form, or in an element named like ``content-sidebar-wrap``. So if
+    nothing is left, the page is read again with those that enclose a headline as plain layout.
+    """
+    text = _good_text(list(split_blocks(page)), rules)
+    return text or _good_text(list(split_blocks(page, around_headlines(page))), rules)
+
+
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add the main ``text`` of each row's ``html`` and its ``n_chars``, without a shuffle.
 

@@ -60,6 +60,21 @@ def test_page_furniture_goes_even_if_it_reads_like_prose(opening):
     assert main_text(page) == f"{LONG}\nEnd."
 
 
+@pytest.mark.parametrize(
+    "opening", ["form", "div id=content-sidebar-wrap", "article class='post comments-open'"]
+)
+def test_what_wraps_the_whole_article_is_no_furniture(opening):
+    furniture = f"<div class=comments><p>Unwanted. {LONG}</div><form><p>Unwanted. {LONG}</form>"
+    masthead = "<div class=masthead><h1><a href=/>Site</a></h1></div>"
+    assert main_text(f"{masthead}<{opening}><h1>T</h1><p>{LONG}{furniture}") == f"T\n{LONG}"
+    assert main_text(f"{masthead}<{opening}>{furniture}") == ""
+
+
+@pytest.mark.parametrize("opening", ["aside", "footer", "div hidden"])
+def test_a_headline_does_not_save_plain_furniture(opening):
+    assert main_text(f"<{opening}><h1>T</h1><p>{LONG}") == ""
+
+
 def test_markup_goes_and_text_stays():
     page = (
         '<title>No</title><script>var p = "</p><article>";</script><article><!-- <p>No -->'
@@ -81,7 +96,9 @@ def test_any_string_gives_trimmed_lines(scraps):
     assert all(line == line.strip() != "" for line in main_text("".join(scraps)).splitlines())
 
 
-@pytest.mark.parametrize("scrap", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<script>", "<"])
+@pytest.mark.parametrize(
+    "scrap", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<script>", "<", "<h1>"]
+)
 def test_broken_markup_takes_linear_time(scrap):
     began = time.process_time()
     main_text(scrap * 50_000)
