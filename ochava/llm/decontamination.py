@@ -3,7 +3,8 @@
 A passage of ``m`` characters that occurs with at most ``k`` edits keeps ``m + 1 - q * (k + 1)`` of
 its q-grams (the q-gram lemma), and they lie on ``k + 1`` adjacent diagonals. So shared q-grams are
 counted in overlapping bands of diagonals, and only bands that reach the bound are aligned (SWIFT:
-Rasmussen, Stoye and Myers, 2006). The filter loses nothing.
+Rasmussen, Stoye and Myers, 2006). The filter loses nothing. Alignments grow both ways from the
+shared q-grams, so a passage may start and end anywhere in its item.
 
 The benchmark goes to the documents in blocks of bounded size; no q-gram is ever shuffled.
 """
@@ -27,6 +28,7 @@ from ochava.operators.lookup import broadcast_if_small
 _PADDING = 0
 _HITS_AT_ONCE = 1 << 20
 _CELLS_AT_ONCE = 1 << 17
+_ROWS_AT_ONCE = 8
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 
 
@@ -35,15 +37,15 @@ class LeakRule:
     """When a document counts as holding part of a benchmark item.
 
     Attributes:
-        passage_chars: Items are searched as passages of this length that overlap by half, so any
-            leak of one and a half passages is found. A shorter item is searched whole.
+        passage_chars: Any passage of an item with at least this many folded characters is a leak,
+            wherever it starts. A shorter item is searched whole.
         edit_percent: Edits allowed per hundred characters. In a short item the budget shrinks to
             what leaves one q-gram intact.
         q: The length of the q-grams.
         min_item_chars: Shorter items, such as "None of the above", prove nothing and are ignored.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 50
     edit_percent: int = 10
     q: int = 8
     min_item_chars: int = 30
@@ -51,13 +53,23 @@ class LeakRule:
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.min_item_chars <= self.passage_chars:
             raise ValueError("q, min_item_chars and passage_chars must be positive and ascending")
-        if not 0 < self.q * (self.max_edits + 1) <= self.passage_chars:
+        lengths = range(self.passage_chars, self.longest + 1)
+        if not all(0 < self.q * (n * self.edit_percent // 100 + 1) <= n for n in lengths):
             raise ValueError("that many edits could destroy every q-gram; lower q")
 
+    def budgets(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits allowed in passages of these lengths."""
+        return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
+
+    @property
+    def longest(self) -> int:
+        """A longer leak splits into two passages, of which one is within its own budget."""
+        return 2 * self.passage_chars - 1
+
     @property
     def max_edits(self) -> int:
-        """The edit budget of a full passage."""
-        return self.passage_chars * self.edit_percent // 100
+        """Every leak holds one with at most this many edits."""
+        return self.longest * self.edit_percent // 100
 
     @property
     def band_step(self) -> int:
@@ -66,8 +78,8 @@ class LeakRule:
 
     @property
     def reach(self) -> int:
-        """No band touches two characters that are further apart than this."""
-        return self.passage_chars + 4 * self.band_step
+        """The q-grams that prove a leak are never further apart than this."""
+        return self.longest + self.band_step
 
 
 def _fold(texts: pa.Array, folding: Folding) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,32 +94,39 @@ def _fold(texts: pa.Array, folding: Folding) -> tuple[np.ndarray, np.ndarray, np
     return chars.take(kept), kept_offsets, kept - offsets[:-1].repeat(np.diff(kept_offsets))
 
 
-class _PassageIndex(NamedTuple):
-    """The passages of a benchmark block, and a hash table of their q-grams."""
+class _ItemIndex(NamedTuple):
+    """The items of a benchmark block, and a hash table of their q-grams."""
 
     chars: np.ndarray
     item_ids: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
-    budgets: np.ndarray
+    grams_needed: np.ndarray
     slot_shift: int
     slot_used: np.ndarray
     slot_offsets: np.ndarray
-    gram_passages: np.ndarray
+    gram_hashes: np.ndarray
+    gram_items: np.ndarray
     gram_places: np.ndarray
 
 
-def _index_items(items: list[Row], folding: Folding, rule: LeakRule) -> _PassageIndex:
+def _grams_needed(item_lengths: np.ndarray, rule: LeakRule) -> np.ndarray:
+    """The lemma's lowest bound over all lengths that a passage of each item can have."""
+    lengths = np.arange(rule.longest + 1)
+    bounds = lengths + 1 - rule.q * (rule.budgets(lengths) + 1)
+    bounds[rule.passage_chars :] = np.minimum.accumulate(bounds[rule.passage_chars :])
+    return bounds.take(item_lengths, mode="clip")
+
+
+def _index_items(items: list[Row], folding: Folding, rule: LeakRule) -> _ItemIndex:
     chars, offsets, _ = _fold(pa.array([item.text for item in items], pa.binary()), folding)
-    passages = []
+    searched = []
     for item, start, end in zip(items, offsets, offsets[1:]):
         if end > start and chars[end - 1] == SPACE:
             end -= 1
-        if (length := min(end - start, rule.passage_chars)) >= rule.min_item_chars:
-            places = [*range(start, end - length, (length + 1) // 2), end - length]
-            passages += [(item.item_id, place, length) for place in places]
-    item_ids, starts, lengths = np.array(passages, np.int64).reshape(-1, 3).T
-    budgets = np.minimum(lengths * rule.edit_percent // 100, lengths // rule.q - 1)
+        if end - start >= rule.min_item_chars:
+            searched.append((item.item_id, start, end - start))
+    item_ids, starts, lengths = np.array(searched, np.int64).reshape(-1, 3).T
 
     n_grams = lengths - rule.q + 1
     owners = arrays.owners(arrays.offsets_of(n_grams))
@@ -116,81 +135,133 @@ def _index_items(items: list[Row], folding: Folding, rule: LeakRule) -> _Passage
     hashes = arrays.window_hashes(chars, rule.q)[starts[owners] + places]
     slots = (hashes >> (64 - bits)).astype(int)
     sizes, by_slot = np.bincount(slots, minlength=1 << bits), np.argsort(slots)
-    return _PassageIndex(
+    return _ItemIndex(
         chars,
         item_ids,
         starts,
         lengths,
-        budgets,
+        _grams_needed(lengths, rule),
         slot_shift=64 - bits,
         slot_used=sizes > 0,
         slot_offsets=arrays.offsets_of(sizes).astype(np.int32),
-        gram_passages=owners[by_slot].astype(np.int32),
+        gram_hashes=hashes[by_slot],
+        gram_items=owners[by_slot].astype(np.int32),
         gram_places=places[by_slot].astype(np.int32),
     )
 
 
-def _dense_bands(text: np.ndarray, index: _PassageIndex, rule: LeakRule) -> tuple[np.ndarray, ...]:
-    """The passage and first diagonal of each band with as many q-grams as the lemma demands."""
-    slots = (arrays.window_hashes(text, rule.q) >> index.slot_shift).view(np.int64)
+def _hits(text: np.ndarray, index: _ItemIndex, rule: LeakRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """The position, item and place in it of each shared q-gram, in parts that overlap."""
+    hashes = arrays.window_hashes(text, rule.q)
+    slots = (hashes >> index.slot_shift).view(np.int64)
     positions = np.flatnonzero(index.slot_used.take(slots) & (text[: len(slots)] != _PADDING))
     first = index.slot_offsets.take(slots := slots.take(positions))
     n_hits = index.slot_offsets.take(slots + 1) - first
-    needed = index.lengths + 1 - rule.q * (index.budgets + 1)
-    n_bands = len(text) // rule.band_step + 2
-
-    dense = [np.empty(0, np.int64)]
     for start, stop in arrays.balanced_cuts(n_hits, _HITS_AT_ONCE):
         part = slice(start, positions.searchsorted(positions[stop - 1] + rule.reach))
-        grams = arrays.ranges(first[part], n_hits[part])
-        diagonals = positions[part].repeat(n_hits[part]) - index.gram_places.take(grams)
-        halves = index.gram_passages.take(grams) * np.int64(n_bands) + diagonals // rule.band_step
-        bands, shared = np.unique(halves, return_counts=True)
-        shared[:-1] += shared[1:] * (np.diff(bands) == 1)
-        dense.append(bands[shared >= needed.take(bands // n_bands)])
-    passages, bands = np.divmod(np.unique(np.concatenate(dense)), n_bands)
-    return passages, bands * rule.band_step
+        at, grams = positions[part].repeat(n_hits[part]), arrays.ranges(first[part], n_hits[part])
+        equal = np.flatnonzero(hashes.take(at) == index.gram_hashes.take(grams))
+        grams = grams.take(equal)
+        yield at.take(equal), index.gram_items.take(grams), index.gram_places.take(grams)
 
 
-def _align(
-    text: np.ndarray, index: _PassageIndex, passages: np.ndarray, origins: np.ndarray, width: int
+def _seeds(text: np.ndarray, index: _ItemIndex, rule: LeakRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """The hits that begin an exact match in a band with as many q-grams as the lemma demands.
+
+    Later hits of the same exact match would grow into the same alignments.
+    """
+    n_bands = (len(text) + len(index.chars)) // rule.band_step + 3
+    for positions, items, places in _hits(text, index, rule):
+        diagonals = positions - places + len(index.chars)
+        halves = items * np.int64(n_bands) + diagonals // rule.band_step
+        bands, shared = np.unique(halves, return_counts=True)
+        adjacent = np.diff(bands) == 1
+        before, after = np.append(0, shared[:-1] * adjacent), np.append(shared[1:] * adjacent, 0)
+        needed = index.grams_needed.take(bands // n_bands)
+        dense = bands[shared + np.maximum(before, after) >= needed]
+
+        previous = index.chars.take(index.starts.take(items) + places - 1)
+        seeds = np.flatnonzero((places == 0) | (text.take(positions - 1) != previous))
+        seeds = seeds[arrays.find_sorted(dense, halves.take(seeds)) >= 0]
+        for a, b in arrays.balanced_cuts(np.full(len(seeds), 2 * rule.band_step), _CELLS_AT_ONCE):
+            yield positions[seeds[a:b]], items[seeds[a:b]], places[seeds[a:b]]
+
+
+def _extend(
+    text: np.ndarray,
+    chars: np.ndarray,
+    origins: np.ndarray,
+    room: np.ndarray,
+    step: int,
+    max_edits: int,
 ) -> np.ndarray:
-    """The edits, start and end of each passage's best alignment on ``width`` diagonals.
+    """Per number of edits and seed, how far an alignment gets in ``chars`` and in ``text``.
 
-    A cell holds ``edits * width + diagonal it started on``, so one minimum carries both.
+    It sets out from the ``origins`` in both, goes in the direction of ``step`` on a band of
+    diagonals, and ends with its edits or with its ``room`` in ``chars``.
     """
-    lengths, lanes = index.lengths[passages], np.arange(width, dtype=np.int32)[:, None]
-    steps = np.arange(lengths.max() + width)[:, None]
-    wanted = index.chars.take(index.starts[passages] + steps, mode="clip")
-    seen = text.take(origins + steps, mode="clip")
-    cells, best = lanes.repeat(len(passages), 1), np.empty((3, len(passages)), np.int64)
-    for row in range(lengths.max()):
-        matched = cells + (seen[row : row + width] != wanted[row]) * np.int32(width)
-        np.minimum(matched[:-1], cells[1:] + width, out=matched[:-1])
-        cells = np.minimum.accumulate(matched - lanes * width) + lanes * width
-        if (done := lengths == row + 1).any():
-            edits, began = np.divmod(cells[:, done].min(0), width)
-            ended = cells[:, done].argmin(0) + row + 1
-            best[:, done] = edits, origins[done] + began, origins[done] + ended
-    return best
+    width, failed = 2 * max_edits + 1, max_edits + 1
+    lanes, steps = np.arange(width)[:, None], step * np.arange(width + _ROWS_AT_ONCE - 1)[:, None]
+    alive, done = np.flatnonzero(room), 0
+    # A cell holds ``edits * width + diagonal``, so one minimum carries both.
+    cell = np.min_scalar_type((5 * failed + _ROWS_AT_ONCE) * (width + 1)).type
+    cells = np.where(lanes < max_edits, failed, lanes - max_edits) * width + lanes
+    cells = cells.astype(cell).repeat(len(alive), 1)
+    rows, best_cells = (np.zeros((failed + 1) * len(room), kind) for kind in (np.int32, cell))
+    while len(alive):
+        wanted_at, seen_at = origins.take(alive, 1) + step * done
+        wanted = chars.take(wanted_at + steps[:_ROWS_AT_ONCE], mode="clip")
+        seen = text.take(seen_at - step * max_edits + steps, mode="clip")
+        remaining = room.take(alive) - done
+        for row in range(_ROWS_AT_ONCE):
+            above, cells = cells, cells + (seen[row : row + width] != wanted[row]) * cell(width)
+            np.minimum(cells[:-1], above[1:] + (width - 1), out=cells[:-1])
+            for gap in (1 << power for power in range(max_edits.bit_length())):
+                np.minimum(cells[gap:], cells[:-gap] + gap * (width + 1), out=cells[gap:])
+            best = cells.min(0)
+            edits = np.where(row < remaining, np.minimum(best // width, failed), failed)
+            reached = edits.astype(np.int64) * len(room) + alive
+            rows[reached], best_cells[reached] = done + row + 1, best
+        going = np.flatnonzero(edits < failed)
+        alive, cells, done = alive.take(going), cells.take(going, 1), done + _ROWS_AT_ONCE
+    covered = np.stack([rows, (rows + best_cells % width - max_edits).clip(0)])
+    return covered.reshape(2, failed + 1, -1)[:, :failed]
+
+
+def _align(
+    text: np.ndarray, index: _ItemIndex, rule: LeakRule, seeds: tuple[np.ndarray, ...]
+) -> np.ndarray:
+    """The position and item id of each seed in a leak, with its start, end and least edits."""
+    positions, items, places = seeds
+    origins, lengths = np.stack([index.starts[items] + places, positions]), index.lengths[items]
+    left = _extend(text, index.chars, origins - 1, places, -1, rule.max_edits)
+    right = _extend(text, index.chars, origins, lengths - places, 1, rule.max_edits)
+    shortest = np.minimum(lengths, rule.passage_chars)
+    long = np.flatnonzero(left[0].max(0) + right[0].max(0) >= shortest)
+
+    # The first axis has the edits on the left of a seed, the second those on its right.
+    left, right = left[:, :, None, long], right[:, None, :, long]
+    edits = np.indices((rule.max_edits + 1, rule.max_edits + 1, 1)).sum(0)
+    passages = left[0] + right[0]
+    leaked = (passages >= shortest[long]) & (edits <= rule.budgets(passages))
+    starts = positions[long] - (left[1] * leaked).max((0, 1))
+    ends = positions[long] + (right[1] * leaked).max((0, 1))
+    least = np.where(leaked, edits, edits.max()).min((0, 1))
+    found = np.stack([positions[long], index.item_ids[items[long]], starts, ends, least])
+    return found[:, leaked.any((0, 1))]
 
 
 def _search(shared_index: Broadcast, folding: Folding, rule: LeakRule, texts: pa.Array) -> pa.Array:
-    index = _PassageIndex(*shared_index.value)
+    index = _ItemIndex(*shared_index.value)
     chars, offsets, places = _fold(texts, folding)
     text = np.insert(chars, offsets.repeat(rule.reach), _PADDING)
     gap_starts = offsets + rule.reach * np.arange(len(offsets))
-    passages, diagonals = _dense_bands(text, index, rule)
 
-    # The hits of a band may belong to an alignment that begins or ends outside it.
-    width = 2 * (rule.band_step + rule.max_edits)
     leaks: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for a, b in arrays.balanced_cuts(np.full(len(passages), width), _CELLS_AT_ONCE):
-        aligned = _align(text, index, passages[a:b], diagonals[a:b] - rule.max_edits, width)
-        rows = gap_starts.searchsorted(diagonals[a:b], "right") - 1
-        verified = np.vstack([rows, index.item_ids[passages[a:b]], aligned])
-        within_budget = aligned[0] <= index.budgets[passages[a:b]]
-        for row, item_id, edits, start, end in verified.T[within_budget]:
+    for seeds in _seeds(text, index, rule):
+        positions, *verified = _align(text, index, rule, seeds)
+        rows = gap_starts.searchsorted(positions, "right") - 1
+        for row, item_id, start, end, edits in zip(rows, *verified):
             ends = np.array([start, end - 1]) - gap_starts[row] - rule.reach
             first, last = places[offsets[row] : offsets[row + 1]].take(ends, mode="clip")
             key, new = (row, item_id), (first, last + 1, edits)

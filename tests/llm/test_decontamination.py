@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ochava.llm import queries
@@ -16,25 +17,24 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", text.lower()).lstrip()
 
 
-def least_edits(passage, text):
-    """The edit distance from ``passage`` to the closest substring of ``text``."""
-    costs = [0] * (len(text) + 1)
-    for row, wanted in enumerate(passage, 1):
-        above, costs = costs, [row]
-        for at, seen in enumerate(text):
-            costs.append(min(above[at] + (seen != wanted), above[at + 1] + 1, costs[at] + 1))
-    return min(costs)
-
-
 def brute_force(item, text, rule):
-    """The fewest edits of any passage of ``item`` that is within its budget, or None."""
-    item = folded(item).rstrip()
-    length = min(len(item), rule.passage_chars)
-    if length < rule.min_item_chars:
+    """The fewest edits of any passage of ``item``, of any start and length, within its budget."""
+    item, text = (np.array([*map(ord, side)]) for side in (folded(item).rstrip(), folded(text)))
+    if len(item) < rule.min_item_chars:
         return None
-    places = [*range(0, len(item) - length, (length + 1) // 2), len(item) - length]
-    edits = min(least_edits(item[at : at + length], folded(text)) for at in places)
-    return edits if edits <= min(length * rule.edit_percent // 100, length // rule.q - 1) else None
+    # One row of a full edit distance table for each start in the item.
+    costs, columns = np.zeros((len(item), len(text) + 1), int), np.arange(len(text) + 1)
+    within_budget = []
+    for length in range(1, len(item) + 1):
+        wanted = item[length - 1 :, None]
+        above = costs[: len(wanted)]
+        costs = above + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + (text != wanted))
+        costs = np.minimum.accumulate(costs - columns, 1) + columns
+        budget = min(length * rule.edit_percent // 100, length // rule.q - 1)
+        if length >= min(len(item), rule.passage_chars) and costs.min() <= budget:
+            within_budget.append(costs.min())
+    return min(within_budget, default=None)
 
 
 def garbled(text, seed, edits):
@@ -59,6 +59,10 @@ def test_leaks_equal_brute_force(spark, rule, block_bytes):
         if i // 5 < len(items[i % 5]) // 3
     ]
     texts += [items[1][:45], items[1][45:], items[2].upper().replace(" ", " \n- "), items[2][20:]]
+    # Made-up damage: excerpts with scattered edits, or with a gap that only long passages afford.
+    texts += [garbled(items[2][at : at + 45 + at % 30], at, at % 8) for at in range(90)]
+    side = rule.passage_chars - 8
+    texts += [items[2][:side] + "0" * gap + items[2][side + gap :][:side] for gap in range(14)]
     found = find_leaks(
         documents(spark, enumerate(texts)), benchmark(spark, items.items()), rule, block_bytes
     )
@@ -74,6 +78,17 @@ def test_leaks_equal_brute_force(spark, rule, block_bytes):
     assert 20 < len(leaks) < len(texts) and max(leaks.values()) == rule.max_edits
 
 
+@pytest.mark.parametrize("length", [50, 75, 100])
+def test_an_excerpt_is_found_wherever_it_starts(spark, length):
+    item = prose("item", 50).replace(" ", "x")
+    excerpts = [item[at : at + length] for at in range(len(item) - length + 1)]
+    texts = [f"{prose(at, 9)} {quote} {prose(-at, 9)}" for at, quote in enumerate(excerpts)]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)])).collect()
+    assert [[leak.edits for leak in row.leaks] for row in found] == [[0]] * len(texts)
+    for row in found:
+        assert excerpts[row.doc_id] in row.text[row.leaks[0].start : row.leaks[0].end]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     item, long_text = prose("item", 40), prose("long", 300_000) + " ¿…  "
     rows = [
