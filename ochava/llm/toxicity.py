@@ -23,13 +23,9 @@ from pyspark.sql import functions as F
 from ochava.llm import arrays
 from ochava.llm.block_max import BlockMaxIndex, Vector
 from ochava.llm.folding import Folding
-from ochava.llm.frames import Keep, per_slice, row_key, utf8, with_fields, workspace
+from ochava.llm.frames import Keep, per_slice, utf8, with_fields, workspace
 from ochava.operators.lookup import broadcast_if_small
-from ochava.operators.ranking import top_per_group
 
-# A toxic example puts forward only its strongest words, or one that was copied many times would
-# make a cue of all its rare ones.
-_NOMINEES_PER_EXAMPLE = 6
 # A strong word explains the label, and leaves nothing for one below this share of its strength.
 _LEAST_RELATIVE_STRENGTH = 2 / 3
 # Stands for the IDF of all other words. Chosen by cross-validation within the training labels.
@@ -125,28 +121,31 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
 
 
 def _choose_terms(examples: DataFrame, max_cues: int, keep: Keep) -> _Terms:
-    """Cues are the words that at least two toxic examples count among their most telling."""
+    """Cues are the words that at least two different toxic texts count among their most telling.
+
+    Texts with the same words count once, or a much-copied one would make cues of all its rare ones.
+    """
     folding = Folding()
     distinct_words = per_slice(partial(_distinct_words, folding), "array<string>")
+    worded = examples.select("toxic", F.sort_array(distinct_words("text")).alias("words"))
+    texts = keep(worded.groupBy("words").agg(F.max("toxic").alias("toxic")))
 
     def occurrences(rows: DataFrame) -> DataFrame:
-        rows = rows.select(row_key().alias("row"), "toxic", distinct_words("text").alias("words"))
+        rows = rows.withColumn("row", F.xxhash64("words"))
         return rows.select("row", "toxic", F.explode("words").alias("word"))
 
-    base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    base_rate = texts.agg(F.avg("toxic")).first()[0] or 0.0
     strength = _wilson_lower_bound(F.sum("toxic"), F.count("*"))
     telling = (
-        occurrences(examples)
+        occurrences(texts)
         .groupBy("word")
         .agg(strength.alias("strength"), F.sum("toxic").alias("hits"))
         .where((F.col("hits") > 1) & (F.col("strength") > 2 * base_rate / (1 + base_rate)))
     )
     telling = broadcast_if_small(keep(telling))
-    offered = occurrences(examples.where("toxic = 1")).join(telling, "word")
-    strongest = [F.desc("strength"), F.col("word")]
-    nominees = top_per_group(offered, ["row"], strongest, _NOMINEES_PER_EXAMPLE)
+    offered = occurrences(texts.where("toxic = 1")).join(telling, "word")
     least = F.max("strength").over(Window.partitionBy("row")) * _LEAST_RELATIVE_STRENGTH
-    nominees = nominees.withColumn("least", least).where("strength >= least")
+    nominees = offered.withColumn("least", least).where("strength >= least")
     chosen = nominees.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
     return _Terms(folding, [row.word for row in chosen.take(max_cues)])
 

@@ -41,6 +41,24 @@ def test_unseen_texts_are_told_apart_with_evidence(spark, model):
         assert row.neighbours[0].toxic_share == row.doc_id % 2
 
 
+def cues_of(spark, toxic, clean):
+    known = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
+    return set(fit_toxicity_model(documents(spark, enumerate(toxic + clean)), known).terms.cues)
+
+
+def test_every_telling_word_of_a_text_becomes_a_cue(spark):
+    # More stand-ins for insults, made up for the test.
+    insults = INSULTS + [f"{word}ish" for word in INSULTS]
+    toxic = [f"{prose(i, 20)} {' '.join(insults)}" for i in range(20)]
+    assert cues_of(spark, toxic, [prose(i, 20) for i in range(20, 100)]) == set(insults)
+
+
+def test_copies_of_a_toxic_text_do_not_make_cues_of_its_other_words(spark):
+    toxic = [insulting(i, 40) for i in range(60)]
+    copies = [toxic[0]] * 100 + [toxic[0].upper() + "!" * i for i in range(50)]
+    assert cues_of(spark, toxic + copies, [prose(i, 40) for i in range(60, 300)]) == set(INSULTS)
+
+
 def test_odd_rows_have_their_stated_results(spark, model):
     late_insults = f"{prose('long', 100_000)} {' '.join(INSULTS * 1000)}"
     rows = [(None, None), (1, ""), (1, ""), (2, "plain words"), (3, late_insults)]
