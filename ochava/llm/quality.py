@@ -223,11 +223,7 @@ def _distances(
 
 
 def _judge(
-    references: LanguageReferences,
-    rules: QualityRules,
-    reader: _Reader,
-    texts: pa.Array,
-    langs: pa.Array,
+    references: LanguageReferences, rules: QualityRules, reader: _Reader, texts: pa.Array
 ) -> pa.Array:
     n_words, n_repeat_words = _repeated_words(texts)
     word_chars, n_symbols, n_dup_lines = np.transpose(list(map(_plain_counts, texts.to_pylist())))
@@ -235,8 +231,7 @@ def _judge(
     base_failed = (n_words < rules.min_words) | too_repetitive
 
     to_all, samples = _distances(texts, references, reader)
-    comparable = {None, *references.languages} if references.languages else set()
-    judged = (samples >= rules.min_sample) & [lang in comparable for lang in langs.to_pylist()]
+    judged = (samples >= rules.min_sample) & bool(references.languages)
     # A last column, further than any language, keeps the search defined if there is none.
     to_all = np.pad(to_all, [(0, 0), (0, 0), (0, 1)], constant_values=2) * judged[:, :, None]
     nearest = to_all.sum(0).argmin(1)
@@ -267,11 +262,12 @@ def judge_quality(
 
     The base measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words``, which decide ``base_failed``. ``char_distance`` and ``word_distance`` are
-    those to ``nearest_lang``. They are null, and reject nothing, where the text is too short or its
-    ``lang`` has no reference; a null ``lang`` is compared with all references.
+    those to ``nearest_lang``, the nearest of all references whatever the text's own ``lang``, so a
+    language without a reference must resemble one that has. They are null, and reject nothing,
+    where the text is too short or there are no references at all.
 
     A null text is empty, and so fails the base rules. Ids play no part, and repeated rows get equal
     answers. Columns named like the new ones are replaced.
     """
     judge = per_slice(partial(_judge, references, rules, _Reader()), _MEASURES)
-    return with_fields(docs, judge(utf8("text"), "lang"))
+    return with_fields(docs, judge(utf8("text")))

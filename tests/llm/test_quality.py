@@ -54,14 +54,14 @@ def test_base_measures_are_as_worked_by_hand(spark, references):
 
 def test_divergent_texts_go_and_odd_rows_have_their_stated_results(spark, references):
     english, german = (fluent("new", 200, glue) for glue in GLUE.values())
-    kept = [(english, "en"), (english, "en"), (german, "en"), (german, None), (prose(0, 200), "xx")]
+    kept = [(english, "en"), (english, "en"), (german, "en"), (german, None), (german, "xx")]
     kept += [(fluent("long", 200_000, GLUE["en"]), "en")]
     gone = [(english.upper(), "en"), (english.replace(" ", "### "), "en"), (prose(0, 200), "en")]
-    gone += [(english[:100], "en"), ("", "en"), (None, None)]
+    gone += [(prose(0, 200), "xx"), (english[:100], "en"), ("", "en"), (None, None)]
     rows = with_clashes(in_languages(spark, [(None, *row) for row in kept + gone]), "kept")
     found = judge_quality(rows, references).collect()
     assert [row.kept for row in found] == [True] * len(kept) + [False] * len(gone)
-    assert [row.nearest_lang for row in found[:5]] == ["en", "en", "de", "de", None]
+    assert [row.nearest_lang for row in found[:5]] == ["en", "en", "de", "de", "de"]
     assert found[-3].char_distance is not None and found[-3].word_distance is None
     assert all(map(clashes_survive, found))
 
@@ -70,6 +70,17 @@ def test_divergent_texts_go_and_odd_rows_have_their_stated_results(spark, refere
     assert judge_quality(rows, fit_references(nothing)).where("kept = base_failed").isEmpty()
 
 
+def test_a_label_without_a_reference_does_not_shield_junk(spark, references):
+    english = fluent("new", 200, GLUE["en"])
+    # The last two texts are corrupted on purpose, as junk made up for the test.
+    texts = [english, english.upper(), english.replace(" ", "### ")]
+    langs = ["en", None, "xx", "engl"]
+    rows = in_languages(spark, [(1, text, lang) for lang in langs for text in texts])
+    found = judge_quality(rows, references).drop("lang").collect()
+    assert [row.kept for row in found] == [True, False, False] * len(langs)
+    assert found == found[:3] * len(langs)
+
+
 def test_base_measures_equal_brute_force(spark, medium_dir):
     def measures(text):
         words = text.encode().split()
