near_duplicate_listings: compare ads at quiet doors directly

Symptom: near_duplicate_listings wrote 283 MB and read 298 MB of shuffle for 54 MB of input.
Evidence: Every home was exploded into about 16 street-piece keys, 4.0 million rows for 242,000 homes, however few neighbours it had. Counting those keys shuffled 47 MB and joining them 157 MB.
Fix: Count the ads per door and band of area first. Where all of a door's cells are small, its ads are paired by one self-join on the cell. Only doors with a crowded cell go through street pieces and tiles; their list is broadcast only while it measures small.
Effect: at 1 GB of input CPU 688 -> 478 s, shuffle 3.22 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.46 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 2899 -> 1255 s, shuffle 19.07 -> 4.02 GB, spill 2.93 -> 0.00 GB, read 2.23 -> 2.77 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 638 -> 343 s, shuffle 2.97 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.43 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from ochava.functions.parsing import AMOUNT
 from ochava.functions.similarity import piece_keys, probe_keys
 from ochava.matching.fingerprints import FINGERPRINT, fingerprinted
-from ochava.operators.lookup import broadcast_if_small
+from ochava.operators.lookup import as_lookup, broadcast_if_small
 from ochava.operators.ranking import best_per_group
 from ochava.sources.scratch import materialize
 
 _DOOR = ["tipo_operacion", "numero", "piso"]
+_CELL = [*_DOOR, "band"]
 _PAIRS_PER_TASK = 5_000_000
+# Comparing an ad with this many others still costs less than shuffling it once per street piece.
+_SMALL_CELL_ADS = 250
 
 
 def _tasks_for(rows: DataFrame, pairs: str) -> int:
@@ -23,6 +26,24 @@ def _tasks_for(rows: DataFrame, pairs: str) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, int(total / _PAIRS_PER_TASK))
 
 
+def _area_band(max_area_ratio: Decimal, steps: int = 0) -> Column:
+    """The band of a row's area, or of an area that is ``steps`` times the ratio away from it."""
+    # A little more than the ratio, so that rounding in the logarithm cannot lose a pair.
+    reach = math.log(max_area_ratio) + 1e-9
+    return F.floor((F.ln("m2_totales") + steps * reach) / (4 * reach))
+
+
+def _keep_similar(pairs: DataFrame, max_edits: int, max_area_ratio: Decimal) -> DataFrame:
+    """The pairs whose ``first`` and ``second`` home nearly agree, with their ``street_edits``."""
+    first, second = F.col("first"), F.col("second")
+    areas = (first.m2_totales, second.m2_totales)
+    return (
+        pairs.where(F.greatest(*areas) <= F.least(*areas) * max_area_ratio)
+        .withColumn("street_edits", F.levenshtein(first.calle, second.calle, max_edits))
+        .where("street_edits >= 0")
+    )
+
+
 def _join_in_tiles(firsts: DataFrame, seconds: DataFrame, shard_rows: int) -> DataFrame:
     """Join on ``block``, with each large block cut into tiles of about ``shard_rows`` squared."""
     sides = firsts.select("block", F.lit(True).alias("is_first")).union(
@@ -54,11 +75,7 @@ def _similar_homes(
     Two homes are compared only if they share the door, a band of area and a piece of the street
     name. A home near the edge of its band also stands in the next one, so no pair is missed.
     """
-    # A little more than the ratio, so that rounding in the logarithm cannot lose a pair.
-    reach = math.log(max_area_ratio) + 1e-9
-
-    def band(offset: float) -> Column:
-        return F.floor((F.ln("m2_totales") + offset) / (4 * reach))
+    below, own, above = (_area_band(max_area_ratio, steps) for steps in (-1, 0, 1))
 
     def keyed(side: str, bands: Column, pieces: Column) -> DataFrame:
         return (
@@ -72,41 +89,27 @@ def _similar_homes(
             )
         )
 
-    longer = keyed("first", F.array(band(0)), probe_keys("calle", max_edits))
-    shorter = keyed("second", F.sequence(band(-reach), band(reach)), piece_keys("calle", max_edits))
+    longer = keyed("first", F.array(own), probe_keys("calle", max_edits))
+    shorter = keyed("second", F.sequence(below, above), piece_keys("calle", max_edits))
     first, second = F.col("first"), F.col("second")
     is_longer = F.length(first.calle) > F.length(second.calle)
-    areas = (first.m2_totales, second.m2_totales)
     return (
         _join_in_tiles(longer, shorter, shard_rows)
         .where(" AND ".join(f"first.{name} = second.{name}" for name in _DOOR))
         .where(is_longer | (first < second) | ((first == second) & (F.col("first_ads") > 1)))
-        .where(F.greatest(*areas) <= F.least(*areas) * max_area_ratio)
-        .withColumn("street_edits", F.levenshtein(first.calle, second.calle, max_edits))
-        .where("street_edits >= 0")
+        .transform(_keep_similar, max_edits, max_area_ratio)
         .distinct()
     )
 
 
-def near_duplicates(
-    listings: DataFrame,
-    max_edits: int = 2,
-    max_area_ratio: Decimal = Decimal("1.02"),
-    shard_ads: int = 500,
+def _pair_through_homes(
+    ads: DataFrame, max_edits: int, max_area_ratio: Decimal, shard_ads: int
 ) -> DataFrame:
-    """Every pair of ads at the same door whose streets and areas nearly agree.
+    """Each pair of similar ads once, however many ads share a door and an area.
 
-    An ad is represented by its latest fingerprint. Similarity is decided between distinct
-    fingerprints, and only the matches are expanded into their ads, so no pair of ads is formed that
-    is not part of the result.
-
-    Args:
-        shard_ads: The ads of a home, and the homes of a block, are split into shards of about this
-            many, so that many tasks share the pairs of a crowded one.
+    Similarity is decided between distinct fingerprints, and only the matches are expanded into
+    their ads, so no pair of ads is formed that is not part of the result.
     """
-    latest_first = [F.desc("fecha_publicacion"), *map(F.asc, FINGERPRINT)]
-    latest = best_per_group(fingerprinted(listings), ["url"], latest_first)
-    ads = materialize(latest.select("url", *FINGERPRINT))
     homes = materialize(ads.groupBy(*FINGERPRINT).agg(F.count("*").alias("ads")))
 
     def shard_count(ad_count: str) -> Column:
@@ -125,9 +128,71 @@ def near_duplicates(
             .repartition(tasks, side, "shard")
             .join(sharded.toDF(side, "shard", f"{side}_url"), [side, "shard"])
         )
-    return pairs.where("first != second OR first_url < second_url").select(
+    return pairs.where("first != second OR first_url < second_url")
+
+
+def _in_cells(ads: DataFrame, max_area_ratio: Decimal) -> DataFrame:
+    """Each ad in its ``band`` of area, and also in the next one if a partner could lie there."""
+    bands = F.sequence(_area_band(max_area_ratio), _area_band(max_area_ratio, 1))
+    return ads.withColumn("band", F.explode(bands))
+
+
+def _pair_directly(
+    ads: DataFrame, max_edits: int, max_area_ratio: Decimal, min_tasks: int
+) -> DataFrame:
+    """Each pair of similar ads once, by comparing all ads of a cell in a single shuffle."""
+    tasks = max(min_tasks, int(ads.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = _in_cells(ads, max_area_ratio).repartition(tasks, *_CELL)
+
+    def as_side(side: str) -> DataFrame:
+        return placed.select(
+            *_CELL,
+            F.struct(*FINGERPRINT).alias(side),
+            F.col("url").alias(f"{side}_url"),
+            _area_band(max_area_ratio).alias(f"{side}_band"),
+        )
+
+    # Two ads can meet in two cells; the pair belongs to that of the larger area.
+    return (
+        as_side("first")
+        .join(as_side("second").hint("merge"), _CELL)
+        .where("band = greatest(first_band, second_band) AND first_url < second_url")
+        .transform(_keep_similar, max_edits, max_area_ratio)
+    )
+
+
+def near_duplicates(
+    listings: DataFrame,
+    max_edits: int = 2,
+    max_area_ratio: Decimal = Decimal("1.02"),
+    shard_ads: int = 500,
+) -> DataFrame:
+    """Every pair of ads at the same door whose streets and areas nearly agree.
+
+    An ad is represented by its latest fingerprint. Partners share a cell: a door and a band of
+    area. The ads of small cells are compared directly. Meeting on pieces of the street name
+    shuffles a home once per piece, which pays only at the doors that have a crowded cell.
+
+    Args:
+        shard_ads: The ads of a home, and the homes of a block, are split into shards of about this
+            many, so that many tasks share the pairs of a crowded one.
+    """
+    latest_first = [F.desc("fecha_publicacion"), *map(F.asc, FINGERPRINT)]
+    latest = best_per_group(fingerprinted(listings), ["url"], latest_first)
+    ads = materialize(latest.select("url", *FINGERPRINT))
+
+    cells = materialize(_in_cells(ads, max_area_ratio).groupBy(*_CELL).count())
+    is_crowded = F.col("count") > min(shard_ads, _SMALL_CELL_ADS)
+    busy_doors = as_lookup(cells.where(is_crowded).select(*_DOOR))
+    busy, quiet = (ads.join(busy_doors, _DOOR, how) for how in ("semi", "anti"))
+    tasks = _tasks_for(cells.where(~is_crowded), "double(count) * count")
+
+    columns = [
         F.least("first_url", "second_url").alias("url_a"),
         F.greatest("first_url", "second_url").alias("url_b"),
         "street_edits",
         F.expr("abs(first.m2_totales - second.m2_totales)").cast(AMOUNT).alias("area_gap"),
-    )
+    ]
+    quiet_pairs = _pair_directly(quiet, max_edits, max_area_ratio, tasks)
+    busy_pairs = _pair_through_homes(busy, max_edits, max_area_ratio, shard_ads)
+    return quiet_pairs.select(*columns).union(busy_pairs.select(*columns))

@@ -158,6 +158,7 @@ def test_a_hot_key_is_split_when_its_lookup_is_large(spark, configure, executed_
         market.market_rolling_price,
         market.market_feature_premium,
         matching.property_clusters,
+        matching.near_duplicate_listings,
     ],
 )
 def test_results_hold_without_broadcasts(spark, awkward_dir, configure, query):
@@ -175,3 +176,8 @@ def test_valuations_do_not_depend_on_the_tile_size(spark, request, extracts, til
 def test_near_duplicates_do_not_depend_on_the_shard_size(spark, medium_dir):
     pairs = near_duplicates(prepare_listings(read_bronze(spark, medium_dir), SETTINGS), shard_ads=1)
     assert_matches_sql(pairs, SQL_TWINS[matching.near_duplicate_listings], medium_dir)
+
+
+def test_ads_at_quiet_doors_are_paired_in_one_shuffle(spark, medium_dir, executed_plan):
+    plan = executed_plan(matching.near_duplicate_listings(spark, medium_dir))
+    assert plan.count("- Exchange") == plan.count("- ReusedExchange") == 1
