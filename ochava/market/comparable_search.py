comparable_valuation: send each listing to its tile once

Symptom: comparable_valuation wrote and read 130 MB of shuffle for 12 MB of input, and broadcast 40 MB.
Evidence: Every listing crossed five shuffles with its url: one as a subject, three to prune candidates and one as a candidate. The pruning kept 442,796 of 444,530 rows, and the positions of every kind's days were counted and broadcast for it.
Fix: A tile's listings now serve as each other's candidates. Only kinds that a tile boundary cuts get day positions and hand candidates on, shortlisted in groups no larger than a tile. Both lookups are broadcast only while they measure small.
Effect: at 1 GB of input CPU 423 -> 295 s, shuffle 1.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 118 MB; at 6 GB of input CPU 1101 -> 794 s, shuffle 7.13 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.89 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 427 -> 254 s, shuffle 1.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 118 MB.

@@ -76,13 +76,22 @@ def _comparable_prices(subjects: dict, candidates: dict, k: int) -> np.ndarray:
     return prices
 
 
-def appraise_tile(subjects: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
-    """Count and value the comparables of a tile's subjects. Areas and prices come in hundredths."""
-    urls = pa.chunked_array(subjects["url"].chunks + candidates["url"].chunks, subjects["url"].type)
-    url_codes = urls.dictionary_encode().combine_chunks().indices.to_numpy()
-    own = {name: subjects[name].to_numpy() for name in ("kind_start", "day_start", "area")}
-    others = {name: candidates[name].to_numpy() for name in ("day_start", "area", "unit_price")}
-    own["url"], others["url"] = np.split(url_codes, [subjects.num_rows])
+def appraise_tile(subjects: pa.Table, earlier: pa.Table, *, k: int) -> pa.Table:
+    """Count and value the comparables of a tile's subjects. Areas and prices come in hundredths.
+
+    The candidates are the subjects themselves and the listings handed on by ``earlier`` tiles.
+    """
+
+    def of_both(name: str) -> pa.ChunkedArray:
+        return pa.chunked_array(subjects[name].chunks + earlier[name].chunks, subjects[name].type)
+
+    others = {name: of_both(name).to_numpy() for name in ("area", "unit_price")}
+    others["url"] = of_both("url").dictionary_encode().combine_chunks().indices.to_numpy()
+    # Leaving each kind room for every date numbers the days by kind and then by date.
+    dates, date_rank = np.unique(of_both("fecha_publicacion").to_numpy(), return_inverse=True)
+    others["kind_start"] = of_both("kind_start").to_numpy() * len(dates)
+    others["day_start"] = others["kind_start"] + date_rank
+    own = {name: values[: subjects.num_rows] for name, values in others.items()}
 
     prices = np.sort(_comparable_prices(own, others, k), axis=1)
     count = np.isfinite(prices).sum(axis=1)

@@ -2,8 +2,9 @@
 
 Joining listings to their candidates would be quadratic within a kind, and one kind can hold a third
 of the market. Instead each kind's listings are lined up by day and the line is cut into tiles of
-equal size. A tile receives the listings to value and only those earlier listings that can still be
-somebody's comparable, and searches them on its own.
+equal size. A listing goes to its tile once, both to be valued and to serve as a comparable there.
+Where a cut runs through a kind, a tile also receives those listings of earlier tiles that can still
+be somebody's comparable. Each tile then searches on its own.
 """
 
 from functools import partial
@@ -22,43 +23,69 @@ _LINES = 8
 _RESULT = "propiedad_id bigint, precio_usd decimal(15,2), comparables int, estimated_usd double"
 
 
-def _lined_up(listings: DataFrame) -> DataFrame:
-    """Give each listing the positions on its ``line`` where its kind and its day start and end."""
-    day = [*_KIND, "fecha_publicacion"]
-    kind = Window.partitionBy("line", *_KIND)
-    days = (
-        listings.groupBy(*day)
+def _tile_at(position: str, tile_rows: int) -> Column:
+    return F.expr(f"({position}) div {tile_rows}")
+
+
+def _lined_up(listings: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each listing its ``tile``, and where on its ``line`` its kind and day start and end.
+
+    A kind that lies within one tile needs no positions for its days, so those stay null.
+    """
+    kinds = (
+        listings.groupBy(*_KIND)
         .count()
         .withColumn("line", F.pmod(F.xxhash64(*_KIND), F.lit(_LINES)))
-        .withColumn("day_end", F.sum("count").over(Window.partitionBy("line").orderBy(*day)))
+        .withColumn("kind_end", F.sum("count").over(Window.partitionBy("line").orderBy(*_KIND)))
+        .withColumn("kind_start", F.col("kind_end") - F.col("count"))
+        .withColumn("last_tile", _tile_at("kind_end - 1", tile_rows))
+        .drop("count")
+    )
+    placed = listings.join(as_lookup(kinds), _KIND)
+
+    kind = ["line", "kind_start"]
+    day = [*kind, "fecha_publicacion"]
+    so_far = Window.partitionBy(*kind).orderBy("fecha_publicacion")
+    days = (
+        placed.where(_tile_at("kind_start", tile_rows) < F.col("last_tile"))
+        .groupBy(*day)
+        .count()
+        .withColumn("day_end", F.col("kind_start") + F.sum("count").over(so_far))
         .withColumn("day_start", F.col("day_end") - F.col("count"))
-        .withColumn("kind_start", F.min("day_start").over(kind))
-        .withColumn("kind_end", F.max("day_end").over(kind))
+        .drop("count")
     )
-    return listings.join(as_lookup(days), day).withColumns(
+    # A day that is larger than a tile is dealt out over the tiles it touches.
+    within_day = "day_start + pmod(xxhash64(propiedad_id), day_end - day_start)"
+    return placed.join(as_lookup(days), day, "left").withColumns(
         {
+            "tile": _tile_at(f"coalesce({within_day}, kind_start)", tile_rows),
             "area": (F.col("m2_totales") * 100).cast("bigint"),
             "unit_price": (F.col("precio_por_m2") * 100).cast("bigint"),
         }
     )
 
 
-def _candidates(lined_up: DataFrame, k: int) -> DataFrame:
-    """The listings that can be a comparable, each with the position where it ``expires``.
+def _candidates(lined_up: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """The listings that a later tile may need, each with the position where it ``expires``.
 
     Among listings of one kind and area, everybody prefers the same ones: the later, then the
     cheaper. Only the listings of a subject's own url are skipped. So a listing is of no use once
     ``k`` better ones of its own url, or better ones of ``k + 1`` different urls, are available.
     """
-    same_day = ["line", "day_start", "area"]
-    cheapest = [F.asc("unit_price"), F.asc("url")]
-    per_url = top_per_group(lined_up, [*same_day, "url"], cheapest, k)
-    shortlist = top_per_group(per_url, same_day, cheapest, 2 * k)
-
     same_area = ["line", "kind_start", "area"]
+    best = [F.desc("day_start"), F.asc("unit_price"), F.asc("url")]
+    # A day that runs on into the next tile is not yet past there, so it is shortlisted apart.
+    rivals = [*same_area, "tile", "day_runs_on"]
+    before_a_cut = (
+        lined_up.where("day_end IS NOT NULL AND tile < last_tile")
+        .withColumn("day_runs_on", _tile_at("day_end - 1", tile_rows) > F.col("tile"))
+        .repartition(*rivals)
+    )
+    per_url = top_per_group(before_a_cut, [*rivals, "url"], best, k)
+    shortlist = top_per_group(per_url, rivals, best, 2 * k)
 
     def best_first(*also_by: str) -> Window:
-        return Window.partitionBy(*same_area, *also_by).orderBy(F.desc("day_start"), *cheapest)
+        return Window.partitionBy(*same_area, *also_by).orderBy(*best)
 
     kth_better = F.lag("day_end", k)
     kth_better_leader = kth_better.over(best_first("leads_url"))
@@ -85,26 +112,15 @@ def comparable_valuation(silver: DataFrame, k: int = 10, tile_rows: int = 250_00
     date and 0.8 to 1.2 times its area. The ``k`` latest are its comparables; ties go to the nearer
     area and then to the lower unit price. The result is exact for any ``tile_rows``.
     """
-
-    def tile_at(position: str) -> Column:
-        return F.expr(f"({position}) div {tile_rows}")
-
-    lined_up = _lined_up(unit_priced_listings(silver))
-    # A day that is larger than a tile is dealt out over the tiles it touches.
-    own_tile = tile_at("day_start + pmod(xxhash64(propiedad_id), day_end - day_start)")
-    subjects = lined_up.select(
-        "line",
-        own_tile.alias("tile"),
-        "kind_start",
-        "day_start",
-        "area",
-        "url",
-        "propiedad_id",
-        "precio_usd",
-    )
-    tiles_served = F.explode(F.sequence(tile_at("day_end"), tile_at("expires - 1")))
-    candidates = _candidates(lined_up, k).select(
-        "line", tiles_served.alias("tile"), "day_start", "area", "url", "unit_price"
+    lined_up = _lined_up(unit_priced_listings(silver), tile_rows)
+    compared = ["kind_start", "fecha_publicacion", "area", "url", "unit_price"]
+    subjects = lined_up.select("line", "tile", *compared, "propiedad_id", "precio_usd")
+    tiles_served = F.sequence(_tile_at("day_end", tile_rows), _tile_at("expires - 1", tile_rows))
+    candidates = (
+        _candidates(lined_up, k, tile_rows)
+        .withColumn("served", F.explode(tiles_served))
+        .where("served > tile")
+        .select("line", F.col("served").alias("tile"), *compared)
     )
     # Both sides descend from the same rows; renaming gives one side columns of its own.
     return (

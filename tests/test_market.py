@@ -89,3 +89,24 @@ def test_comparables_in_one_crowded_kind_with_a_hot_url(spark, k, days, hot_shar
     values = comparable_valuation(silver_rows(spark, *rows), k, tile_rows=25).drop("precio_usd")
     expected = [(number, *by_brute_force(row)) for number, row in enumerate(rows, start=1)]
     assert_same_rows(values.collect(), expected)
+
+
+@pytest.mark.parametrize("tile_rows", [2, 100])
+def test_valuation_keeps_repeated_rows_and_leaves_out_those_without_a_kind(spark, tile_rows):
+    repeated = {"propiedad_id": 1, "url": "twice", "fecha_publicacion": date(1969, 12, 31)}
+    needed = ["partido", "tipo_operacion", "ambientes", "fecha_publicacion", "precio_por_m2"]
+    silver = silver_rows(
+        spark,
+        repeated,
+        repeated,
+        {"precio_por_m2": 5000},
+        {"m2_totales": None},
+        {"ambientes": ""},
+        {"fecha_publicacion": date(2925, 1, 1)},
+        {"fecha_publicacion": date(2925, 1, 1), "url": "twice"},
+        *({name: None} for name in needed),
+    )
+    values = comparable_valuation(silver, tile_rows=tile_rows).drop("precio_usd")
+    unvalued = [(number, 0, None) for number in (1, 1, 4, 5)]
+    valued = [(3, 2, 100_000.0), (6, 3, 100_000.0), (7, 1, 250_000.0)]
+    assert_same_rows(values.collect(), unvalued + valued)

@@ -1,6 +1,7 @@
 """The plans that keep large inputs tractable, and the paths that only large inputs take."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from ochava.quality.quarantine import rejected_rows
 from ochava.sources.extracts import read_bronze, read_silver
 from ochava.sources.scratch import materialize
 from ochava.streaming.state import KeyedTable
-from tests.builders import SETTINGS, column, frame
+from tests.builders import SETTINGS, column, frame, silver_rows
 from tests.comparison import assert_matches_sql
 from tests.sql_twins import SQL_TWINS
 
@@ -173,6 +174,18 @@ def test_valuations_do_not_depend_on_the_tile_size(spark, request, extracts, til
     assert_matches_sql(values, SQL_TWINS[market.comparable_valuation], folder)
 
 
+@pytest.mark.parametrize("tile_rows, shuffles_per_listing", [(900, 1), (300, 2)])
+def test_a_valued_listing_is_shuffled_again_only_before_a_cut(
+    spark, capsys, tile_rows, shuffles_per_listing
+):
+    rows = [{"fecha_publicacion": date(2025, 1, 1) + timedelta(n // 7)} for n in range(900)]
+    values = comparable_valuation(silver_rows(spark, *rows), tile_rows=tile_rows)
+    values.collect()
+    values.explain("formatted")
+    moved = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert len(rows) <= sum(map(float, moved)) <= shuffles_per_listing * len(rows)
+
+
 def test_near_duplicates_do_not_depend_on_the_shard_size(spark, medium_dir):
     pairs = near_duplicates(prepare_listings(read_bronze(spark, medium_dir), SETTINGS), shard_ads=1)
     assert_matches_sql(pairs, SQL_TWINS[matching.near_duplicate_listings], medium_dir)
